@@ -17,6 +17,12 @@ from orderloom.sources.scratch import materialize
 RARE_WORD_NAMES = 2
 COMMON_WORD_FACTOR = 10
 
+# How presentable a name is, from 0 to 2: it has no stray white space, and both capitals and small letters.
+_TIDY = (
+    r"int(product_name NOT RLIKE r'\A | \z|  |[\p{Cc}\p{Z}&&[^ ]]')"
+    r" + int(product_name RLIKE r'\p{Lu}' AND product_name RLIKE r'\p{Ll}')"
+)
+
 
 def identity_groups(staged: DataFrame) -> DataFrame:
     """Group the (product_id, product_name) pairs that shared ids and shared names connect.
@@ -53,12 +59,16 @@ def match_spellings(staged: DataFrame, products: DataFrame) -> DataFrame:
     Stored products with the same article_name can be consolidated.
     """
     listed = _listed_products(staged, products)
-    components = connected_components(_typo_links(listed)).toDF("spelling", "article")
-    grouped = join_null_safe(listed, components, ["spelling"], "left").withColumn(
+    links = materialize(_typo_links(listed), "typos")
+    articles = (
+        connected_components(links)
+        .toDF("spelling", "article")
+        .join(links.selectExpr("spelling", "true AS mistyped"), "spelling", "left")
+    )
+    grouped = join_null_safe(listed, articles, ["spelling"], "left").withColumn(
         "article", F.coalesce("article", "spelling")
     )
-    tidy = r"product_name NOT RLIKE r'\A | \z|  |[\p{Cc}\p{Z}&&[^ ]]'"
-    best = f"max(struct({tidy} AS tidy, support, product_name AS name, spelling, words))"
+    best = f"max(struct(mistyped IS NULL, {_TIDY}, support, product_name AS name, spelling, words))"
     named = materialize(with_group_facts(grouped, ["article"], {"best": F.expr(best)}, PRODUCT_KEY), "articles")
     main = "max_by(best, struct(support, -length(product_name), product_name))"
     common = "least(size(best.words), size(main.words))"

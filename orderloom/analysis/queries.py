@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.analysis import grain, products, versions
 from orderloom.operators import dependencies, profiling, sketches
 from orderloom.operators.constraints import complete_rows
+from orderloom.operators.determinants import minimal_determinants
 from orderloom.operators.numbering import number_rows
 from orderloom.schema import (
     BUSINESS_IDS,
@@ -55,7 +56,7 @@ def analyze_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_minimal_determinants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the smallest parts of the line key that determine each descriptive column, 2% of exceptions allowed."""
     usable = complete_rows(read_table(spark, data_dir, STAGING), LINE_KEY)
-    return dependencies.minimal_determinants(usable, LINE_KEY, grain.DESCRIPTIVE_COLUMNS, grain.TOLERATED_EXCEPTIONS)
+    return minimal_determinants(usable, LINE_KEY, grain.DESCRIPTIVE_COLUMNS, grain.TOLERATED_EXCEPTIONS)
 
 
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

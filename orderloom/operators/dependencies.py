@@ -1,18 +1,14 @@
-"""Functional dependencies: which keys determine which columns, exactly or nearly."""
+"""Functional dependencies: testing whether a key determines a column, and showing where it does not."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import complete_rows
-from orderloom.operators.joins import stack, with_group_facts
-from orderloom.sources.scratch import materialize
+from orderloom.operators.joins import listed_rows, stack, with_group_facts
 
 
 def _value_slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -27,22 +23,19 @@ def _value_slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {f"_value_{slot}": f"CASE _column{whens} END" for slot, whens in enumerate(cases.values())}
 
 
-def _any_filled(slots: Mapping[str, str]) -> str:
-    return " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
-
-
 def distinct_value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key group and column: `keys`, column_name and its number of non-null distinct_values.
 
     Null counts as a key value.
     """
     slots = _value_slots(rows, columns)
+    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
     return (
         rows.withColumn("_column", F.explode(F.lit(list(range(len(columns))))))
         .selectExpr(*keys, "_column", *(f"{sql} AS {slot}" for slot, sql in slots.items()))
         .distinct()
         .groupBy(*keys, "_column")
-        .agg(F.expr(f"count_if({_any_filled(slots)})").alias("distinct_values"))
+        .agg(F.expr(f"count_if({filled})").alias("distinct_values"))
         .select(*keys, F.lit(list(columns))[F.col("_column")].alias("column_name"), "distinct_values")
     )
 
@@ -75,11 +68,9 @@ def dependency_summary(rows: DataFrame, dependencies: Mapping[tuple[str, ...], S
         for keys, columns in dependencies.items()
     )
     # A row without a count for each dependency, so that an empty input reports them all.
-    asked = ", ".join(
-        f"('{','.join(keys)}', '{column}')" for keys, columns in dependencies.items() for column in columns
-    )
+    asked = [(",".join(keys), column) for keys, columns in dependencies.items() for column in columns]
     return (
-        stack([tested, rows.sparkSession.sql(f"VALUES {asked} AS asked (determinant, dependent)")])
+        stack([tested, listed_rows(rows.sparkSession, asked, "determinant string, dependent string")])
         .groupBy("determinant", "dependent")
         .agg(
             F.count("distinct_values").alias("key_groups"),
@@ -88,102 +79,3 @@ def dependency_summary(rows: DataFrame, dependencies: Mapping[tuple[str, ...], S
         )
         .withColumn("holds", F.col("violating_groups") == 0)
     )
-
-
-@dataclass
-class _Candidates:
-    """What is known about the candidate keys of one dependent. A candidate is a bit mask of key columns."""
-
-    undecided: set[int]
-    minimal: set[int] = field(default_factory=set)
-
-    def narrowest(self) -> list[int]:
-        return [mask for mask in self.undecided if not any(_inside(other, mask) for other in self.undecided)]
-
-    def widest(self) -> list[int]:
-        return [mask for mask in self.undecided if not any(_inside(mask, other) for other in self.undecided)]
-
-    def fails(self, mask: int) -> None:
-        self.undecided -= {other for other in self.undecided if other == mask or _inside(other, mask)}
-
-    def qualifies(self, mask: int) -> None:
-        self.undecided -= {other for other in self.undecided if other == mask or _inside(mask, other)}
-        self.minimal = {other for other in self.minimal if not _inside(mask, other)} | {mask}
-
-
-def _inside(narrow: int, wide: int) -> bool:
-    return narrow != wide and narrow & wide == narrow
-
-
-def minimal_determinants(
-    rows: DataFrame, key_columns: Sequence[str], dependents: Sequence[str], tolerance: Fraction
-) -> DataFrame:
-    """For each dependent, the smallest sets of key columns that determine it but for a few exceptions.
-
-    tested_rows are the rows where the dependent is not null. exception_rows are those of them that differ from
-    the most frequent value in their key group. A set qualifies if their share is at most `tolerance`.
-
-    A wider key never has more exceptions, so a failure settles all narrower keys and a success all wider ones.
-    The search tests the narrowest and the widest undecided keys in turn, for all dependents in one query, and
-    so measures only a fraction of all combinations.
-    """
-    # Every row is multiplied by the number of tests, so the tasks must start out small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = materialize(rows.select(*key_columns, *dependents).repartition(tasks), "determinants")
-    search = [_Candidates(set(range(1, 2 ** len(key_columns)))) for _ in dependents]
-    measured: list[DataFrame] = []
-    while any(candidates.undecided for candidates in search):
-        pick = _Candidates.widest if len(measured) % 2 else _Candidates.narrowest
-        tests = [(index, mask) for index, candidates in enumerate(search) for mask in pick(candidates)]
-        measured.append(materialize(_exceptions(spread, key_columns, dependents, tests), "exceptions"))
-        failed = {
-            (index, mask) for index, mask, tested, exceptions in measured[-1].collect()
-            if exceptions > tolerance * tested
-        }
-        for index, mask in tests:
-            (search[index].fails if (index, mask) in failed else search[index].qualifies)(mask)
-
-    found = [
-        {
-            "_column": index,
-            "_mask": mask,
-            "dependent": dependents[index],
-            "determinant": ",".join(column for bit, column in enumerate(key_columns) if mask >> bit & 1),
-        }
-        for index, candidates in enumerate(search)
-        for mask in candidates.minimal
-    ]
-    labels = F.from_json(
-        F.lit(json.dumps(found)), "array<struct<_column int, _mask int, dependent string, determinant string>>"
-    )
-    return (
-        rows.sparkSession.range(1, numPartitions=1)
-        .select(F.inline(labels))
-        .join(stack(measured), ["_column", "_mask"], "left")
-        .fillna(0)
-        .drop("_column", "_mask")
-    )
-
-
-def _exceptions(
-    rows: DataFrame, key_columns: Sequence[str], dependents: Sequence[str], tests: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """tested_rows and exception_rows of each (dependent index, key mask) in `tests` that has rows to test."""
-    listed = json.dumps([{"_column": index, "_mask": mask} for index, mask in tests])
-    slots = _value_slots(rows, dependents)
-    return (
-        rows.select("*", F.inline(F.from_json(F.lit(listed), "array<struct<_column int, _mask int>>")))
-        .selectExpr(
-            "_column",
-            "_mask",
-            *(f"IF(getbit(_mask, {bit}) = 1, `{key}`, NULL) AS `{key}`" for bit, key in enumerate(key_columns)),
-            *(f"{sql} AS {slot}" for slot, sql in slots.items()),
-        )
-        .where(_any_filled(slots))
-        .groupBy("_column", "_mask", *key_columns, *slots)
-        .agg(F.count("*").alias("_rows"))
-        .groupBy("_column", "_mask", *key_columns)
-        .agg(F.sum("_rows").alias("_rows"), F.max("_rows").alias("_agreeing"))
-        .groupBy("_column", "_mask")
-        .agg(F.sum("_rows").alias("tested_rows"), F.expr("sum(_rows - _agreeing)").alias("exception_rows"))
-    )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from orderloom.sources.scratch import materialize
 
 SALTS = 64
 
@@ -16,6 +20,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def listed(rows: Iterable[Sequence], schema: str) -> Column:
+    """A generator of a short, fixed list of rows: selected beside other columns, it repeats them for each."""
+    struct = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(struct.names, row)) for row in rows])
+    return F.inline(F.from_json(F.lit(text), ArrayType(struct)))
+
+
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short, fixed list of rows as a frame. Unlike `createDataFrame`, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(listed(rows, schema))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null matching null. The key columns are those of `left`.
 
@@ -48,8 +64,9 @@ def with_group_facts(
         *(fact.alias(name) for name, fact in facts.items()),
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
     )
-    if having is not None:
-        groups = groups.where(having)
     used = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
     pieces = groups.withColumn("_salt", used).drop("_salts")
+    if having is not None:
+        # If few groups pass, Spark sees so from their written size, broadcasts them and leaves the rows in place.
+        pieces = materialize(pieces.where(having), "groups")
     return join_null_safe(salted, pieces, [*keys, "_salt"]).drop("_salt")

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import exact_sum, ratio
+from orderloom.functions.periods import with_order_period
+from orderloom.operators.latest import latest_per_key
 from orderloom.operators.numbering import top_per_group
+from orderloom.reports.views import CHOSEN_NAME
 
-_NEWEST_NAME = "max(struct(der_product_id, product_name))"
+_PRODUCT_YEAR = ("order_year", "product_id", "product_name")
 
 
 def canonical_names(sold: DataFrame) -> DataFrame:
     """One name per product id: among the names it was sold under, that with the greatest surrogate key."""
-    return (
-        sold.groupBy("product_id")
-        .agg(F.expr(f"{_NEWEST_NAME} AS newest"))
-        .select("product_id", "newest.product_name", "newest.der_product_id")
-    )
+    names = sold.selectExpr("product_id", "product_name", "der_product_id", "der_product_id AS version")
+    return latest_per_key(names, ["product_id"], "version")
 
 
 def varying_discounts(sold: DataFrame) -> DataFrame:
@@ -33,13 +33,35 @@ def varying_discounts(sold: DataFrame) -> DataFrame:
     )
 
 
-def yearly_profit(product_months: DataFrame) -> DataFrame:
-    """Profit per year and product id, across its categories."""
-    return product_months.groupBy("order_year", "product_id", "product_name").agg(
-        F.sum("total_profit").alias("total_profit")
+def product_years(sold: DataFrame) -> DataFrame:
+    """Additive totals per year and product id, under its chosen name, without the detour through months."""
+    totals = {
+        "total_profit": exact_sum("profit"),
+        "total_sales": exact_sum("sale_amt"),
+        "discounts": exact_sum("discount"),
+        "discounted_lines": F.count("discount"),
+    }
+    return (
+        with_order_period(sold)
+        .groupBy(*_PRODUCT_YEAR, "der_product_id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("product_name", F.expr(CHOSEN_NAME))
+        .groupBy(*_PRODUCT_YEAR)
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
 
 
+def monthly_profit(sold: DataFrame) -> DataFrame:
+    """The rows of the product view with their profit alone, for a report that has no use for names."""
+    groups = with_order_period(sold).groupBy("product_id", "category", "subcategory", "order_year", "order_month")
+    return groups.agg(exact_sum("profit").alias("total_profit"))
+
+
+def yearly_profit(totals: DataFrame) -> DataFrame:
+    """Profit per year and product id, from the product view or from `product_years`."""
+    return totals.groupBy(*_PRODUCT_YEAR).agg(F.sum("total_profit").alias("total_profit"))
+
+
 def ranked_by_profit(yearly: DataFrame, k: int, best: bool) -> DataFrame:
     """Each year's `k` most profitable products, or least. Null totals come last and ties go to the smaller id.
 
@@ -83,23 +105,15 @@ def scenarios(profit: DataFrame) -> DataFrame:
     ).where("NOT positive_profit_only OR total_profit IS NOT NULL")
 
 
-def loss_makers(sold: DataFrame) -> DataFrame:
-    """The product ids that lost money overall, with the years in which they did and their mean discount."""
-    years = sold.groupBy("product_id", F.year("order_date")).agg(
-        F.expr(f"{_NEWEST_NAME} AS newest"),
-        exact_sum("profit").alias("profit"),
-        exact_sum("sale_amt").alias("sales"),
-        exact_sum("discount").alias("discounts"),
-        F.count("discount").alias("discounted_lines"),
-    )
+def loss_makers(years: DataFrame) -> DataFrame:
+    """From `product_years`, the ids that lost money overall, the years in which they did and their mean discount."""
     return (
-        years.groupBy("product_id")
+        years.groupBy("product_id", "product_name")
         .agg(
-            F.expr("max(newest).product_name AS product_name"),
-            F.expr("sum(profit) AS total_profit"),
-            F.expr("sum(sales) AS total_sales"),
+            F.expr("sum(total_profit) AS total_profit"),
+            F.expr("sum(total_sales) AS total_sales"),
             F.expr("count(*) AS years_sold"),
-            F.expr("count_if(profit < 0) AS loss_years"),
+            F.expr("count_if(total_profit < 0) AS loss_years"),
             ratio(F.sum("discounts"), F.sum("discounted_lines")).alias("avg_discount"),
         )
         .where("total_profit < 0")

@@ -34,11 +34,11 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.yearly_profit(views.product_months(_sold(spark, data_dir)))
+    return products.yearly_profit(products.product_years(_sold(spark, data_dir)))
 
 
 def _profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.profit_by_year(views.product_months(_sold(spark, data_dir)))
+    return products.profit_by_year(products.monthly_profit(_sold(spark, data_dir)))
 
 
 def full_dataset_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +69,9 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_tables(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    year: int = Focus.year,
-    earlier_year: int = Focus.earlier_year,
-    market: str = Focus.market,
-    country: str = Focus.country,
-    k: int = Focus.list_length,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, focus: Focus = Focus()
 ) -> DataFrame:
     """Write the table behind every chart in one run, and list each with its rows and grand total."""
-    focus = Focus(year, earlier_year, market, country, k)
     return as_doubles(publish_reports(Warehouse.open(spark, data_dir), output_store(spark, output_dir), focus))
 
 
@@ -233,4 +225,4 @@ def profit_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product that lost money overall, with how persistently and at what discount."""
-    return as_doubles(products.loss_makers(_sold(spark, data_dir)))
+    return as_doubles(products.loss_makers(products.product_years(_sold(spark, data_dir))))

@@ -7,18 +7,25 @@ same text gives the DataFrames that reports build on. Totals are exact decimals
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.amounts import exact_mean_sql, exact_sum_sql
 from orderloom.functions.periods import ORDER_PERIOD
+from orderloom.operators.joins import stack
 from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS
+from orderloom.session import run_together
 from orderloom.warehouse.tables import Warehouse
 
 FULL_VIEW = "agg_full_dataset"
 MARKET_VIEW = "agg_market_sales"
 CUSTOMER_VIEW = "agg_customers"
 PRODUCT_VIEW = "agg_products"
+MONTHLY_VIEWS = (MARKET_VIEW, CUSTOMER_VIEW, PRODUCT_VIEW)
+
+# A product id goes by the name with the greatest surrogate key among those it was sold under.
+CHOSEN_NAME = "max_by(product_name, der_product_id) OVER (PARTITION BY product_id)"
 
 _PERIOD = ", ".join(ORDER_PERIOD)
 _WIDE_COLUMNS = (
@@ -63,23 +70,25 @@ _DEFINITIONS = {
         FROM {{sold}}
         GROUP BY ALL
     """,
-    # The name is chosen after summing, when even the best-selling product is down to a row per month.
+    # Lines are summed under their own names first, so that the window which picks one name sees a row per name and
+    # month, even for the best-selling product. The last grouping needs no shuffle of its own.
     PRODUCT_VIEW: f"""
-        SELECT product_id, (max(newest) OVER (PARTITION BY product_id)).product_name AS product_name,
-               * EXCEPT (product_id, newest)
-        FROM (
-            SELECT product_id, category, subcategory, {_PERIOD},
-                   {exact_mean_sql("discount")} AS avg_discount,
-                   {exact_sum_sql("profit")} AS total_profit,
-                   sum(quantity) AS total_quantity,
-                   {exact_sum_sql("sale_amt")} AS total_sales,
-                   max(struct(der_product_id, product_name)) AS newest
+        WITH by_name AS (
+            SELECT product_id, der_product_id, product_name, category, subcategory, {_PERIOD},
+                   {exact_sum_sql("discount")} AS discounts, count(discount) AS discounted_lines,
+                   {exact_sum_sql("profit")} AS profit, sum(quantity) AS quantity,
+                   {exact_sum_sql("sale_amt")} AS sales
             FROM {{sold}}
             GROUP BY ALL
-        )
+        ),
+        named AS (SELECT *, {CHOSEN_NAME} AS chosen_name FROM by_name)
+        SELECT product_id, chosen_name AS product_name, category, subcategory, order_year, order_month,
+               try_divide(double(sum(discounts)), sum(discounted_lines)) AS avg_discount,
+               sum(profit) AS total_profit, sum(quantity) AS total_quantity, sum(sales) AS total_sales
+        FROM named
+        GROUP BY ALL
     """,
 }
-ALL_VIEWS = tuple(_DEFINITIONS)
 
 
 def sold_lines(warehouse: Warehouse, with_line_id: bool = False) -> DataFrame:
@@ -99,29 +108,32 @@ def customer_months(sold: DataFrame) -> DataFrame:
 
 
 def product_months(sold: DataFrame) -> DataFrame:
-    """Discount, profit, quantity and sales per product id, category and month.
-
-    An id goes by the name with the greatest surrogate key among its sold lines.
-    """
+    """Discount, profit, quantity and sales per product id, category and month, under the id's chosen name."""
     return sold.sparkSession.sql(_DEFINITIONS[PRODUCT_VIEW], sold=sold)
 
 
-def create_views(spark: SparkSession, views: Sequence[str] = ALL_VIEWS, temporary: bool = True) -> None:
-    """Create or replace the views over the warehouse tables that the session knows by name.
+def create_views(spark: SparkSession, monthly_views: Sequence[str] = MONTHLY_VIEWS, temporary: bool = True) -> None:
+    """Create or replace the wide view and the monthly ones over the warehouse tables that the session knows by name.
 
     Over tables of a metastore, `temporary=False` makes them available to other sessions too.
     """
     names = {entity.name: entity.table for entity in ENTITIES} | {"sold": FULL_VIEW}
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    for view in views:
+
+    def create(view: str) -> None:
         spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_DEFINITIONS[view].format(**names)}")
 
+    create(FULL_VIEW)
+    run_together(spark, *(partial(create, view) for view in monthly_views))
+
 
 def view_totals(spark: SparkSession) -> DataFrame:
     """The rows and total sales of each created view, read through its name. The totals must agree."""
-    totals = (
-        f"SELECT '{view}' AS view_name, count(*) AS row_count,"
-        f" {exact_sum_sql('sale_amt' if view == FULL_VIEW else 'total_sales')} AS total_sales FROM {view}"
-        for view in ALL_VIEWS
-    )
-    return spark.sql(" UNION ALL ".join(totals))
+
+    def totals(view: str, sales: str = "total_sales") -> DataFrame:
+        return spark.table(view).selectExpr(
+            f"'{view}' AS view_name", "count(*) AS row_count", f"{exact_sum_sql(sales)} AS total_sales"
+        )
+
+    monthly = (partial(totals, view) for view in MONTHLY_VIEWS)
+    return stack(run_together(spark, partial(totals, FULL_VIEW, "sale_amt"), *monthly))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -23,8 +23,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "orderloom", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

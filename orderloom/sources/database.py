@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +92,8 @@ def _cuts(spark: SparkSession, database: Database, table: str, key: str, slices:
         if rows <= share / 2 or low == high:
             ranges.append(found)
             continue
-        stride = ceil((high - low + 1) / HISTOGRAM_BUCKETS)
-        buckets = f"SELECT {key}, ({key} - ({low})) / {stride} AS bucket FROM {table}"
+        middle, stride = (low + high + 1) // 2, (high - low) // HISTOGRAM_BUCKETS + 1
+        buckets = f"SELECT {key}, FLOOR(({key} - ({middle})) / {stride}) AS bucket FROM {table}"
         crowded += histogram(f"({buckets} WHERE {key} BETWEEN {low} AND {high}) buckets", "GROUP BY bucket")
 
     cuts, rows_before = [], 0

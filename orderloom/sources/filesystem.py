@@ -41,10 +41,14 @@ class FileSystem:
 
     def write_new_text(self, folder: str, name: str, text: str) -> bool:
         """Make a file appear with all of `text` at once. False if the name is taken."""
-        unfinished, target = self._path(f"{folder}/.{uuid.uuid4().hex}"), self._path(f"{folder}/{name}")
-        stream = self._fs.create(unfinished, False)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(unfinished), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return not self._fs.exists(target) and self._fs.rename(unfinished, target)
+        return self.rename(unfinished, f"{folder}/{name}")
+
+    def rename(self, path: str, new_path: str) -> bool:
+        """False, and no change, if `new_path` is taken."""
+        return not self.exists(new_path) and self._fs.rename(self._path(path), self._path(new_path))

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.schema import SCHEMAS
 from orderloom.sources.store import Draft, TableStore
 
 STATE_SETTINGS = {
@@ -21,22 +20,16 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in or below `folder`, with the columns of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how each of its batches changes the tables of a store.
+    """A stream, and how each of its batches changes the tables of a store. The job is known by its main `table`.
 
     The batch number is published together with the changes. When Spark repeats a batch after a failure, the number
     shows whether its changes are already in, so none is lost or made twice. The stream's checkpoint lies in the
     store as well, so that the two cannot be mismatched.
     """
 
-    name: str
+    table: str
     stream: DataFrame
     store: TableStore
     apply: Callable[[DataFrame, Draft], object]
@@ -45,7 +38,7 @@ class StreamJob:
         """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
+            .option("checkpointLocation", f"{self.store.root}/_streams/{self.table}")
             .foreachBatch(self._publish_once)
         )
         with _defaults(self.stream.sparkSession, STATE_SETTINGS):
@@ -56,7 +49,7 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
-        mark = f"last batch of {self.name}"
+        mark = f"last batch of {self.table}"
         with self.store.change() as draft:
             if batch_id > draft.marks.get(mark, -1):
                 self.apply(batch, draft)

@@ -19,6 +19,9 @@ from orderloom.warehouse.tables import usable_rows
 LIVE_MONTHLY_SALES = "live_monthly_sales"
 LIVE_DAILY_INTAKE = "live_daily_intake"
 
+# The number of non-null amounts in a total. It tells a total of 0 from one that has no amounts left.
+AMOUNT_COUNT = "amount_count"
+
 _COUNTED_LINES = "_counted_lines"
 _MARKET_MONTH = ("market", "order_year", "order_month")
 
@@ -115,22 +118,18 @@ def daily_intake(staged: DataFrame, store: TableStore) -> StreamJob:
 
 
 def _post(draft: Draft, table: str, postings: DataFrame, keys: Sequence[str], count: str) -> None:
-    """Add postings (`keys`, sign and sales) to a table of totals. A group that is left without rows goes.
-
-    amount_count is the number of non-null amounts in a total, without which a total of 0 could not be told from
-    one that has no amounts left.
-    """
+    """Add postings (`keys`, sign and sales) to a table of totals. A group that is left without rows goes."""
     entries = postings.selectExpr(
         *keys,
         f"bigint(sign) AS {count}",
         f"CAST(sign * sales AS {AMOUNT_TYPE}) AS total_sales",
-        "bigint(IF(sales IS NULL, 0, sign)) AS amount_count",
+        f"bigint(IF(sales IS NULL, 0, sign)) AS {AMOUNT_COUNT}",
     )
     if table in draft:
         entries = entries.unionByName(draft.read(table))
     totals = entries.groupBy(*keys).agg(
         F.expr(f"sum({count}) AS {count}"),
-        F.expr("IF(sum(amount_count) > 0, sum(total_sales), NULL) AS total_sales"),
-        F.expr("sum(amount_count) AS amount_count"),
+        F.expr(f"IF(sum({AMOUNT_COUNT}) > 0, sum(total_sales), NULL) AS total_sales"),
+        F.expr(f"sum({AMOUNT_COUNT}) AS {AMOUNT_COUNT}"),
     )
     draft.replace(table, totals.where(f"{count} > 0"))

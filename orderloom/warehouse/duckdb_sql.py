@@ -116,8 +116,9 @@ UPSERT_CUSTOMERS = f"WITH {LATEST_ROWS} {_upserted(*_TABLES[0][1:])}"
 UPSERT_ORDERS = f"WITH {LATEST_ROWS} {_upserted(*_TABLES[1][1:], 'der_order_id')}"
 
 UPSERT_PRODUCTS = f"""
-WITH {LATEST_ROWS}
-SELECT coalesce(stored_key, (SELECT coalesce(max(der_product_id), 0) FROM dw_products)
+WITH {LATEST_ROWS},
+keys_in_use AS (SELECT der_product_id FROM dw_products UNION SELECT der_product_id FROM dw_order_lines)
+SELECT coalesce(stored_key, (SELECT coalesce(max(der_product_id), 0) FROM keys_in_use)
                             + row_number() OVER (PARTITION BY action ORDER BY product_id, product_name)
        ) AS der_product_id, *
 FROM ({_upserted(*_TABLES[2][1:], "der_product_id")})

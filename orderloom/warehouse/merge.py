@@ -110,10 +110,10 @@ def merge_staged_rows(staged: DataFrame, draft: Draft, run: Run) -> DataFrame:
     )
     after = dict(zip(ENTITIES, merged))
     enforce(key_checks(after))
-    counted = stack(
-        rows[entity].selectExpr(f"'{entity.name}' AS table_name", f"{figure} AS figure")
-        for entity in ENTITIES
-        for rows, figure in ((before, "'rows_before'"), (changes, "action"), (after, "'rows_after'"))
-    )
-    figures = "rows_before", "updated", "inserted", "rows_after"
-    return counted.groupBy("table_name").agg(*(F.expr(f"count_if(figure = '{name}') AS {name}") for name in figures))
+    return stack(_tally(entity, before[entity], changes[entity], after[entity]) for entity in ENTITIES)
+
+
+def _tally(entity: Entity, before: DataFrame, changes: DataFrame, after: DataFrame) -> DataFrame:
+    figures = changes.select("action").union(before.selectExpr("'rows_before'")).union(after.selectExpr("'rows_after'"))
+    counts = (f"count_if(action = '{name}') AS {name}" for name in ("rows_before", "updated", "inserted", "rows_after"))
+    return figures.selectExpr(f"'{entity.name}' AS table_name", *counts)
