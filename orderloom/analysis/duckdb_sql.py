@@ -39,7 +39,9 @@ def _profile(column: str, kind: str) -> str:
     """
 
 
-STAGING_COLUMN_PROFILE = "UNION ALL".join(_profile(field.name, _KINDS.get(field.type, "other")) for field in FEED_FIELDS)
+STAGING_COLUMN_PROFILE = "UNION ALL".join(
+    _profile(field.name, _KINDS.get(field.type, "other")) for field in FEED_FIELDS
+)
 
 STAGING_VALUE_COUNTS = """
 SELECT column_name, column_value, count(*) AS row_count,
@@ -52,6 +54,20 @@ WHERE column_value IS NOT NULL
 GROUP BY column_name, column_value
 """
 
+STAGING_KEY_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS key_name, count(*) AS row_count,
+               count(*) FILTER (n = 1 AND {filled(key)}) AS complete_keys,
+               count(*) FILTER (n = 1) - complete_keys AS incomplete_keys,
+               count(*) FILTER (n = 2) AS repeated_keys, coalesce(max(n), 0) AS largest_group
+        FROM (SELECT {key}, row_number() OVER (PARTITION BY {key}) AS n FROM stg_orders)"""
+    for name, key in (
+        ("customers", "customer_id"),
+        ("orders", "order_id, customer_id, order_date"),
+        ("products", "product_id, product_name"),
+        ("order_lines", LINE_KEY),
+    )
+)
+
 FIRST_ROWS_BY_ORDER_KEY = """
 SELECT (row_number() OVER (ORDER BY order_id NULLS LAST, customer_id NULLS LAST, order_date NULLS LAST, id))::INTEGER
        AS row_position, *
@@ -95,8 +111,8 @@ qualifying AS (
     FROM candidates LEFT JOIN measured USING (dependent, mask) WHERE 50 * exceptions <= tested
 )
 SELECT dependent,
-       array_to_string([c FOR c, i IN string_split('{LINE_KEY}', ', ') IF (mask >> (5 - i)) & 1 = 1], ',') AS determinant,
-       tested AS tested_rows, exceptions AS exception_rows
+       array_to_string([c FOR c, i IN string_split('{LINE_KEY}', ', ') IF (mask >> (5 - i)) & 1 = 1], ',')
+       AS determinant, tested AS tested_rows, exceptions AS exception_rows
 FROM qualifying q
 WHERE NOT EXISTS (FROM qualifying s WHERE s.dependent = q.dependent AND s.mask < q.mask AND s.mask & q.mask = s.mask)
 """

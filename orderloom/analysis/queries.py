@@ -13,6 +13,7 @@ from orderloom.operators.numbering import number_rows
 from orderloom.schema import (
     BUSINESS_IDS,
     CUSTOMER_KEY,
+    ENTITIES,
     FEED_COLUMNS,
     LINE_KEY,
     ORDER_KEY,
@@ -43,6 +44,18 @@ def staging_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_counts(read_table(spark, data_dir, STAGING), ["category", "market2"])
 
 
+def staging_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count exactly the staged rows and each table's natural keys, with how often and how heavily they repeat."""
+    keys = {entity.name: entity.natural_key for entity in ENTITIES}
+    return profiling.key_counts(read_table(spark, data_dir, STAGING), keys)
+
+
+def order_rows(spark: SparkSession, data_dir: str, order_id: str, customer_id: str) -> DataFrame:
+    """Show the staged rows of one order id and customer, to look into a conflict that another job has found."""
+    is_wanted = (F.col("order_id") == order_id) & (F.col("customer_id") == customer_id)
+    return read_table(spark, data_dir, STAGING).where(is_wanted).orderBy("id")
+
+
 def first_rows_by_order_key(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """Preview staging: its first rows in the order of order id, customer and date."""
     return profiling.first_rows(read_table(spark, data_dir, STAGING), _ascending(*ORDER_KEY), rows)

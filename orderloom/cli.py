@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -84,6 +85,8 @@ def _arguments(job: Job, given: dict[str, Any]) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     job = jobs()[options.job]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         result = job(build_session(f"orderloom {options.job}"), **_arguments(job, vars(options)))
     except OrderloomError as error:

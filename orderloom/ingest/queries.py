@@ -8,6 +8,7 @@ from orderloom.ingest.layout import infer_layout
 from orderloom.ingest.lines import malformed_lines, oversized_fields, well_formed_rows
 from orderloom.ingest.staging import IntakePolicy, stage_folder, stage_lines
 from orderloom.operators.constraints import complete_rows, incomplete_rows
+from orderloom.operators.profiling import column_profile
 from orderloom.run import Run
 from orderloom.schema import (
     BUSINESS_IDS,
@@ -20,7 +21,7 @@ from orderloom.schema import (
     STAGING,
 )
 from orderloom.session import run_together
-from orderloom.sources.feed_files import LineFormat, read_export, write_export
+from orderloom.sources.feed_files import LineFormat, read_export, read_inferred, write_export
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import branch, open_tables, output_store, read_table
 
@@ -32,6 +33,11 @@ def profile_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_layout(read_table(spark, data_dir, INBOX))
 
 
+def profile_unknown_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Profile a folder of tab-separated files that share one header, with the types that Spark infers for them."""
+    return column_profile(read_inferred(spark, input_dir))
+
+
 def check_field_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered text value that is too long for its staging column."""
     return oversized_fields(read_table(spark, data_dir, INBOX))

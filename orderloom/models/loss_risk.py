@@ -49,7 +49,7 @@ def train_loss_model(lines: DataFrame) -> PipelineModel:
     cells = materialize(cells.unionByName(prior, allowMissingColumns=True), "cells")
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     penalty = PENALTY_LINES / cells.agg(F.sum("lines")).first()[0]
-    regression = LogisticRegression(family="binomial", weightCol="lines", regParam=penalty, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(family="binomial", weightCol="lines", regParam=penalty, maxIter=50, tol=1e-3)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_null_safe
 from orderloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a two-column frame of links: (node, component), for nodes linked to another.
 
-    The label is one of the component's nodes. In each pass every node moves to the neighbour with the least
-    hash, and on to that one's choice; the links are then redrawn between the nodes moved to. Whatever the shape
-    of the graph, a pass removes a constant share of the nodes on average, so a chain of n links takes about
-    log n passes of shrinking size. Choosing a neighbour is an aggregation, so a hub is no burden.
+    The label is one of the component's nodes. In each pass every node moves to the node with the least hash within
+    two links, and on to that one's choice; the links are then redrawn between the nodes moved to. Whatever the shape
+    of the graph, a pass removes a constant share of the nodes on average, so a chain of n links takes about log n
+    passes of shrinking size. Choosing is an aggregation, so a hub is no burden, and it collapses in one pass.
     """
     edges = _distinct_edges(links.toDF("a", "b"))
     labels = edges.selectExpr("a AS node", "a AS target").limit(0)
@@ -36,13 +37,11 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """(node, target) for every node with an edge."""
-    lesser_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    choices = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS target")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(target, struct(xxhash64({seed}, target), target))").alias("target")),
-        "moves",
-    )
+    least = F.expr(f"min_by(target, struct(xxhash64({seed}, target), target)) AS target")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    offers = arcs.selectExpr("neighbour", "explode(array(node, neighbour)) AS target")
+    within_one = offers.groupBy("neighbour").agg(least)
+    choices = materialize(join_null_safe(arcs, within_one, ["neighbour"]).groupBy("node").agg(least), "moves")
     return _follow(choices, "target", choices)
 
 

@@ -119,7 +119,8 @@ DISCOUNT_RANGE = f"WITH {SOLD} SELECT min(discount) AS min_discount, max(discoun
 
 PRODUCTS_WITH_VARYING_DISCOUNT = f"""
 WITH {SOLD}
-SELECT der_product_id, count(DISTINCT discount) AS distinct_discounts FROM sold GROUP BY ALL HAVING distinct_discounts > 1
+SELECT der_product_id, count(DISTINCT discount) AS distinct_discounts
+FROM sold GROUP BY ALL HAVING distinct_discounts > 1
 """
 
 YEARLY_SALES = f"WITH {SOLD} SELECT order_year, {_SALES} FROM sold GROUP BY ALL"
@@ -175,7 +176,8 @@ FROM sold GROUP BY order_year, ROLLUP (market, region, country)
 
 CUSTOMER_MONTHS_BY_COUNTRY = f"""
 WITH {SOLD}
-SELECT country, count(*) AS customer_months, (row_number() OVER (ORDER BY count(*) DESC, country))::INTEGER AS country_rank
+SELECT country, count(*) AS customer_months,
+       (row_number() OVER (ORDER BY count(*) DESC, country))::INTEGER AS country_rank
 FROM (SELECT DISTINCT country, customer_id, order_year, order_month FROM sold WHERE country IS NOT NULL)
 GROUP BY country
 """
@@ -209,6 +211,13 @@ TOP_PRODUCTS = _five_products("from_top")
 
 BOTTOM_PRODUCTS = _five_products("from_bottom")
 
+YEARLY_PROFIT = f"""
+WITH {SOLD}, {_PRODUCT_MONTHS}
+SELECT order_year, sum(earned)::DOUBLE AS total_profit, nullif(sum(greatest(earned, 0)), 0)::DOUBLE AS total_gain,
+       nullif(sum(least(earned, 0)), 0)::DOUBLE AS total_loss, count(*) FILTER (earned < 0) AS loss_months
+FROM product_months GROUP BY ALL
+"""
+
 YEARLY_LOSSES = f"""
 WITH {SOLD}, {_PRODUCT_MONTHS}
 SELECT order_year, sum(earned)::DOUBLE AS total_loss, count(*) AS loss_months

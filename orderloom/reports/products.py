@@ -9,9 +9,8 @@ from orderloom.functions.amounts import exact_sum, ratio
 from orderloom.functions.periods import with_order_period
 from orderloom.operators.latest import latest_per_key
 from orderloom.operators.numbering import top_per_group
-from orderloom.reports.views import CHOSEN_NAME
 
-_PRODUCT_YEAR = ("order_year", "product_id", "product_name")
+PRODUCT_YEAR = ("order_year", "product_id", "product_name")
 
 
 def canonical_names(sold: DataFrame) -> DataFrame:
@@ -22,33 +21,8 @@ def canonical_names(sold: DataFrame) -> DataFrame:
 
 def varying_discounts(sold: DataFrame) -> DataFrame:
     """The products, by surrogate key, that were sold at more than one discount."""
-    # As one value the pairs get a shuffle of their own. Grouped by the key that the last join used, they would stay
-    # in its partitions, and a best-selling product in one task.
-    return (
-        sold.select(F.struct("der_product_id", "discount").alias("pair"))
-        .distinct()
-        .groupBy("pair.der_product_id")
-        .agg(F.count("pair.discount").alias("distinct_discounts"))
-        .where("distinct_discounts > 1")
-    )
-
-
-def product_years(sold: DataFrame) -> DataFrame:
-    """Additive totals per year and product id, under its chosen name, without the detour through months."""
-    totals = {
-        "total_profit": exact_sum("profit"),
-        "total_sales": exact_sum("sale_amt"),
-        "discounts": exact_sum("discount"),
-        "discounted_lines": F.count("discount"),
-    }
-    return (
-        with_order_period(sold)
-        .groupBy(*_PRODUCT_YEAR, "der_product_id")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumn("product_name", F.expr(CHOSEN_NAME))
-        .groupBy(*_PRODUCT_YEAR)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    counts = sold.groupBy("der_product_id").agg(F.count_distinct("discount").alias("distinct_discounts"))
+    return counts.where("distinct_discounts > 1")
 
 
 def monthly_profit(sold: DataFrame) -> DataFrame:
@@ -57,9 +31,9 @@ def monthly_profit(sold: DataFrame) -> DataFrame:
     return groups.agg(exact_sum("profit").alias("total_profit"))
 
 
-def yearly_profit(totals: DataFrame) -> DataFrame:
-    """Profit per year and product id, from the product view or from `product_years`."""
-    return totals.groupBy(*_PRODUCT_YEAR).agg(F.sum("total_profit").alias("total_profit"))
+def yearly_profit(product_months: DataFrame) -> DataFrame:
+    """Profit per year and product id, across its categories."""
+    return product_months.groupBy(*PRODUCT_YEAR).agg(F.sum("total_profit").alias("total_profit"))
 
 
 def ranked_by_profit(yearly: DataFrame, k: int, best: bool) -> DataFrame:
@@ -106,7 +80,7 @@ def scenarios(profit: DataFrame) -> DataFrame:
 
 
 def loss_makers(years: DataFrame) -> DataFrame:
-    """From `product_years`, the ids that lost money overall, the years in which they did and their mean discount."""
+    """From yearly totals, the ids that lost money overall, the years in which they did and their mean discount."""
     return (
         years.groupBy("product_id", "product_name")
         .agg(

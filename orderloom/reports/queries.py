@@ -34,7 +34,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.yearly_profit(products.product_years(_sold(spark, data_dir)))
+    warehouse = Warehouse.open(spark, data_dir)
+    return views.product_years(views.sold_lines(warehouse), warehouse.products)
 
 
 def _profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def customer_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product view: discount, profit, quantity and sales per product and month, under one name per id."""
-    return as_doubles(views.product_months(_sold(spark, data_dir)))
+    warehouse = Warehouse.open(spark, data_dir)
+    return as_doubles(views.product_months(views.sold_lines(warehouse), warehouse.products))
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def top_customer_namesakes(
 
 def product_yearly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per product id and year."""
-    return as_doubles(_product_years(spark, data_dir))
+    return as_doubles(_product_years(spark, data_dir).select(*products.PRODUCT_YEAR, "total_profit"))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = Focus.list_length) -> DataFrame:
@@ -213,6 +215,11 @@ def bottom_products(spark: SparkSession, data_dir: str, k: int = Focus.list_leng
     return as_doubles(products.ranked_by_profit(_product_years(spark, data_dir), k, best=False))
 
 
+def yearly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's net profit in one row with the gains and the losses that make it up."""
+    return as_doubles(_profit(spark, data_dir))
+
+
 def yearly_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the loss-making product-months lost in each year."""
     return as_doubles(products.losses(_profit(spark, data_dir)))
@@ -225,4 +232,4 @@ def profit_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product that lost money overall, with how persistently and at what discount."""
-    return as_doubles(products.loss_makers(products.product_years(_sold(spark, data_dir))))
+    return as_doubles(products.loss_makers(_product_years(spark, data_dir)))

@@ -24,9 +24,6 @@ CUSTOMER_VIEW = "agg_customers"
 PRODUCT_VIEW = "agg_products"
 MONTHLY_VIEWS = (MARKET_VIEW, CUSTOMER_VIEW, PRODUCT_VIEW)
 
-# A product id goes by the name with the greatest surrogate key among those it was sold under.
-CHOSEN_NAME = "max_by(product_name, der_product_id) OVER (PARTITION BY product_id)"
-
 _PERIOD = ", ".join(ORDER_PERIOD)
 _WIDE_COLUMNS = (
     *ORDERS.key_columns,
@@ -41,15 +38,33 @@ _WIDE_COLUMNS = (
 def _wide_view(columns: Sequence[str]) -> str:
     """All four tables grow with the business, so none is hinted for broadcast; Spark decides from their sizes.
 
-    Products come last because the views do not group by their surrogate key. Were a join followed by a grouping on
-    its own key, Spark would keep its partitioning and no longer split a hot customer or order.
+    Adaptive execution splits the partition of a hot order, customer or product, unless the next step relies on the
+    join's partitioning. The null-safe comparison in the last join leaves none that a grouping could rely on.
     """
     return f"""
         SELECT {", ".join(columns)}
         FROM {{order_lines}}
         JOIN {{orders}} USING (der_order_id)
         JOIN {{customers}} USING (customer_id)
-        JOIN {{products}} USING (der_product_id)
+        JOIN (SELECT der_product_id AS product_key, * EXCEPT (der_product_id) FROM {{products}})
+          ON product_key <=> der_product_id
+    """
+
+
+def _under_one_name(keys: str, totals: str) -> str:
+    """Totals per product id and `keys`, named after the id's greatest surrogate key among all its sold lines.
+
+    That key is chosen after summing, when even the best-selling id is down to a row per period, and only then is
+    the name looked up.
+    """
+    return f"""
+        WITH totals AS (
+            SELECT product_id, {keys}, {totals}, max(max(der_product_id)) OVER (PARTITION BY product_id) AS newest
+            FROM (SELECT *, {_PERIOD} FROM {{sold}})
+            GROUP BY product_id, {keys}
+        )
+        SELECT totals.product_id, product_name, totals.* EXCEPT (product_id, newest)
+        FROM totals JOIN {{products}} ON der_product_id = newest
     """
 
 
@@ -70,25 +85,17 @@ _DEFINITIONS = {
         FROM {{sold}}
         GROUP BY ALL
     """,
-    # Lines are summed under their own names first, so that the window which picks one name sees a row per name and
-    # month, even for the best-selling product. The last grouping needs no shuffle of its own.
-    PRODUCT_VIEW: f"""
-        WITH by_name AS (
-            SELECT product_id, der_product_id, product_name, category, subcategory, {_PERIOD},
-                   {exact_sum_sql("discount")} AS discounts, count(discount) AS discounted_lines,
-                   {exact_sum_sql("profit")} AS profit, sum(quantity) AS quantity,
-                   {exact_sum_sql("sale_amt")} AS sales
-            FROM {{sold}}
-            GROUP BY ALL
-        ),
-        named AS (SELECT *, {CHOSEN_NAME} AS chosen_name FROM by_name)
-        SELECT product_id, chosen_name AS product_name, category, subcategory, order_year, order_month,
-               try_divide(double(sum(discounts)), sum(discounted_lines)) AS avg_discount,
-               sum(profit) AS total_profit, sum(quantity) AS total_quantity, sum(sales) AS total_sales
-        FROM named
-        GROUP BY ALL
-    """,
+    PRODUCT_VIEW: _under_one_name(
+        "category, subcategory, order_year, order_month",
+        f"""{exact_mean_sql("discount")} AS avg_discount, {exact_sum_sql("profit")} AS total_profit,
+            sum(quantity) AS total_quantity, {exact_sum_sql("sale_amt")} AS total_sales""",
+    ),
 }
+_PRODUCT_YEARS = _under_one_name(
+    "order_year",
+    f"""{exact_sum_sql("profit")} AS total_profit, {exact_sum_sql("sale_amt")} AS total_sales,
+        {exact_sum_sql("discount")} AS discounts, count(discount) AS discounted_lines""",
+)
 
 
 def sold_lines(warehouse: Warehouse, with_line_id: bool = False) -> DataFrame:
@@ -107,9 +114,14 @@ def customer_months(sold: DataFrame) -> DataFrame:
     return sold.sparkSession.sql(_DEFINITIONS[CUSTOMER_VIEW], sold=sold)
 
 
-def product_months(sold: DataFrame) -> DataFrame:
-    """Discount, profit, quantity and sales per product id, category and month, under the id's chosen name."""
-    return sold.sparkSession.sql(_DEFINITIONS[PRODUCT_VIEW], sold=sold)
+def product_months(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Discount, profit, quantity and sales per product id, category and month, under one name per id."""
+    return sold.sparkSession.sql(_DEFINITIONS[PRODUCT_VIEW], sold=sold, products=products)
+
+
+def product_years(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Additive totals per product id and year, under the same names, without the detour through months."""
+    return sold.sparkSession.sql(_PRODUCT_YEARS, sold=sold, products=products)
 
 
 def create_views(spark: SparkSession, monthly_views: Sequence[str] = MONTHLY_VIEWS, temporary: bool = True) -> None:

@@ -81,20 +81,20 @@ def _quoted_column(spark: SparkSession, database: Database, table: str, column:
 def _cuts(spark: SparkSession, database: Database, table: str, key: str, slices: int) -> list[int]:
     """The keys at which a new slice starts, from a histogram that the database refines where it is crowded."""
 
-    def histogram(source: str, grouping: str = "") -> list[_KeyRange]:
-        statement = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n FROM {source} {grouping}"
-        return [_KeyRange(*map(int, row)) for row in read_database_query(spark, database, statement).collect() if row.n]
-
-    crowded, ranges = histogram(table), []
-    share = sum(found.rows for found in crowded) / slices
-    while crowded:
-        low, high, rows = found = crowded.pop()
-        if rows <= share / 2 or low == high:
-            ranges.append(found)
-            continue
+    def measure(*sources: str) -> list[_KeyRange]:
+        parts = (f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n FROM {source}" for source in sources)
+        found = read_database_query(spark, database, " UNION ALL ".join(parts)).collect()
+        return [_KeyRange(*map(int, row)) for row in found if row.n]
+
+    def in_buckets(low: int, high: int) -> str:
         middle, stride = (low + high + 1) // 2, (high - low) // HISTOGRAM_BUCKETS + 1
-        buckets = f"SELECT {key}, FLOOR(({key} - ({middle})) / {stride}) AS bucket FROM {table}"
-        crowded += histogram(f"({buckets} WHERE {key} BETWEEN {low} AND {high}) buckets", "GROUP BY bucket")
+        bucketed = f"SELECT {key}, FLOOR(({key} - ({middle})) / {stride}) AS bucket FROM {table}"
+        return f"({bucketed} WHERE {key} BETWEEN {low} AND {high}) bucketed GROUP BY bucket"
+
+    ranges = measure(table)
+    share = sum(found.rows for found in ranges) / slices
+    while crowded := {found for found in ranges if found.rows > share / 2 and found.low < found.high}:
+        ranges = [*(set(ranges) - crowded), *measure(*(in_buckets(low, high) for low, high, _ in crowded))]
 
     cuts, rows_before = [], 0
     for found in sorted(ranges):

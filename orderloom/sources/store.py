@@ -3,11 +3,15 @@
 Every write goes to a new folder. A small numbered manifest says which folders make up each table, and a change
 becomes visible when its manifest does. Readers never see half a write, a failed job leaves the tables as they
 were, and a job can read the table it is replacing. Nothing is overwritten or deleted.
+
+Publishing is a rename. Where the storage cannot refuse a rename onto an existing name, as with local disks and
+most object stores, only one application at a time should write to a store.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from bisect import bisect_left
@@ -31,6 +35,8 @@ MAX_UPSERT_FOLDERS = 8
 _UPSERTED_AT = "_upserted_at"
 _publishing = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -214,6 +220,8 @@ class TableStore:
             folder, _, name = self._manifest(latest.version + 1).rpartition("/")
             if not self._files.write_new_text(folder, name, json.dumps(manifest, indent=1)):
                 raise ConcurrentChange(f"another job published to {self.root} at the same moment")
+        changed = [name for name in draft.tables if draft.tables[name] != base.tables.get(name)]
+        log.info("published version %d of %s: %s", latest.version + 1, self.root, ", ".join(changed))
 
     def _to_manifest(self, table: StoredTable) -> dict[str, Any]:
         """The store's own folders are recorded relative to it, so that it can be moved as a whole."""
@@ -228,6 +236,7 @@ class TableStore:
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a search by doubling finds the last without listing them all."""
+
         def missing(version: int) -> bool:
             return not self._files.exists(self._manifest(version))
 

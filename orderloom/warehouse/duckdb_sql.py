@@ -58,9 +58,9 @@ def _for_each_table(statement: str) -> str:
 
 def _upserted(key: str, latest: str, stored: str, stored_key: str = "") -> str:
     run = "TIMESTAMP '2015-03-01' AS {0}_date, 'job-1' AS {0}_job"
-    old_key = f", s.{stored_key} AS stored_key" if stored_key else ""
+    old_key = f"s.{stored_key} AS stored_key," if stored_key else ""
     return f"""
-        SELECT n.*, 'updated' AS action, s.insert_date, {run.format("update")}{old_key}
+        SELECT {old_key} n.*, 'updated' AS action, s.insert_date, NULL::VARCHAR AS insert_job, {run.format("update")}
         FROM {latest} n JOIN {stored} s USING ({key})
         UNION ALL BY NAME
         SELECT *, 'inserted' AS action, {run.format("insert")} FROM {latest} ANTI JOIN {stored} USING ({key})

@@ -52,8 +52,7 @@ VALUES = {
 }
 
 BAD_FIELDS = [
-    {"sales": text} for text in ("1e5", "12,50", ".5", "5.", " 1", "NaN", '""', "9" * 400, "١")
-] + [
+    *({"sales": text} for text in ("1e5", "12,50", ".5", "5.", " 1", "NaN", '""', "9" * 400, "١")),
     {"quantity": "2147483648"},
     {"quantity": "2.0"},
     {"row_id": "9223372036854775808"},
@@ -80,7 +79,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     choices = random.Random(seed)
 
     def row(**fixed) -> dict:
-        return {name: None if choices.random() < 0.08 else choices.choice(pool) for name, pool in VALUES.items()} | fixed
+        drawn = {name: None if choices.random() < 0.08 else choices.choice(pool) for name, pool in VALUES.items()}
+        return drawn | fixed
 
     def numbers(count: int) -> list[int]:
         return choices.sample(range(50, 50 + 2 * count), count)

@@ -103,8 +103,8 @@ def test_a_merge_keeps_stored_keys_adopts_no_orphans_and_can_be_replayed(spark,
     assert rows_of(queries.merge_into_warehouse(spark, odd_dir, output), "inserted") == [(0,)] * 4
     assert read_table(spark, output, NULL_KEY_ROWS).count() == rejected > 0
     for entity in ENTITIES:
-        replayed = read_table(spark, output, entity.table)
-        assert rows_of(replayed, *entity.columns, "insert_job") == rows_of(merged[entity], *entity.columns, "insert_job")
+        lasting = *entity.columns, "insert_job"
+        assert rows_of(read_table(spark, output, entity.table), *lasting) == rows_of(merged[entity], *lasting)
 
 
 def test_a_merge_into_a_table_with_a_repeated_key_publishes_nothing(spark, tmp_path):
@@ -129,7 +129,7 @@ def test_deletion_removes_just_the_listed_rows_and_nothing_the_second_time(spark
 
     def keys(folder):
         tables = Warehouse.open(spark, folder)
-        return {(entity.name, str(key)) for entity in ENTITIES for (key,) in rows_of(tables[entity], entity.primary_key)}
+        return {(kind.name, str(key)) for kind in ENTITIES for (key,) in rows_of(tables[kind], kind.primary_key)}
 
     assert {table for table, _ in removed} == {entity.name for entity in ENTITIES}
     assert keys(str(tmp_path)) == keys(odd_dir) - removed

@@ -3,11 +3,13 @@
 import pytest
 
 from orderloom import cli
+from orderloom.analysis.queries import order_rows
+from orderloom.ingest.queries import profile_unknown_files
 from orderloom.plans.loads import files_to_market_report, load_new_files
 from orderloom.reports.queries import yearly_sales_by_market
 from orderloom.schema import MALFORMED_LINES, NULL_KEY_ROWS
 from orderloom.sources.tables import read_table
-from tests.builders import feed_line, write_files
+from tests.builders import feed_line, staged_row, write_files, write_tables
 from tests.compare import rows_of
 
 # The last line is corrupted on purpose.
@@ -39,8 +41,8 @@ def test_a_full_load_from_files_and_then_a_recurring_one(spark, tmp_path):
 
 def test_the_command_line_loads_queries_and_saves(spark, tmp_path, capsys):
     folder, output = write_files(tmp_path / "in", {"01.tsv": JANUARY[:3]}, "\r\n"), str(tmp_path / "out")
-    load = ["load_new_files", "--input-dir", folder, "--output-dir", output, "--line-end", "\r\n", "--job-id", "nightly"]
-    assert cli.main(load) == 0
+    load = ["load_new_files", "--input-dir", folder, "--output-dir", output, "--line-end", "\r\n"]
+    assert cli.main([*load, "--job-id", "nightly"]) == 0
     assert cli.main(["sql", "--data-dir", output, "--statement", "SELECT insert_job FROM dw_customers"]) == 0
     assert "nightly" in capsys.readouterr().out
     saved = str(tmp_path / "saved")
@@ -50,6 +52,14 @@ def test_the_command_line_loads_queries_and_saves(spark, tmp_path, capsys):
     assert "no table delete_requests" in capsys.readouterr().err
 
 
+def test_first_looks_at_unknown_files_and_at_one_order(spark, tmp_path):
+    profile = profile_unknown_files(spark, write_files(tmp_path / "in", {"01.tsv": JANUARY}))
+    assert {("order_id", "string", 5, 1, 2, None), ("row_id", "integer", 5, 0, None, 2)} < set(rows_of(profile))
+    staged = [staged_row(3), staged_row(2, customer_id="C2"), staged_row(1)]
+    found = order_rows(spark, write_tables(tmp_path / "tables", stg_orders=staged), "O1", "C1")
+    assert [row.id for row in found.collect()] == [1, 3]
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
