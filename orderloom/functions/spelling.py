@@ -23,7 +23,8 @@ def name_words(name: Column) -> Column:
     def decomposed(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKD").str.casefold()
 
-    plain = F.translate(F.regexp_replace(decomposed(name), r"[̀-ͯ]", ""), _STROKED, _UNSTROKED)
+    unaccented = F.regexp_replace(decomposed(name), r"\p{InCombiningDiacriticalMarks}", "")
+    plain = F.translate(unaccented, _STROKED, _UNSTROKED)
     for mark, word in _SPELLED_OUT.items():
         plain = F.regexp_replace(plain, mark, word)
     return F.regexp_extract_all(plain, F.lit(_TOKEN), 0)

@@ -15,7 +15,7 @@ from orderloom.schema import FEED_COLUMNS, LINE_KEY
 from tests.builders import HEADER, feed_line
 
 # The last two sort differently by code point than by UTF-16 unit.
-TEXTS = ["", " ", "a", "A", "a ", "é", "é", "～", "\U0001f33f"]
+TEXTS = ["", " ", "a", "A", "a ", "é", "e\u0301", "～", "\U0001f33f"]
 NAMES = ['12" desk', "tab\tdesk", "two\nlines", "cr\r\nlf", "back\\slash\\", '"', "#1", "x" * 200, *TEXTS[:3]]
 # Midnight of 20 October 2013 did not exist in São Paulo, and 2 January 2011 lies in week 52 of the year before.
 DATES = [
@@ -52,7 +52,7 @@ VALUES = {
 }
 
 BAD_FIELDS = [
-    *({"sales": text} for text in ("1e5", "12,50", ".5", "5.", " 1", "NaN", '""', "9" * 400, "١")),
+    *({"sales": text} for text in ("1e5", "12,50", ".5", "5.", " 1", "NaN", '""', "9" * 400, "\u0661")),
     {"quantity": "2147483648"},
     {"quantity": "2.0"},
     {"row_id": "9223372036854775808"},

@@ -16,7 +16,7 @@ BASE = 'Høvilt 12" Heavy-Duty Décor Clamps 894'
 # Other names under the product id of BASE, each with its expected match rule and relation.
 SAME_ID = {
     'HØVILT 12" HEAVY-DUTY DÉCOR CLAMPS 894': ("formatting", "same"),
-    ' Hovilt 12” Heavy Duty\tDécor  Clamps 894 ': ("formatting", "same"),
+    ' Hovilt\u00a012” Heavy Duty\tDe\u0301cor  Clamps 894 ': ("formatting", "same"),
     "Høvilt 12 inch HeavyDuty Decor Clamps ８９４.": ("formatting", "same"),
     'Høvilt 12" Heavy-Duty Décor Clmaps 894': ("typo", "same"),
     'Høvilt 12" Heavy-Duty Décor Clams 894': ("typo", "same"),
