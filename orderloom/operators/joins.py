@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from orderloom.sources.scratch import materialize
 
 SALTS = 64
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +33,14 @@ def listed_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(1, numPartitions=1).select(listed(rows, schema))
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Hint a broadcast for short rows if there are few enough of them; more are left to a shuffle join.
+
+    For a list of files, Spark's own threshold is too timid: passing it would shuffle the files' whole content.
+    """
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null matching null. The key columns are those of `left`.
 

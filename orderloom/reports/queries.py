@@ -64,12 +64,27 @@ def product_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the four views available to SQL text in this session, and show that their sales agree."""
+    """Make the four views available to SQL text in this session, and show that their sales agree.
+
+    The views follow the files of a plain folder. Over a job's output folder they show the version that was current
+    when its tables were last registered.
+    """
     register_tables(open_tables(spark, data_dir), [entity.table for entity in ENTITIES])
     views.create_views(spark)
     return as_doubles(views.view_totals(spark))
 
 
+def publish_to_catalog(spark: SparkSession, data_dir: str, database: str, buckets: int = 64) -> DataFrame:
+    """Copy the warehouse into a new database of the catalog, bucketed for joining, with the four views for everyone.
+
+    Aim for about 1 GB of order lines per bucket. Returns the rows and sales of each view.
+    """
+    spark.sql("CREATE DATABASE IDENTIFIER(:name)", {"name": database})
+    Warehouse.open(spark, data_dir).save_bucketed(database, buckets)
+    views.create_views(spark, database=database)
+    return as_doubles(views.view_totals(spark, database))
+
+
 def publish_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, focus: Focus = Focus()
 ) -> DataFrame:

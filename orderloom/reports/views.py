@@ -39,15 +39,14 @@ def _wide_view(columns: Sequence[str]) -> str:
     """All four tables grow with the business, so none is hinted for broadcast; Spark decides from their sizes.
 
     Adaptive execution splits the partition of a hot order, customer or product, unless the next step relies on the
-    join's partitioning. The null-safe comparison in the last join leaves none that a grouping could rely on.
+    join's partitioning. Products come last because none of the views groups by their surrogate key.
     """
     return f"""
         SELECT {", ".join(columns)}
         FROM {{order_lines}}
         JOIN {{orders}} USING (der_order_id)
         JOIN {{customers}} USING (customer_id)
-        JOIN (SELECT der_product_id AS product_key, * EXCEPT (der_product_id) FROM {{products}})
-          ON product_key <=> der_product_id
+        JOIN {{products}} USING (der_product_id)
     """
 
 
@@ -124,26 +123,31 @@ def product_years(sold: DataFrame, products: DataFrame) -> DataFrame:
     return sold.sparkSession.sql(_PRODUCT_YEARS, sold=sold, products=products)
 
 
-def create_views(spark: SparkSession, monthly_views: Sequence[str] = MONTHLY_VIEWS, temporary: bool = True) -> None:
-    """Create or replace the wide view and the monthly ones over the warehouse tables that the session knows by name.
+def _qualified(name: str, database: str | None) -> str:
+    return f"{database}.{name}" if database else name
 
-    Over tables of a metastore, `temporary=False` makes them available to other sessions too.
+
+def create_views(spark: SparkSession, monthly: Sequence[str] = MONTHLY_VIEWS, database: str | None = None) -> None:
+    """Create or replace the wide view and the monthly ones over warehouse tables that are known by name.
+
+    In a `database` of the catalog they are permanent. Without one they last for the session, like its tables.
     """
-    names = {entity.name: entity.table for entity in ENTITIES} | {"sold": FULL_VIEW}
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    tables = {entity.name: entity.table for entity in ENTITIES} | {"sold": FULL_VIEW}
+    names = {role: _qualified(table, database) for role, table in tables.items()}
+    kind = "VIEW" if database else "TEMPORARY VIEW"
 
     def create(view: str) -> None:
-        spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_DEFINITIONS[view].format(**names)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {_qualified(view, database)} AS {_DEFINITIONS[view].format(**names)}")
 
     create(FULL_VIEW)
-    run_together(spark, *(partial(create, view) for view in monthly_views))
+    run_together(spark, *(partial(create, view) for view in monthly))
 
 
-def view_totals(spark: SparkSession) -> DataFrame:
+def view_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The rows and total sales of each created view, read through its name. The totals must agree."""
 
     def totals(view: str, sales: str = "total_sales") -> DataFrame:
-        return spark.table(view).selectExpr(
+        return spark.table(_qualified(view, database)).selectExpr(
             f"'{view}' AS view_name", "count(*) AS row_count", f"{exact_sum_sql(sales)} AS total_sales"
         )
 

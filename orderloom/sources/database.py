@@ -60,7 +60,10 @@ def read_database_query(spark: SparkSession, database: Database, statement: str)
 
 
 def write_database_table(rows: DataFrame, database: Database, table: str, connections: int) -> None:
-    """Append `rows` to a table, creating it if absent, over at most `connections` connections at once."""
+    """Append `rows` to a table, creating it if absent, over at most `connections` connections at once.
+
+    Each task commits on its own. Give the table a primary key, so that a repeated task fails and adds no duplicates.
+    """
     options = {"batchsize": str(ROWS_PER_REQUEST), "numPartitions": str(connections), **database.properties}
     rows.write.jdbc(database.url, table, mode="append", properties=options)
 

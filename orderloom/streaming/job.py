@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.errors import OrderloomError
+from orderloom.session import changed_settings
 from orderloom.sources.store import Draft, TableStore
 
 STATE_SETTINGS = {
@@ -34,42 +36,36 @@ class StreamJob:
     store: TableStore
     apply: Callable[[DataFrame, Draft], object]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`.
+
+        `state_partitions`, by default the session's shuffle partitions, is fixed for good by the first start.
+        """
+        spark = self.stream.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.table}")
             .foreachBatch(self._publish_once)
         )
-        with _defaults(self.stream.sparkSession, STATE_SETTINGS):
+        # A stream copies the session's settings when it starts.
+        with changed_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
-
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         mark = f"last batch of {self.table}"
         with self.store.change() as draft:
-            if batch_id > draft.marks.get(mark, -1):
-                self.apply(batch, draft)
-                draft.marks[mark] = batch_id
-            else:
+            last_published = draft.marks.get(mark, -1)
+            if batch_id < last_published:
+                raise OrderloomError(f"{self.table} is ahead of its stream's checkpoint, which must have been lost")
+            if batch_id == last_published:
                 # The stream's own state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session lacks, for a moment: a stream copies them when it starts."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+            else:
+                self.apply(batch, draft)
+                draft.marks[mark] = batch_id
 
 
 @contextmanager

@@ -20,22 +20,24 @@ from orderloom.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files a batch may take, and whether to `follow` the folder for good or stop once caught up."""
+    """How a stream runs: the most files in a batch, the partitions of its state, and whether to keep following
+    the folder or stop once it has caught up.
+    """
 
     files_per_batch: int = 1000
+    state_partitions: int | None = None
     follow: bool = False
 
 
 def _arrivals(spark: SparkSession, folder: str, pace: Pace, table: str = STAGING) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=pace.files_per_batch).parquet(folder)
+    # By default Spark would ignore a file that arrives with a modification time of more than a week ago.
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def _run(job: StreamJob, pace: Pace) -> DataFrame:
-    if pace.follow:
-        job.start().awaitTermination()
-    else:
-        job.catch_up()
+    trigger = {} if pace.follow else {"availableNow": True}
+    job.start(pace.state_partitions, **trigger).awaitTermination()
     return as_doubles(job.store.read(job.table)).drop(totals.AMOUNT_COUNT)
 
 

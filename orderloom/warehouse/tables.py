@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.operators.constraints import complete_rows
 from orderloom.operators.latest import latest_per_key
-from orderloom.schema import ENTITIES, LINE_KEY, ORDER_KEY, PRODUCT_KEY, Entity
+from orderloom.schema import ENTITIES, LINE_KEY, ORDER_KEY, ORDER_LINES, ORDERS, PRODUCT_KEY, Entity
 from orderloom.sources.tables import open_tables
 
 # Warehouse columns that are not a plain copy of the staged column of the same name.
@@ -35,6 +35,17 @@ class Warehouse:
     def __getitem__(self, entity: Entity) -> DataFrame:
         return getattr(self, entity.name)
 
+    def save_bucketed(self, database: str, buckets: int) -> None:
+        """Save the tables as new tables of a catalog database, bucketed on the keys they are joined by.
+
+        Lines then meet their orders without a shuffle, and customers and products are never shuffled either, which
+        leaves two of the wide view's six.
+        """
+        for entity in ENTITIES:
+            key = (ORDERS if entity is ORDER_LINES else entity).primary_key
+            one_file_per_bucket = self[entity].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+            one_file_per_bucket.saveAsTable(f"{database}.{entity.table}", format="parquet")
+
 
 def usable_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that can be loaded: those with a whole order key and a whole product key."""

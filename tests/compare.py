@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; once the frame has been collected, the plan that was in fact run."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

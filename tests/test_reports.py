@@ -5,13 +5,12 @@ import pytest
 from orderloom.analysis import queries as analysis
 from orderloom.errors import TableExists
 from orderloom.functions.amounts import as_doubles
-from orderloom.reports import queries, views
+from orderloom.reports import queries
 from orderloom.reports.publish import Focus
 from orderloom.reports.refresh import STORED_MARKET_MONTHS
-from orderloom.schema import ENTITIES
 from orderloom.sources.tables import open_tables, read_table
 from tests.builders import write_tables
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 TABLES = {
     "dw_customers": [("C1", "Ann", "Trade", "US")],
@@ -38,14 +37,11 @@ def test_published_views_follow_the_tables(spark, tmp_path):
     assert rows_of(products) == [("P1", "Bureau", 35), ("P2", "Pen", 1)]
 
 
-def test_permanent_views_serve_other_sessions(spark, tmp_path):
-    folder, session = write_tables(tmp_path, **TABLES), spark.newSession()
-    session.sql("CREATE DATABASE shared")
-    session.sql("USE shared")
-    for entity in ENTITIES:
-        read_table(session, folder, entity.table).write.saveAsTable(entity.table)
-    views.create_views(session, temporary=False)
-    assert rows_of(spark.table("shared.agg_market_sales"), "total_orders", "total_sales") == [(3, 30)]
+def test_views_in_the_catalog_serve_other_sessions_with_fewer_shuffles(spark, like_a_cluster, odd_dir):
+    totals = queries.publish_to_catalog(spark.newSession(), odd_dir, "shared", buckets=4)
+    assert rows_of(totals) == rows_of(queries.publish_views(spark, odd_dir))
+    assert plan_of(spark.table("agg_full_dataset")).count("Exchange") == 6
+    assert plan_of(spark.table("shared.agg_full_dataset")).count("Exchange") == 2
 
 
 def test_reports_take_parameters_and_replace_the_previous_run(spark, odd_dir, tmp_path):

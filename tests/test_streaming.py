@@ -1,5 +1,6 @@
 """Each streaming job, stopped after every delivery, with late, corrected and resent rows."""
 
+import os
 from datetime import datetime
 from itertools import count
 
@@ -106,6 +107,14 @@ def test_a_name_alert_is_raised_and_then_revised_by_a_late_row(deliver):
     assert after(2, "Table") == [("P1", 3, "Table", 5, "Desk")]
 
 
+def test_a_file_with_an_old_modification_time_still_counts(deliver, tmp_path):
+    deliver(queries.stream_file_quality, [staged_row(1)])
+    restored = tmp_path / "arrivals" / "restored.parquet"
+    pq.write_table(arrow_table([staged_row(2)], SCHEMAS[STAGING]), restored)
+    os.utime(restored, (DAY.timestamp(), DAY.timestamp()))
+    assert rows_of(deliver(queries.stream_file_quality, [staged_row(3)]), "row_count") == [(3,)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, monkeypatch, published):
     publish = StreamJob._publish_once
