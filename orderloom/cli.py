@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any, get_args, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from orderloom.analysis import queries as analysis
@@ -37,13 +38,15 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _types(function_or_class: Callable) -> dict[str, type]:
+    """The declared types by name, with `X | None` read as `X`."""
+    return {name: (get_args(hint) or [hint])[0] for name, hint in get_type_hints(function_or_class).items()}
+
+
 def _parameters(job: Job) -> list[tuple[str, type, Any]]:
-    """Name, type (less `None`) and default of each parameter after the session."""
-    hints = get_type_hints(job)
-    return [
-        (name, (get_args(hints[name]) or [hints[name]])[0], parameter.default)
-        for name, parameter in list(inspect.signature(job).parameters.items())[1:]
-    ]
+    """Name, type and default of each parameter after the session."""
+    types, (_, *parameters) = _types(job), inspect.signature(job).parameters.values()
+    return [(parameter.name, types[parameter.name], parameter.default) for parameter in parameters]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: Any) -> None:
@@ -63,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job_name, help=summary, description=description)
         for name, kind, default in _parameters(job):
             if dataclasses.is_dataclass(kind):
-                for field, field_kind in get_type_hints(kind).items():
+                for field, field_kind in _types(kind).items():
                     _add_option(command, field, field_kind, getattr(default, field, None))
             else:
                 _add_option(command, name, kind, default)
@@ -77,7 +80,7 @@ def _arguments(job: Job, given: dict[str, Any]) -> dict[str, Any]:
     for name, kind, default in _parameters(job):
         if not dataclasses.is_dataclass(kind):
             arguments[name] = given.get(name, default)
-        elif fields := {field: given[field] for field in get_type_hints(kind) if field in given}:
+        elif fields := {field: given[field] for field in _types(kind) if field in given}:
             arguments[name] = dataclasses.replace(default or kind(), **fields)
     return arguments
 
@@ -89,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         result = job(build_session(f"orderloom {options.job}"), **_arguments(job, vars(options)))
-    except OrderloomError as error:
+    except (OrderloomError, AnalysisException) as error:
         print(f"orderloom {options.job}: {error}", file=sys.stderr)
         return 1
     if options.save:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from orderloom.sources.scratch import materialize
 
 SALTS = 64
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

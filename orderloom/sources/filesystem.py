@@ -25,8 +25,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+    def entries(self, path: str) -> dict[str, str]:
+        """The names and full paths of what is in a folder, or of a file itself."""
+        found = (status.getPath().toString() for status in self._fs.listStatus(self._path(path)))
+        return {entry.rpartition("/")[2]: entry for entry in found}
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

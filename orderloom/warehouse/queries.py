@@ -34,8 +34,8 @@ from orderloom.warehouse.merge import AUDIT_COLUMNS, apply_changes, find_changes
 from orderloom.warehouse.shipments import cost_overcount, shipment_links, shipments, shipped_lines
 from orderloom.warehouse.tables import Warehouse, with_natural_keys
 
-# The audit stamp of the single-table upserts unless the caller gives one, so that their output is repeatable.
-FIXED_RUN = Run("job-1", datetime(2015, 3, 1))
+# The audit stamp of a single-table upsert that has no output folder, so that trial runs can be compared.
+TRIAL_RUN = Run("job-1", datetime(2015, 3, 1))
 
 _WAREHOUSE_TABLES = [entity.table for entity in ENTITIES]
 
@@ -79,9 +79,14 @@ def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build all four tables from staging, in place of any earlier ones, and reconcile their row counts."""
-    return FullLoad(read_table(spark, data_dir, STAGING), output_store(spark, output_dir), Run()).finish()
+def load_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
+    """Build all four tables from staging, in place of any earlier ones, and reconcile their row counts.
+
+    Under the job id of a load that was interrupted, the tables it had finished are kept.
+    """
+    return FullLoad(read_table(spark, data_dir, STAGING), output_store(spark, output_dir), run or Run()).finish()
 
 
 def resume_warehouse_load(
@@ -107,16 +112,18 @@ def resume_warehouse_load(
     )
 
 
-def merge_into_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_into_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
     """Merge staging into a copy of all four tables, and count the rows updated and inserted in each."""
     tables = open_tables(spark, data_dir)
     with branch(tables, output_dir, *_WAREHOUSE_TABLES).change() as draft:
-        return merge_staged_rows(tables.read(STAGING), draft, Run())
+        return merge_staged_rows(tables.read(STAGING), draft, run or Run())
 
 
-def _upsert(spark: SparkSession, data_dir: str, output_dir: str | None, entity: Entity, run: Run) -> DataFrame:
+def _upsert(spark: SparkSession, data_dir: str, output_dir: str | None, entity: Entity, run: Run | None) -> DataFrame:
     """The merged table with the `action` taken on each row and, where there is a surrogate key, its old value."""
-    tables = open_tables(spark, data_dir)
+    tables, run = open_tables(spark, data_dir), run or (Run() if output_dir else TRIAL_RUN)
     # Orphan lines may hold surrogate keys that new orders and products must not get.
     lines = [ORDER_LINES.table] if entity.has_surrogate and ORDER_LINES.table in tables else []
     with branch(tables, output_dir, entity.table, *lines).change() as draft:
@@ -130,33 +137,33 @@ def _upsert(spark: SparkSession, data_dir: str, output_dir: str | None, entity:
 
 
 def upsert_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIXED_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Update known customers and insert new ones in a copy of the table, keeping insert and update audit fields."""
     return _upsert(spark, data_dir, output_dir, CUSTOMERS, run)
 
 
 def upsert_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIXED_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Update known orders and insert new ones in a copy of the table. Known orders keep their surrogate key."""
     return _upsert(spark, data_dir, output_dir, ORDERS, run)
 
 
 def upsert_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIXED_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Update known products and insert new ones in a copy of the table. A new name makes a new product."""
     return _upsert(spark, data_dir, output_dir, PRODUCTS, run)
 
 
 def upsert_order_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIXED_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Merge corrected and new lines, with their orders and products, into a copy, and return the changed lines."""
     tables, entities = open_tables(spark, data_dir), (ORDERS, PRODUCTS, ORDER_LINES)
     with branch(tables, output_dir, *(entity.table for entity in entities)).change() as draft:
-        changes = find_changes(tables.read(STAGING), draft, entities, run)
+        changes = find_changes(tables.read(STAGING), draft, entities, run or Run())
         run_together(spark, *(partial(apply_changes, draft, entity, changes[entity]) for entity in entities))
     return changes[ORDER_LINES].select(
         "id", "stored_id", *LINE_KEY, "action", "stored_sale_amt", *ORDER_LINES.attributes, "file_id", "record_id"

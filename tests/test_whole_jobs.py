@@ -41,7 +41,7 @@ def test_a_full_load_from_files_and_then_a_recurring_one(spark, tmp_path):
 
 def test_the_command_line_loads_queries_and_saves(spark, tmp_path, capsys):
     folder, output = write_files(tmp_path / "in", {"01.tsv": JANUARY[:3]}, "\r\n"), str(tmp_path / "out")
-    load = ["load_new_files", "--input-dir", folder, "--output-dir", output, "--line-end", "\r\n"]
+    load = ["load_new_files", "--input-dir", folder, "--output-dir", output]
     assert cli.main([*load, "--job-id", "nightly"]) == 0
     assert cli.main(["sql", "--data-dir", output, "--statement", "SELECT insert_job FROM dw_customers"]) == 0
     assert "nightly" in capsys.readouterr().out
