@@ -97,30 +97,36 @@ _PRODUCT_YEARS = _under_one_name(
 )
 
 
+def _over(definition: str, **tables: DataFrame) -> DataFrame:
+    # Spark uncaches a frame that it has put into SQL text, so the caller's go in behind a filter that passes all.
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(definition, **{name: rows.where("true") for name, rows in tables.items()})
+
+
 def sold_lines(warehouse: Warehouse, with_line_id: bool = False) -> DataFrame:
     """The wide view: each line with its order, product and customer. A line that lacks one of them drops out."""
     definition = _wide_view(("id", *_WIDE_COLUMNS) if with_line_id else _WIDE_COLUMNS)
-    return warehouse.orders.sparkSession.sql(definition, **vars(warehouse))
+    return _over(definition, **vars(warehouse))
 
 
 def market_months(sold: DataFrame) -> DataFrame:
     """Orders, sales, mean sale per line and customers, per customer's market, order's place and month."""
-    return sold.sparkSession.sql(_DEFINITIONS[MARKET_VIEW], sold=sold)
+    return _over(_DEFINITIONS[MARKET_VIEW], sold=sold)
 
 
 def customer_months(sold: DataFrame) -> DataFrame:
     """Sales per customer, order's country and month."""
-    return sold.sparkSession.sql(_DEFINITIONS[CUSTOMER_VIEW], sold=sold)
+    return _over(_DEFINITIONS[CUSTOMER_VIEW], sold=sold)
 
 
 def product_months(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Discount, profit, quantity and sales per product id, category and month, under one name per id."""
-    return sold.sparkSession.sql(_DEFINITIONS[PRODUCT_VIEW], sold=sold, products=products)
+    return _over(_DEFINITIONS[PRODUCT_VIEW], sold=sold, products=products)
 
 
 def product_years(sold: DataFrame, products: DataFrame) -> DataFrame:
     """Additive totals per product id and year, under the same names, without the detour through months."""
-    return sold.sparkSession.sql(_PRODUCT_YEARS, sold=sold, products=products)
+    return _over(_PRODUCT_YEARS, sold=sold, products=products)
 
 
 def _qualified(name: str, database: str | None) -> str:

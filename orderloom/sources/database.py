@@ -1,4 +1,8 @@
-"""Moving tables out of and into a relational database over JDBC."""
+"""Moving tables out of and into a relational database over JDBC.
+
+JDBC passes timestamps through the default time zone of the JVM, which shifts them or loses an hour of daylight
+saving. Every JVM of the application must therefore run in UTC; the session's time zone does not matter.
+"""
 
 from __future__ import annotations
 
@@ -51,12 +55,12 @@ def read_database_table(spark: SparkSession, database: Database, table: str, key
     cuts = _cuts(spark, database, table, key, slices)
     between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
     predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"] if cuts else None
-    return tidy_columns(spark.read.jdbc(database.url, table, predicates=predicates, properties=_reading(database)))
+    return tidy_columns(_read(spark, database, table, predicates))
 
 
 def read_database_query(spark: SparkSession, database: Database, statement: str) -> DataFrame:
     """Have the database run a SELECT statement. The result comes over one connection, so it should be small."""
-    return tidy_columns(spark.read.jdbc(database.url, f"({statement}) answer", properties=_reading(database)))
+    return tidy_columns(_read(spark, database, f"({statement}) answer"))
 
 
 def write_database_table(rows: DataFrame, database: Database, table: str, connections: int) -> None:
@@ -65,16 +69,25 @@ def write_database_table(rows: DataFrame, database: Database, table: str, connec
     Each task commits on its own. Give the table a primary key, so that a repeated task fails and adds no duplicates.
     """
     options = {"batchsize": str(ROWS_PER_REQUEST), "numPartitions": str(connections), **database.properties}
-    rows.write.jdbc(database.url, table, mode="append", properties=options)
+    _require_utc(rows).write.jdbc(database.url, table, mode="append", properties=options)
+
+
+def _read(spark: SparkSession, database: Database, source: str, predicates: list[str] | None = None) -> DataFrame:
+    options = {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true", **database.properties}
+    return _require_utc(spark.read.jdbc(database.url, source, predicates=predicates, properties=options))
 
 
-def _reading(database: Database) -> dict[str, str]:
-    return {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true", **database.properties}
+def _require_utc(rows: DataFrame) -> DataFrame:
+    if any(data_type == "timestamp_ntz" for _, data_type in rows.dtypes):
+        zones = rows.sparkSession._jvm.java.util.TimeZone
+        if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+            raise OrderloomError("timestamps would shift on the way; start all JVMs with -Duser.timezone=UTC")
+    return rows
 
 
 def _quoted_column(spark: SparkSession, database: Database, table: str, column: str) -> str:
     """The column as the database spells and quotes it, whatever case the caller used."""
-    names = spark.read.jdbc(database.url, table, properties=_reading(database)).columns
+    names = _read(spark, database, table).columns
     spelled = next((name for name in names if name.lower() == column.lower()), None)
     if spelled is None:
         raise OrderloomError(f"{table} has no column {column}")

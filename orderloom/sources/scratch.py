@@ -22,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise OrderloomError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()

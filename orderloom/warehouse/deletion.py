@@ -14,6 +14,7 @@ from orderloom.schema import CUSTOMERS, ENTITIES, FOREIGN_KEYS, ORDER_LINES, ORD
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import TableStore
+from orderloom.warehouse.keys import retire_keys
 from orderloom.warehouse.tables import Warehouse
 
 _REQUESTABLE = (CUSTOMERS, ORDERS, PRODUCTS)
@@ -36,6 +37,7 @@ def delete_requested(requests: DataFrame, store: TableStore) -> DataFrame:
             removed |= zip(level, run_together(store.spark, *steps))
 
         def write_survivors(entity: Entity) -> None:
+            retire_keys(draft, entity)
             draft.replace(entity.table, before[entity].join(removed[entity], entity.primary_key, "left_anti"))
 
         run_together(store.spark, *(partial(write_survivors, entity) for entity in ENTITIES))

@@ -12,11 +12,12 @@ from orderloom.operators.constraints import enforce, incomplete_rows
 from orderloom.operators.joins import stack
 from orderloom.operators.numbering import number_rows
 from orderloom.run import Run
-from orderloom.schema import ENTITIES, FOREIGN_KEYS, LINE_KEY, NULL_KEY_ROWS, ORDER_LINES, ORDERS, PRODUCTS, Entity
+from orderloom.schema import ENTITIES, LINE_KEY, NULL_KEY_ROWS, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Draft, Snapshot
 from orderloom.warehouse.integrity import key_checks
+from orderloom.warehouse.keys import last_key
 from orderloom.warehouse.tables import latest_versions, with_parent_keys
 
 AUDIT_COLUMNS = {
@@ -60,7 +61,7 @@ def _match(incoming: DataFrame, tables: Snapshot, entity: Entity, run: Run) -> D
     matched = incoming.join(stored, list(entity.unique_key), "left")
     if entity.has_surrogate:
         order = entity.natural_key if entity is PRODUCTS else ()
-        matched = number_rows(matched, "new_key", order, _last_key(tables, entity) + 1, where=~known)
+        matched = number_rows(matched, "new_key", order, last_key(tables, entity) + 1, where=~known)
         matched = matched.withColumn(entity.primary_key, F.coalesce(stored_key, "new_key")).drop("new_key")
     else:
         matched = materialize(matched, "changes")
@@ -75,13 +76,6 @@ def _match(incoming: DataFrame, tables: Snapshot, entity: Entity, run: Run) -> D
     )
 
 
-def _last_key(tables: Snapshot, entity: Entity) -> int:
-    """The greatest surrogate key in use, on orphan lines too: a new row must not adopt one of those."""
-    users = [entity, *(key.child for key in FOREIGN_KEYS if key.parent is entity and key.child.table in tables)]
-    keys = stack(tables.read(user.table).select(entity.primary_key) for user in users)
-    return keys.agg(F.max(entity.primary_key)).first()[0] or 0
-
-
 def _with_audit_columns(stored: DataFrame) -> DataFrame:
     """A table fresh from a full load has only insert_date."""
     absent = {name: F.lit(None).cast(kind) for name, kind in AUDIT_COLUMNS.items() if name not in stored.columns}

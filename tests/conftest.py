@@ -9,7 +9,7 @@ import pytest
 from orderloom.session import build_session, changed_settings
 from orderloom.sources.store import TableStore
 from tests.builders import write_tables
-from tests.odd_tables import odd_tables
+from tests.odd_tables import CLUSTER_LIKE, odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -42,14 +42,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Makes small inputs take the paths of large ones, in a time zone with daylight saving."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        }
-    )
+    configure(CLUSTER_LIKE)
 
 
 @pytest.fixture

@@ -14,6 +14,13 @@ from itertools import product
 from orderloom.schema import FEED_COLUMNS, LINE_KEY
 from tests.builders import HEADER, feed_line
 
+# Settings that send small inputs down the paths of large ones, in a time zone with daylight saving.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
+
 # The last two sort differently by code point than by UTF-16 unit.
 TEXTS = ["", " ", "a", "A", "a ", "é", "e\u0301", "～", "\U0001f33f"]
 NAMES = ['12" desk', "tab\tdesk", "two\nlines", "cr\r\nlf", "back\\slash\\", '"', "#1", "x" * 200, *TEXTS[:3]]
@@ -136,9 +143,10 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "narrow.tsv": enumerate(['\t"É b-C"\tn', '\t""\t1', "\tx\t9223372036854775808", "x"], 1),
         "unsplit header.tsv": enumerate(['a"b', *sound_lines(3)], 1),
     }
+    inbox = [(name, *line) for name, numbered in files.items() for line in numbered]
     return {
         "stg_orders": staged,
-        "feed_lines": [(name, *line) for name, numbered in files.items() for line in numbered],
+        "feed_lines": choices.sample(inbox, len(inbox)),
         "load_files": [
             row(file_id=file_id, file_name=name)
             for file_id, name in ((1, "known.tsv"), (2, "known.tsv"), (-3, "b.TSV"), (0, None))

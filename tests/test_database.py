@@ -1,31 +1,22 @@
 """JDBC reads and writes, against an in-memory Derby database inside the test's own JVM."""
 
-import os
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import OrderloomError
 from orderloom.schema import STAGING
-from orderloom.sources.database import (
-    SETTINGS_PREFIX,
-    Database,
-    read_database_query,
-    read_database_table,
-    write_database_table,
-)
+from orderloom.sources.database import Database, read_database_query, read_database_table, write_database_table
+from orderloom.sources.embedded import embedded_database, jvm_time_zone
 from orderloom.sources.queries import extract_from_database
 from orderloom.sources.tables import read_table
-from tests.builders import frame
+from tests.builders import frame, staged_row
 from tests.compare import rows_of
 
 
 @pytest.fixture
-def database(spark, configure):
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    configure({f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
-    return Database.from_settings(spark)
+def database(spark):
+    with embedded_database(spark) as connection:
+        yield connection
 
 
 @pytest.mark.parametrize("data_dir", ["odd_dir", "empty_dir"])
@@ -48,6 +39,12 @@ def test_slices_are_even_and_complete_despite_gaps_and_nulls(spark, database, sl
     assert read_database_query(spark, database, "SELECT COUNT(*) AS Total FROM gappy").first().total == len(keys)
 
 
+def test_timestamps_are_not_moved_by_a_jvm_that_would_shift_them(spark, database):
+    write_database_table(frame(spark, [staged_row(1)]), database, STAGING, connections=1)
+    with jvm_time_zone(spark, "America/New_York"), pytest.raises(OrderloomError, match="user.timezone"):
+        extract_from_database(spark)
+
+
 def test_the_connection_must_be_configured(spark):
     with pytest.raises(OrderloomError, match="database.url"):
         Database.from_settings(spark)

@@ -1,38 +1,52 @@
 """Every query that has a DuckDB statement returns its rows, on sample, untidy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from orderloom.session import changed_settings
 from tests.compare import assert_matches, duckdb_table
+from tests.odd_tables import CLUSTER_LIKE
 
 # Least squares is the only arithmetic whose last digits depend on the order of the rows.
 TOLERANCE = {"ingest": 0, "analysis": 0, "warehouse": 0, "reports": 0, "models": 1e-7}
 
 
-def cases():
+def find_cases():
     for package, tolerance in TOLERANCE.items():
         queries = import_module(f"orderloom.{package}.queries")
         for name, statement in vars(import_module(f"orderloom.{package}.duckdb_sql")).items():
             if name.isupper() and not name.startswith("_") and hasattr(queries, name.lower()):
-                yield pytest.param(getattr(queries, name.lower()), statement, tolerance, id=name.lower())
+                yield name.lower(), (getattr(queries, name.lower()), statement, tolerance)
 
 
-each_query = pytest.mark.parametrize("query, statement, tolerance", list(cases()))
+CASES = dict(find_cases())
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, statement, tolerance):
-    expected = duckdb_table(statement, sample_dir)
-    assert expected.num_rows > 0
-    assert_matches(query(spark, sample_dir), expected, tolerance)
+def compare(session, name, tables, folder):
+    query, statement, tolerance = CASES[name]
+    expected = duckdb_table(statement, folder)
+    assert expected.num_rows > 0 or tables != "sample"
+    with changed_settings(session, CLUSTER_LIKE if tables == "odd" else {}):
+        assert_matches(query(session, folder), expected, tolerance)
 
 
-@each_query
-def test_on_untidy_tables(spark, like_a_cluster, odd_dir, query, statement, tolerance):
-    assert_matches(query(spark, odd_dir), duckdb_table(statement, odd_dir), tolerance)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started a few at a time in sessions of their own: each mostly waits for Spark."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, spark.newSession(), **case, folder=request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, statement, tolerance):
-    assert_matches(query(spark, empty_dir), duckdb_table(statement, empty_dir), tolerance)
+@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[name, tables].result()

@@ -8,7 +8,9 @@ from orderloom.functions.amounts import as_doubles
 from orderloom.reports import queries
 from orderloom.reports.publish import Focus
 from orderloom.reports.refresh import STORED_MARKET_MONTHS
+from orderloom.reports.views import market_months
 from orderloom.sources.tables import open_tables, read_table
+from orderloom.streaming.job import cached
 from tests.builders import write_tables
 from tests.compare import plan_of, rows_of
 
@@ -24,6 +26,11 @@ def test_amounts_that_cancel_are_neither_gain_nor_loss(spark, tmp_path):
     assert rows_of(queries.profit_scenarios(spark, write_tables(tmp_path, **TABLES))) == [(2014, False, 0.0)]
 
 
+def test_building_a_view_leaves_the_callers_cache_alone(spark, tmp_path):
+    with cached(queries.full_dataset_view(spark, write_tables(tmp_path, **TABLES))) as sold:
+        assert "InMemoryTableScan" in plan_of(market_months(sold))
+
+
 def test_published_views_follow_the_tables(spark, tmp_path):
     folder = write_tables(tmp_path / "in here", **TABLES)
     queries.publish_views(spark, folder)

@@ -136,6 +136,14 @@ def test_deletion_removes_just_the_listed_rows_and_nothing_the_second_time(spark
     assert queries.cascade_delete(spark, odd_dir, str(tmp_path)).isEmpty()
 
 
+def test_the_key_of_a_deleted_order_is_not_given_out_again(spark, tmp_path):
+    source = write_tables(tmp_path / "in", stg_orders=STAGED[:1], delete_requests=[(1, None, 1)])
+    output = str(tmp_path / "out")
+    queries.upsert_orders(spark, source, output)
+    assert rows_of(queries.cascade_delete(spark, source, output)) == [("orders", "1", "requested")]
+    assert rows_of(queries.upsert_orders(spark, source, output), "der_order_id") == [(2,)]
+
+
 def test_every_shipped_line_links_to_the_shipment_that_counts_it(spark, like_a_cluster, odd_dir, tmp_path):
     shipments = queries.load_shipments(spark, odd_dir, str(tmp_path))
     links = TableStore(spark, str(tmp_path)).read("dw_line_shipments")
