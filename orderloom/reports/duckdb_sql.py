@@ -15,7 +15,9 @@ sold AS (
 )"""
 
 _SALES = "sum(sales)::DOUBLE AS total_sales"
-_WIDE = "* EXCLUDE (id, file_id, order_year, order_month, month_name, sales, earned, off, chosen_name)"
+_WIDE = """der_order_id, order_id, customer_id, order_date, priority, city, state, country, region,
+       quantity, sale_amt, discount, profit, ship_date, ship_mode, ship_cost,
+       der_product_id, product_id, product_name, category, subcategory, customer_name, segment, market"""
 _MARKET_MONTH = f"""market, region, country, order_year, order_month, count(DISTINCT der_order_id) AS total_orders,
        {_SALES}, sum(sales)::DOUBLE / count(sales) AS average_sale, count(DISTINCT customer_id) AS total_customers"""
 _PRODUCT_MONTHS = """

@@ -92,10 +92,12 @@ def geography_totals(sold: DataFrame) -> DataFrame:
     An order lies in one place and year, so orders add up from the lowest level. Customers do not, and are counted
     at each level from one row per customer and place, far fewer than there are lines.
     """
+    # Counting the bare key would reuse the partitions of the join on it, and keep a huge order in one task.
+    orders = F.count_distinct(F.struct("der_order_id"))
     customers = (
         with_order_period(sold)
         .groupBy("order_year", *PLACE, "customer_id")
-        .agg(exact_sum("sale_amt").alias("total_sales"), F.count_distinct("der_order_id").alias("orders"))
+        .agg(exact_sum("sale_amt").alias("total_sales"), orders.alias("orders"))
     )
     levels = [["order_year", *PLACE[:depth]] for depth in range(len(GEO_LEVELS))]
     depth = len(PLACE) - F.bit_count(F.grouping_id())

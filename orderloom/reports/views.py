@@ -38,15 +38,14 @@ _WIDE_COLUMNS = (
 def _wide_view(columns: Sequence[str]) -> str:
     """All four tables grow with the business, so none is hinted for broadcast; Spark decides from their sizes.
 
-    Adaptive execution splits the partition of a hot order, customer or product, unless the next step relies on the
-    join's partitioning. Products come last because none of the views groups by their surrogate key.
+    Each half is joined to its dimension first. That shuffles the lines twice and not three times, and leaves an
+    order's lines together, where they are summed before the next shuffle. As both of those joins are followed by a
+    shuffle, adaptive execution is free to split a hot product or customer.
     """
     return f"""
         SELECT {", ".join(columns)}
-        FROM {{order_lines}}
-        JOIN {{orders}} USING (der_order_id)
-        JOIN {{customers}} USING (customer_id)
-        JOIN {{products}} USING (der_product_id)
+        FROM ({{order_lines}} JOIN {{products}} USING (der_product_id))
+        JOIN ({{orders}} JOIN {{customers}} USING (customer_id)) USING (der_order_id)
     """
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import ReconciliationError
-from orderloom.functions.amounts import exact_sum
+from orderloom.functions.amounts import exact_sum_sql
 from orderloom.operators.constraints import complete_rows, duplicate_keys, incomplete_rows, orphans
 from orderloom.operators.joins import stack
+from orderloom.operators.profiling import key_counts
 from orderloom.schema import CUSTOMERS, ENTITIES, FOREIGN_KEYS, LINE_KEY, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from orderloom.warehouse.tables import Warehouse, usable_rows, with_natural_keys
 
@@ -84,41 +86,43 @@ def append_collisions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stack(map(collisions, ENTITIES)).select("table_name", *LINE_KEY, "staged_rows", "stored_rows")
 
 
-def reconciliation(staged: DataFrame, written: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Compare the rows of each written table with the distinct keys among the usable staged rows.
+class Expected(NamedTuple):
+    """How many distinct keys a table should get, out of how many usable staged rows."""
+
+    keys: int
+    usable_rows: int
+
+
+def expected_counts(staged: DataFrame, entities: Sequence[Entity]) -> dict[Entity, Expected]:
+    """Count each table's keys in staging, independently of the code that builds the table."""
+    counts = key_counts(usable_rows(staged), {entity.name: entity.natural_key for entity in entities})
+    by_name = {row.key_name: Expected(row.complete_keys, row.row_count) for row in counts.collect()}
+    return {entity: by_name[entity.name] for entity in entities}
+
+
+def reconciliation(expected: Mapping[Entity, Expected], written: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Compare the rows of each written table with the number expected.
 
     With the order lines comes the check 'joined': they must also survive the join to their orders and products,
     each exactly once. dropped_rows are the usable rows that gave way to a newer version.
     """
-    usable = usable_rows(staged)
-    parts = []
-    for entity, rows in written.items():
-        counted = {entity.name: rows}
-        if entity is ORDER_LINES:
-            counted["joined"] = with_natural_keys(rows, written[ORDERS], written[PRODUCTS])
-        parts.append(
-            usable.groupBy(*entity.natural_key)
-            .count()
-            .selectExpr("count(*) AS expected_rows", "coalesce(sum(count), 0) AS usable_rows")
-            .withColumn("check_name", F.explode(F.lit(list(counted))))
-        )
-        sales = exact_sum("sale_amt") if entity is ORDER_LINES else F.lit(None)
-        totals = F.count("*").alias("actual_rows"), sales.cast("double").alias("total_sales")
-        parts += [table.agg(*totals, F.lit(name).alias("check_name")) for name, table in counted.items()]
-    figures = "expected_rows", "usable_rows", "actual_rows", "total_sales"
-    return (
-        stack(parts)
-        .groupBy("check_name")
-        .agg(*(F.max(figure).alias(figure) for figure in figures))
-        .selectExpr(
-            "check_name",
-            "expected_rows",
-            "actual_rows",
-            "expected_rows = actual_rows AS ok",
-            "usable_rows - actual_rows AS dropped_rows",
-            "total_sales",
+
+    def check(name: str, entity: Entity, rows: DataFrame) -> DataFrame:
+        keys, usable = expected[entity]
+        return rows.selectExpr(
+            f"'{name}' AS check_name",
+            f"{keys}L AS expected_rows",
+            "count(*) AS actual_rows",
+            f"count(*) = {keys} AS ok",
+            f"{usable} - count(*) AS dropped_rows",
+            f"double({exact_sum_sql('sale_amt') if entity is ORDER_LINES else 'NULL'}) AS total_sales",
         )
-    )
+
+    checks = [check(entity.name, entity, rows) for entity, rows in written.items()]
+    if ORDER_LINES in written:
+        joined = with_natural_keys(written[ORDER_LINES], written[ORDERS], written[PRODUCTS])
+        checks.append(check("joined", ORDER_LINES, joined))
+    return stack(checks)
 
 
 def require_reconciled(checks: DataFrame) -> None:

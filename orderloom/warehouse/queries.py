@@ -29,7 +29,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import branch, open_tables, output_store, read_table
 from orderloom.warehouse import integrity
 from orderloom.warehouse.deletion import delete_requested
-from orderloom.warehouse.load import FullLoad, build_table
+from orderloom.warehouse.load import FullLoad, load_tables
 from orderloom.warehouse.merge import AUDIT_COLUMNS, apply_changes, find_changes, merge_staged_rows
 from orderloom.warehouse.shipments import cost_overcount, shipment_links, shipments, shipped_lines
 from orderloom.warehouse.tables import Warehouse, with_natural_keys
@@ -40,40 +40,28 @@ TRIAL_RUN = Run("job-1", datetime(2015, 3, 1))
 _WAREHOUSE_TABLES = [entity.table for entity in ENTITIES]
 
 
-def _load_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *levels: list[Entity]
-) -> dict[Entity, DataFrame]:
-    """Write the tables of each level side by side, and publish them once their row counts match staging."""
-    staged, run, written = read_table(spark, data_dir, STAGING), Run(), {}
-    with output_store(spark, output_dir).change() as draft:
-
-        def write(entity: Entity) -> DataFrame:
-            return draft.replace(entity.table, build_table(staged, entity, run, written))
-
-        for level in levels:
-            written |= zip(level, run_together(spark, *(partial(write, entity) for entity in level)))
-        integrity.require_reconciled(integrity.reconciliation(staged, written))
-    return written
+def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> dict[Entity, DataFrame]:
+    return load_tables(read_table(spark, data_dir, STAGING), output_store(spark, output_dir), entities, Run())
 
 
 def load_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer table: one row per customer, from its last staged row in load order."""
-    return _load_tables(spark, data_dir, output_dir, [CUSTOMERS])[CUSTOMERS]
+    return _load(spark, data_dir, output_dir, CUSTOMERS)[CUSTOMERS]
 
 
 def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the order table: one row per order id, customer and date, from its greatest row number."""
-    return _load_tables(spark, data_dir, output_dir, [ORDERS])[ORDERS]
+    return _load(spark, data_dir, output_dir, ORDERS)[ORDERS]
 
 
 def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product table: one row per product id and name, from its last staged row in load order."""
-    return _load_tables(spark, data_dir, output_dir, [PRODUCTS])[PRODUCTS]
+    return _load(spark, data_dir, output_dir, PRODUCTS)[PRODUCTS]
 
 
 def load_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the order-line table with its orders and products, and show each line with its natural key."""
-    written = _load_tables(spark, data_dir, output_dir, [ORDERS, PRODUCTS], [ORDER_LINES])
+    written = _load(spark, data_dir, output_dir, ORDERS, PRODUCTS, ORDER_LINES)
     return with_natural_keys(written[ORDER_LINES], written[ORDERS], written[PRODUCTS]).select(
         *ORDER_LINES.key_columns, *LINE_KEY, *ORDER_LINES.attributes, "file_id", "record_id", "insert_date"
     )

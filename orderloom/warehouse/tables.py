@@ -38,8 +38,8 @@ class Warehouse:
     def save_bucketed(self, database: str, buckets: int) -> None:
         """Save the tables as new tables of a catalog database, bucketed on the keys they are joined by.
 
-        Lines then meet their orders without a shuffle, and customers and products are never shuffled either, which
-        leaves two of the wide view's six.
+        Customers and products are then never shuffled, and while they are small enough to broadcast, neither are
+        orders and lines.
         """
         for entity in ENTITIES:
             key = (ORDERS if entity is ORDER_LINES else entity).primary_key

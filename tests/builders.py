@@ -101,9 +101,11 @@ def write_files(folder: Path, files: dict[str, list[str]], line_end: str = "\n")
     return str(folder)
 
 
-def write_tables(folder: Path, **tables: list) -> str:
-    """Write all tables to `folder`; those that are not given are empty."""
-    folder.mkdir(exist_ok=True)
+def write_tables(folder: Path, files: int = 1, **tables: list) -> str:
+    """Write all tables to `folder`, each dealt out among so many files. Those that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table_folder = folder / f"{name}.parquet"
+        table_folder.mkdir(parents=True, exist_ok=True)
+        for part in range(files):
+            pq.write_table(arrow_table(tables.get(name, [])[part::files], schema), table_folder / f"{part}.parquet")
     return str(folder)

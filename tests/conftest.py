@@ -57,7 +57,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), files=3, **odd_tables())
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql.functions import broadcast
 
 from orderloom.analysis import queries as analysis
 from orderloom.errors import TableExists
@@ -8,9 +10,10 @@ from orderloom.functions.amounts import as_doubles
 from orderloom.reports import queries
 from orderloom.reports.publish import Focus
 from orderloom.reports.refresh import STORED_MARKET_MONTHS
-from orderloom.reports.views import market_months
+from orderloom.reports.views import market_months, sold_lines
 from orderloom.sources.tables import open_tables, read_table
 from orderloom.streaming.job import cached
+from orderloom.warehouse.tables import Warehouse
 from tests.builders import write_tables
 from tests.compare import plan_of, rows_of
 
@@ -48,7 +51,10 @@ def test_views_in_the_catalog_serve_other_sessions_with_fewer_shuffles(spark, li
     totals = queries.publish_to_catalog(spark.newSession(), odd_dir, "shared", buckets=4)
     assert rows_of(totals) == rows_of(queries.publish_views(spark, odd_dir))
     assert plan_of(spark.table("agg_full_dataset")).count("Exchange") == 6
-    assert plan_of(spark.table("shared.agg_full_dataset")).count("Exchange") == 2
+    assert plan_of(spark.table("shared.agg_full_dataset")).count("Exchange") == 4
+    saved = Warehouse.of(lambda name: spark.table(f"shared.{name}"))
+    small_dimensions = replace(saved, customers=broadcast(saved.customers), products=broadcast(saved.products))
+    assert "hashpartitioning" not in plan_of(sold_lines(small_dimensions))
 
 
 def test_reports_take_parameters_and_replace_the_previous_run(spark, odd_dir, tmp_path):
