@@ -6,8 +6,6 @@ and country are the order's. Null is a group like any other, and sums skip nulls
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from orderloom.functions.amounts import as_doubles
 from orderloom.operators.sketches import approx_quantiles
 from orderloom.reports import customers, markets, products, views
 from orderloom.reports.publish import Focus, publish_reports
-from orderloom.reports.refresh import STORED_MARKET_MONTHS, refresh_touched_groups, store_market_months
+from orderloom.reports.refresh import refresh_for_new_files
 from orderloom.schema import ENTITIES
 from orderloom.sources.catalog import register_tables
 from orderloom.sources.tables import open_tables, output_store
@@ -93,16 +91,8 @@ def publish_report_tables(
 
 
 def refresh_market_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored market view up to date with the newest file, and return the groups that file touched.
-
-    If there is no stored view yet, it is first built from the earlier files.
-    """
-    warehouse, store = Warehouse.open(spark, data_dir), output_store(spark, output_dir)
-    newest_file = warehouse.order_lines.agg(F.max("file_id")).first()[0]
-    is_new = F.col("file_id").isNotNull() & F.col("file_id").eqNullSafe(newest_file)
-    if STORED_MARKET_MONTHS not in store.current():
-        store_market_months(replace(warehouse, order_lines=warehouse.order_lines.where(~is_new)), store)
-    return as_doubles(refresh_touched_groups(warehouse, is_new, store))
+    """Bring a stored copy of the market view up to date after a load, and return the groups that it touched."""
+    return as_doubles(refresh_for_new_files(Warehouse.open(spark, data_dir), output_store(spark, output_dir)))
 
 
 def canonical_product_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,22 +11,37 @@ from orderloom.functions.periods import with_order_period
 from orderloom.operators.joins import join_null_safe
 from orderloom.reports.views import market_months, sold_lines
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import Draft, TableStore
 from orderloom.warehouse.tables import Warehouse
 
 STORED_MARKET_MONTHS = "market_months"
 
+_REFRESHED_UP_TO = f"last file in {STORED_MARKET_MONTHS}"
 _ORDER_GROUP = ("region", "country", "order_year", "order_month")
 _GROUP = ("market", *_ORDER_GROUP)
 
 
-def store_market_months(warehouse: Warehouse, store: TableStore) -> DataFrame:
+def store_market_months(warehouse: Warehouse, draft: Draft) -> DataFrame:
     """Compute the whole market view and store it."""
+    return draft.replace(STORED_MARKET_MONTHS, market_months(sold_lines(warehouse)))
+
+
+def refresh_for_new_files(warehouse: Warehouse, store: TableStore) -> DataFrame:
+    """Refresh the groups touched by the newest file, and by any others loaded since the last refresh.
+
+    If there is no stored view yet, it is first built from the files before the newest.
+    """
+    newest_file = warehouse.order_lines.agg(F.max("file_id")).first()[0] or 0
     with store.change() as draft:
-        return draft.replace(STORED_MARKET_MONTHS, market_months(sold_lines(warehouse)))
+        first_new_file = min(newest_file, draft.marks.get(_REFRESHED_UP_TO, newest_file) + 1)
+        is_new = F.col("file_id").isNotNull() & (F.col("file_id") >= first_new_file)
+        if STORED_MARKET_MONTHS not in draft:
+            store_market_months(replace(warehouse, order_lines=warehouse.order_lines.where(~is_new)), draft)
+        draft.marks[_REFRESHED_UP_TO] = newest_file
+        return refresh_touched_groups(warehouse, is_new, draft)
 
 
-def refresh_touched_groups(warehouse: Warehouse, is_new: Column, store: TableStore) -> DataFrame:
+def refresh_touched_groups(warehouse: Warehouse, is_new: Column, draft: Draft) -> DataFrame:
     """Recompute the stored groups that have a line satisfying `is_new`, and return them with their new_lines.
 
     Distinct counts cannot be topped up, so a touched group is computed again from all its lines, however old its
@@ -38,7 +53,5 @@ def refresh_touched_groups(warehouse: Warehouse, is_new: Column, store: TableSto
     orders = join_null_safe(with_order_period(warehouse.orders), touched, _ORDER_GROUP, "left_semi")
     recomputed = market_months(sold_lines(replace(warehouse, orders=orders)))
     refreshed = materialize(join_null_safe(recomputed, touched, _GROUP), "refreshed")
-    with store.change() as draft:
-        draft.describe(STORED_MARKET_MONTHS)
-        draft.upsert(STORED_MARKET_MONTHS, refreshed.drop("new_lines"), _GROUP)
+    draft.upsert(STORED_MARKET_MONTHS, refreshed.drop("new_lines"), _GROUP)
     return refreshed

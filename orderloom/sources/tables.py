@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.errors import TableNotFound
 from orderloom.schema import SCHEMAS
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import scratch_folder
@@ -26,6 +27,8 @@ class ParquetFolder:
         return sorted(name for name in SCHEMAS if name in self)
 
     def describe(self, name: str) -> StoredTable:
+        if name not in self:
+            raise TableNotFound(f"{self.root} has no table {name}")
         return StoredTable(SCHEMAS[name], [self._path(name)])
 
     def read(self, name: str) -> DataFrame:

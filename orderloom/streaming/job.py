@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.errors import OrderloomError
 from orderloom.session import changed_settings
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.store import Draft, TableStore
 
 STATE_SETTINGS = {
@@ -41,31 +42,43 @@ class StreamJob:
 
         `state_partitions`, by default the session's shuffle partitions, is fixed for good by the first start.
         """
-        spark = self.stream.sparkSession
+        spark, checkpoint = self.stream.sparkSession, f"{self.store.root}/_streams/{self.table}"
+        if self._mark in self.store.current().marks and not FileSystem(spark, checkpoint).exists(checkpoint):
+            raise OrderloomError(f"{self.table} cannot be resumed, because its checkpoint {checkpoint} is gone")
         settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.table}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._publish_once)
         )
         # A stream copies the session's settings when it starts.
         with changed_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def read(self) -> DataFrame:
+        """The job's main table, which is empty until something has arrived."""
+        with self.store.change() as draft:
+            if self.table not in draft:
+                self.apply(draft.spark.createDataFrame([], self.stream.schema).limit(0), draft)
+            return draft.read(self.table)
+
+    @property
+    def _mark(self) -> str:
+        return f"last batch of {self.table}"
+
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
-        mark = f"last batch of {self.table}"
         with self.store.change() as draft:
-            last_published = draft.marks.get(mark, -1)
+            last_published = draft.marks.get(self._mark, -1)
             if batch_id < last_published:
-                raise OrderloomError(f"{self.table} is ahead of its stream's checkpoint, which must have been lost")
+                raise OrderloomError(f"{self.table} is ahead of its stream's checkpoint")
             if batch_id == last_published:
                 # The stream's own state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
                 self.apply(batch, draft)
-                draft.marks[mark] = batch_id
+                draft.marks[self._mark] = batch_id
 
 
 @contextmanager

@@ -38,7 +38,7 @@ def _arrivals(spark: SparkSession, folder: str, pace: Pace, table: str = STAGING
 def _run(job: StreamJob, pace: Pace) -> DataFrame:
     trigger = {} if pace.follow else {"availableNow": True}
     job.start(pace.state_partitions, **trigger).awaitTermination()
-    return as_doubles(job.store.read(job.table)).drop(totals.AMOUNT_COUNT)
+    return as_doubles(job.read()).drop(totals.AMOUNT_COUNT)
 
 
 def stream_feed_to_staging(

@@ -1,4 +1,8 @@
-"""Which surrogate keys are taken. A key is never given out twice, so an old request or orphan cannot hit a new row."""
+"""Which surrogate keys are taken.
+
+Merges never give a key out twice, so an old request or orphan cannot hit a new row. A full load makes a new
+warehouse, whose keys start again from 1.
+"""
 
 from __future__ import annotations
 

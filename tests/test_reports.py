@@ -78,6 +78,18 @@ def test_a_refreshed_market_table_equals_the_view_however_often(spark, sample_di
         assert rows_of(as_doubles(read_table(spark, str(tmp_path), STORED_MARKET_MONTHS))) == view
 
 
+def test_a_refresh_catches_up_on_all_files_since_the_last(spark, tmp_path):
+    orders = [(month, "O1", "C1", datetime(2014, month, 1)) for month in (1, 2, 3)]
+    lines = [{"id": month, "der_order_id": month, "der_product_id": 1, "file_id": month} for month in (1, 2, 3)]
+
+    def refreshed_months(loaded):
+        folder = write_tables(tmp_path / "in", **TABLES | {"dw_orders": orders, "dw_order_lines": loaded})
+        return rows_of(queries.refresh_market_months(spark, folder, str(tmp_path / "out")), "order_month")
+
+    assert refreshed_months(lines[:1]) == [(1,)]
+    assert refreshed_months(lines) == [(2,), (3,)]
+
+
 def test_the_name_lookup_is_never_overwritten(spark, tmp_path):
     folder, output = write_tables(tmp_path / "in", **TABLES), str(tmp_path / "out")
     assert rows_of(queries.canonical_product_names(spark, folder, output)) == [("P1", "Desk", 1)]

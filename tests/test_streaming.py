@@ -1,6 +1,7 @@
 """Each streaming job, stopped after every delivery, with late, corrected and resent rows."""
 
 import os
+import shutil
 from datetime import datetime
 from itertools import count
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.errors import OrderloomError
 from orderloom.schema import INBOX, SCHEMAS, STAGING
 from orderloom.sources.tables import read_table
 from orderloom.streaming import loading, queries
@@ -115,6 +117,18 @@ def test_a_file_with_an_old_modification_time_still_counts(deliver, tmp_path):
     assert rows_of(deliver(queries.stream_file_quality, [staged_row(3)]), "row_count") == [(3,)]
 
 
+def test_a_stream_may_start_before_anything_has_arrived(spark, deliver, tmp_path):
+    assert queries.stream_daily_intake(spark, str(tmp_path / "arrivals"), str(tmp_path / "out")).isEmpty()
+    assert rows_of(deliver(queries.stream_daily_intake, [staged_row(1)])) == [(DAY, 1, 100)]
+
+
+def test_a_stream_does_not_go_on_without_its_checkpoint(spark, deliver, tmp_path):
+    deliver(queries.stream_file_quality, [staged_row(1)])
+    copy = shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(OrderloomError, match="cannot be resumed"):
+        queries.stream_file_quality(spark, str(tmp_path / "arrivals"), str(copy))
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, monkeypatch, published):
     publish = StreamJob._publish_once

@@ -53,6 +53,19 @@ def test_an_interrupted_load_stays_invisible_and_resumes(spark, store):
     assert store.current().version == done.version
 
 
+def test_a_load_starts_over_if_staging_has_grown_since_it_stopped(spark, store):
+    FullLoad(frame(spark, STAGED[:1]), store, Run("same")).build(CUSTOMERS)
+    FullLoad(frame(spark, [STAGED[0], staged_row(2, market="EU")]), store, Run("same")).finish()
+    assert rows_of(store.read(CUSTOMERS.table), "market") == [("EU",)]
+
+
+def test_products_are_not_renumbered_under_their_lines(spark, tmp_path):
+    source, output = write_tables(tmp_path / "in", stg_orders=STAGED), str(tmp_path / "out")
+    queries.load_order_lines(spark, source, output)
+    with pytest.raises(ConstraintViolation, match="dw_order_lines depends on dw_products"):
+        queries.load_products(spark, source, output)
+
+
 @pytest.mark.parametrize(
     "damage, error, message",
     [
