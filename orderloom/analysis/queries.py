@@ -69,7 +69,7 @@ def analyze_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_minimal_determinants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the smallest parts of the line key that determine each descriptive column, 2% of exceptions allowed."""
     usable = complete_rows(read_table(spark, data_dir, STAGING), LINE_KEY)
-    return minimal_determinants(usable, LINE_KEY, grain.DESCRIPTIVE_COLUMNS, grain.TOLERATED_EXCEPTIONS)
+    return minimal_determinants(usable, LINE_KEY, grain.DESCRIPTIVE_COLUMNS, grain.TOLERATED_EXCEPTIONS, "id")
 
 
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from contextlib import ExitStack
 from datetime import datetime
 from itertools import count
 
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom.errors import OrderloomError
 from orderloom.schema import INBOX, SCHEMAS, STAGING
 from orderloom.sources.tables import read_table
-from orderloom.streaming import loading, queries
+from orderloom.streaming import loading, monitors, queries, totals
 from orderloom.streaming.job import StreamJob
 from tests.builders import HEADER, arrow_table, feed_line, staged_row, write_tables
 from tests.compare import rows_of
@@ -73,8 +74,8 @@ def test_lines_keep_their_latest_version_and_count_all(spark, deliver, tmp_path)
 
 def test_a_correction_takes_back_what_its_predecessor_added(deliver, static_dir):
     def after(*rows):
-        totals = deliver(queries.stream_monthly_sales, list(rows), data_dir=static_dir)
-        return rows_of(totals, "market", "line_count", "total_sales")
+        months = deliver(queries.stream_monthly_sales, list(rows), data_dir=static_dir)
+        return rows_of(months, "market", "line_count", "total_sales")
 
     assert after(staged_row(3, sales=0.1), staged_row(4, customer_id="new")) == [(None, 1, 0.1), ("US", 1, 100)]
     moved = staged_row(6, customer_id="new", market="EU", sales=7.0)
@@ -122,6 +123,22 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, deliver, tmp_path
     assert rows_of(deliver(queries.stream_daily_intake, [staged_row(1)])) == [(DAY, 1, 100)]
 
 
+def test_two_jobs_follow_a_folder_into_one_store(spark, store, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    staged = spark.readStream.schema(SCHEMAS[STAGING]).parquet(str(tmp_path / "arrivals"))
+    jobs = monitors.file_quality(staged, store), totals.daily_intake(staged, store)
+    with ExitStack() as stops:
+        running = [job.start(state_partitions=2) for job in jobs]
+        for query in running:
+            stops.callback(query.stop)
+        for id in (1, 2):
+            pq.write_table(arrow_table([staged_row(id, row_id=id)], SCHEMAS[STAGING]), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "arrivals" / f"{id}.parquet")
+            for job, query in zip(jobs, running):
+                query.processAllAvailable()
+                assert rows_of(job.read(), "row_count") == [(id,)]
+
+
 def test_a_stream_does_not_go_on_without_its_checkpoint(spark, deliver, tmp_path):
     deliver(queries.stream_file_quality, [staged_row(1)])
     copy = shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
