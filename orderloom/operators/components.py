@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import SALT, join_null_safe, look_up, per_salt, salts_used, with_salt
 from orderloom.sources.scratch import materialize
 
 
@@ -15,37 +15,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     The label is one of the component's nodes. In each pass every node moves to the node with the least hash within
     two links, and on to that one's choice; the links are then redrawn between the nodes moved to. Whatever the shape
     of the graph, a pass removes a constant share of the nodes on average, so a chain of n links takes about log n
-    passes of shrinking size. Choosing is an aggregation, so a hub is no burden, and it collapses in one pass.
+    passes of shrinking size. Choosing is an aggregation and every join is salted, so a hub is no burden, and it
+    collapses in one pass.
     """
-    edges = _distinct_edges(links.toDF("a", "b"))
-    labels = edges.selectExpr("a AS node", "a AS target").limit(0)
-    passes: list[DataFrame] = []
+    edges, passes = _distinct_edges(links.toDF("a", "b")), []
     while not edges.isEmpty():
         moves = _moves(edges, seed=len(passes))
-        passes.append(moves)
-        edges = _distinct_edges(_follow(_follow(edges, "a", moves), "b", moves))
+        passes.append(moves.select("node", "target"))
+        for end in ("a", "b"):
+            moved = edges.join(per_salt(moves).withColumnRenamed("node", end), [end, SALT])
+            edges = moved.drop(end).withColumnRenamed("target", end)
+        edges = _distinct_edges(edges)
+    labels = passes.pop() if passes else edges.selectExpr("a AS node", "a AS target")
     for moves in reversed(passes):
-        labels = _follow(moves, "target", labels)
+        labels = _follow(moves, labels)
     return labels.select("node", F.col("target").alias("component"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(
-        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges"
-    )
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return with_salt(materialize(ordered.distinct(), "edges"), ["a", "b"])
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, target) for every node with an edge."""
-    least = F.expr(f"min_by(target, struct(xxhash64({seed}, target), target)) AS target")
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    offers = arcs.selectExpr("neighbour", "explode(array(node, neighbour)) AS target")
-    within_one = offers.groupBy("neighbour").agg(least)
-    choices = materialize(join_null_safe(arcs, within_one, ["neighbour"]).groupBy("node").agg(least), "moves")
-    return _follow(choices, "target", choices)
-
-
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` with their targets, where they have one."""
-    step = moves.select(F.col("node").alias(column), F.col("target").alias("_moved"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    """For every node with an edge: its target, and the salts of its edges."""
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", SALT)
+    best = F.min(F.least(drawn("node"), drawn("neighbour"))).alias("best")
+    offers = join_null_safe(arcs, per_salt(arcs.groupBy("neighbour").agg(best, salts_used())), ["neighbour", SALT])
+    choices = materialize(offers.groupBy("node").agg(F.min("best")["node"].alias("target"), salts_used()), "choices")
+    return materialize(_follow(choices, choices), "moves")
+
+
+def _follow(moves: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each target with its own target in `onward`, where it has one."""
+    step = onward.selectExpr("node AS target", "target AS further")
+    followed = look_up(moves, step, ["target"], ["node"], "left")
+    return followed.withColumn("target", F.coalesce("further", "target")).drop("further")

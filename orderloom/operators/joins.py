@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.sources.scratch import materialize
 
+SALT, SALT_MASK = "_salt", "_salts"
 SALTS = 64
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -41,6 +42,12 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def only_keys_of(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter to the rows whose `keys` occur in the stored table `wanted`. While those are few it shuffles nothing."""
+    few = broadcast_if_few(wanted.select(*keys), wanted.count())
+    return lambda rows: rows.join(few, list(keys), "left_semi").select(*rows.columns)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null matching null. The key columns are those of `left`.
 
@@ -68,14 +75,36 @@ def with_group_facts(
 
     Null counts as a key value.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    groups = salted.groupBy(*keys).agg(
-        *(fact.alias(name) for name, fact in facts.items()),
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
-    )
-    used = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
-    pieces = groups.withColumn("_salt", used).drop("_salts")
+    salted = with_salt(rows, spread_by)
+    pieces = per_salt(salted.groupBy(*keys).agg(*(fact.alias(name) for name, fact in facts.items()), salts_used()))
     if having is not None:
         # If few groups pass, Spark sees so from their written size, broadcasts them and leaves the rows in place.
         pieces = materialize(pieces.where(having), "groups")
-    return join_null_safe(salted, pieces, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, pieces, [*keys, SALT]).drop(SALT)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with one row per key, salted as in `with_group_facts`. `rows` is read twice.
+
+    This splits a hot key without the help of adaptive execution, which a cached or streamed plan may not get.
+    """
+    salted = with_salt(rows, spread_by)
+    pieces = per_salt(salted.groupBy(*keys).agg(salts_used()).join(table, list(keys)))
+    return join_null_safe(salted, pieces, [*keys, SALT], how).drop(SALT)
+
+
+def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+
+
+def salts_used() -> Column:
+    """An aggregate that notes, in a bit mask, which salts a group's rows have."""
+    return F.expr(f"bit_or(shiftleft(1L, {SALT}))").alias(SALT_MASK)
+
+
+def per_salt(groups: DataFrame) -> DataFrame:
+    """Each group once for each of its `salts_used`."""
+    used = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), salt -> getbit({SALT_MASK}, salt) = 1))")
+    return groups.withColumn(SALT, used).drop(SALT_MASK)
