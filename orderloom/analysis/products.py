@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.spelling import keystroke_patterns, name_words, spelling_key
+from orderloom.analysis.slips import intended_spellings
+from orderloom.functions.spelling import name_words, spelling_key
 from orderloom.operators.components import connected_components
 from orderloom.operators.constraints import complete_rows
 from orderloom.operators.joins import join_null_safe, stack, with_group_facts
 from orderloom.schema import PRODUCT_KEY
 from orderloom.sources.scratch import materialize
 
-# A word is taken for a slip on its own evidence if at most this many names use it, and its neighbour is used by
-# this many times more.
-RARE_WORD_NAMES = 2
-COMMON_WORD_FACTOR = 10
-
 # How presentable a name is, from 0 to 2: it has no stray white space, and both capitals and small letters.
 _TIDY = (
     r"int(product_name NOT RLIKE r'\A | \z|  |[\p{Cc}\p{Z}&&[^ ]]')"
@@ -49,17 +45,17 @@ def identity_groups(staged: DataFrame) -> DataFrame:
 def match_spellings(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Assign every staged or stored (product_id, product_name) to an article.
 
-    Names are one article if they differ only in formatting (case, spacing, punctuation, accents, Unicode form)
-    or by a slip in one word. Another number or a further word always makes another article: 'Mk 2', a colour or
-    a pack size is not a spelling.
+    Names are one article if they differ only in formatting (case, spacing, punctuation, accents, Unicode form),
+    or if `intended_spellings` takes one for a slip of the other. Another number or a further word always makes
+    another article: 'Mk 2', a colour or a pack size is not a spelling.
 
     article_name is the article's best spelling and identifies it. match_rule says how this name came to it:
-    'canonical', 'formatting' or 'typo'. main_article is the article that the product id is mostly used for, and
-    relation is 'same', 'variant' (one name continues the other) or 'unrelated' (the id is used for two things).
-    Stored products with the same article_name can be consolidated.
+    'canonical', 'formatting', 'reordered' or 'typo'. main_article is the article that the product id is mostly used
+    for, and relation is 'same', 'variant' (one name continues the other) or 'unrelated' (the id is used for two
+    things). Stored products with the same article_name can be consolidated.
     """
     listed = _listed_products(staged, products)
-    links = materialize(_typo_links(listed), "typos")
+    links = materialize(intended_spellings(listed), "typos")
     articles = (
         connected_components(links)
         .toDF("spelling", "article")
@@ -77,8 +73,8 @@ def match_spellings(staged: DataFrame, products: DataFrame) -> DataFrame:
         "der_product_id",
         "staged_rows",
         "best.name AS article_name",
-        """CASE WHEN product_name = best.name THEN 'canonical'
-                WHEN spelling = best.spelling THEN 'formatting' ELSE 'typo' END AS match_rule""",
+        """CASE WHEN product_name = best.name THEN 'canonical' WHEN spelling = best.spelling THEN 'formatting'
+                WHEN sort_array(words) = sort_array(best.words) THEN 'reordered' ELSE 'typo' END AS match_rule""",
         "main.name AS main_article",
         f"""CASE WHEN best.name = main.name THEN 'same'
                  WHEN {common} > 0 AND slice(best.words, 1, {common}) = slice(main.words, 1, {common})
@@ -101,48 +97,3 @@ def _listed_products(staged: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("spelling", F.coalesce(F.nullif(spelling_key(F.col("words")), F.lit("")), "product_name"))
     )
     return materialize(listed, "spellings")
-
-
-def _suspected_slips(listed: DataFrame) -> DataFrame:
-    """Words that are one keystroke from a better-established word: word, meant, and whether the word is rare.
-
-    Words meet through shared patterns, and each is paired only with the best word of a pattern.
-    """
-    patterns = (
-        listed.select("spelling", "support", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_distinct("spelling").alias("names"), F.sum("support").alias("support"))
-        .withColumn("pattern", F.explode(keystroke_patterns("word")))
-    )
-    facts = {"best": F.expr("max(struct(names, support, word))"), "sharing": F.count("*")}
-    rare = f"names <= {RARE_WORD_NAMES} AND best.names >= {COMMON_WORD_FACTOR} * names"
-    return (
-        with_group_facts(patterns, ["pattern"], facts, ["word"], having=F.col("sharing") > 1)
-        .where("word != best.word")
-        .selectExpr("word", "best.word AS meant", f"{rare} AS rare")
-        .distinct()
-    )
-
-
-def _typo_links(listed: DataFrame) -> DataFrame:
-    """Link each mistyped spelling to the one it was meant to be.
-
-    A correction stands only if the corrected name exists, under the same product id or, for a rare word, under
-    any. A spelling gets one link at most, so a slip that lies between two articles cannot fuse them.
-    """
-    used = listed.select("product_id", "spelling", "words", F.posexplode("words").alias("position", "word"))
-    corrected = join_null_safe(used, _suspected_slips(listed), ["word"]).select(
-        "spelling",
-        spelling_key(F.expr("transform(words, (other, i) -> IF(i = position, meant, other))")).alias("corrected"),
-        F.expr("IF(rare, NULL, product_id) AS under_id"),
-    )
-    existing = (
-        listed.selectExpr("spelling AS corrected", "explode(array(product_id, NULL)) AS under_id", "support")
-        .groupBy("corrected", "under_id")
-        .agg(F.sum("support").alias("support"))
-    )
-    return (
-        join_null_safe(corrected, existing, ["corrected", "under_id"])
-        .groupBy("spelling")
-        .agg(F.expr("max(struct(support, corrected)).corrected AS corrected"))
-    )

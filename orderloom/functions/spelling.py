@@ -4,9 +4,6 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shorter words are too often one keystroke from another real word.
-SHORTEST_CORRECTED_WORD = 5
-
 # Letters whose stroke Unicode does not treat as an accent, and their plain forms.
 _STROKED, _UNSTROKED = "øłđħı", "oldhi"
 # Marks that say something, and the words they stand for.
@@ -35,15 +32,17 @@ def spelling_key(words: Column) -> Column:
     return F.regexp_replace(F.array_join(words, " "), r"(?<!\p{N}) | (?!\p{N})", "")
 
 
-def keystroke_patterns(word: str) -> Column:
-    """Patterns that two words share if one letter is added, dropped or changed, or two neighbours are swapped."""
-    length = f"length({word})"
-    pair = f"array_join(array_sort(array(substr({word}, i, 1), substr({word}, i + 1, 1))), '~')"
-    changed = f"transform(sequence(1, {length}), i -> overlay({word}, '*', i, 1))"
-    swapped = f"transform(sequence(1, {length} - 1), i -> overlay({word}, {pair}, i, 2))"
-    lacking = f"transform(sequence(1, {length} + 1), i -> overlay({word}, '*', i, 0))"
-    return F.expr(
-        rf"CASE WHEN NOT {word} RLIKE r'\A\p{{L}}++\z' THEN NULL"
-        f" WHEN {length} >= {SHORTEST_CORRECTED_WORD} THEN concat({changed}, {swapped}, {lacking})"
-        f" WHEN {length} = {SHORTEST_CORRECTED_WORD - 1} THEN {lacking} END"
-    )
+def figures(words: str) -> Column:
+    """The numbers and symbols among the words, in order. Names that differ in these are different articles."""
+    return F.expr(rf"array_join(filter({words}, word -> word NOT RLIKE r'\A\p{{L}}'), ' ')")
+
+
+def near_forms_sql(text: str) -> str:
+    """A text, whole and less each one character. Two texts that are one keystroke apart share one of these."""
+    return f"transform(sequence(1, length({text}) + 1), at -> overlay({text}, '', at, 1))"
+
+
+def keystrokes_sql(word: str, other: str) -> str:
+    """The edit distance between two words, in which a letter that has merely moved counts once."""
+    same_letters = f"array_sort(split({word}, '')) = array_sort(split({other}, ''))"
+    return f"(levenshtein({word}, {other}) - int({word} != {other} AND {same_letters}))"

@@ -69,5 +69,60 @@ def test_slips_planted_in_the_sample_catalogue_are_found_and_nothing_else(spark,
     assert typos <= set(planted)
 
 
+def joined_names(spark, no_products, catalogue):
+    """{name: article} for the names that are taken for another, among (product_id, name, rows)."""
+    staged = frame(spark, catalogue, f"{LISTED}, rows int").selectExpr("*", "explode(sequence(1, rows))")
+    joined = match_spellings(staged, no_products).where("product_name != article_name")
+    return dict(rows_of(joined, "product_name", "article_name"))
+
+
+def test_support_distance_and_words_decide_together(spark, no_products):
+    catalogue = [
+        ("T", "Acme Table 200", 500),
+        ("C", "Acme Cable 200", 400),
+        ("C", "Acme Table 200", 1),
+        ("G", "Acme Gable 200", 20),
+        ("G", "Acme Table 200", 1),
+        ("D", "Oak Desk 5", 50),
+        ("D", "Oak Dsek 5", 1),
+        ("D", "Desk, Oak 5", 20),
+        ("D", "Ash Desk 5", 1),
+        ("D", "Oak Shelf 5", 30),
+        ("D", "Oak Shlef 5", 2),
+        ("S", "Deluxe Stapler 9", 10),
+        ("S", "Delxue Stpaler 9", 1),
+        ("V", "Vest Size M", 900),
+        ("V", "Vest Size S", 1),
+        ("B", "Board 2 x 4", 90),
+        ("B", "Board 4 x 2", 1),
+    ]
+    assert joined_names(spark, no_products, catalogue) == {
+        "Oak Dsek 5": "Oak Desk 5",
+        "Desk, Oak 5": "Oak Desk 5",
+        "Oak Shlef 5": "Oak Shelf 5",
+        "Delxue Stpaler 9": "Deluxe Stapler 9",
+    }
+
+
+@pytest.mark.parametrize("articles", [300, 3000])
+def test_precision_and_recall_hold_as_the_catalogue_grows(spark, no_products, articles):
+    """Every article has a slip, and a real neighbour that is one keystroke away and often shares its id."""
+    neighbours = [("Table", "Cable"), ("Binder", "Finder"), ("Clock", "Block"), ("Stapler", "Staples"), ("Pen", "Pin")]
+    choices, catalogue, planted = random.Random(articles), [], {}
+    for model in range(articles):
+        brand = choices.choice(["Norvik", "Maple", "Quill"])
+        kind, other = choices.sample(choices.choice(neighbours), 2)
+        name, rows, at = f"{brand} {kind} {model}", choices.randint(5, 80), choices.randrange(1, 3)
+        slip = brand[:at] + choices.choice(["", "q", brand[at] * 2]) + brand[at + 1 :] + f" {kind} {model}"
+        planted[slip] = name
+        catalogue += [(f"P{model}", name, rows), (choices.choice("PPPX") + str(model), slip, 1), (f"N{model}", name, 1)]
+        catalogue.append((choices.choice("PN") + str(model), f"{brand} {other} {model}", choices.randint(2, 80)))
+    found = joined_names(spark, no_products, catalogue)
+    right = len(found.items() & planted.items())
+    precision, recall = right / len(found), right / len(planted)
+    print(f"{articles} articles: precision {precision:.3f}, recall {recall:.3f}")
+    assert precision >= 0.99 and recall >= 0.99
+
+
 def test_no_names_give_no_matches(spark, no_products):
     assert match_spellings(frame(spark, [], LISTED), no_products).isEmpty()
