@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any, get_args, get_type_hints
 
@@ -57,10 +57,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     parser.add_argument(f"--{name.replace('_', '-')}", required=required, default=argparse.SUPPRESS, help=note, **how)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom", description="Retail order loading and reporting on Spark.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orderloom", description="Run a job on Spark and show or save its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for job_name, job in jobs().items():
+    for job_name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job_name, help=summary, description=description)
@@ -85,9 +85,11 @@ def _arguments(job: Job, given: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(argv)
-    job = jobs()[options.job]
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the `offered` jobs, by default those of `jobs`."""
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(argv)
+    job = offered[options.job]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
