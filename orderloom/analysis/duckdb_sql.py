@@ -216,3 +216,10 @@ SELECT product_id, product_name, group_id,
        count(DISTINCT product_name) OVER (PARTITION BY group_id) AS group_names
 FROM pairs JOIN (SELECT product_id, min(there) AS group_id FROM reached GROUP BY ALL) USING (product_id)
 """
+
+ORDER_ROWS = """
+FROM stg_orders SEMI JOIN (
+    SELECT order_id, customer_id FROM stg_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    GROUP BY ALL ORDER BY count(DISTINCT priority) DESC, count(*) DESC, order_id, customer_id LIMIT 1
+) USING (order_id, customer_id)
+"""

@@ -50,10 +50,18 @@ def staging_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.key_counts(read_table(spark, data_dir, STAGING), keys)
 
 
-def order_rows(spark: SparkSession, data_dir: str, order_id: str, customer_id: str) -> DataFrame:
-    """Show the staged rows of one order id and customer, to look into a conflict that another job has found."""
-    is_wanted = (F.col("order_id") == order_id) & (F.col("customer_id") == customer_id)
-    return read_table(spark, data_dir, STAGING).where(is_wanted).orderBy("id")
+def order_rows(
+    spark: SparkSession, data_dir: str, order_id: str | None = None, customer_id: str | None = None
+) -> DataFrame:
+    """Show the staged rows of one order id and customer, to look into a conflict that another job has found.
+
+    What is not given is taken from the pair with the most priorities, which is the first one worth a look.
+    """
+    rows = complete_rows(read_table(spark, data_dir, STAGING), grain.ORDER_AND_CUSTOMER)
+    for column, value in zip(grain.ORDER_AND_CUSTOMER, (order_id, customer_id)):
+        if value is not None:
+            rows = rows.where(F.col(column) == value)
+    return (grain.most_conflicted_pair(rows) if None in (order_id, customer_id) else rows).orderBy("id")
 
 
 def first_rows_by_order_key(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:

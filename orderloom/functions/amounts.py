@@ -1,49 +1,50 @@
 """Money arithmetic that comes out the same however the rows are partitioned.
 
-Floating-point sums depend on the order of their terms, which is enough to flip a ranking or the sign of a
-total near zero. Amounts are therefore rounded to six decimals, kept as decimals through every sum, comparison
-and ranking, and turned back into doubles only on output.
+Floating-point sums depend on the order of their terms, which is enough to flip a ranking or the sign of a total
+near zero. Amounts are therefore rounded to six decimals and added as decimals; only the total is a double again.
+An amount too large for that is carried in a second, floating-point sum, so no finite amount is refused.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(38,6)"
+# A hundred trillion amounts below this size still add up to less than the largest decimal.
+LARGEST_EXACT = 1e18
 
 
-def exact_sum_sql(column: str) -> str:
-    """`exact_sum` as SQL text, for view definitions."""
-    return f"sum(CAST({column} AS {AMOUNT_TYPE}))"
+def exact_part_sql(amount: str) -> str:
+    """The amount as a decimal with six places, or 0 if it is null or too large."""
+    return f"CAST(IF(abs({amount}) < {LARGEST_EXACT}, {amount}, 0) AS decimal(38,6))"
 
 
-def exact_mean_sql(column: str) -> str:
-    """`exact_mean` as SQL text, for view definitions."""
-    return f"try_divide(CAST({exact_sum_sql(column)} AS double), count({column}))"
+def excess_sql(amount: str) -> str:
+    """What `exact_part_sql` leaves out: 0, the whole amount if it is too large, or null for null."""
+    return f"IF(abs({amount}) < {LARGEST_EXACT}, 0D, {amount})"
 
 
-def exact(column: str) -> Column:
-    """The amount rounded to six decimals."""
-    return F.col(column).cast(AMOUNT_TYPE)
+def exact_sum_sql(amount: str, window: str = "") -> str:
+    """`exact_sum` as SQL text, for view definitions."""
+    over = f" OVER ({window})" if window else ""
+    return f"(double(sum({exact_part_sql(amount)}){over}) + sum({excess_sql(amount)}){over})"
 
 
-def exact_sum(column: str) -> Column:
-    """The exact sum of the non-null amounts, null without any."""
-    return F.expr(exact_sum_sql(column))
+def exact_mean_sql(amount: str) -> str:
+    """`exact_mean` as SQL text, for view definitions."""
+    return f"try_divide({exact_sum_sql(amount)}, count({amount}))"
 
 
-def exact_mean(column: str) -> Column:
-    """The exact sum of the non-null amounts divided by their number, null without any."""
-    return F.expr(exact_mean_sql(column))
+def rounded(amount: str) -> Column:
+    """The amount as it enters a sum."""
+    return F.expr(f"double({exact_part_sql(amount)}) + {excess_sql(amount)}")
 
 
-def ratio(dividend: Column, divisor: Column) -> Column:
-    """The quotient as a double; null if either side is null or the divisor is 0."""
-    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+def exact_sum(amount: str, window: str = "") -> Column:
+    """The exact sum of the non-null amounts, null without any. `window` is SQL such as 'PARTITION BY market'."""
+    return F.expr(exact_sum_sql(amount, window))
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every exact amount into a double, for output."""
-    amounts = [name for name, data_type in rows.dtypes if data_type == AMOUNT_TYPE]
-    return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
+def exact_mean(amount: str) -> Column:
+    """The exact sum of the non-null amounts divided by their number, null without any."""
+    return F.expr(exact_mean_sql(amount))

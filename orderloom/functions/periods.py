@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +20,19 @@ def with_order_period(rows: DataFrame) -> DataFrame:
 def month_name(month: str) -> Column:
     """'Jan' to 'Dec' for a month number, in English whatever the locale."""
     return F.monthname(F.make_date(F.lit(2000), F.col(month), F.lit(1)))
+
+
+def month_start(year: int, month: int = 1) -> Column:
+    """A bound for order_date. Unlike a condition on its year, a comparison with this is handed down to the scan."""
+    return F.make_date(F.lit(year), F.lit(month), F.lit(1)).cast("timestamp_ntz")
+
+
+def in_years(rows: DataFrame, years: Sequence[int], from_month: int = 1) -> DataFrame:
+    """The rows of the given years from one month on, by order_date where they have it and else by their period."""
+
+    def in_year(year: int) -> Column:
+        if "order_date" not in rows.columns:
+            return (F.col("order_year") == year) & (F.col("order_month") >= from_month)
+        return (F.col("order_date") >= month_start(year, from_month)) & (F.col("order_date") < month_start(year + 1))
+
+    return rows.where(reduce(or_, map(in_year, years), F.lit(False)))

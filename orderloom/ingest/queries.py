@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.errors import OrderloomError
+from orderloom.ingest.inspection import file_reports
 from orderloom.ingest.layout import infer_layout
 from orderloom.ingest.lines import malformed_lines, oversized_fields, well_formed_rows
 from orderloom.ingest.staging import IntakePolicy, stage_folder, stage_lines
-from orderloom.operators.constraints import complete_rows, incomplete_rows
+from orderloom.operators.constraints import any_null, complete_rows, incomplete_rows
 from orderloom.operators.profiling import column_profile
 from orderloom.run import Run
 from orderloom.schema import (
@@ -21,16 +23,56 @@ from orderloom.schema import (
     STAGING,
 )
 from orderloom.session import run_together
-from orderloom.sources.feed_files import LineFormat, read_export, read_inferred, write_export
+from orderloom.sources.feed_files import (
+    Inbox,
+    LineFormat,
+    file_names,
+    read_export,
+    read_inferred,
+    read_lines,
+    write_export,
+)
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import branch, open_tables, output_store, read_table
 
 RAW_ROWS = "raw_orders"
 
 
-def profile_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the column names, types and widths of each file in the inbox, to size a staging table for it."""
-    return infer_layout(read_table(spark, data_dir, INBOX))
+def _inbox_lines(spark: SparkSession, data_dir: str | None, input_dir: str | None, form: LineFormat) -> DataFrame:
+    if (data_dir is None) == (input_dir is None):
+        raise OrderloomError(f"give either a data folder with the table {INBOX} or an input folder of files")
+    return read_table(spark, data_dir, INBOX) if input_dir is None else read_lines(spark, input_dir, form)
+
+
+def inspect_feed_folder(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_format: LineFormat = LineFormat()
+) -> DataFrame:
+    """Check a folder of delivered files without loading any, and report on each: its header, faults and dates.
+
+    Each file's column profile, the malformed lines, the values that are too long and the hidden names are written
+    to the tables `inspected_columns`, `inspected_faults`, `inspected_widths` and `inspected_hidden_files`.
+    """
+    inbox = Inbox.at(spark, input_dir)
+    lines = read_lines(spark, inbox, line_format)
+    with output_store(spark, output_dir).change() as draft:
+        faults, *_ = run_together(
+            spark,
+            lambda: draft.replace("inspected_faults", malformed_lines(lines)),
+            lambda: draft.replace("inspected_columns", infer_layout(lines)),
+            lambda: draft.replace("inspected_widths", oversized_fields(lines)),
+            lambda: draft.replace("inspected_hidden_files", file_names(spark, inbox.hidden)),
+        )
+    return file_reports(file_names(spark, inbox.paths), lines, faults)
+
+
+def profile_feed_files(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    input_dir: str | None = None,
+    line_format: LineFormat = LineFormat(),
+) -> DataFrame:
+    """Find the column names, types and widths of each file in an inbox table or folder, to size a staging table."""
+    return infer_layout(_inbox_lines(spark, data_dir, input_dir, line_format))
 
 
 def profile_unknown_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,14 +80,25 @@ def profile_unknown_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return column_profile(read_inferred(spark, input_dir))
 
 
-def check_field_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every delivered text value that is too long for its staging column."""
-    return oversized_fields(read_table(spark, data_dir, INBOX))
+def check_field_widths(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    input_dir: str | None = None,
+    line_format: LineFormat = LineFormat(),
+) -> DataFrame:
+    """List every text value in an inbox table or folder that is too long for its staging column."""
+    return oversized_fields(_inbox_lines(spark, data_dir, input_dir, line_format)).drop("value")
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the inbox past its bad lines: typed rows go to a raw table, the rest to the error table returned."""
-    lines = read_table(spark, data_dir, INBOX)
+def quarantine_malformed_lines(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    line_format: LineFormat = LineFormat(),
+) -> DataFrame:
+    """Load an inbox table or folder past its bad lines: typed rows go to a raw table, the rest to the one returned."""
+    lines = _inbox_lines(spark, data_dir, input_dir, line_format)
     with output_store(spark, output_dir).change() as draft:
         quarantined, _ = run_together(
             spark,
@@ -56,15 +109,15 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def quarantine_null_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move staged rows without an order, customer or product id to the error table, and return that table."""
+    """Move staged rows without an order, customer or product id to the error table, and return all such rows there."""
     staged = read_table(spark, data_dir, STAGING)
     with output_store(spark, output_dir).change() as draft:
-        quarantined, _ = run_together(
+        run_together(
             spark,
-            lambda: draft.replace(NULL_KEY_ROWS, incomplete_rows(staged, BUSINESS_IDS)),
+            lambda: draft.upsert(NULL_KEY_ROWS, incomplete_rows(staged, BUSINESS_IDS), ["id"]),
             lambda: draft.replace(STAGING, complete_rows(staged, BUSINESS_IDS)),
         )
-    return quarantined
+        return draft.read(NULL_KEY_ROWS).where(any_null(BUSINESS_IDS))
 
 
 def load_staging(

@@ -28,7 +28,7 @@ def forecast_sales(sales: DataFrame, horizon: int = 12) -> DataFrame:
     """
     series = materialize(
         sales_by(sales, "market", "order_year", "order_month").selectExpr(
-            "market", f"order_year * {SEASONS} + order_month - 1 AS t", "coalesce(double(total_sales), 0) AS y"
+            "market", f"order_year * {SEASONS} + order_month - 1 AS t", "coalesce(total_sales, 0) AS y"
         ),
         "series",
     )

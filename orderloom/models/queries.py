@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.periods import month_start
 from orderloom.models.forecast import forecast_sales
 from orderloom.models.loss_risk import score_lines, train_loss_model
 from orderloom.models.margin import margin_lines
@@ -37,7 +38,7 @@ def predict_loss_lines(
     The store's mark `loss_model` names the folder of the newest model; earlier ones stay beside it.
     """
     sold = sold_lines(Warehouse.open(spark, data_dir), with_line_id=True)
-    is_scored = F.year("order_date") >= from_year
+    is_scored = F.col("order_date") >= month_start(from_year)
     with output_store(spark, output_dir).change() as draft:
         folder = draft.marks[LOSS_MODEL] = f"{LOSS_MODEL}/{uuid.uuid4().hex}"
         train_loss_model(sold.where(~is_scored)).save(f"{draft.root}/{folder}")

@@ -39,10 +39,10 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def oversized_values(rows: DataFrame, ids: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
-    """One row per value longer than its column's width: `ids`, field_name, max_width and actual_length."""
-    measured = ", ".join(f"'{name}', {width}, {width_sql(f'`{name}`')}" for name, width in widths.items())
+    """One row per value longer than its column's width: `ids`, field_name, max_width, actual_length and value."""
+    measured = ", ".join(f"'{name}', {width}, {width_sql(f'`{name}`')}, `{name}`" for name, width in widths.items())
     return rows.selectExpr(
-        *ids, f"stack({len(widths)}, {measured}) AS (field_name, max_width, actual_length)"
+        *ids, f"stack({len(widths)}, {measured}) AS (field_name, max_width, actual_length, value)"
     ).where("actual_length > max_width")
 
 

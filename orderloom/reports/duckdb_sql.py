@@ -1,5 +1,7 @@
 """The views and reports stated a second time, in DuckDB SQL. The tests compare each query with its statement."""
 
+from orderloom.warehouse.duckdb_sql import LATEST_ROWS, LINE_KEY
+
 SOLD = """
 sold AS (
     SELECT l.* EXCLUDE (record_id, insert_date),
@@ -240,3 +242,52 @@ SELECT product_id, chosen_name AS product_name, sum(earned)::DOUBLE AS total_pro
 FROM (SELECT *, sum(earned) OVER (PARTITION BY product_id, order_year) AS that_year FROM sold)
 GROUP BY ALL HAVING sum(earned) < 0
 """
+
+
+def _merged(key: str, columns: str, latest: str, stored: str) -> str:
+    selected = f"SELECT {key}, {columns} FROM"
+    return f"({selected} {latest} UNION ALL {selected} {stored} ANTI JOIN {latest} USING ({key}))"
+
+
+_ORDER_KEY, _PRODUCT_KEY = "order_id, customer_id, order_date", "product_id, product_name"
+_KEYED_LINES = "(FROM dw_order_lines JOIN dw_orders USING (der_order_id) JOIN dw_products USING (der_product_id))"
+
+# The sold lines before and after staging is merged into the warehouse.
+_BEFORE_AND_AFTER = f"""{SOLD}, {LATEST_ROWS},
+moments AS (
+    SELECT *, false AS after FROM sold
+    UNION ALL BY NAME
+    SELECT *, year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month,
+           sale_amt::DECIMAL(38,6) AS sales, true AS after
+    FROM {_merged(LINE_KEY, "sale_amt", "latest_lines", _KEYED_LINES)}
+    JOIN {_merged(_ORDER_KEY, "region, country", "latest_orders", "dw_orders")} USING ({_ORDER_KEY})
+    JOIN {_merged(_PRODUCT_KEY, "category, subcategory", "latest_products", "dw_products")} USING ({_PRODUCT_KEY})
+    JOIN {_merged("customer_id", "market", "latest_customers", "dw_customers")} USING (customer_id)
+)"""
+
+REFRESH_AFTER_MERGE = f"""
+WITH {_BEFORE_AND_AFTER}
+SELECT market, region, country, order_year, order_month,
+       CASE WHEN bool_and(after) THEN 'added' WHEN bool_or(after) THEN 'remains' ELSE 'emptied' END AS status,
+       nullif(count(DISTINCT ({_ORDER_KEY})) FILTER (after), 0) AS total_orders,
+       (sum(sales) FILTER (after))::DOUBLE AS total_sales, total_sales / count(sales) FILTER (after) AS average_sale,
+       nullif(count(DISTINCT customer_id) FILTER (after), 0) AS total_customers
+FROM moments GROUP BY market, region, country, order_year, order_month
+"""
+
+_VIEW_ROWS = " UNION ALL ".join(
+    f"SELECT '{view}', order_year, after, sum(sales) FROM moments GROUP BY {keys}, order_year, order_month, after"
+    for view, keys in {
+        "agg_market_sales": "market, region, country",
+        "agg_customers": "customer_id, country",
+        "agg_products": "product_id, category, subcategory",
+    }.items()
+)
+
+PUBLISH_TO_CATALOG = f"""
+WITH {_BEFORE_AND_AFTER}
+SELECT view_name, order_year, count(*) FILTER (NOT after) AS rows_before, count(*) FILTER (after) AS rows_after,
+       (sum(sales) FILTER (NOT after))::DOUBLE AS sales_before, (sum(sales) FILTER (after))::DOUBLE AS sales_after
+FROM (SELECT 'agg_full_dataset' AS view_name, order_year, after, sales FROM moments UNION ALL {_VIEW_ROWS})
+GROUP BY ALL
+"""

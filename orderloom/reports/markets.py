@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import exact_sum, ratio
-from orderloom.functions.periods import month_name, with_order_period
-from orderloom.operators.joins import join_null_safe
+from orderloom.functions.amounts import exact_sum
+from orderloom.functions.periods import in_years, month_name, with_order_period
 from orderloom.operators.sketches import distinct_sketch
 
 PLACE = ("market", "region", "country")
@@ -44,12 +43,12 @@ def monthly(sales: DataFrame) -> DataFrame:
 
 def monthly_by_market(sales: DataFrame, year: int) -> DataFrame:
     """Each market's sales in each month of one year, in calendar order."""
-    return _by_month(sales.where(F.col("order_year") == year), "order_month", "market")
+    return _by_month(in_years(sales, [year]), "order_month", "market")
 
 
 def years_compared(sales: DataFrame, market: str, years: Sequence[int]) -> DataFrame:
     """One market's sales in each month of the given years, in calendar order."""
-    return monthly(sales.where((F.col("market") == market) & F.col("order_year").isin(list(years))))
+    return monthly(in_years(sales, years).where(F.col("market") == market))
 
 
 def yearly_by_region(sales: DataFrame, market: str) -> DataFrame:
@@ -64,25 +63,25 @@ def growth(sales: DataFrame) -> DataFrame:
     return (
         sales_by(sales, "market", "order_year")
         .withColumn("previous_sales", F.max(total).over(year_before))
-        .withColumn("growth_factor", ratio(total, F.col("previous_sales")))
-        .withColumn("year_share", ratio(total, F.sum(total).over(Window.partitionBy("order_year"))))
+        .withColumn("growth_factor", F.try_divide(total, F.col("previous_sales")))
+        .withColumn("year_share", F.try_divide(total, exact_sum("total_sales", "PARTITION BY order_year")))
     )
 
 
 def second_half_ranking(sales: DataFrame, year: int) -> DataFrame:
     """The markets' sales and ranks in each month from July to December and over all six. Ties share a rank."""
-    second_half = sales.where((F.col("order_year") == year) & (F.col("order_month") >= 7))
-    months = sales_by(second_half, "order_year", "order_month", "market")
-
-    def ranked(totals: DataFrame, period: str, name: str) -> DataFrame:
-        best_first = Window.partitionBy(period).orderBy(F.desc_nulls_last("total_sales"))
-        return totals.withColumn(name, F.rank().over(best_first)).drop("order_year")
-
-    half_year = ranked(sales_by(months, "order_year", "market"), "order_year", "half_year_rank")
-    return join_null_safe(
-        ranked(months, "order_month", "month_rank"),
-        half_year.withColumnRenamed("total_sales", "half_year_sales"),
-        ["market"],
+    months = sales_by(in_years(sales, [year], from_month=7), "order_year", "order_month", "market")
+    in_month = Window.partitionBy("order_month").orderBy(F.desc_nulls_last("total_sales"))
+    # A market has a row for each of its months. Only the first is ranked, and passes its rank on to the others.
+    market = Window.partitionBy("market")
+    overall = Window.partitionBy("is_first").orderBy(F.desc_nulls_last("half_year_sales"))
+    return (
+        months.withColumn("month_rank", F.rank().over(in_month))
+        .withColumn("half_year_sales", exact_sum("total_sales", "PARTITION BY market"))
+        .withColumn("is_first", F.col("order_month") == F.min("order_month").over(market))
+        .withColumn("half_year_rank", F.when(F.col("is_first"), F.rank().over(overall)))
+        .withColumn("half_year_rank", F.max("half_year_rank").over(market))
+        .drop("order_year", "is_first")
     )
 
 
@@ -105,7 +104,7 @@ def geography_totals(sold: DataFrame) -> DataFrame:
         customers.groupingSets(levels, "order_year", *PLACE)
         .agg(
             F.lit(GEO_LEVELS)[depth].alias("geo_level"),
-            F.sum("total_sales").alias("total_sales"),
+            exact_sum("total_sales").alias("total_sales"),
             F.sum("orders").alias("total_orders"),
             F.count_distinct("customer_id").alias("total_customers"),
         )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import exact_sum, ratio
+from orderloom.functions.amounts import exact_sum
 from orderloom.functions.periods import with_order_period
 from orderloom.operators.latest import latest_per_key
 from orderloom.operators.numbering import top_per_group
@@ -33,7 +33,7 @@ def monthly_profit(sold: DataFrame) -> DataFrame:
 
 def yearly_profit(product_months: DataFrame) -> DataFrame:
     """Profit per year and product id, across its categories."""
-    return product_months.groupBy(*PRODUCT_YEAR).agg(F.sum("total_profit").alias("total_profit"))
+    return product_months.groupBy(*PRODUCT_YEAR).agg(exact_sum("total_profit").alias("total_profit"))
 
 
 def ranked_by_profit(yearly: DataFrame, k: int, best: bool) -> DataFrame:
@@ -43,7 +43,7 @@ def ranked_by_profit(yearly: DataFrame, k: int, best: bool) -> DataFrame:
     """
     direction = F.desc_nulls_last if best else F.asc_nulls_last
     listed = top_per_group(yearly, ["order_year"], [direction("total_profit"), "product_id"], k, "profit_rank")
-    name_profit = F.sum("total_profit").over(Window.partitionBy("order_year", "product_name"))
+    name_profit = exact_sum("total_profit", "PARTITION BY order_year, product_name")
     return listed.select(
         "order_year", "profit_rank", "product_id", "product_name", "total_profit", name_profit.alias("name_profit")
     )
@@ -55,9 +55,9 @@ def profit_by_year(product_months: DataFrame) -> DataFrame:
     The sign of a product's monthly total decides which side it is on, not the sign of a line.
     """
     return product_months.groupBy("order_year").agg(
-        F.expr("sum(total_profit) AS total_profit"),
-        F.expr("sum(total_profit) FILTER (WHERE total_profit > 0) AS total_gain"),
-        F.expr("sum(total_profit) FILTER (WHERE total_profit < 0) AS total_loss"),
+        exact_sum("total_profit").alias("total_profit"),
+        exact_sum("IF(total_profit > 0, total_profit, NULL)").alias("total_gain"),
+        exact_sum("IF(total_profit < 0, total_profit, NULL)").alias("total_loss"),
         F.expr("count_if(total_profit < 0) AS loss_months"),
     )
 
@@ -84,11 +84,11 @@ def loss_makers(years: DataFrame) -> DataFrame:
     return (
         years.groupBy("product_id", "product_name")
         .agg(
-            F.expr("sum(total_profit) AS total_profit"),
-            F.expr("sum(total_sales) AS total_sales"),
+            exact_sum("total_profit").alias("total_profit"),
+            exact_sum("total_sales").alias("total_sales"),
             F.expr("count(*) AS years_sold"),
             F.expr("count_if(total_profit < 0) AS loss_years"),
-            ratio(F.sum("discounts"), F.sum("discounted_lines")).alias("avg_discount"),
+            F.try_divide(exact_sum("discounts"), F.sum("discounted_lines")).alias("avg_discount"),
         )
         .where("total_profit < 0")
     )

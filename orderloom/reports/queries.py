@@ -6,17 +6,22 @@ and country are the order's. Null is a group like any other, and sums skip nulls
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import as_doubles
 from orderloom.operators.sketches import approx_quantiles
 from orderloom.reports import customers, markets, products, views
 from orderloom.reports.publish import Focus, publish_reports
-from orderloom.reports.refresh import refresh_for_new_files
-from orderloom.schema import ENTITIES
+from orderloom.reports.refresh import group_statuses, refresh, refresh_for_new_files
+from orderloom.run import Run
+from orderloom.schema import STAGING, WAREHOUSE_TABLES
 from orderloom.sources.catalog import register_tables
-from orderloom.sources.tables import open_tables, output_store
+from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.store import TableStore
+from orderloom.sources.tables import branch, open_tables, output_store
+from orderloom.warehouse.merge import merge_staged_rows
 from orderloom.warehouse.tables import Warehouse
 
 PRODUCT_NAMES = "product_names"
@@ -47,52 +52,100 @@ def full_dataset_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market view: orders, sales, average sale and customers per market, region, country and month."""
-    return as_doubles(views.market_months(_sold(spark, data_dir)))
+    return views.market_months(_sold(spark, data_dir))
 
 
 def customer_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer view: sales per customer, country and month."""
-    return as_doubles(views.customer_months(_sold(spark, data_dir)))
+    return views.customer_months(_sold(spark, data_dir))
 
 
 def product_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product view: discount, profit, quantity and sales per product and month, under one name per id."""
     warehouse = Warehouse.open(spark, data_dir)
-    return as_doubles(views.product_months(views.sold_lines(warehouse), warehouse.products))
+    return views.product_months(views.sold_lines(warehouse), warehouse.products)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the four views available to SQL text in this session, and show that their sales agree.
 
-    The views follow the files of a plain folder. Over a job's output folder they show the version that was current
-    when its tables were last registered.
+    The views follow the files of a plain folder, and every load that this application makes into an output folder.
+    For views that also follow the loads of other applications, see `share_warehouse`.
     """
-    register_tables(open_tables(spark, data_dir), [entity.table for entity in ENTITIES])
+    register_tables(open_tables(spark, data_dir), WAREHOUSE_TABLES)
     views.create_views(spark)
-    return as_doubles(views.view_totals(spark))
+    return views.view_totals(spark)
+
+
+def share_warehouse(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Give the warehouse in an output folder, and the four views, lasting names in a database of the catalog.
+
+    Nothing is copied, and every later job that changes the warehouse moves the names on. Returns the rows and
+    sales of each view.
+    """
+    views.share_views(TableStore(spark, data_dir), database)
+    return views.view_totals(spark, database)
 
 
-def publish_to_catalog(spark: SparkSession, data_dir: str, database: str, buckets: int = 64) -> DataFrame:
-    """Copy the warehouse into a new database of the catalog, bucketed for joining, with the four views for everyone.
+def publish_to_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Share a copy of the warehouse, merge staging into it, and show what another session sees before and after.
+
+    The result has each view's rows and sales per year. Without a `database`, a new one is named for the trial.
+    """
+    tables, database = open_tables(spark, data_dir), database or f"orderloom_trial_{uuid.uuid4().hex[:12]}"
+    store, reader = branch(tables, output_dir, *WAREHOUSE_TABLES), spark.newSession()
+
+    def figures(moment: str) -> DataFrame:
+        folder = scratch_folder(spark, "figures")
+        views.view_totals(reader, database, by=["order_year"]).write.parquet(folder)
+        return spark.read.parquet(folder).toDF("view_name", "order_year", f"rows_{moment}", f"sales_{moment}")
+
+    views.share_views(store, database)
+    before = figures("before")
+    with store.change() as draft:
+        merge_staged_rows(tables.read(STAGING), draft, Run())
+    compared = before.join(figures("after"), ["view_name", "order_year"], "full")
+    counts = ["rows_before", "rows_after"]
+    return compared.fillna(0, counts).select("view_name", "order_year", *counts, "sales_before", "sales_after")
+
+
+def copy_to_catalog(spark: SparkSession, data_dir: str, database: str, buckets: int = 64) -> DataFrame:
+    """Copy the warehouse as it is now into a new database of the catalog, bucketed for joining, with the four views.
 
     Aim for about 1 GB of order lines per bucket. Returns the rows and sales of each view.
     """
     spark.sql("CREATE DATABASE IDENTIFIER(:name)", {"name": database})
     Warehouse.open(spark, data_dir).save_bucketed(database, buckets)
     views.create_views(spark, database=database)
-    return as_doubles(views.view_totals(spark, database))
+    return views.view_totals(spark, database)
 
 
 def publish_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, focus: Focus = Focus()
 ) -> DataFrame:
     """Write the table behind every chart in one run, and list each with its rows and grand total."""
-    return as_doubles(publish_reports(Warehouse.open(spark, data_dir), output_store(spark, output_dir), focus))
+    return publish_reports(Warehouse.open(spark, data_dir), output_store(spark, output_dir), focus)
 
 
 def refresh_market_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring a stored copy of the market view up to date after a load, and return the groups that it touched."""
-    return as_doubles(refresh_for_new_files(Warehouse.open(spark, data_dir), output_store(spark, output_dir)))
+    """Bring a stored copy of the market view up to date, and return the groups that new files have lines in."""
+    return refresh_for_new_files(open_tables(spark, data_dir), output_store(spark, output_dir))
+
+
+def refresh_after_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
+    """Merge staging into a copy of the warehouse and refresh its stored market view, publishing both at once.
+
+    Returns every group as 'added', 'emptied' or 'remains', with its measures afterwards.
+    """
+    tables = open_tables(spark, data_dir)
+    with branch(tables, output_dir, *WAREHOUSE_TABLES).change() as draft:
+        before = refresh(draft, draft)
+        merge_staged_rows(tables.read(STAGING), draft, run or Run())
+        return group_statuses(before, refresh(draft, draft))
 
 
 def canonical_product_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,22 +178,22 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per year."""
-    return as_doubles(markets.sales_by(_sales(spark, data_dir), "order_year"))
+    return markets.sales_by(_sales(spark, data_dir), "order_year")
 
 
 def yearly_sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: total sales per year and market."""
-    return as_doubles(markets.sales_by(_sales(spark, data_dir), "order_year", "market"))
+    return markets.sales_by(_sales(spark, data_dir), "order_year", "market")
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per month in calendar order, to compare the same month across years."""
-    return as_doubles(markets.monthly(_sales(spark, data_dir)))
+    return markets.monthly(_sales(spark, data_dir))
 
 
 def monthly_sales_by_market(spark: SparkSession, data_dir: str, year: int = Focus.year) -> DataFrame:
     """Each market's sales in each month of one year."""
-    return as_doubles(markets.monthly_by_market(_sales(spark, data_dir), year))
+    return markets.monthly_by_market(_sales(spark, data_dir), year)
 
 
 def compare_market_years(
@@ -151,27 +204,27 @@ def compare_market_years(
     earlier_year: int = Focus.earlier_year,
 ) -> DataFrame:
     """One market's monthly sales in two years."""
-    return as_doubles(markets.years_compared(_sales(spark, data_dir), market, [earlier_year, year]))
+    return markets.years_compared(_sales(spark, data_dir), market, [earlier_year, year])
 
 
 def yearly_sales_by_region(spark: SparkSession, data_dir: str, market: str = Focus.market) -> DataFrame:
     """What each region contributes to one market's sales each year."""
-    return as_doubles(markets.yearly_by_region(_sales(spark, data_dir), market))
+    return markets.yearly_by_region(_sales(spark, data_dir), market)
 
 
 def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's growth over the year before and its share of the year's sales."""
-    return as_doubles(markets.growth(_sales(spark, data_dir)))
+    return markets.growth(_sales(spark, data_dir))
 
 
 def second_half_market_ranking(spark: SparkSession, data_dir: str, year: int = Focus.year) -> DataFrame:
     """Rank the markets by their sales in the second half of a year, month by month and overall."""
-    return as_doubles(markets.second_half_ranking(_sales(spark, data_dir), year))
+    return markets.second_half_ranking(_sales(spark, data_dir), year)
 
 
 def sales_geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales, orders and exact customer counts at every level from country to world."""
-    return as_doubles(markets.geography_totals(_sold(spark, data_dir)))
+    return markets.geography_totals(_sold(spark, data_dir))
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -188,53 +241,53 @@ def customer_months_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_yearly_sales(spark: SparkSession, data_dir: str, country: str = Focus.country) -> DataFrame:
     """Each customer's sales per year in one country."""
-    return as_doubles(customers.yearly_in_country(_sales(spark, data_dir), country))
+    return customers.yearly_in_country(_sales(spark, data_dir), country)
 
 
 def top_customers(
     spark: SparkSession, data_dir: str, country: str = Focus.country, k: int = Focus.list_length
 ) -> DataFrame:
     """Each year's customers with the highest sales in one country."""
-    return as_doubles(customers.best_customers(customers.yearly_in_country(_sales(spark, data_dir), country), k))
+    return customers.best_customers(customers.yearly_in_country(_sales(spark, data_dir), country), k)
 
 
 def top_customer_namesakes(
     spark: SparkSession, data_dir: str, country: str = Focus.country, k: int = Focus.list_length
 ) -> DataFrame:
     """All customers who share a name with one of a year's best, and the mean sales per name."""
-    return as_doubles(customers.namesakes_of_best(customers.yearly_in_country(_sales(spark, data_dir), country), k))
+    return customers.namesakes_of_best(customers.yearly_in_country(_sales(spark, data_dir), country), k)
 
 
 def product_yearly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per product id and year."""
-    return as_doubles(_product_years(spark, data_dir).select(*products.PRODUCT_YEAR, "total_profit"))
+    return _product_years(spark, data_dir).select(*products.PRODUCT_YEAR, "total_profit")
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = Focus.list_length) -> DataFrame:
     """The most profitable products of each year."""
-    return as_doubles(products.ranked_by_profit(_product_years(spark, data_dir), k, best=True))
+    return products.ranked_by_profit(_product_years(spark, data_dir), k, best=True)
 
 
 def bottom_products(spark: SparkSession, data_dir: str, k: int = Focus.list_length) -> DataFrame:
     """The least profitable products of each year."""
-    return as_doubles(products.ranked_by_profit(_product_years(spark, data_dir), k, best=False))
+    return products.ranked_by_profit(_product_years(spark, data_dir), k, best=False)
 
 
 def yearly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's net profit in one row with the gains and the losses that make it up."""
-    return as_doubles(_profit(spark, data_dir))
+    return _profit(spark, data_dir)
 
 
 def yearly_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the loss-making product-months lost in each year."""
-    return as_doubles(products.losses(_profit(spark, data_dir)))
+    return products.losses(_profit(spark, data_dir))
 
 
 def profit_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's profit beside the profit had the loss-making product-months not been sold."""
-    return as_doubles(products.scenarios(_profit(spark, data_dir)))
+    return products.scenarios(_profit(spark, data_dir))
 
 
 def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product that lost money overall, with how persistently and at what discount."""
-    return as_doubles(products.loss_makers(_product_years(spark, data_dir)))
+    return products.loss_makers(_product_years(spark, data_dir))

@@ -1,17 +1,26 @@
-"""A stored copy of the market view that is brought up to date without being rebuilt."""
+"""A stored copy of the market view that is brought up to date without being rebuilt.
+
+The copy remembers which version of the warehouse it shows. A refresh compares that version with the current one, so
+it follows whatever happened in between: new and corrected lines, customers and orders that moved, and deletions.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.periods import with_order_period
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import join_null_safe, only_keys_of, stack
 from orderloom.reports.views import market_months, sold_lines
+from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Draft, TableStore
+from orderloom.sources.store import Draft, Snapshot, TableStore, every_row
+from orderloom.sources.tables import Tables
 from orderloom.warehouse.tables import Warehouse
 
 STORED_MARKET_MONTHS = "market_months"
@@ -20,38 +29,103 @@ _REFRESHED_UP_TO = f"last file in {STORED_MARKET_MONTHS}"
 _ORDER_GROUP = ("region", "country", "order_year", "order_month")
 _GROUP = ("market", *_ORDER_GROUP)
 
+# The columns that the view depends on. A change to any other touches no group.
+_RELEVANT = {
+    CUSTOMERS: ("customer_id", "market"),
+    ORDERS: ("der_order_id", "customer_id", "order_date", "region", "country"),
+    PRODUCTS: ("der_product_id",),
+    ORDER_LINES: ("der_order_id", "der_product_id", "sale_amt"),
+}
+
 
-def store_market_months(warehouse: Warehouse, draft: Draft) -> DataFrame:
-    """Compute the whole market view and store it."""
-    return draft.replace(STORED_MARKET_MONTHS, market_months(sold_lines(warehouse)))
+def refresh(tables: Tables, draft: Draft) -> DataFrame:
+    """Make the stored view equal the view of `tables`, and return it.
+
+    It is computed whole the first time, and for a plain folder, which keeps no earlier version to compare with.
+    """
+    warehouse = Warehouse.of(tables.read)
+    if isinstance(tables, Snapshot) and _shown(CUSTOMERS.table) in draft:
+        comparisons = (partial(_changed_rows, tables, draft, entity) for entity in ENTITIES)
+        changed = dict(zip(ENTITIES, run_together(draft.spark, *comparisons)))
+        versions = Warehouse.of(lambda table: draft.read(_shown(table))), warehouse
+        touched = stack(_groups_reached(version, changed) for version in versions).distinct()
+        _recompute(warehouse, materialize(touched, "touched"), draft)
+    else:
+        draft.replace(STORED_MARKET_MONTHS, market_months(sold_lines(warehouse)))
+    _remember_version(tables, draft)
+    return draft.read(STORED_MARKET_MONTHS)
 
 
-def refresh_for_new_files(warehouse: Warehouse, store: TableStore) -> DataFrame:
-    """Refresh the groups touched by the newest file, and by any others loaded since the last refresh.
+def refresh_for_new_files(tables: Tables, store: TableStore) -> DataFrame:
+    """Refresh the stored view, and return its groups with new_lines: of the newest file, or any since last time.
 
     If there is no stored view yet, it is first built from the files before the newest.
     """
-    newest_file = warehouse.order_lines.agg(F.max("file_id")).first()[0] or 0
+    warehouse = Warehouse.of(tables.read)
+    lines = warehouse.order_lines
+    newest_file = lines.agg(F.max("file_id")).first()[0] or 0
     with store.change() as draft:
         first_new_file = min(newest_file, draft.marks.get(_REFRESHED_UP_TO, newest_file) + 1)
         is_new = F.col("file_id").isNotNull() & (F.col("file_id") >= first_new_file)
-        if STORED_MARKET_MONTHS not in draft:
-            store_market_months(replace(warehouse, order_lines=warehouse.order_lines.where(~is_new)), draft)
+        new_lines, old_lines = (sold_lines(replace(warehouse, order_lines=lines.where(it))) for it in (is_new, ~is_new))
+        grown = materialize(with_order_period(new_lines).groupBy(*_GROUP).agg(F.expr("count(*) AS new_lines")), "grown")
+        if STORED_MARKET_MONTHS in draft:
+            refresh(tables, draft)
+        else:
+            draft.replace(STORED_MARKET_MONTHS, market_months(old_lines))
+            _recompute(warehouse, grown, draft)
+            _remember_version(tables, draft)
         draft.marks[_REFRESHED_UP_TO] = newest_file
-        return refresh_touched_groups(warehouse, is_new, draft)
+        return join_null_safe(draft.read(STORED_MARKET_MONTHS), grown, _GROUP)
 
 
-def refresh_touched_groups(warehouse: Warehouse, is_new: Column, draft: Draft) -> DataFrame:
-    """Recompute the stored groups that have a line satisfying `is_new`, and return them with their new_lines.
+def group_statuses(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The groups of two versions of the view as 'added', 'emptied' or 'remains', with their measures afterwards."""
+    earlier = before.select(*_GROUP, F.lit("remains").alias("status"))
+    present = join_null_safe(after, earlier, _GROUP, "left").fillna({"status": "added"})
+    emptied = join_null_safe(earlier, after.select(*_GROUP), _GROUP, "left_anti").withColumn("status", F.lit("emptied"))
+    return stack([emptied, present])
 
-    Distinct counts cannot be topped up, so a touched group is computed again from all its lines, however old its
-    month. Only the orders of touched places and months enter that join. This covers loads that add or correct
-    lines; after one that moves a customer or an order to another group, use `store_market_months`.
+
+def _recompute(warehouse: Warehouse, touched: DataFrame, draft: Draft) -> None:
+    """Replace the touched groups; one that is left without lines goes.
+
+    Distinct counts cannot be topped up, so a group is computed again from all its lines, however old its month.
+    Only the orders of touched places and months enter that join.
     """
-    new_lines = sold_lines(replace(warehouse, order_lines=warehouse.order_lines.where(is_new)))
-    touched = materialize(with_order_period(new_lines).groupBy(*_GROUP).agg(F.expr("count(*) AS new_lines")), "touched")
     orders = join_null_safe(with_order_period(warehouse.orders), touched, _ORDER_GROUP, "left_semi")
     recomputed = market_months(sold_lines(replace(warehouse, orders=orders)))
-    refreshed = materialize(join_null_safe(recomputed, touched, _GROUP), "refreshed")
-    draft.upsert(STORED_MARKET_MONTHS, refreshed.drop("new_lines"), _GROUP)
-    return refreshed
+    kept = join_null_safe(draft.read(STORED_MARKET_MONTHS), touched, _GROUP, "left_anti")
+    draft.replace(STORED_MARKET_MONTHS, kept.unionByName(join_null_safe(recomputed, touched, _GROUP, "left_semi")))
+
+
+def _changed_rows(tables: Snapshot, draft: Draft, entity: Entity) -> DataFrame:
+    """The relevant values that only one of the two versions has. After mere upserts, only their keys are compared."""
+    added = tables.added_since(entity.table, draft.describe(_shown(entity.table)))
+    narrow = every_row if added is None else only_keys_of(added, [entity.primary_key])
+    versions = draft.read(_shown(entity.table), narrow), tables.read(entity.table, narrow)
+    both = stack(rows.select(*_RELEVANT[entity], F.lit(sign).alias("sign")) for rows, sign in zip(versions, (-1, 1)))
+    return materialize(both.groupBy(*_RELEVANT[entity]).agg(F.sum("sign").alias("sign")).where("sign != 0"), "changed")
+
+
+def _groups_reached(warehouse: Warehouse, changed: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The groups in which this version has the orders that any changed row bears on."""
+    of_customers = warehouse.orders.join(changed[CUSTOMERS], "customer_id", "left_semi")
+    of_products = warehouse.order_lines.join(changed[PRODUCTS], "der_product_id", "left_semi")
+    sources = changed[ORDERS], changed[ORDER_LINES], of_customers, of_products
+    keys = stack(rows.select("der_order_id") for rows in sources).distinct()
+    orders = warehouse.orders.join(keys, "der_order_id", "left_semi")
+    return with_order_period(orders).join(warehouse.customers, "customer_id").select(*_GROUP)
+
+
+def _remember_version(tables: Tables, draft: Draft) -> None:
+    """A store never changes a file, so noting its folders is as good as a copy."""
+    for entity in ENTITIES:
+        if isinstance(tables, Snapshot):
+            draft.tables[_shown(entity.table)] = tables.describe(entity.table)
+        elif _shown(entity.table) in draft:
+            draft.forget(_shown(entity.table))
+
+
+def _shown(table: str) -> str:
+    return f"_{STORED_MARKET_MONTHS}_{table}"

@@ -1,7 +1,7 @@
 """The wide view and the monthly market, customer and product views.
 
 Each is defined once, as SQL, because only a view made from SQL text looks its tables up again on every use. The
-same text gives the DataFrames that reports build on. Totals are exact decimals and rows are unsorted.
+same text gives the DataFrames that reports build on. Totals are exact and rows are unsorted.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.amounts import exact_mean_sql, exact_sum_sql
 from orderloom.functions.periods import ORDER_PERIOD
 from orderloom.operators.joins import stack
-from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS
+from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, WAREHOUSE_TABLES
 from orderloom.session import run_together
+from orderloom.sources.names import quoted, share_tables
+from orderloom.sources.store import TableStore
 from orderloom.warehouse.tables import Warehouse
 
 FULL_VIEW = "agg_full_dataset"
@@ -69,12 +71,17 @@ def _under_one_name(keys: str, totals: str) -> str:
 _DEFINITIONS = {
     FULL_VIEW: _wide_view(_WIDE_COLUMNS),
     MARKET_VIEW: f"""
-        SELECT market, region, country, {_PERIOD},
-               count(DISTINCT der_order_id) AS total_orders,
-               {exact_sum_sql("sale_amt")} AS total_sales,
-               {exact_mean_sql("sale_amt")} AS average_sale,
+        SELECT market, region, country, order_year, order_month,
+               count(*) AS total_orders,
+               {exact_sum_sql("sales")} AS total_sales,
+               try_divide({exact_sum_sql("sales")}, sum(amounts)) AS average_sale,
                count(DISTINCT customer_id) AS total_customers
-        FROM {{sold}}
+        FROM (
+            SELECT der_order_id, customer_id, market, region, country, {_PERIOD},
+                   {exact_sum_sql("sale_amt")} AS sales, count(sale_amt) AS amounts
+            FROM {{sold}}
+            GROUP BY ALL
+        )
         GROUP BY ALL
     """,
     CUSTOMER_VIEW: f"""
@@ -129,7 +136,7 @@ def product_years(sold: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _qualified(name: str, database: str | None) -> str:
-    return f"{database}.{name}" if database else name
+    return f"{quoted(database)}.{name}" if database else name
 
 
 def create_views(spark: SparkSession, monthly: Sequence[str] = MONTHLY_VIEWS, database: str | None = None) -> None:
@@ -148,13 +155,22 @@ def create_views(spark: SparkSession, monthly: Sequence[str] = MONTHLY_VIEWS, da
     run_together(spark, *(partial(create, view) for view in monthly))
 
 
-def view_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """The rows and total sales of each created view, read through its name. The totals must agree."""
+def view_totals(spark: SparkSession, database: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The rows and total sales of each created view, read by SQL text, overall or `by` period. The sales must agree."""
+
+    def totals(view: str) -> DataFrame:
+        source = _qualified(view, database)
+        if view == FULL_VIEW:
+            source = f"(SELECT {_PERIOD}, sale_amt AS total_sales FROM {source})"
+        figures = f"count(*) AS row_count, {exact_sum_sql('total_sales')} AS total_sales"
+        grouping = f"GROUP BY {', '.join(by)}" if by else ""
+        return spark.sql(f"SELECT '{view}' AS view_name, {', '.join([*by, figures])} FROM {source} {grouping}")
+
+    return stack(run_together(spark, *(partial(totals, view) for view in (FULL_VIEW, *MONTHLY_VIEWS))))
 
-    def totals(view: str, sales: str = "total_sales") -> DataFrame:
-        return spark.table(_qualified(view, database)).selectExpr(
-            f"'{view}' AS view_name", "count(*) AS row_count", f"{exact_sum_sql(sales)} AS total_sales"
-        )
 
-    monthly = (partial(totals, view) for view in MONTHLY_VIEWS)
-    return stack(run_together(spark, partial(totals, FULL_VIEW, "sale_amt"), *monthly))
+def share_views(store: TableStore, database: str) -> None:
+    """Name the store's warehouse tables and the four views in a catalog database. They follow every later change."""
+    with store.change() as draft:
+        share_tables(draft, database, WAREHOUSE_TABLES)
+    create_views(store.spark, database=database)

@@ -49,6 +49,9 @@ FEED_COLUMNS = tuple(field.name for field in FEED_FIELDS)
 FEED_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FEED_FIELDS)
 HEADER_LINE = 1
 
+# What the sender's header calls each field, once tidied.
+HEADER_NAMES = tuple({"record_count": "记录数", "priority": "order_priority"}.get(name, name) for name in FEED_COLUMNS)
+
 CUSTOMER_KEY = ("customer_id",)
 ORDER_KEY = ("order_id", "customer_id", "order_date")
 PRODUCT_KEY = ("product_id", "product_name")
@@ -132,6 +135,26 @@ ORDER_LINES = Entity(
     latest=Latest.ROW_NUMBER,
 )
 ENTITIES = (CUSTOMERS, ORDERS, PRODUCTS, ORDER_LINES)
+WAREHOUSE_TABLES = tuple(entity.table for entity in ENTITIES)
+
+# The widths of the warehouse's text columns, in code points.
+TARGET_WIDTHS = {
+    "customer_id": 50,
+    "customer_name": 75,
+    "segment": 50,
+    "market": 50,
+    "order_id": 50,
+    "priority": 50,
+    "city": 75,
+    "state": 100,
+    "country": 100,
+    "region": 50,
+    "product_id": 50,
+    "product_name": 200,
+    "category": 50,
+    "subcategory": 50,
+    "ship_mode": 50,
+}
 
 
 @dataclass(frozen=True)
@@ -159,6 +182,7 @@ FILE_REGISTRY = "load_files"
 DELETE_REQUESTS = "delete_requests"
 MALFORMED_LINES = "err_malformed_lines"
 NULL_KEY_ROWS = "err_null_keys"
+WITHDRAWN_ROWS = "withdrawn_rows"
 
 _LINEAGE = "file_id bigint, record_id bigint, insert_date timestamp_ntz"
 

@@ -11,7 +11,8 @@ class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -27,8 +28,10 @@ class FileSystem:
 
     def entries(self, path: str) -> dict[str, str]:
         """The names and full paths of what is in a folder, or of a file itself."""
-        found = (status.getPath().toString() for status in self._fs.listStatus(self._path(path)))
-        return {entry.rpartition("/")[2]: entry for entry in found}
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(path)))
+        # Joined in the JVM, a listing of any length crosses into Python in one call.
+        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return {entry.rpartition("/")[2]: entry for entry in joined.split("\0") if entry}
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

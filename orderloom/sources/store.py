@@ -15,7 +15,7 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -25,18 +25,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentChange, TableExists, TableNotFound
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import join_null_safe, stack
 from orderloom.operators.latest import latest_per_key
 from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.names import note_registration, point_catalog_at, registrations
 
 MANIFESTS = "_manifests"
 MAX_UPSERT_FOLDERS = 8
+MAX_APPEND_FOLDERS = 16
 
 _UPSERTED_AT = "_upserted_at"
 _publishing = threading.Lock()
 
 log = logging.getLogger(__name__)
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -45,6 +53,7 @@ class StoredTable:
     schema: str
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
 
 
 @dataclass
@@ -69,37 +78,44 @@ class Snapshot:
             raise TableNotFound(f"{self.root} has no table {name}")
         return self.tables[name]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, narrow: RowFilter = every_row) -> DataFrame:
+        """A table's rows. `narrow` filters each scan before upserts are applied, by columns that they never change."""
         table = self.describe(name)
         if not table.key or len(table.folders) < 2:
-            return self._scan(table.schema, table.folders)
-        changes = self._upserted_rows(table)
-        base = self._scan(table.schema, table.folders[:1])
-        changed_keys = self._scan(table.schema, table.folders[1:]).select(*table.key)
-        return join_null_safe(base, changed_keys, table.key, "left_anti").unionByName(changes)
+            return narrow(self._scan(table, table.folders))
+        base, later = (narrow(self._scan(table, folders)) for folders in (table.folders[:1], table.folders[1:]))
+        unchanged = join_null_safe(base, later.select(*table.key), table.key, "left_anti")
+        return unchanged.unionByName(self._upserted_rows(table, narrow))
+
+    def added_since(self, name: str, earlier: StoredTable) -> DataFrame | None:
+        """The rows appended or upserted since an earlier version of a table, or None if it has been rewritten."""
+        table, kept = self.describe(name), len(earlier.folders)
+        return self._scan(table, table.folders[kept:]) if table.folders[:kept] == earlier.folders else None
 
     def register(self, name: str) -> None:
-        """Make this version of the table available to SQL text under its name."""
+        """Make the table available to SQL text under its name, which follows the changes of this application."""
         self.read(name).createOrReplaceTempView(name)
+        note_registration(self.spark, name, self.root)
 
-    def _upserted_rows(self, table: StoredTable) -> DataFrame:
+    def _upserted_rows(self, table: StoredTable, narrow: RowFilter = every_row) -> DataFrame:
         if len(table.folders) == 2:
-            return self._scan(table.schema, table.folders[1:])
-        versions = self._scan(f"{table.schema}, {_UPSERTED_AT} bigint", table.folders[1:])
-        return latest_per_key(versions, table.key, _UPSERTED_AT)
+            return narrow(self._scan(table, table.folders[1:]))
+        versions = self._scan(replace(table, schema=f"{table.schema}, {_UPSERTED_AT} bigint"), table.folders[1:])
+        return latest_per_key(narrow(versions), table.key, _UPSERTED_AT)
 
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema)
+        return stack(map(reader.parquet, folders)) if table.partition_by else reader.parquet(*folders)
 
 
 class Draft(Snapshot):
     """A snapshot being changed. It reads its own writes; nobody else does until it is published."""
 
-    def declare(self, name: str, schema: str) -> DataFrame:
+    def declare(self, name: str, schema: str, partition_by: str | None = None) -> DataFrame:
         """Create an empty table unless it exists, and return the table."""
-        self.tables.setdefault(name, StoredTable(schema))
+        self.tables.setdefault(name, StoredTable(schema, partition_by=partition_by))
         return self.read(name)
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
@@ -110,8 +126,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return them as written."""
-        schema = _schema_of(rows)
-        self.tables[name] = StoredTable(schema, [self._write(name, rows)])
+        self.tables[name] = StoredTable(_schema_of(rows), [self._write(name, rows)], [], self._partitioning(name))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -124,7 +139,9 @@ class Draft(Snapshot):
             rows = rows.withColumn(_UPSERTED_AT, F.lit(len(table.folders)).cast("bigint"))
         folder = self._write(name, rows)
         self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return self._scan(table.schema, [folder])
+        if not table.key and len(table.folders) >= MAX_APPEND_FOLDERS:
+            self._combine_appends(name)
+        return self._scan(table, [folder])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `rows`, one per key, in place of the stored rows with their keys, and return them as written.
@@ -143,7 +160,8 @@ class Draft(Snapshot):
     def compact(self, name: str) -> None:
         """Keep an upserted table cheap to read.
 
-        It is rewritten once its upserts come to a quarter of its size. Until then they are only combined.
+        It is rewritten once its upserts come to a quarter of its size. Until then they are only combined,
+        when there are many.
         """
         table = self.describe(name)
         if not table.key or len(table.folders) < 2:
@@ -151,7 +169,7 @@ class Draft(Snapshot):
         base_size, *upsert_sizes = (FileSystem(self.spark, folder).size(folder) for folder in table.folders)
         if 4 * sum(upsert_sizes) >= base_size:
             self.tables[name] = replace(table, folders=[self._write(name, self.read(name))])
-        elif len(upsert_sizes) > 1:
+        elif len(table.folders) > MAX_UPSERT_FOLDERS:
             combined = self._upserted_rows(table).withColumn(_UPSERTED_AT, F.lit(1).cast("bigint"))
             self.tables[name] = replace(table, folders=[table.folders[0], self._write(name, combined)])
 
@@ -170,9 +188,20 @@ class Draft(Snapshot):
         """Take a table out of the store. Its files stay for those who are still reading them."""
         del self.tables[name]
 
+    def _combine_appends(self, name: str) -> None:
+        """Make one folder of the newest. Old ones that outweigh all after them stay, so a row is seldom rewritten."""
+        table = self.describe(name)
+        sizes = [FileSystem(self.spark, folder).size(folder) for folder in table.folders]
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        combined = self._write(name, self._scan(table, table.folders[kept:]))
+        self.tables[name] = replace(table, folders=[*table.folders[:kept], combined])
+
+    def _partitioning(self, name: str) -> str | None:
+        return self.tables[name].partition_by if name in self else None
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.root}/{name.lstrip('_')}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder, column = f"{self.root}/{name.lstrip('_')}/{uuid.uuid4().hex}", self._partitioning(name)
+        (rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write).parquet(folder)
         return folder
 
 
@@ -220,7 +249,8 @@ class TableStore:
             folder, _, name = self._manifest(latest.version + 1).rpartition("/")
             if not self._files.write_new_text(folder, name, json.dumps(manifest, indent=1)):
                 raise ConcurrentChange(f"another job published to {self.root} at the same moment")
-        changed = [name for name in draft.tables if draft.tables[name] != base.tables.get(name)]
+            changed = [name for name in draft.tables if draft.tables[name] != base.tables.get(name)]
+            _move_names(Snapshot(self.spark, self.root, latest.version + 1, tables, manifest["marks"]), changed)
         log.info("published version %d of %s: %s", latest.version + 1, self.root, ", ".join(changed))
 
     def _to_manifest(self, table: StoredTable) -> dict[str, Any]:
@@ -229,7 +259,7 @@ class TableStore:
 
     def _from_manifest(self, entry: dict[str, Any]) -> StoredTable:
         folders = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in entry["folders"]]
-        return StoredTable(entry["schema"], folders, entry["key"])
+        return StoredTable(**entry | {"folders": folders})
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"
@@ -246,6 +276,13 @@ class TableStore:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
 
+def _move_names(published: Snapshot, changed: Sequence[str]) -> None:
+    for spark, name in registrations(published.root):
+        if name in changed:
+            replace(published, spark=spark).register(name)
+    point_catalog_at(published)
+
+
 def _rebase(base: dict, edited: dict, latest: dict) -> dict:
     """Apply the edits from `base` to `edited` onto `latest`, provided nobody else made edits to those entries."""
     touched = {name for name in base.keys() | edited.keys() if base.get(name) != edited.get(name)}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.errors import TableNotFound
 from orderloom.schema import SCHEMAS
 from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.names import note_registration, quoted
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.store import MANIFESTS, Snapshot, StoredTable, TableStore
 
@@ -36,8 +37,8 @@ class ParquetFolder:
 
     def register(self, name: str) -> None:
         """Make the table available to SQL text under its name. Each statement sees the files of that moment."""
-        path = self._path(name).replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.{quoted(self._path(name))}")
+        note_registration(self.spark, name, self.root)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"

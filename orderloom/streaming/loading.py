@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.ingest.lines import malformed_lines, well_formed_rows
+from orderloom.ingest.staging import delivered_files, unregistered_lines
 from orderloom.operators.constraints import incomplete_rows
 from orderloom.operators.joins import stack
 from orderloom.schema import CUSTOMER_KEY, CUSTOMERS, LINE_KEY, ORDER_LINES
@@ -25,13 +26,14 @@ def feed_to_staging(lines: DataFrame, registry: DataFrame, store: TableStore) ->
     """Append the well-formed lines of unregistered files to `live_staging` and the others to an error table."""
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        new = unregistered_lines(batch, delivered_files(batch, registry))
         run_together(
             draft.spark,
-            lambda: draft.append(LIVE_STAGING, well_formed_rows(batch)),
-            lambda: draft.append(LIVE_MALFORMED_LINES, malformed_lines(batch)),
+            lambda: draft.append(LIVE_STAGING, well_formed_rows(new)),
+            lambda: draft.append(LIVE_MALFORMED_LINES, malformed_lines(new)),
         )
 
-    return StreamJob(LIVE_STAGING, lines.join(registry.select("file_name"), "file_name", "left_anti"), store, apply)
+    return StreamJob(LIVE_STAGING, lines, store, apply)
 
 
 def customer_upsert(staged: DataFrame, customers: DataFrame, store: TableStore) -> StreamJob:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import any_null, complete_rows
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import only_keys_of
 from orderloom.operators.numbering import top_per_group
 from orderloom.schema import BUSINESS_IDS, PRODUCT_KEY
 from orderloom.sources.store import Draft, TableStore
@@ -41,9 +41,9 @@ def name_alerts(staged: DataFrame, store: TableStore) -> StreamJob:
     changed = complete_rows(staged, PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(F.min("id").alias("first_id"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = draft.upsert(_SEEN_NAMES, batch, PRODUCT_KEY).select("product_id").distinct()
-        names = draft.read(_SEEN_NAMES)
-        draft.upsert(LIVE_NAME_ALERTS, _alerts(join_null_safe(names, touched, ["product_id"])), ["product_id"])
+        touched = draft.upsert(_SEEN_NAMES, batch, PRODUCT_KEY)
+        names = draft.read(_SEEN_NAMES, only_keys_of(touched, ["product_id"]))
+        draft.upsert(LIVE_NAME_ALERTS, _alerts(names), ["product_id"])
 
     return StreamJob(LIVE_NAME_ALERTS, changed, store, apply)
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.amounts import as_doubles
 from orderloom.schema import CUSTOMERS, FILE_REGISTRY, INBOX, SCHEMAS, STAGING
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_table
@@ -38,7 +37,7 @@ def _arrivals(spark: SparkSession, folder: str, pace: Pace, table: str = STAGING
 def _run(job: StreamJob, pace: Pace) -> DataFrame:
     trigger = {} if pace.follow else {"availableNow": True}
     job.start(pace.state_partitions, **trigger).awaitTermination()
-    return as_doubles(job.read()).drop(totals.AMOUNT_COUNT)
+    return job.read().drop(*totals.RUNNING_PARTS)
 
 
 def stream_feed_to_staging(

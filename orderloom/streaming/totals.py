@@ -7,20 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import AMOUNT_TYPE
+from orderloom.functions.amounts import exact_part_sql, excess_sql
 from orderloom.functions.periods import ORDER_PERIOD
+from orderloom.operators.joins import SALT, look_up, only_keys_of, with_salt
 from orderloom.operators.latest import latest_per_key
 from orderloom.schema import FEED_FIELDS, LINE_KEY, ORDER_LINES
 from orderloom.session import run_together
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Draft, TableStore
-from orderloom.streaming.job import StreamJob, cached
+from orderloom.streaming.job import StreamJob
 from orderloom.warehouse.tables import usable_rows
 
 LIVE_MONTHLY_SALES = "live_monthly_sales"
 LIVE_DAILY_INTAKE = "live_daily_intake"
 
-# The number of non-null amounts in a total. It tells a total of 0 from one that has no amounts left.
-AMOUNT_COUNT = "amount_count"
+# What a total is kept as between batches. The count tells a total of 0 from one that has no amounts left.
+RUNNING_PARTS = ("exact_sales", "excess_sales", "amount_count")
 
 _COUNTED_LINES = "_counted_lines"
 _MARKET_MONTH = ("market", "order_year", "order_month")
@@ -32,49 +34,45 @@ def monthly_sales(staged: DataFrame, customers: DataFrame, store: TableStore) ->
     Only a line's latest version counts: a correction takes back what its predecessor added, in whatever market
     that was. The market is the customer's in `customers`, and the row's own for an unknown customer.
 
-    A streaming aggregate forgets the value it replaces, so what each line has added is kept in a table. A batch
-    looks up only its own lines there, in only the months it touches.
+    A streaming aggregate forgets the value it replaces, so what each line has added is kept in a table that is
+    partitioned by month. A batch looks up only its own lines there, in only the months it touches.
     """
     known = customers.selectExpr("customer_id", "struct(market) AS customer")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        with cached(_entries(batch, known)) as entries, cached(_advances(entries, draft)) as advances:
-            run_together(
-                draft.spark,
-                lambda: draft.upsert(_COUNTED_LINES, advances.drop("previous"), [*LINE_KEY, "month"]),
-                lambda: _post(draft, LIVE_MONTHLY_SALES, _postings(advances), _MARKET_MONTH, "line_count"),
-            )
+        advances = _advances(_entries(batch, known), draft)
+        run_together(
+            draft.spark,
+            lambda: draft.upsert(_COUNTED_LINES, advances.drop("previous"), [*LINE_KEY, "month"]),
+            lambda: _post(draft, LIVE_MONTHLY_SALES, _postings(advances), _MARKET_MONTH, "line_count"),
+        )
 
     return StreamJob(LIVE_MONTHLY_SALES, usable_rows(staged), store, apply)
 
 
 def _entries(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Per line, its month and the `entry` of its latest row among `rows`: version, market and sales."""
+    """Per line, the `entry` of its latest row among `rows` (version, market and sales) and its month."""
     version = ORDER_LINES.latest.value
     candidates = rows.selectExpr(*LINE_KEY, "market", "sales", f"{version} AS version", f"{version} AS ranking")
-    return (
-        latest_per_key(candidates, LINE_KEY, "ranking")
-        .join(known, "customer_id", "left")
-        .selectExpr(
-            *LINE_KEY,
-            "trunc(order_date, 'month') AS month",
-            "struct(version, IF(customer IS NULL, market, customer.market) AS market, sales) AS entry",
-        )
+    latest = materialize(latest_per_key(candidates, LINE_KEY, "ranking"), "batch-lines")
+    entries = look_up(latest, known, ["customer_id"], LINE_KEY, "left").selectExpr(
+        *LINE_KEY,
+        "struct(version, IF(customer IS NULL, market, customer.market) AS market, sales) AS entry",
+        "year(order_date) * 100 + month(order_date) AS month",
     )
+    return materialize(entries, "entries")
 
 
 def _advances(entries: DataFrame, draft: Draft) -> DataFrame:
     """The entries that are new or beat the one counted so far, with that one as `previous`."""
     if _COUNTED_LINES not in draft:
+        draft.declare(_COUNTED_LINES, entries.schema.toDDL(), partition_by="month")
         return entries.withColumn("previous", F.when(F.lit(False), F.col("entry")))
     months = [month for month, in entries.select("month").distinct().collect()]
-    counted = (
-        draft.read(_COUNTED_LINES)
-        .where(F.col("month").isin(months))
-        .join(entries.select(*LINE_KEY), list(LINE_KEY), "left_semi")
-        .selectExpr(*LINE_KEY, "entry AS previous")
-    )
-    return entries.join(counted, list(LINE_KEY), "left").where("previous IS NULL OR entry.version > previous.version")
+    own_lines = only_keys_of(entries, LINE_KEY)
+    counted = draft.read(_COUNTED_LINES, lambda rows: own_lines(rows.where(F.col("month").isin(months))))
+    paired = entries.join(counted.selectExpr(*LINE_KEY, "entry AS previous"), list(LINE_KEY), "left")
+    return materialize(paired.where("previous IS NULL OR entry.version > previous.version"), "advances")
 
 
 def _postings(advances: DataFrame) -> DataFrame:
@@ -90,23 +88,22 @@ def _postings(advances: DataFrame) -> DataFrame:
 def daily_intake(staged: DataFrame, store: TableStore) -> StreamJob:
     """Keep row_count and total_sales per order day in `live_daily_intake`, counting a resent row only once.
 
-    The state knows each row by a SHA-256 digest of its feed fields. It is an aggregation, not `dropDuplicates`, so
-    that a flood of copies is combined before the shuffle. A row is new if its first batch is also its last.
+    The state knows each row by a SHA-256 digest of its feed fields. Copies are dropped first within a salt and then
+    across the salts, so a flood of them is shared among many tasks.
     """
     # Adding zero makes -0.0 and 0.0 the same text.
     fields = [f"{f.name} + 0 AS {f.name}" if f.type == "double" else f.name for f in FEED_FIELDS]
     content = F.to_json(F.expr(f"struct({', '.join(fields)})"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     first_seen = (
-        staged.where("order_date IS NOT NULL")
+        with_salt(staged.where("order_date IS NOT NULL"), ["id"])
         .select(
             F.unhex(F.sha2(content, 256)).alias("digest"),
             F.col("order_date").cast("date").cast("timestamp_ntz").alias("day_start"),
             "sales",
-            F.current_timestamp().alias("batch_time"),
+            SALT,
         )
-        .groupBy("digest", "day_start", "sales")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
+        .dropDuplicates(["digest", SALT])
+        .dropDuplicates(["digest"])
         .selectExpr("day_start", "1 AS sign", "sales")
     )
     return StreamJob(
@@ -122,14 +119,12 @@ def _post(draft: Draft, table: str, postings: DataFrame, keys: Sequence[str], co
     entries = postings.selectExpr(
         *keys,
         f"bigint(sign) AS {count}",
-        f"CAST(sign * sales AS {AMOUNT_TYPE}) AS total_sales",
-        f"bigint(IF(sales IS NULL, 0, sign)) AS {AMOUNT_COUNT}",
+        f"{exact_part_sql('sign * sales')} AS exact_sales",
+        f"{excess_sql('sign * sales')} AS excess_sales",
+        "bigint(IF(sales IS NULL, 0, sign)) AS amount_count",
     )
     if table in draft:
-        entries = entries.unionByName(draft.read(table))
-    totals = entries.groupBy(*keys).agg(
-        F.expr(f"sum({count}) AS {count}"),
-        F.expr(f"IF(sum({AMOUNT_COUNT}) > 0, sum(total_sales), NULL) AS total_sales"),
-        F.expr(f"sum({AMOUNT_COUNT}) AS {AMOUNT_COUNT}"),
-    )
-    draft.replace(table, totals.where(f"{count} > 0"))
+        entries = entries.unionByName(draft.read(table).drop("total_sales"))
+    totals = entries.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in (count, *RUNNING_PARTS)))
+    total_sales = F.expr("IF(amount_count > 0, double(exact_sales) + excess_sales, NULL)")
+    draft.replace(table, totals.where(f"{count} > 0").withColumn("total_sales", total_sales))

@@ -220,3 +220,91 @@ SELECT file_id, bool_or(place = 'registry') AS registered, file_name, load_date,
 FROM mentions LEFT JOIN load_files USING (file_id)
 GROUP BY ALL
 """
+
+
+def _rolled_back(name: str, key: str, newest_first: str) -> str:
+    winners = f"SELECT DISTINCT ON ({key}) {key}, id, file_id FROM usable {{}} ORDER BY {newest_first}"
+    return f"""(
+        SELECT '{name}' AS table_name, {key}, if(n.id IS NULL, 'removed', 'restored') AS action,
+               o.id AS old_record_id, n.id AS record_id, n.file_id
+        FROM ({winners.format("")}) o LEFT JOIN ({winners.format("WHERE file_id != (FROM withdrawn)")}) n USING ({key})
+        WHERE o.file_id = (FROM withdrawn)
+    )"""
+
+
+_ROLLED_BACK = " UNION ALL BY NAME ".join(
+    _rolled_back(name, key, BY_ROW_NUMBER if name.startswith("order") else "id DESC") for name, key, _, _ in _TABLES
+)
+
+ROLL_BACK_FILE = f"""
+WITH {LATEST_ROWS}, withdrawn AS (SELECT DISTINCT file_id FROM stg_orders ORDER BY file_id DESC LIMIT 1 OFFSET 1)
+SELECT table_name, {LINE_KEY}, action, old_record_id, record_id, file_id FROM ({_ROLLED_BACK})
+"""
+
+CONSOLIDATE_PRODUCTS = """
+WITH sold AS (
+    SELECT der_product_id FROM dw_order_lines JOIN dw_orders USING (der_order_id) JOIN dw_customers USING (customer_id)
+), survivors AS (
+    SELECT DISTINCT ON (product_id) product_id, der_product_id, product_name
+    FROM dw_products ORDER BY der_product_id IN (FROM sold) DESC, der_product_id DESC
+), lines AS (
+    SELECT id, der_order_id, l.der_product_id AS old_product_key, s.der_product_id, s.product_name, sale_amt,
+           max(id) OVER (PARTITION BY der_order_id, s.der_product_id) AS kept_id
+    FROM dw_order_lines l JOIN dw_products p USING (der_product_id) JOIN survivors s ON s.product_id = p.product_id
+)
+SELECT * EXCLUDE (kept_id), if(id = kept_id, 'moved', 'set_aside') AS action, kept_id
+FROM lines WHERE id != kept_id OR old_product_key != der_product_id
+"""
+
+# Each table's key as stored, and its compared columns.
+_AUDITED = {
+    "customers": ("s.customer_id", "customer_name segment market"),
+    "orders": ("der_order_id", "priority city state country region"),
+    "products": ("der_product_id", "category subcategory"),
+    "order_lines": ("id", "quantity sale_amt discount profit ship_date ship_mode ship_cost"),
+}
+
+
+def _overwritten(name: str, key: str, latest: str, stored: str, column: str) -> str:
+    kind = "number" if name == "order_lines" and column not in ("ship_date", "ship_mode") else "text"
+    as_text = "strftime({}, '%Y-%m-%d %H:%M:%S.%f')" if column == "ship_date" else "{}"
+    shown = as_text if kind == "text" else "{}::DOUBLE"
+    return f"""(
+        SELECT '{name}' AS table_name, {_AUDITED[name][0]}::VARCHAR AS row_key, '{column}' AS column_name,
+               if(s.{column} IS NULL, 'filled', if(n.{column} IS NULL, 'erased', 'changed')) AS change,
+               {shown.format(f"s.{column}")} AS old_{kind}, {shown.format(f"n.{column}")} AS new_{kind},
+               n.record_id, n.file_id
+        FROM {latest} n JOIN {stored} s USING ({key}) WHERE s.{column} IS DISTINCT FROM n.{column}
+    )"""
+
+
+_OVERWRITTEN = " UNION ALL BY NAME ".join(
+    _overwritten(*table, column) for table in _TABLES for column in _AUDITED[table[0]][1].split()
+)
+
+AUDIT_MERGE_CHANGES = f"""
+WITH {LATEST_ROWS},
+stored_lines AS (FROM dw_order_lines JOIN dw_orders USING (der_order_id) JOIN dw_products USING (der_product_id))
+SELECT table_name, row_key, column_name, change, old_text, new_text, old_number, new_number, record_id, file_id
+FROM ({_OVERWRITTEN})
+"""
+
+_TEXT_COLUMNS = {
+    "customers": "customer_id customer_name segment market",
+    "orders": "order_id customer_id priority city state country region",
+    "products": "product_id product_name category subcategory",
+    "order_lines": "ship_mode",
+}
+_WIDER_THAN_50 = {"customer_name": 75, "city": 75, "state": 100, "country": 100, "product_name": 200}
+
+CHECK_TARGET_WIDTHS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {width} AS max_width, count(n) AS checked_values,
+           max(n)::INTEGER AS longest, count(*) FILTER (n > {width}) AS too_long,
+           min(id) FILTER (n > {width}) AS first_id
+    FROM (SELECT id, length(rtrim({column}, ' ')) AS n FROM stg_orders)
+    """
+    for table, columns in _TEXT_COLUMNS.items()
+    for column in columns.split()
+    for width in [_WIDER_THAN_50.get(column, 50)]
+)

@@ -115,7 +115,7 @@ def reconciliation(expected: Mapping[Entity, Expected], written: Mapping[Entity,
             "count(*) AS actual_rows",
             f"count(*) = {keys} AS ok",
             f"{usable} - count(*) AS dropped_rows",
-            f"double({exact_sum_sql('sale_amt') if entity is ORDER_LINES else 'NULL'}) AS total_sales",
+            f"{exact_sum_sql('sale_amt') if entity is ORDER_LINES else 'double(NULL)'} AS total_sales",
         )
 
     checks = [check(entity.name, entity, rows) for entity, rows in written.items()]

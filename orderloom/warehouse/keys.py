@@ -1,4 +1,4 @@
-"""Which surrogate keys are taken.
+"""Which surrogate keys are taken, and which tables are known to keep their key constraints.
 
 Merges never give a key out twice, so an old request or orphan cannot hit a new row. A full load makes a new
 warehouse, whose keys start again from 1.
@@ -6,6 +6,8 @@ warehouse, whose keys start again from 1.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import stack
@@ -13,18 +15,48 @@ from orderloom.schema import FOREIGN_KEYS, Entity
 from orderloom.sources.store import Draft, Snapshot
 
 
+class Extent(NamedTuple):
+    """A table's number of rows and its `last_key`."""
+
+    rows: int
+    last_key: int
+
+
 def last_key(tables: Snapshot, entity: Entity) -> int:
     """The greatest surrogate key that a row has, an orphan line names or a deleted row had; 0 without any."""
-    users = [entity, *(key.child for key in FOREIGN_KEYS if key.parent is entity and key.child.table in tables)]
-    keys = stack(tables.read(user.table).select(entity.primary_key) for user in users)
-    return max(keys.agg(F.max(entity.primary_key)).first()[0] or 0, tables.marks.get(_mark(entity), 0))
+    if extent := checked_extent(tables, entity):
+        in_use = extent.last_key
+    else:
+        users = [entity, *(key.child for key in FOREIGN_KEYS if key.parent is entity and key.child.table in tables)]
+        keys = stack(tables.read(user.table).select(entity.primary_key) for user in users)
+        in_use = keys.agg(F.max(entity.primary_key)).first()[0] or 0
+    return max(in_use, tables.marks.get(_retired(entity), 0))
 
 
 def retire_keys(draft: Draft, entity: Entity) -> None:
     """Remember the keys in use, before rows are deleted."""
     if entity.has_surrogate:
-        draft.marks[_mark(entity)] = last_key(draft, entity)
+        draft.marks[_retired(entity)] = last_key(draft, entity)
+
+
+def note_checked(draft: Draft, entity: Entity, extent: Extent) -> None:
+    """Record that the table, as it is now, keeps its key constraints, so that the next merge need not scan it."""
+    draft.marks[_checked(entity)] = {"version": _version(draft, entity), "extent": list(extent)}
 
 
-def _mark(entity: Entity) -> str:
+def checked_extent(tables: Snapshot, entity: Entity) -> Extent | None:
+    """What `note_checked` recorded, unless any job has changed the table since."""
+    note = tables.marks.get(_checked(entity))
+    return Extent(*note["extent"]) if note and note["version"] == _version(tables, entity) else None
+
+
+def _version(tables: Snapshot, entity: Entity) -> list[str]:
+    return [folder.rpartition("/")[2] for folder in tables.describe(entity.table).folders]
+
+
+def _retired(entity: Entity) -> str:
     return f"last key of {entity.table}"
+
+
+def _checked(entity: Entity) -> str:
+    return f"last check of {entity.table}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import enforce, incomplete_rows
-from orderloom.operators.joins import stack
+from orderloom.operators.joins import listed_rows, only_keys_of
 from orderloom.operators.numbering import number_rows
 from orderloom.run import Run
 from orderloom.schema import ENTITIES, LINE_KEY, NULL_KEY_ROWS, ORDER_LINES, ORDERS, PRODUCTS, Entity
@@ -17,7 +17,7 @@ from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Draft, Snapshot
 from orderloom.warehouse.integrity import key_checks
-from orderloom.warehouse.keys import last_key
+from orderloom.warehouse.keys import Extent, checked_extent, last_key, note_checked
 from orderloom.warehouse.tables import latest_versions, with_parent_keys
 
 AUDIT_COLUMNS = {
@@ -27,6 +27,8 @@ AUDIT_COLUMNS = {
     "update_job": "string",
 }
 
+_TALLY = "table_name string, rows_before bigint, updated bigint, inserted bigint, rows_after bigint"
+
 
 def find_changes(
     staged: DataFrame, tables: Snapshot, entities: Sequence[Entity], run: Run
@@ -52,8 +54,9 @@ def find_changes(
 
 
 def _match(incoming: DataFrame, tables: Snapshot, entity: Entity, run: Run) -> DataFrame:
-    remembered = (entity.primary_key, *entity.attributes)
-    stored = _with_audit_columns(tables.read(entity.table)).selectExpr(
+    """The stored table is first cut down to the incoming keys, so a small batch does not shuffle a large table."""
+    incoming, remembered = materialize(incoming, "incoming"), (entity.primary_key, *entity.attributes)
+    stored = _with_audit_columns(tables.read(entity.table, only_keys_of(incoming, entity.unique_key))).selectExpr(
         *entity.unique_key, *(f"{column} AS stored_{column}" for column in remembered), "insert_date", "insert_job"
     )
     stored_key = F.col(f"stored_{entity.primary_key}")
@@ -93,21 +96,35 @@ def apply_changes(draft: Draft, entity: Entity, changes: DataFrame) -> DataFrame
 def merge_staged_rows(staged: DataFrame, draft: Draft, run: Run) -> DataFrame:
     """Merge `staged` into all four tables of the draft and check their keys. Nothing is deleted.
 
+    A table is checked whole only if another kind of job has written it. From then on it is enough to check the
+    changes: each replaces the row with its key, or brings a natural and a surrogate key that no row had.
+
     Rows with a null key go to the error table. Returns rows_before, updated, inserted and rows_after per table.
     """
-    before = {entity: draft.read(entity.table) for entity in ENTITIES}
-    changes = find_changes(staged, draft, ENTITIES, run)
-    _, *merged = run_together(
+    changes, *extents = run_together(
+        draft.spark,
+        partial(find_changes, staged, draft, ENTITIES, run),
+        *(partial(_checked, draft, entity) for entity in ENTITIES),
+    )
+    *tallies, _, _ = run_together(
         draft.spark,
+        *(partial(_merge_table, draft, entity, changes[entity], extent) for entity, extent in zip(ENTITIES, extents)),
         lambda: draft.upsert(NULL_KEY_ROWS, incomplete_rows(staged, LINE_KEY), ["id"]),
-        *(partial(apply_changes, draft, entity, changes[entity]) for entity in ENTITIES),
+        lambda: enforce(key_checks(changes)),
     )
-    after = dict(zip(ENTITIES, merged))
-    enforce(key_checks(after))
-    return stack(_tally(entity, before[entity], changes[entity], after[entity]) for entity in ENTITIES)
+    return listed_rows(draft.spark, tallies, _TALLY)
+
+
+def _checked(tables: Snapshot, entity: Entity) -> Extent:
+    if extent := checked_extent(tables, entity):
+        return extent
+    stored = tables.read(entity.table)
+    enforce(key_checks({entity: stored}))
+    return Extent(stored.count(), last_key(tables, entity) if entity.has_surrogate else 0)
 
 
-def _tally(entity: Entity, before: DataFrame, changes: DataFrame, after: DataFrame) -> DataFrame:
-    figures = changes.select("action").union(before.selectExpr("'rows_before'")).union(after.selectExpr("'rows_after'"))
-    counts = (f"count_if(action = '{name}') AS {name}" for name in ("rows_before", "updated", "inserted", "rows_after"))
-    return figures.selectExpr(f"'{entity.name}' AS table_name", *counts)
+def _merge_table(draft: Draft, entity: Entity, changes: DataFrame, before: Extent) -> tuple[str, int, int, int, int]:
+    apply_changes(draft, entity, changes)
+    updated, inserted = changes.selectExpr("count_if(action = 'updated')", "count_if(action = 'inserted')").first()
+    note_checked(draft, entity, Extent(before.rows + inserted, before.last_key + inserted))
+    return entity.name, before.rows, updated, inserted, before.rows + inserted

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import as_doubles
 from orderloom.operators.joins import stack
 from orderloom.run import Run
 from orderloom.schema import (
@@ -21,13 +20,15 @@ from orderloom.schema import (
     ORDERS,
     PRODUCTS,
     STAGING,
+    WAREHOUSE_TABLES,
+    WITHDRAWN_ROWS,
     Entity,
 )
 from orderloom.session import run_together
 from orderloom.sources.catalog import run_sql
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import branch, open_tables, output_store, read_table
-from orderloom.warehouse import integrity
+from orderloom.warehouse import corrections, integrity, preview
 from orderloom.warehouse.deletion import delete_requested
 from orderloom.warehouse.load import FullLoad, load_tables
 from orderloom.warehouse.merge import AUDIT_COLUMNS, apply_changes, find_changes, merge_staged_rows
@@ -37,8 +38,6 @@ from orderloom.warehouse.tables import Warehouse, with_natural_keys
 # The audit stamp of a single-table upsert that has no output folder, so that trial runs can be compared.
 TRIAL_RUN = Run("job-1", datetime(2015, 3, 1))
 
-_WAREHOUSE_TABLES = [entity.table for entity in ENTITIES]
-
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> dict[Entity, DataFrame]:
     return load_tables(read_table(spark, data_dir, STAGING), output_store(spark, output_dir), entities, Run())
@@ -105,7 +104,7 @@ def merge_into_warehouse(
 ) -> DataFrame:
     """Merge staging into a copy of all four tables, and count the rows updated and inserted in each."""
     tables = open_tables(spark, data_dir)
-    with branch(tables, output_dir, *_WAREHOUSE_TABLES).change() as draft:
+    with branch(tables, output_dir, *WAREHOUSE_TABLES).change() as draft:
         return merge_staged_rows(tables.read(STAGING), draft, run or Run())
 
 
@@ -161,7 +160,45 @@ def upsert_order_lines(
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests on a copy of the warehouse, and list every row removed and why."""
     tables = open_tables(spark, data_dir)
-    return delete_requested(tables.read(DELETE_REQUESTS), branch(tables, output_dir, *_WAREHOUSE_TABLES))
+    return delete_requested(tables.read(DELETE_REQUESTS), branch(tables, output_dir, *WAREHOUSE_TABLES))
+
+
+def roll_back_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_id: int | None = None
+) -> DataFrame:
+    """Take a wrongly delivered file out of the warehouse, restore the versions it displaced, and list those rows.
+
+    An output folder without a warehouse first gets one from all of staging. By default the file is the last but one.
+    """
+    store = branch(open_tables(spark, data_dir), output_dir, STAGING)
+    tables, run = store.current(), Run()
+    if not any(name in tables for name in WAREHOUSE_TABLES):
+        FullLoad(tables.read(STAGING), store, run).finish()
+    if file_id is None:
+        files = stack(tables.read(name).select("file_id") for name in (STAGING, WITHDRAWN_ROWS) if name in tables)
+        (file_id,) = files.distinct().orderBy(F.desc("file_id")).offset(1).first() or [None]
+    return corrections.withdraw_file(store, file_id, run)
+
+
+def consolidate_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Leave one product per product id in a copy of the warehouse, and list the lines moved or set aside for it."""
+    return corrections.consolidate(branch(open_tables(spark, data_dir), output_dir, *WAREHOUSE_TABLES))
+
+
+def audit_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try a merge without making it: write and return every stored value that staging would overwrite."""
+    tables = open_tables(spark, data_dir)
+    changes = find_changes(tables.read(STAGING), branch(tables, None, *WAREHOUSE_TABLES).current(), ENTITIES, Run())
+    with output_store(spark, output_dir).change() as draft:
+        return draft.replace(preview.MERGE_AUDIT, preview.overwritten_values(changes))
+
+
+def check_target_widths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure staged text against the columns of the four tables, and write the values that are too long."""
+    staged = read_table(spark, data_dir, STAGING)
+    with output_store(spark, output_dir).change() as draft:
+        draft.replace(preview.TOO_LONG_VALUES, preview.too_long_values(staged))
+    return preview.target_widths(staged)
 
 
 def _shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +220,7 @@ def load_shipments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def shipping_cost_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per year and ship mode, how much cost is counted again on the further lines of a shipment."""
-    return as_doubles(cost_overcount(_shipped_lines(spark, data_dir)))
+    return cost_overcount(_shipped_lines(spark, data_dir))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

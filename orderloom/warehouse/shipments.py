@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import exact, exact_sum
+from orderloom.functions.amounts import exact_sum, rounded
 from orderloom.operators.constraints import complete_rows
 from orderloom.operators.joins import with_group_facts
 from orderloom.schema import SHIPMENT_KEY
@@ -40,13 +40,14 @@ def cost_overcount(shipped: DataFrame) -> DataFrame:
     return (
         complete_rows(shipped, ["ship_date", "ship_mode", "ship_cost"])
         .groupBy(*SHIPMENT_KEY)
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count("*").alias("lines"), exact_sum("ship_cost").alias("all_lines"))
+        .withColumn("further_lines", F.col("all_lines") - rounded("ship_cost"))
         .groupBy(F.year("ship_date").alias("ship_year"), "ship_mode")
         .agg(
             F.sum("lines").alias("line_count"),
             F.count("*").alias("shipment_count"),
-            F.sum(exact("ship_cost") * F.col("lines")).alias("line_cost"),
+            exact_sum("all_lines").alias("line_cost"),
             exact_sum("ship_cost").alias("shipment_cost"),
+            exact_sum("further_lines").alias("overcount"),
         )
-        .withColumn("overcount", F.col("line_cost") - F.col("shipment_cost"))
     )

@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.session import build_session, changed_settings
 from orderloom.sources.store import TableStore
@@ -13,15 +14,32 @@ from tests.odd_tables import CLUSTER_LIKE, odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Events that are large or many, and that no test looks at.
+UNLOGGED_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """The event log lets tests measure what a job shuffled and read."""
     session = build_session(
         "orderloom-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -45,6 +63,19 @@ def like_a_cluster(configure):
     configure(CLUSTER_LIKE)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that gains the physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, folder):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
@@ -52,6 +83,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

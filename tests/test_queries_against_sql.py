@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns its rows, on sample, untidy and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -42,11 +43,13 @@ def comparisons(request, spark):
             compare, spark.newSession(), **case, folder=request.getfixturevalue(f"{case['tables']}_dir")
         )
         for case in selected
+        if case["tables"] != "sample" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_query_matches_its_statement(comparisons, tables, name):
+def test_query_matches_its_statement(request, comparisons, tables, name):
+    request.getfixturevalue(f"{tables}_dir")
     comparisons[name, tables].result()

@@ -6,7 +6,6 @@ from pyspark.sql.functions import broadcast
 
 from orderloom.analysis import queries as analysis
 from orderloom.errors import TableExists
-from orderloom.functions.amounts import as_doubles
 from orderloom.reports import queries
 from orderloom.reports.publish import Focus
 from orderloom.reports.refresh import STORED_MARKET_MONTHS
@@ -29,6 +28,16 @@ def test_amounts_that_cancel_are_neither_gain_nor_loss(spark, tmp_path):
     assert rows_of(queries.profit_scenarios(spark, write_tables(tmp_path, **TABLES))) == [(2014, False, 0.0)]
 
 
+def test_no_finite_amount_is_too_large_and_small_ones_are_not_lost_beside_it(spark, tmp_path):
+    def folder(name, *amounts):
+        lines = [(id, id, 1, 1, amount, amount, amount) for id, amount in enumerate(amounts, start=1)]
+        return write_tables(tmp_path / name, **TABLES | {"dw_order_lines": lines})
+
+    assert rows_of(queries.yearly_sales(spark, folder("cancelling", 1e33, 0.25, -1e33))) == [(2014, 0.25)]
+    totals = queries.publish_report_tables(spark, folder("huge", 1e300, 9e31, 9e31))
+    assert set(rows_of(totals, "grand_total")) == {(None,), (1e300,)}
+
+
 def test_building_a_view_leaves_the_callers_cache_alone(spark, tmp_path):
     with cached(queries.full_dataset_view(spark, write_tables(tmp_path, **TABLES))) as sold:
         assert "InMemoryTableScan" in plan_of(market_months(sold))
@@ -48,7 +57,7 @@ def test_published_views_follow_the_tables(spark, tmp_path):
 
 
 def test_views_in_the_catalog_serve_other_sessions_with_fewer_shuffles(spark, like_a_cluster, odd_dir):
-    totals = queries.publish_to_catalog(spark.newSession(), odd_dir, "shared", buckets=4)
+    totals = queries.copy_to_catalog(spark.newSession(), odd_dir, "shared", buckets=4)
     assert rows_of(totals) == rows_of(queries.publish_views(spark, odd_dir))
     assert plan_of(spark.table("agg_full_dataset")).count("Exchange") == 6
     assert plan_of(spark.table("shared.agg_full_dataset")).count("Exchange") == 4
@@ -68,14 +77,14 @@ def test_reports_take_parameters_and_replace_the_previous_run(spark, odd_dir, tm
         "report_us_months": queries.compare_market_years(spark, odd_dir, "us", 2013, 2011),
         "report_top_customers": queries.top_customers(spark, odd_dir, "", 2),
     }.items():
-        assert rows_of(as_doubles(published.read(table))) == rows_of(expected) != []
+        assert rows_of(published.read(table)) == rows_of(expected) != []
 
 
 def test_a_refreshed_market_table_equals_the_view_however_often(spark, sample_dir, tmp_path):
     view = rows_of(queries.market_month_view(spark, sample_dir))
     for _ in range(2):
         assert 0 < queries.refresh_market_months(spark, sample_dir, str(tmp_path)).count() < len(view)
-        assert rows_of(as_doubles(read_table(spark, str(tmp_path), STORED_MARKET_MONTHS))) == view
+        assert rows_of(read_table(spark, str(tmp_path), STORED_MARKET_MONTHS)) == view
 
 
 def test_a_refresh_catches_up_on_all_files_since_the_last(spark, tmp_path):

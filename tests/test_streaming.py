@@ -1,6 +1,7 @@
 """Each streaming job, stopped after every delivery, with late, corrected and resent rows."""
 
 import os
+import re
 import shutil
 from contextlib import ExitStack
 from datetime import datetime
@@ -17,6 +18,7 @@ from orderloom.streaming import loading, monitors, queries, totals
 from orderloom.streaming.job import StreamJob
 from tests.builders import HEADER, arrow_table, feed_line, staged_row, write_tables
 from tests.compare import rows_of
+from tests.costs import measured
 
 DAY = datetime(2013, 1, 5)
 
@@ -94,6 +96,29 @@ def test_resent_rows_count_once_and_corrections_again(deliver):
     assert rows_of(deliver(queries.stream_daily_intake, later)) == [(DAY, 2, 200)]
 
 
+def test_a_huge_amount_can_be_added_and_taken_back(deliver, static_dir):
+    def after(*rows):
+        return rows_of(deliver(queries.stream_monthly_sales, list(rows), data_dir=static_dir), "total_sales")
+
+    assert after(staged_row(1, sales=1e33), staged_row(2, order_id="O2", sales=0.1)) == [(1e33,)]
+    assert after(staged_row(3, sales=0.2)) == [(0.3,)]
+
+
+def test_a_batch_of_one_month_reads_only_that_month_and_salts_its_customers(spark, deliver, static_dir, written_plans):
+    history = [staged_row(id, order_id=f"O{id}", order_date=datetime(2013, id % 12 + 1, 1)) for id in range(6000)]
+    deliver(queries.stream_monthly_sales, history, data_dir=static_dir)
+    with measured(spark) as cost:
+        deliver(queries.stream_monthly_sales, [staged_row(9000)], data_dir=static_dir)
+    assert cost.rows_read < 2 * len(history) / 12
+    assert any(re.search(r"Join \[.*customer_id.*_salt", plan) for plan in written_plans)
+
+
+def test_streamed_lines_are_not_shuffled_by_file(like_a_cluster, deliver, static_dir, written_plans):
+    deliver(queries.stream_feed_to_staging, [("new", 2, feed_line())], INBOX, data_dir=static_dir)
+    with_text = [plan for plan in written_plans if "RLIKE" in plan]
+    assert with_text and not any("hashpartitioning" in plan for plan in with_text)
+
+
 def test_file_quality_adds_up_over_batches(deliver):
     noon = DAY.replace(hour=12)
     deliver(queries.stream_file_quality, [staged_row(1, order_date=noon, ship_date=DAY, order_id="")])
