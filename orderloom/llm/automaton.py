@@ -23,6 +23,7 @@ import numpy as np
 from orderloom.llm.ragged import list_sums, offsets_of
 
 NONE = -1
+FEW_WORDS = 16
 
 Merge = tuple[int, int, int]
 Spelling = tuple[int, ...]
@@ -124,7 +125,7 @@ class TokenAutomaton:
         leaving, arriving = np.full((2, len(symbols)), NONE, np.int32)
         place = offsets[:-1]
         arc = longest[place]
-        while len(unfinished := np.flatnonzero(symbols[place] != self.stop_symbol)):
+        while len(unfinished := np.flatnonzero(symbols[place] != self.stop_symbol)) > FEW_WORDS:
             place, arc = place[unfinished], arc[unfinished]
             before, stuck = arriving[place], arc == NONE
             taken = self.has_arc(before, arc) & ~stuck
@@ -133,9 +134,28 @@ class TokenAutomaton:
             place = place + self.label_length[arc] * (taken.view(np.int8) - stuck)
             arriving[place[taken]] = arc[taken]
             arc = np.where(taken, longest[place], self.labels.shorter_label[arc])
+        for straggler in unfinished:
+            self._walk(int(place[straggler]), int(arc[straggler]), symbols, longest, leaving, arriving)
         on_path = leaving != NONE
         return leaving[on_path], offsets_of(list_sums(on_path, offsets))
 
+    def _walk(self, place: int, arc: int, *by_place: np.ndarray) -> None:
+        """Take one word to its end by the steps of `encode`. For a lone long word, arrays would only slow them."""
+        symbols, longest, leaving, arriving = map(memoryview, by_place)
+        tables = self.target_row, self.column, self.missing_runs, self.label_length, self.labels.shorter_label
+        target_row, column, missing_runs, length, shorter = map(memoryview, tables)
+        while symbols[place] != self.stop_symbol:
+            before = arriving[place]
+            if arc == NONE:
+                leaving[place] = NONE
+                place, arc = place - length[before], shorter[before]
+            elif bisect_right(missing_runs, target_row[before] + column[arc]) % 2:
+                arc = shorter[arc]
+            else:
+                leaving[place] = arriving[place + length[arc]] = arc
+                place += length[arc]
+                arc = longest[place]
+
 
 def _spellings(alphabet: Sequence[int], merges: Sequence[Merge]) -> dict[int, Spelling]:
     spellings = {token: (symbol,) for symbol, token in enumerate(alphabet)}

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from orderloom.errors import OrderloomError
 from orderloom.llm import bpe, queries
-from orderloom.llm.automaton import TokenAutomaton
+from orderloom.llm.automaton import FEW_WORDS, TokenAutomaton
 from orderloom.llm.ragged import as_lists, offsets_of
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import odd_rows, sample_table
@@ -58,9 +58,11 @@ def merge_lists(draw):
 @given(merge_lists())
 def test_the_automaton_of_any_merge_list_tokenizes_as_the_merges_do(merges):
     words = [word for length in range(9) for word in product((0, 1), repeat=length)]
-    symbols, offsets = np.array([symbol for word in words for symbol in word]), offsets_of(list(map(len, words)))
-    encoded = as_lists(*TokenAutomaton.compile([0, 1], merges).encode(symbols, offsets))
-    assert encoded.to_pylist() == [merge_by_merge(word, merges) for word in words]
+    automaton = TokenAutomaton.compile([0, 1], merges)
+    for batch in words, words[5 :: len(words) // FEW_WORDS + 1]:
+        symbols, offsets = np.array([symbol for word in batch for symbol in word]), offsets_of(list(map(len, batch)))
+        encoded = as_lists(*automaton.encode(symbols, offsets))
+        assert encoded.to_pylist() == [merge_by_merge(word, merges) for word in batch]
 
 
 def test_a_gadget_removes_just_the_arcs_that_its_merge_rules_out():
