@@ -7,6 +7,7 @@ broadcast, and every whole text is compared exactly with all of them, a block at
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ LENGTH_STEPS = (2, 4, 7, 16)
 CASES, SYMBOL_LEVELS, RECURRENCES = 3, 4, 4
 FORMS = (len(LENGTH_STEPS) + 1) * CASES * SYMBOL_LEVELS * RECURRENCES
 TERMS = FORMS + (1 << WORD_BITS)
-ROWS_AT_ONCE = 64
+TEXTS_AT_ONCE, COSINE_ROWS_AT_ONCE = 1024, 64
 
 # A vote weighs its cosine to this power, so that a few close examples outvote many distant ones.
 SHARPNESS = 16
@@ -45,12 +46,12 @@ class QualityModel:
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """Each text's unit vector in the latent space; zero for a text without words."""
-        return _unit_rows(_tf_idf(_term_frequencies(texts), self.idf) @ self.axes)
+        return np.concatenate([_unit_rows(_tf_idf(block, self.idf) @ self.axes) for block in _frequency_blocks(texts)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        return np.concatenate([self._vote(block) for block in _row_blocks(self.embed(texts))])
+        return np.concatenate([self._vote(block) for block in _row_blocks(self.embed(texts), COSINE_ROWS_AT_ONCE)])
 
     def _vote(self, vectors: np.ndarray) -> np.ndarray:
         cosines, nearest = vectors @ self.examples.T, min(self.neighbours, len(self.labels))
@@ -70,7 +71,7 @@ def train_quality_model(
     """
 
     def pack(texts: pa.Array) -> pa.Array:
-        rows = _term_frequencies(texts)
+        rows = np.concatenate(list(_frequency_blocks(texts)))
         return as_binary(rows.ravel().view(np.uint8), np.arange(len(rows) + 1) * TERMS * rows.itemsize).cast("binary")
 
     terms = batch_function(docs.sparkSession, pack, "binary")(F.make_valid_utf8("text")).alias("terms")
@@ -99,7 +100,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 
 
 def _fit(frequencies: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> QualityModel:
-    blocks = _row_blocks(frequencies, 1024)
+    blocks = _row_blocks(frequencies, TEXTS_AT_ONCE)
     texts_with_term = sum(np.count_nonzero(block, axis=0) for block in blocks)
     idf = (1 + np.log((1 + len(labels)) / (1 + texts_with_term))).astype(np.float32)
     gram = np.zeros((TERMS, TERMS))
@@ -111,6 +112,10 @@ def _fit(frequencies: np.ndarray, labels: np.ndarray, dimensions: int, neighbour
     return QualityModel(idf, axes, examples, labels.astype(np.float32), neighbours)
 
 
+def _frequency_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_term_frequencies(texts.slice(start, TEXTS_AT_ONCE)) for start in range(0, len(texts) or 1, TEXTS_AT_ONCE))
+
+
 def _term_frequencies(texts: pa.Array) -> np.ndarray:
     """For each text, the square root of each term's share of its words. Every word is one form and one hashed term."""
     words = split_words(texts)
@@ -151,5 +156,5 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)
 
 
-def _row_blocks(matrix: np.ndarray, size: int = ROWS_AT_ONCE) -> list[np.ndarray]:
+def _row_blocks(matrix: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(matrix, range(size, len(matrix), size))
