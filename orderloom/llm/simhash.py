@@ -21,11 +21,18 @@ from orderloom.llm.documents import keep_documents, texts_of
 from orderloom.llm.gray_index import GrayIndex
 from orderloom.llm.tasks import batch_function, map_groups
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import broadcast_if_few, join_null_safe, stack
+from orderloom.operators.joins import (
+    SALT,
+    broadcast_if_few,
+    per_salt,
+    salts_used,
+    stack,
+    with_group_facts,
+    with_salt,
+)
 from orderloom.sources.scratch import materialize
 
 SEED = 42
-SALTS = 1024
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -70,20 +77,19 @@ def group_fingerprints(prints: DataFrame, max_distance: int, shard_size: int = 1
     """Add component_id to a stored table of (doc_id, fingerprint). `shard_size` changes only the plan."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
-    salted = prints.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))
-    facts = F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts")
-    distinct = materialize(salted.groupBy("fingerprint").agg(*facts), "distinct-fingerprints")
+    salted = with_salt(prints, ["doc_id"])
+    distinct = salted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), salts_used())
+    distinct = materialize(distinct, "distinct-fingerprints")
     shards = _shards(distinct.select("fingerprint"), max_distance, shard_size)
     links = map_groups(shards, ["mask", "shard"], partial(_shard_links, max_distance=max_distance), "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(linked, "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("root", F.coalesce("component", "fingerprint")), "components")
-    names = labelled.where("component IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    named = join_null_safe(labelled, names, ["root"], "left").select(
-        "fingerprint", F.explode("salts").alias("salt"), F.coalesce("least_id", "first_id").alias("component_id")
+    linked = materialize(linked.join(distinct.select("fingerprint", "first_id"), "fingerprint"), "components")
+    names = with_group_facts(linked, ["component"], {"least_id": F.min("first_id")}, ["fingerprint"])
+    named = per_salt(distinct.join(names.select("fingerprint", "least_id"), "fingerprint", "left"))
+    return salted.join(named, ["fingerprint", SALT]).select(
+        "doc_id", "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
     )
-    return salted.join(named, ["fingerprint", "salt"]).select("doc_id", "fingerprint", "component_id")
 
 
 def _shards(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
