@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import bpe, exact_dedup, lm_scoring, neighbours, packing, pii, quality, simhash, toxicity, url_filter
 from orderloom.llm.tasks import batch_function
 from orderloom.llm.url_filter import ALLOW, BLOCK, Rule
+from orderloom.session import on_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,7 @@ KEY_SETTING, TRIAL_KEY = "spark.orderloom.pii.secret", "for trial runs only"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder. One with fewer splits than there are cores is dealt out among them."""
-    rows, cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return on_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -63,9 +63,13 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of `docs` in the training sequences, with a checksum in place of its ids."""
-    vocabulary = bpe.vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)
-    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).pieces
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves, each with its token ids and the documents in it."""
+    return packing.assemble_sequences(packing.pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS).pieces)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -138,6 +142,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, in_fold(5, 0), QUALITY_THRESHOLD)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.cut_into_pieces(docs, bpe.vocabulary_path(BYTE_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(column).alias("label"))
 
