@@ -7,12 +7,18 @@ passes through every stage.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.cli import main
 from orderloom.llm import exact_dedup, pii, quality, queries, simhash
 from orderloom.sources.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier taught by the labelled documents in `sf_dir` rejects, null and blank texts included."""
@@ -53,8 +59,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir` and return the packed pieces."""
+    """Apply all stages to the documents in `sf_dir`, and return where each piece of the clean corpus is packed."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents as they are before packing: filtered, deduplicated and pseudonymised."""
+    return _apply(STAGES[:-1], spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean corpus as a trainer reads it: one row of token ids for each packed sequence."""
+    return queries.token_sequences(clean_documents(spark, sf_dir))
+
+
+def _apply(stages: list[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(offered={job.__name__: job for job in (run, clean_documents, training_sequences)}))
