@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pytest
@@ -7,8 +6,8 @@ from tests.llm.corpus import documents, odd_rows
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def large_sample_dir(sample_dir):
+    return str(Path(sample_dir).with_name("sf0.1"))
 
 
 @pytest.fixture(scope="session")

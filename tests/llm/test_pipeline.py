@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderloom.cli import main
+from orderloom.llm.__main__ import JOBS
 from orderloom.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import documents, odd_rows, prose
@@ -50,3 +52,15 @@ def test_a_run_packs_just_the_good_documents(spark, taught_dir):
     packed = corpus_pipeline.run(spark, taught_dir)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert set(rows_of(packed, "doc_id")) == {(key,) for key in range(1000, 1090) if key % 3}
+
+
+def test_the_training_sequences_hold_the_same_documents(spark, taught_dir):
+    sequences = rows_of(corpus_pipeline.training_sequences(spark, taught_dir), "doc_ids", "ids")
+    assert {key for keys, _ in sequences for key in keys} == {key for key in range(1000, 1090) if key % 3}
+    assert max(len(ids) for _, ids in sequences) == 4 * 1024
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, taught_dir, tmp_path):
+    command = ["exact_duplicate_groups", "--data-dir", taught_dir, "--save", str(tmp_path / "groups")]
+    assert main(command, {job.__name__: job for job in JOBS}) == 0
+    assert spark.read.parquet(str(tmp_path / "groups")).where("kept").count() == 90
