@@ -54,7 +54,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
     spark = docs.sparkSession
     codec = spark.sparkContext.broadcast(load_codec(vocabulary))
     encode = batch_function(spark, lambda texts: codec.value.encode(texts), "array<int>")
-    return docs.withColumn(into, encode(F.make_valid_utf8(text)))
+    # Spark copies a deterministic call into every expression that uses its column, and would encode again for each.
+    return docs.withColumn(into, encode.asNondeterministic()(F.make_valid_utf8(text)))
 
 
 def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

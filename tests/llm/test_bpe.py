@@ -121,4 +121,6 @@ def test_the_job_gives_the_digests_of_the_library(spark, sample_dir):
         ids = library.encode(doc["text"] or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
-    assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == sorted(expected)
+    result = queries.bpe_round_trip(spark, sample_dir)
+    assert rows_of(result) == sorted(expected)
+    assert plan_of(result).count("makeValid") == 1, "each text is encoded once"
