@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import labelled_sample
 from orderloom.llm.ragged import bytes_of, list_sums, offsets_of, owners
 from orderloom.llm.tasks import batch_function
 from orderloom.llm.words import StretchHasher, split_words
+from orderloom.operators.joins import listed_rows
 from orderloom.sources.scratch import materialize
 
 BUCKET_BITS = 20
@@ -114,12 +115,14 @@ def train_toxicity_model(
     Label 1 means toxic. Each label gets half of either bound and half the weight, so scores assume even odds. With
     examples of one label only, every text gets that label; with none, every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, max_examples).withColumn("size", F.octet_length("text"))
-    sample = materialize(sample.where(F.col("size") <= max_bytes // 2), "examples")
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    fitting = sample.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes // 2)
-    chosen = sample.join(F.broadcast(fitting), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    examples = chosen.select("doc_id", "label", "text").toArrow().sort_by("doc_id")
+    sample = materialize(labelled_sample(docs, labels, max_examples), "examples")
+    room, chosen = [max_bytes // 2] * 2, []
+    for _, doc_id, label, size in sorted(sample.select("draw", "doc_id", "label", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append((doc_id,))
+    fitting = sample.join(F.broadcast(listed_rows(docs.sparkSession, chosen, "doc_id bigint")), "doc_id")
+    examples = fitting.select("doc_id", "label", F.make_valid_utf8("text").alias("text")).toArrow().sort_by("doc_id")
     return _fit(SubwordBags(examples["text"].combine_chunks()), examples["label"].to_numpy(), dimensions, steps)
 
 
