@@ -34,7 +34,7 @@ WEIGHT_BLOCKS, LEARNERS_PER_SUM = 64, 1024
 WEIGHT_SUMS = "block int, learner int, tokens bigint, weights array<double>"
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double,"
-    " rare array<struct<word: string, repeats: int, unseen: float>>"
+    " rare array<struct<word: string, repeats: int>>"
 )
 
 
@@ -57,12 +57,11 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Scorer:
-    """The part of a language model that is broadcast. By symbol: its words' total count, and that of an unseen one."""
+    """The part of a language model that is broadcast. `masses` are the symbols' counts, with a half for each word."""
 
     vocabulary: Vocabulary
     network: LogBilinear
     masses: np.ndarray
-    unseen: np.ndarray
     base_total: float
 
     def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -70,15 +69,12 @@ class Scorer:
         tokens = _tokens(batch["text"])
         symbols, counts = self.vocabulary.look_up(tokens.distinct)
         of_symbol = self.network.log_probabilities(*_stream(tokens, symbols, self.network.context)) / math.log(10)
-        of_word = np.log10(np.where(counts > 0, counts, self.unseen[symbols]) / self.masses[symbols])
+        of_word = np.log10((counts + 0.5) / self.masses[symbols])
         listed = (counts > 0)[tokens.index]
         pairs = owners(tokens.offsets)[~listed].astype(np.int64) << 32 | tokens.index[~listed]
         pairs, repeats = np.unique(pairs, return_counts=True)
-        word = pairs & 0xFFFFFFFF
-        rare = pa.StructArray.from_arrays(
-            [tokens.distinct.take(word), repeats.astype(np.int32), self.unseen[symbols[word]].astype(np.float32)],
-            ["word", "repeats", "unseen"],
-        )
+        words = tokens.distinct.take(pairs & 0xFFFFFFFF)
+        rare = pa.StructArray.from_arrays([words, repeats.astype(np.int32)], ["word", "repeats"])
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -122,18 +118,18 @@ def train_language_model(
         np.append(ends, listed_counts),
         own_symbols=min(symbols, 1 + int(np.count_nonzero(listed_counts >= LEAST_SYMBOL_COUNT))),
     )
-    tokens, words, singletons = _symbol_totals(counts, vocabulary)
+    tokens, words = _symbol_totals(counts, vocabulary)
     train_tokens = int(tokens.sum())
-    # After Good and Turing, new words are expected as often as words were seen just once.
-    unseen = np.where((np.arange(len(tokens)) < vocabulary.own_symbols) & (tokens > 0), 0, singletons + 0.5)
+    # Each ending also stands for one unknown word, which is thus less likely than any known word with that ending.
+    masses = tokens + 0.5 * np.where(np.arange(len(tokens)) < vocabulary.own_symbols, 1, words + 1)
 
-    network = LogBilinear.untrained(tokens + unseen, dimensions, context, seed=0)
+    network = LogBilinear.untrained(masses, dimensions, context, seed=0)
     learners = max(1, train_tokens // (averagings * TOKENS_PER_LEARNER))
     for share in range(averagings):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(averagings)) == share)
         network = _train_and_average(part.select("text").coalesce(learners), vocabulary, network, share)
     base_total = train_tokens + 0.5 * (int(words.sum()) + 1)
-    return LanguageModel(counts, train_tokens, Scorer(vocabulary, network, tokens + unseen, unseen, base_total))
+    return LanguageModel(counts, train_tokens, Scorer(vocabulary, network, masses, base_total))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -150,18 +146,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         partial.select("row", F.inline("rare"))
         .join(model.counts, "word")
         .groupBy("row")
-        .agg(
-            F.sum("repeats").alias("found"),
-            F.expr("sum(repeats * log10(2 * count + 1)) AS base_gain"),
-            F.expr("sum(repeats * log10(count / double(unseen))) AS gain"),
-        )
+        .agg(F.sum("repeats").alias("found"), F.expr("sum(repeats * log10(2 * count + 1)) AS gain"))
     )
     return partial.join(corrections, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + coalesce(found, 0) AS n_known",
         f"{model.train_tokens}L AS train_tokens",
-        "base_score + coalesce(base_gain, 0) AS base_score",
+        "base_score + coalesce(gain, 0) AS base_score",
         "score + coalesce(gain, 0) AS score",
     )
 
@@ -184,15 +176,15 @@ def _stream(tokens: Words, symbols: np.ndarray, context: int) -> tuple[np.ndarra
 
 
 def _symbol_totals(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """By symbol: its tokens, its distinct words, and those of them that were seen once."""
+    """By symbol: its tokens and its distinct words."""
     spark = counts.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     symbol_of = batch_function(spark, lambda words: pa.array(shared.value.look_up(words)[0], pa.int32()), "int")
-    grouped = counts.groupBy(symbol_of("word")).agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1))
+    grouped = counts.groupBy(symbol_of("word")).agg(F.sum("count"), F.count("*"))
     symbols, *columns = (column.to_numpy() for column in grouped.toArrow().columns)
-    totals = np.zeros((3, vocabulary.own_symbols + (1 << ENDING_BITS)), np.int64)
+    totals = np.zeros((2, vocabulary.own_symbols + (1 << ENDING_BITS)), np.int64)
     totals[:, symbols] = columns
-    totals[:2, END_SYMBOL] = vocabulary.counts[END_SYMBOL], vocabulary.counts[END_SYMBOL] > 0
+    totals[:, END_SYMBOL] = vocabulary.counts[END_SYMBOL], vocabulary.counts[END_SYMBOL] > 0
     return totals
 
 

@@ -50,7 +50,10 @@ def test_the_probabilities_of_all_first_words_add_up_to_one(spark):
     symbols, counts = scorer.vocabulary.look_up(scorer.vocabulary.words)
     stream = np.array([[0, 0, 0, 0, symbol] for symbol in range(len(scorer.masses))]).ravel()
     of_symbol = np.exp(scorer.network.log_probabilities(stream, np.arange(4, len(stream), 5))) / scorer.masses
-    assert of_symbol[symbols] @ counts + of_symbol @ scorer.unseen == pytest.approx(1, abs=1e-5)
+    unknown = 0.5 * of_symbol[scorer.vocabulary.own_symbols :].sum()
+    assert of_symbol[symbols] @ (counts + 0.5) + unknown == pytest.approx(1, abs=1e-5)
+    seen_once, never_seen = scorer.score(pa.record_batch({"doc_id": [1, 2], "text": ["rare7", "qxzre7"]}))["score"]
+    assert never_seen.as_py() == pytest.approx(seen_once.as_py() - math.log10(3))
 
 
 def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark, odd_docs, like_a_cluster):
