@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import bpe, exact_dedup, lm_scoring, neighbours, packing, pii, quality, simhash, toxicity, url_filter
+from orderloom.llm.segmentation import train_unigram
 from orderloom.llm.tasks import batch_function
 from orderloom.llm.url_filter import ALLOW, BLOCK, Rule
 from orderloom.session import on_all_cores
@@ -86,11 +87,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the rules, or else by a classifier that learns from what they decide."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    segmenter = url_filter.train_segmenter(pages.select(F.col("html").alias("text")))
-    classifier = url_filter.train_url_classifier(url_filter.apply_rules(pages, URL_RULES), segmenter)
-    judged = url_filter.judge_urls(pages, URL_RULES, classifier)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    unigram = train_unigram(on_all_cores(pages.select(F.col("html").alias("text"))), url_filter.UNWANTED_WORDS)
+    classifier = url_filter.train_url_classifier(url_filter.apply_rules(pages, URL_RULES), unigram)
+    return url_filter.judge_urls(pages, URL_RULES, classifier)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,25 @@
 """Judging URLs by host and path rules and, where no rule fits, by naive Bayes over the words in them.
 
 Host names run their words together, so a unigram Viterbi search first splits them: `freecasinobets` is evidence
-although no example had that name. Both models have a bounded size and are broadcast; the URLs are never shuffled.
+although no example had that name. Both models are tables that hold every word. Each distinct name is split and
+weighed once, and a salted join brings the result to the URLs, so a host with a third of them is no burden.
 """
 
 from __future__ import annotations
 
 import math
-import re
-import zlib
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.ragged import list_sums, offsets_of, owners
-from orderloom.llm.tasks import Batches, batch_function, map_batches
-from orderloom.llm.words import count_words, most_frequent
+from orderloom.llm.segmentation import Unigram, names_in, segment_names
+from orderloom.operators.joins import listed_rows, look_up
+from orderloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-LONGEST_WORD = 24
-BUCKETS = 1 << 20
 
 # Words that mark gambling, adult, drug-selling and advertising sites.
 UNWANTED_WORDS = (
@@ -38,11 +29,8 @@ UNWANTED_WORDS = (
     " ads adserver clickbait spam warez"
 ).split()
 
-# The share of its words that a class is expected to draw from the unwanted ones: allowed, then blocked.
-UNWANTED_SHARES = np.array([0.00005, 0.5])
-EXTRA_WORD_PROBABILITY = 1e-4
-
-_LETTER_RUNS = re.compile(r"[^\W\d_]+")
+# The share of its words that each class is expected to draw from the unwanted ones.
+UNWANTED_SHARE = {ALLOW: 0.00005, BLOCK: 0.5}
 
 
 class Rule(NamedTuple):
@@ -53,47 +41,12 @@ class Rule(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class Segmenter:
-    """The cost, or negative log-probability, of each word. An unknown one costs more with every letter."""
-
-    costs: dict[str, float]
-    unknown_cost: float
-
-    def split(self, letters: str) -> list[str]:
-        """The cheapest way to read `letters` as words. Of equal ways, the one with the longer last word wins."""
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-    def cost(self, word: str) -> float:
-        return self.costs.get(word, self.unknown_cost + len(word) * math.log(10))
-
-    def buckets(self, addresses: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed words of each address, and their offsets. A run of letters is split once per batch."""
-        of_run = cache(lambda run: [_bucket(word) for word in self.split(run)])
-        runs = (_LETTER_RUNS.findall(unquote(address).lower()) for address in addresses.to_pylist())
-        lists = [[bucket for run in found for bucket in of_run(run)] for found in runs]
-        return np.array([bucket for found in lists for bucket in found], np.int64), offsets_of(list(map(len, lists)))
+class UrlClassifier(NamedTuple):
+    """Multinomial naive Bayes as log-odds for blocking: of the prior, and in a table of (word, evidence)."""
 
-
-@dataclass(frozen=True)
-class UrlClassifier:
-    """Multinomial naive Bayes as log-odds for blocking: of the prior, and for each bucket of words."""
-
-    segmenter: Segmenter
+    unigram: Unigram
     prior: float
-    evidence: np.ndarray
-
-    def block_probability(self, addresses: pa.Array) -> pa.Array:
-        buckets, offsets = self.segmenter.buckets(addresses)
-        return pa.array(np.exp(-np.logaddexp(0, -self.prior - list_sums(self.evidence[buckets], offsets))))
+    evidence: DataFrame
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -114,75 +67,60 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parted.withColumns({"rule": first_fitting(names), "verdict": first_fitting(verdicts)})
 
 
-def train_segmenter(texts: DataFrame, size: int = 200_000, extra_words: Sequence[str] = UNWANTED_WORDS) -> Segmenter:
-    """A unigram model of the `size` most frequent words in the whole `text` column, which may be HTML."""
-    counts = count_words(texts.select(F.make_valid_utf8("text").alias("text")), _letters_only)
-    total = 1 / EXTRA_WORD_PROBABILITY + (counts.agg(F.sum("count")).first()[0] or 0)
-    frequent = most_frequent(counts.where(F.length("word") <= LONGEST_WORD), size)
-    costs = dict(zip(frequent["word"].to_pylist(), np.log(total / frequent["count"].to_numpy()).tolist()))
-    costs |= {word: min(costs.get(word, math.inf), -math.log(EXTRA_WORD_PROBABILITY)) for word in extra_words}
-    return Segmenter(costs, math.log(total))
-
-
 def train_url_classifier(
-    examples: DataFrame, segmenter: Segmenter, unwanted_words: Sequence[str] = UNWANTED_WORDS
+    examples: DataFrame, unigram: Unigram, unwanted_words: Sequence[str] = UNWANTED_WORDS
 ) -> UrlClassifier:
     """Count the words of every (host, path, verdict) that has a verdict, such as the result of `apply_rules`.
 
     Each class draws a fixed share of its words from `unwanted_words` and the rest as its examples do, with one
     added to each count. So a listed word is strong evidence even if no example has it. Other new words are none.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(segmenter)
-
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            buckets, offsets = shared.value.buckets(batch["address"])
-            blocked = batch["blocked"].to_numpy()
-            cells = np.concatenate([2 * buckets + blocked[owners(offsets)], 2 * BUCKETS + blocked])
-            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
-
-    judged = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
-    judged = judged.select(_address().alias("address"), (F.col("verdict") == BLOCK).cast("bigint").alias("blocked"))
-    totals = map_batches(judged, count, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-    table = np.zeros((BUCKETS + 1, 2))  # A column per class; the last row counts the examples themselves.
-    table.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    counts, (allowed, blocked) = table[:-1], table[-1] + 1
-
-    listed = np.array([_bucket(word) for word in unwanted_words], np.int64)
-    counts[listed] = 0
-    seen = np.flatnonzero(counts.any(axis=1))
-    likelihood = (counts[seen] + 1) / (counts[seen] + 1).sum(axis=0) * (1 - UNWANTED_SHARES * bool(len(listed)))
-    evidence = np.zeros(BUCKETS)
-    evidence[seen] = np.log(likelihood[:, 1] / likelihood[:, 0])
-    evidence[listed] = math.log(UNWANTED_SHARES[1] / UNWANTED_SHARES[0])
-    return UrlClassifier(segmenter, math.log(blocked / allowed), evidence)
+    classes, unwanted = (ALLOW, BLOCK), sorted(set(unwanted_words))
+    totals = [F.coalesce(F.sum(verdict), F.lit(0)).alias(verdict) for verdict in classes]
+    marks = ((F.col("verdict") == verdict).cast("int").alias(verdict) for verdict in classes)
+    judged = examples.where(F.col("verdict").isin(*classes)).select(_names().alias("names"), *marks)
+    names = materialize(judged.withColumn("name", F.explode("names")).groupBy("name").agg(*totals), "url-names")
+    words = names.join(segment_names(names, unigram), "name").withColumn("word", F.explode("words"))
+    counts = materialize(words.where(~F.col("word").isin(unwanted)).groupBy("word").agg(*totals), "url-words")
+    urls, sizes = judged.agg(*totals).first(), counts.agg(*totals, F.count("*").alias("words")).first()
+
+    def likelihood(verdict: str) -> Column:
+        learnt_share = 1 - UNWANTED_SHARE[verdict] if unwanted else 1
+        return learnt_share * (F.col(verdict) + 1) / (sizes[verdict] + sizes.words)
+
+    learnt = counts.select("word", F.log(likelihood(BLOCK) / likelihood(ALLOW)).alias("evidence"))
+    listed = [(word, math.log(UNWANTED_SHARE[BLOCK] / UNWANTED_SHARE[ALLOW])) for word in unwanted]
+    evidence = learnt.union(listed_rows(examples.sparkSession, listed, "word string, evidence double"))
+    return UrlClassifier(unigram, math.log((urls[BLOCK] + 1) / (urls[ALLOW] + 1)), evidence)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier, threshold: float = 0.9) -> DataFrame:
-    """`apply_rules`, with block_probability added and deciding wherever no rule fits.
+    """(page_id, host, path, rule, verdict, block_probability): `apply_rules`, with the classifier deciding the rest.
 
     A URL is blocked above `threshold`, not at it. The default is high so that sharing a suffix and a folder name with
-    blocked sites is not enough. A URL with neither host nor path offers no evidence and is allowed.
+    blocked sites is not enough. A URL without any known word, null and empty ones included, is allowed. URLs of any
+    length are read whole, and rows with a null or repeated page_id are each judged. Other columns are ignored.
     """
-    spark = pages.sparkSession
-    shared = spark.sparkContext.broadcast(classifier)
-    probability = batch_function(spark, lambda addresses: shared.value.block_probability(addresses), "double")
-    scored = apply_rules(pages, rules).withColumn("block_probability", probability(_address()))
-    blocked = (F.col("block_probability") > threshold) & (_address() != "")
-    return scored.withColumn("verdict", F.coalesce("verdict", F.when(blocked, BLOCK).otherwise(ALLOW)))
+    urls = apply_rules(pages.select("page_id", "url"), rules).drop("url")
+    urls = materialize(urls.withColumn("row", F.monotonically_increasing_id()), "urls")
+    uses = urls.select("row", F.explode(_names()).alias("name"))
+    segmented = segment_names(materialize(uses.select("name").distinct(), "url-names"), classifier.unigram)
+    words = materialize(segmented.select("name", F.explode("words").alias("word")), "url-words")
 
+    def total_evidence(parts: DataFrame, evidence: DataFrame, part: str, whole: str) -> DataFrame:
+        return look_up(parts, evidence, [part], [whole]).groupBy(whole).agg(F.sum("evidence").alias("evidence"))
 
-def _fits(rule: Rule) -> Column:
-    return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+    by_url = total_evidence(uses, total_evidence(words, classifier.evidence, "word", "name"), "name", "row")
+    probability = 1 / (1 + F.exp(-classifier.prior - F.coalesce("evidence", F.lit(0))))
+    is_blocked = F.col("evidence").isNotNull() & (probability > threshold)
+    verdict = F.coalesce("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
+    scored = urls.join(by_url, "row", "left").withColumns({"verdict": verdict, "block_probability": probability})
+    return scored.drop("row", "evidence")
 
 
-def _address() -> Column:
-    return F.make_valid_utf8(F.concat_ws("", "host", "path"))
-
-
-def _bucket(word: str) -> int:
-    return zlib.crc32(word.encode()) % BUCKETS
+def _fits(rule: Rule) -> Column:
+    return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 
 
-def _letters_only(texts: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.replace_substring_regex(texts, r"<[^<>]*>|[^\pL\s]", " "))
+def _names() -> Column:
+    return names_in(F.concat_ws("", "host", F.coalesce(F.try_url_decode("path"), "path")))

@@ -1,3 +1,4 @@
+import math
 from itertools import combinations, pairwise
 
 import pytest
@@ -5,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.llm import duckdb_sql, queries, url_filter
-from orderloom.llm.url_filter import ALLOW, BLOCK, Rule, Segmenter
-from tests.compare import assert_matches, plan_of, rows_of
+from orderloom.llm.segmentation import cheapest_split, segment_names, train_unigram
+from orderloom.llm.url_filter import ALLOW, BLOCK, UNWANTED_WORDS, Rule
+from tests.compare import assert_matches, rows_of
 from tests.llm.corpus import documents, sample_table, stated
 
 # All addresses are made up.
@@ -26,27 +28,31 @@ RULED = {
 
 
 def pages(spark, urls):
-    return spark.createDataFrame([(url, 1, 2, 3) for url in urls], "url string, host int, rule int, verdict int")
+    rows = [(number // 2 or None, url, 1, 2, 3) for number, url in enumerate(urls)]
+    return spark.createDataFrame(rows, "page_id long, url string, host int, rule int, row int")
 
 
 @pytest.fixture(scope="module")
-def segmenter(spark):
+def unigram(spark):
     text = "<p class='zzz'>Free garden tools, best prize draw; win a net.</p> " * 20
-    return url_filter.train_segmenter(documents(spark, [(1, text), (2, None)]))
+    return train_unigram(documents(spark, [(1, text), (2, None), (3, "kumquat")]), UNWANTED_WORDS)
 
 
 @given(st.dictionaries(st.text("ab", min_size=1, max_size=4), st.floats(1, 9)), st.text("ab", min_size=1, max_size=8))
 def test_viterbi_finds_the_cheapest_of_all_splits(costs, letters):
-    model = Segmenter(costs, unknown_cost=5)
+    def cost(word):
+        return costs.get(word, 5 + len(word) * math.log(10))
+
     cuts = (cut for count in range(len(letters)) for cut in combinations(range(1, len(letters)), count))
-    cheapest = min(sum(model.cost(letters[a:b]) for a, b in pairwise((0, *cut, len(letters)))) for cut in cuts)
-    words = model.split(letters)
-    assert ("".join(words), sum(map(model.cost, words))) == (letters, pytest.approx(cheapest))
+    cheapest = min(sum(cost(letters[a:b]) for a, b in pairwise((0, *cut, len(letters)))) for cut in cuts)
+    words = cheapest_split(letters, costs, unknown_cost=5)
+    assert ("".join(words), sum(map(cost, words))) == (letters, pytest.approx(cheapest))
 
 
-def test_names_are_split_into_the_words_of_the_corpus(segmenter):
-    assert segmenter.split("freecasinoqzqgarden") == ["free", "casino", "qzq", "garden"]
-    assert "zzz" not in segmenter.costs
+def test_names_are_split_into_the_words_of_the_corpus_however_rare(spark, unigram):
+    splits = [["classzzz"], ["free", "casino", "qzq", "garden"], ["kumquat", "tools"], ["q"]]
+    names = spark.createDataFrame([("".join(words),) for words in splits], "name string")
+    assert rows_of(segment_names(names, unigram), "words") == [(words,) for words in splits]
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -59,10 +65,10 @@ def test_between_equal_rules_block_wins(spark):
     assert rows_of(ruled, "verdict") == [(BLOCK,)]
 
 
-def test_the_classifier_is_naive_bayes_over_segmented_words(spark, segmenter):
+def test_the_classifier_is_naive_bayes_over_segmented_words(spark, unigram):
     rows = [("winprize", "/prize", BLOCK), ("gardentools", "", ALLOW), ("gardenwin", None, ALLOW), ("draw", "", None)]
     examples = spark.createDataFrame(rows, "host string, path string, verdict string")
-    classifier = url_filter.train_url_classifier(examples, segmenter, unwanted_words=[])
+    classifier = url_filter.train_url_classifier(examples, unigram, unwanted_words=[])
     judged = url_filter.judge_urls(pages(spark, ["http://prizewin/%70rize-draw"]), [], classifier, threshold=0.5)
     block, allow = 2 / 5 * (3 / 7) ** 2 * 2 / 7, 3 / 5 * (1 / 8) ** 2 * 2 / 8
     assert rows_of(judged, "verdict", "block_probability") == [(BLOCK, pytest.approx(block / (block + allow)))]
@@ -70,11 +76,11 @@ def test_the_classifier_is_naive_bayes_over_segmented_words(spark, segmenter):
 
 def test_listed_words_block_new_hosts_unless_a_rule_allows_them(spark, no_docs):
     nothing = url_filter.apply_rules(pages(spark, []), queries.URL_RULES)
-    classifier = url_filter.train_url_classifier(nothing, url_filter.train_segmenter(no_docs))
-    urls = ["x://mycasinobets.net/"] * 2 + ["x://mycasinobets.org/", "x://garden.net/" + "a" * 20_000, None, ""]
+    classifier = url_filter.train_url_classifier(nothing, train_unigram(no_docs, UNWANTED_WORDS))
+    urls = ["x://mycasinobets.net/"] * 2 + ["x://mycasinobets.org/", "x://garden.net/", None, ""]
+    urls.append("x://garden.net/" + "a" * 20_000 + "/%zz/poker")
     judged = url_filter.judge_urls(pages(spark, urls), queries.URL_RULES, classifier)
-    assert [row.verdict for row in judged.collect()] == [BLOCK, BLOCK, ALLOW, ALLOW, ALLOW, ALLOW]
-    assert "Exchange" not in plan_of(judged)
+    assert [verdict for _, verdict in rows_of(judged, "page_id", "verdict")] == [BLOCK] * 2 + [ALLOW] * 4 + [BLOCK]
     assert url_filter.judge_urls(nothing, queries.URL_RULES, classifier).collect() == []
 
 
