@@ -27,7 +27,7 @@ VALUES_PER_SHARD, VALUES_PER_QUERY_BLOCK = 1 << 22, 1 << 21
 CODES_AT_ONCE, QUERIES_AT_ONCE, VALUES_AT_ONCE = 4096, 256, 1 << 18
 ROUNDING_SLACK = 1e-9
 
-CODES = "vec_id bigint, vector array<double>, code binary, scale double, error double, shift double"
+CODES = "code binary, scale double, error double, shift double"
 HITS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -61,7 +61,7 @@ class Quantizer:
 
 
 class BitIndex(NamedTuple):
-    """A stored table of `CODES`, its number of rows, and the quantizer that made it."""
+    """A stored table of vec_id, vector and `CODES`, its number of rows, and the quantizer that made it."""
 
     codes: DataFrame
     size: int
@@ -86,7 +86,7 @@ def build_index(embeddings: DataFrame, code_bits: int = 256, seed: int = 0) -> B
     center = np.array([total / size for _, total, _ in sorted(totals)] or [0.0])
     bits = 8 * math.ceil(max(code_bits, len(center)) / 8)
     quantizer = Quantizer(center, np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(center)))).Q.T)
-    codes = map_batches(vectors, lambda batches: map(quantizer.encode, batches), CODES)
+    codes = map_batches(vectors, lambda batches: map(quantizer.encode, batches), f"{vectors.schema.toDDL()}, {CODES}")
     return BitIndex(materialize(codes, "bit-codes"), size, quantizer)
 
 
@@ -99,9 +99,10 @@ def search(index: BitIndex, queries: DataFrame, k: int, confidence: float = 2.5)
     """
     spark, quantizer = queries.sparkSession, index.quantizer
     asked = materialize(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")), "queries")
-    shards = max(1, math.ceil(index.size * len(quantizer.center) / VALUES_PER_SHARD))
-    blocks = math.ceil(asked.count() * (len(quantizer.center) + k) / VALUES_PER_QUERY_BLOCK)
-    blocks = max(blocks, math.ceil(spark.sparkContext.defaultParallelism / shards))
+    blocks = max(1, math.ceil(asked.count() * (len(quantizer.center) + k) / VALUES_PER_QUERY_BLOCK))
+    # Every further block copies the whole index, so idle cores are given further shards instead.
+    shards = math.ceil(index.size * len(quantizer.center) / VALUES_PER_SHARD)
+    shards = max(shards, math.ceil(spark.sparkContext.defaultParallelism / blocks))
 
     def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
@@ -117,7 +118,9 @@ def search(index: BitIndex, queries: DataFrame, k: int, confidence: float = 2.5)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    """Single-precision vectors are stored and shuffled as they are, and widened only inside a task."""
+    precision = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{precision}>) AS vector")
     finite = "forall(vector, x -> abs(x) < double('inf'))"
     return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
