@@ -24,7 +24,7 @@ from orderloom.operators.numbering import top_per_group
 from orderloom.sources.scratch import materialize
 
 VALUES_PER_SHARD, VALUES_PER_QUERY_BLOCK = 1 << 22, 1 << 21
-CODES_AT_ONCE, QUERIES_AT_ONCE, VALUES_AT_ONCE = 4096, 256, 1 << 18
+CODES_AT_ONCE, QUERIES_AT_ONCE, VALUES_AT_ONCE = 1024, 1024, 1 << 15
 ROUNDING_SLACK = 1e-9
 
 CODES = "code binary, scale double, error double, shift double"
@@ -135,20 +135,26 @@ def _search_tile(block: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int,
 
 
 def _scan(queries: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> _Hits:
-    """Go through the shard's codes, raising each query's bar to its k-th best exact score so far."""
-    vectors = _matrix(queries["vector"], len(quantizer.center))
+    """Go through the shard's codes, raising each query's bar to its k-th best exact score so far.
+
+    The first bar comes from the codes with the best estimates.
+    """
+    vectors, query_ids = _matrix(queries["vector"], len(quantizer.center)), queries["vec_id"].to_numpy()
     best, bar = _Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), np.full(len(queries), -np.inf)
     for start in range(0, len(shard), CODES_AT_ONCE):
         codes = shard.slice(start, CODES_AT_ONCE)
+        originals, ids = _matrix(codes["vector"], len(quantizer.center)), codes["vec_id"].to_numpy()
         estimate, error = quantizer.bounds(vectors, codes, confidence)
-        if start == 0 and len(codes) > k:
-            others = queries["vec_id"].to_numpy()[:, None] != codes["vec_id"].to_numpy()
-            bar = np.partition(np.where(others, estimate - error, -np.inf), -k, axis=1)[:, -k]
-        query, row = np.nonzero(estimate + error >= (bar - ROUNDING_SLACK * np.abs(bar))[:, None])
-        is_other = queries["vec_id"].to_numpy()[query] != codes["vec_id"].to_numpy()[row]
-        query, row = query[is_other], row[is_other]
-        scores = _inner_products(vectors, query, _matrix(codes["vector"], len(quantizer.center)), row)
-        merged = _Hits(*map(np.concatenate, zip(best, (query, codes["vec_id"].to_numpy()[row], scores))))
+        if start == 0 and len(codes) > 2 * k:
+            query, row = np.repeat(np.arange(len(vectors)), 2 * k), np.argpartition(estimate, -2 * k)[:, -2 * k :]
+            scores = _inner_products(vectors, query, originals, row.ravel()).reshape(row.shape)
+            bar = np.sort(np.where(query_ids[:, None] != ids[row], scores, -np.inf))[:, -k]
+            estimate[query, row.ravel()] = np.inf
+        estimate += error
+        query, row = np.divmod(np.flatnonzero(estimate >= (bar - ROUNDING_SLACK * np.abs(bar))[:, None]), len(codes))
+        scores = _inner_products(vectors, query, originals, row)
+        passes = (query_ids[query] != ids[row]) & (scores >= bar[query])
+        merged = _Hits(*map(np.concatenate, zip(best, (query[passes], ids[row[passes]], scores[passes]))))
         order = np.lexsort((merged.vec_id, -merged.score, merged.query))
         rank = np.arange(len(order)) - np.searchsorted(merged.query[order], merged.query[order])
         best, last = _Hits(*(column[order[rank < k]] for column in merged)), order[rank == k - 1]
