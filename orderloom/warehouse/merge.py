@@ -116,11 +116,10 @@ def merge_staged_rows(staged: DataFrame, draft: Draft, run: Run) -> DataFrame:
 
 
 def _checked(tables: Snapshot, entity: Entity) -> Extent:
-    if extent := checked_extent(tables, entity):
-        return extent
-    stored = tables.read(entity.table)
-    enforce(key_checks({entity: stored}))
-    return Extent(stored.count(), last_key(tables, entity) if entity.has_surrogate else 0)
+    stored, noted = tables.read(entity.table), checked_extent(tables, entity)
+    if not noted:
+        enforce(key_checks({entity: stored}))
+    return Extent(noted.rows if noted else stored.count(), last_key(tables, entity) if entity.has_surrogate else 0)
 
 
 def _merge_table(draft: Draft, entity: Entity, changes: DataFrame, before: Extent) -> tuple[str, int, int, int, int]:

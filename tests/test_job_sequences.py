@@ -46,6 +46,32 @@ def test_staged_ids_of_zero_and_less_are_merged_once(spark, store, tmp_path):
         assert rows_of(tally.where("table_name = 'orders'"), "updated", "inserted") == [expected]
 
 
+def test_rows_that_arrive_after_a_quarantine_or_a_roll_back_get_new_ids_and_are_merged(spark, store, tmp_path):
+    def load(name, *order_ids):
+        lines = [feed_line(order_id=order_id) for order_id in order_ids]
+        load_new_files(spark, write_files(tmp_path / "in", {name: lines}), store.root)
+
+    load("1", "first", "")
+    quarantine_null_ids(spark, store.root, store.root)
+    load("2", "wrong")
+    warehouse.roll_back_file(spark, store.root, store.root, file_id=2)
+    load("3", "last")
+    stored = store.read("dw_orders")
+    assert rows_of(stored, "der_order_id", "order_id", "record_id") == [(1, "first", 1), (3, "last", 4)]
+
+
+def test_keys_stay_unique_over_a_deletion_a_smaller_full_load_and_two_merges(spark, store, tables):
+    def orders(*ids):
+        return tables(stg_orders=[staged_row(id, order_id=f"O{id}") for id in ids], delete_requests=[(1, None, 1)])
+
+    warehouse.load_warehouse(spark, orders(1, 2, 3), store.root)
+    warehouse.cascade_delete(spark, orders(), store.root)
+    warehouse.load_warehouse(spark, orders(1), store.root)
+    for id in (4, 5):
+        warehouse.merge_into_warehouse(spark, orders(id), store.root)
+    assert rows_of(store.read("dw_orders"), "der_order_id") == [(1,), (4,), (5,)]
+
+
 def test_views_in_the_session_and_in_the_catalog_follow_every_load(spark, store, tmp_path, either_layout):
     def load(name, **fields):
         load_new_files(spark.newSession(), write_files(tmp_path / "in", {name: [feed_line(**fields)]}), store.root)
