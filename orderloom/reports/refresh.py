@@ -18,6 +18,7 @@ from orderloom.operators.joins import join_null_safe, only_keys_of, stack
 from orderloom.reports.views import market_months, sold_lines
 from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from orderloom.session import run_together
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Draft, Snapshot, TableStore, every_row
 from orderloom.sources.tables import Tables
@@ -41,15 +42,17 @@ _RELEVANT = {
 def refresh(tables: Tables, draft: Draft) -> DataFrame:
     """Make the stored view equal the view of `tables`, and return it.
 
-    It is computed whole the first time, and for a plain folder, which keeps no earlier version to compare with.
+    It is computed whole the first time, and whenever there is no earlier version to compare with: a plain folder
+    keeps none, and a store's may have been cleared away.
     """
     warehouse = Warehouse.of(tables.read)
-    if isinstance(tables, Snapshot) and _shown(CUSTOMERS.table) in draft:
+    if isinstance(tables, Snapshot) and _has_earlier_version(draft):
         comparisons = (partial(_changed_rows, tables, draft, entity) for entity in ENTITIES)
         changed = dict(zip(ENTITIES, run_together(draft.spark, *comparisons)))
         versions = Warehouse.of(lambda table: draft.read(_shown(table))), warehouse
-        touched = stack(_groups_reached(version, changed) for version in versions).distinct()
-        _recompute(warehouse, materialize(touched, "touched"), draft)
+        if not all(rows.isEmpty() for rows in changed.values()):
+            touched = stack(_groups_reached(version, changed) for version in versions).distinct()
+            _recompute(warehouse, materialize(touched, "touched"), draft)
     else:
         draft.replace(STORED_MARKET_MONTHS, market_months(sold_lines(warehouse)))
     _remember_version(tables, draft)
@@ -127,5 +130,11 @@ def _remember_version(tables: Tables, draft: Draft) -> None:
             draft.forget(_shown(entity.table))
 
 
+def _has_earlier_version(draft: Draft) -> bool:
+    names = [_shown(entity.table) for entity in ENTITIES]
+    folders = (folder for name in names for folder in draft.describe(name).folders)
+    return names[0] in draft and all(FileSystem(draft.spark, folder).exists(folder) for folder in folders)
+
+
 def _shown(table: str) -> str:
     return f"_{STORED_MARKET_MONTHS}_{table}"
