@@ -130,7 +130,8 @@ def test_minimal_determinants(spark, draws):
             if 8 * exceptions <= len(tested) and not any(narrower < set(key) for narrower in qualifying):
                 qualifying.append(set(key))
                 expected.add((dependent, ",".join("abc"[index] for index in key), len(tested), exceptions))
-    table = frame(spark, [(id, *row) for id, row in enumerate(rows)], "id int, a int, b int, c int, x int, y int, z int")
+    schema = "id int, a int, b int, c int, x int, y int, z int"
+    table = frame(spark, [(id, *row) for id, row in enumerate(rows)], schema)
     assert set(minimal_determinants(table, list("abc"), list("xyz"), Fraction(1, 8), "id").collect()) == expected
 
 
