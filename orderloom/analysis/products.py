@@ -9,7 +9,7 @@ from orderloom.analysis.slips import intended_spellings
 from orderloom.functions.spelling import name_words, spelling_key
 from orderloom.operators.components import connected_components
 from orderloom.operators.constraints import complete_rows
-from orderloom.operators.joins import join_null_safe, stack, with_group_facts
+from orderloom.operators.joins import look_up, stack, with_group_facts
 from orderloom.schema import PRODUCT_KEY
 from orderloom.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def identity_groups(staged: DataFrame) -> DataFrame:
         with_group_facts(pairs, ["product_name"], {"least_id": F.min("product_id")}, ["product_id"]), "pairs"
     )
     components = connected_components(pairs.select("product_id", "least_id")).toDF("product_id", "component")
-    labelled = join_null_safe(pairs, components, ["product_id"], "left").withColumn(
+    labelled = look_up(pairs, components, ["product_id"], ["product_name"], "left").withColumn(
         "component", F.coalesce("component", "product_id")
     )
     facts = {
@@ -61,7 +61,7 @@ def match_spellings(staged: DataFrame, products: DataFrame) -> DataFrame:
         .toDF("spelling", "article")
         .join(links.selectExpr("spelling", "true AS mistyped"), "spelling", "left")
     )
-    grouped = join_null_safe(listed, articles, ["spelling"], "left").withColumn(
+    grouped = look_up(listed, articles, ["spelling"], PRODUCT_KEY, "left").withColumn(
         "article", F.coalesce("article", "spelling")
     )
     best = f"max(struct(mistyped IS NULL, {_TIDY}, support, product_name AS name, spelling, words))"
