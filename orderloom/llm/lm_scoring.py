@@ -2,8 +2,8 @@
 
 Tokens are the words of a text, with A-Z lower-cased, and then one end token. Frequent words are symbols of the neural
 model. Each other word is known to it by its last letters, and takes its share of that symbol from the exact counts.
-Those counts grow with the corpus, so only the most frequent are broadcast and the rest are reached by a join, in
-which no counted word is heavy.
+Those counts grow with the corpus, so only the most frequent are broadcast and the rest are reached by a join, once
+for each document. That keeps the heavy words out of the shuffle.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ LEAST_SYMBOL_COUNT = 5
 TOKENS_PER_LEARNER = 1_000_000
 WEIGHT_BLOCKS, LEARNERS_PER_SUM = 64, 1024
 
+# Longer words are joined like rare ones, which bounds the broadcast in bytes as well as in words.
+LISTED_BYTES = 128
+
 WEIGHT_SUMS = "block int, learner int, tokens bigint, weights array<double>"
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double,"
@@ -111,7 +114,7 @@ def train_language_model(
     """
     texts = texts_of(docs)
     counts, ends = count_words(texts, pc.ascii_lower), texts.count()
-    frequent = most_frequent(counts, listed_words)
+    frequent = most_frequent(counts.where(F.octet_length("word") <= LISTED_BYTES), listed_words)
     listed_counts = frequent["count"].to_numpy()
     vocabulary = Vocabulary(
         pa.concat_arrays([pa.array([END_WORD]), frequent["word"].combine_chunks().cast(pa.string())]),

@@ -57,12 +57,13 @@ def test_the_probabilities_of_all_first_words_add_up_to_one(spark):
 
 
 def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark, odd_docs, like_a_cluster):
-    training = documents(spark, odd_rows()[:8])
+    learnt = odd_rows()[:8] + odd_rows()[-2:-1]
+    training = documents(spark, learnt)
     listed, joined = (
         rows_of(lm_scoring.score_texts(odd_docs, lm_scoring.train_language_model(training, 2, listed_words)))
         for listed_words in (1000, 1)
     )
-    counts = Counter(token for _, text in odd_rows()[:8] for token in tokens_of(text))
+    counts = Counter(token for _, text in learnt for token in tokens_of(text))
     total, texts = counts.total() + 0.5 * (len(counts) + 1), dict(odd_rows())
     assert Counter(row[0] for row in joined) == Counter(key for key, _ in odd_rows())
     for row, other in zip(listed, joined, strict=True):
