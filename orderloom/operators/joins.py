@@ -16,6 +16,9 @@ SALT, SALT_MASK = "_salt", "_salts"
 SALTS = 64
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A bucket of keys is split once it holds this many times its fair share of the rows, and at least so many of them.
+KEY_BUCKETS, CROWDING, LEAST_PIECE_ROWS = 1 << 16, 4, 1000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
@@ -95,6 +98,30 @@ def look_up(
     return join_null_safe(salted, pieces, [*keys, SALT], how).drop(SALT)
 
 
+def join_evenly(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that salts only the hot keys of `rows`, which is read twice. Null keys match nothing.
+
+    Where most keys are rare this shuffles less than `look_up`, which gathers every distinct one. All rows are
+    counted in `KEY_BUCKETS` hash buckets, which bounds the counts and their broadcast. A crowded bucket gets salts
+    in proportion to its rows and its part of `table` is copied to each, so `table` grows by about a quarter at most.
+    The keys must have the same types on both sides.
+    """
+    bucket, pieces = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)), F.coalesce("_pieces", F.lit(1))
+    loads = materialize(rows.groupBy(bucket.alias("_bucket")).count(), "key-loads")
+    piece_rows = max(LEAST_PIECE_ROWS, CROWDING * (loads.agg(F.sum("count")).first()[0] or 0) / KEY_BUCKETS)
+    crowded = loads.select("_bucket", F.ceil(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_bucket", bucket).join(F.broadcast(crowded), "_bucket", "left")
+        return sized.withColumn(SALT, salt).drop("_bucket", "_pieces")
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by), pieces))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [*keys, SALT], how).drop(SALT)
+
+
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
 
