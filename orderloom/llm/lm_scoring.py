@@ -3,7 +3,8 @@
 Tokens are the words of a text, with A-Z lower-cased, and then one end token. Frequent words are symbols of the neural
 model. Each other word is known to it by its last letters, and takes its share of that symbol from the exact counts.
 Those counts grow with the corpus, so only the most frequent are broadcast and the rest are reached by a join, once
-for each document. That keeps the heavy words out of the shuffle.
+for each document. That keeps the heavy words out of the shuffle. The join is salted for those that get into it all the
+same: very long ones, and those that are common only in the texts to be scored.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from orderloom.llm.log_bilinear import Learner, LogBilinear
 from orderloom.llm.ragged import as_lists, bytes_of, list_sums, offsets_of, owners
 from orderloom.llm.tasks import Batches, batch_function, map_batches, map_groups
 from orderloom.llm.words import StretchHasher, Words, count_words, most_frequent, split_words
+from orderloom.operators.joins import join_evenly
 from orderloom.sources.scratch import materialize
 
 END_WORD, END_SYMBOL = "", 0
@@ -146,8 +148,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     partial = map_batches(texts_of(docs), lambda batches: map(scorer.value.score, batches), PARTIAL_SCORES)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     corrections = (
-        partial.select("row", F.inline("rare"))
-        .join(model.counts, "word")
+        join_evenly(partial.select("row", F.inline("rare")), model.counts, ["word"], ["row"])
         .groupBy("row")
         .agg(F.sum("repeats").alias("found"), F.expr("sum(repeats * log10(2 * count + 1)) AS gain"))
     )

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -9,7 +10,8 @@ import pytest
 
 from orderloom.llm import duckdb_sql, lm_scoring, queries
 from orderloom.llm.log_bilinear import Learner, LogBilinear
-from tests.compare import assert_matches, rows_of
+from orderloom.operators.joins import SALT
+from tests.compare import assert_matches, plan_of, rows_of
 from tests.llm.corpus import VOCABULARY, documents, odd_rows, prose, sample_table, stated
 
 
@@ -73,6 +75,14 @@ def test_odd_rows_score_the_same_whether_words_are_broadcast_or_joined(spark, od
         assert row == pytest.approx(other) and -math.inf < row[5] < 0
 
 
+def test_a_word_that_is_rare_in_training_and_in_every_scored_text_is_salted(spark, like_a_cluster, written_plans):
+    model = lm_scoring.train_language_model(documents(spark, [(1, "common common seldom")]), listed_words=1)
+    scores = lm_scoring.score_texts(documents(spark, [(key, "seldom unseen") for key in range(5000)]), model)
+    base = math.log10(1.5 / 6 * 0.5 / 6 * 1.5 / 6)
+    assert rows_of(scores.groupBy("n_known", "base_score").count()) == [(2, pytest.approx(base), 5000)]
+    assert re.search(rf"hashpartitioning\(word#\d+, {SALT}#", plan_of(scores))
+
+
 def test_a_model_of_nothing_knows_no_word(odd_docs, no_docs):
     model = lm_scoring.train_language_model(no_docs)
     scores = lm_scoring.score_texts(odd_docs, model).collect()
