@@ -52,8 +52,13 @@ class Vocabulary:
     own_symbols: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count if it is listed, else 0."""
-        rank = pc.index_in(words.cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
+        """For distinct words: each one's symbol, and its count if it is listed, else 0.
+
+        The list is searched for in `words`, not the reverse, because each call hashes the searched side anew.
+        """
+        places = pc.index_in(self.words, words.cast(self.words.type))
+        rank = np.full(len(words), len(self.words))
+        rank[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         data, offsets = bytes_of(words)
         starts = np.maximum(offsets[:-1], offsets[1:] - ENDING_BYTES)
         shared = self.own_symbols + StretchHasher(data).buckets(starts, offsets[1:], ENDING_BITS)

@@ -17,6 +17,7 @@ SHARING_NOISE = 64
 STEP_SIZES = (256, 8192)
 LEARNING_RATE = 0.25
 SCORED_AT_ONCE = 1024
+SAFE_EXPONENT = 90
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class LogBilinear:
 
     def predict(self, stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each place: the symbols before it, their vectors side by side, and the predicted vector."""
-        before = stream[places[:, None] - np.arange(1, self.context + 1)]
+        before = np.column_stack([stream.take(places - distance) for distance in range(1, self.context + 1)])
         seen = self.inputs.take(before, axis=0).reshape(len(places), -1)
         predicted = seen @ self.positions
         predicted[:, -1] = 1
@@ -73,22 +74,31 @@ class LogBilinear:
             for start in range(0, len(rows), SCORED_AT_ONCE):
                 block = rows[start : start + SCORED_AT_ONCE]
                 predicted = self.predict(stream, places[block])[2].T
-                of_class = _log_softmax(class_table @ predicted, number)
-                result[block] = of_class + _log_softmax(member_table @ predicted, member_of[block])
-        return result
+                of_class = _log2_softmax(class_table, predicted, number)
+                result[block] = of_class + _log2_softmax(member_table, predicted, member_of[block])
+        return result * np.log(2)
 
 
 def _with_prior(vectors: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The outcomes' vectors with their log-shares in the bias, scaled to give logits in base 2."""
     table = vectors.copy()
     table[:, -1] += np.log(np.maximum(shares, 1e-30))
-    return table
+    return table / np.float32(np.log(2))
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column, the log of the chosen row's share. Overwrites `logits`."""
-    logits -= logits.max(axis=0)
+def _log2_softmax(table: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each column of `predicted`, the log2 of the chosen outcome's share among all in `table`.
+
+    Logits of a model trained by contrast are nearly normalised already, so their powers are summed as they are. Only
+    the columns whose sum leaves the safe range of single precision are summed again, as logarithms.
+    """
+    logits = table @ predicted
     picked = logits[chosen, np.arange(logits.shape[1])]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+    with np.errstate(all="ignore"):
+        totals = np.log2(np.ones(len(table), np.float32) @ np.exp2(logits, out=logits))
+    if (unsafe := ~(np.abs(totals) < SAFE_EXPONENT)).any():
+        totals[unsafe] = np.logaddexp2.reduce(table @ predicted[:, unsafe], dtype=np.float64)
+    return picked - totals
 
 
 class Learner:
@@ -98,6 +108,10 @@ class Learner:
         self.model, self.symbols_seen = start.with_weights(start.weights), 0
         self._gradient = start.with_weights(np.zeros_like(start.weights))
         self._squares = np.ones(len(start.weights), np.float32)
+        self._moved = np.zeros(len(start.weights), bool)
+        # Read as one complex number, two neighbouring components are added in one go.
+        cells = self._gradient.weights.view(np.float32 if start.weights.shape[1] % 2 else np.complex64)
+        self._cells, self._cells_of_row = cells.reshape(-1), np.arange(cells.size).reshape(cells.shape)
         self._random = np.random.default_rng(seed)
 
     def learn(self, stream: np.ndarray, places: np.ndarray) -> None:
@@ -119,8 +133,11 @@ class Learner:
         error = self._contrast(predicted, true, noise)
         error += self._contrast(predicted, first_class + true // CLASS_SIZE, first_class + noise // CLASS_SIZE)
         error[:, -1] = 0
-        self._gradient.positions[:] = seen.T @ error
-        _add_rows(self._gradient.inputs, before, error @ self.model.positions.T)
+        # Products of one group's size stay in the processor's cache.
+        seen, error = (rows.reshape(len(noise), SHARING_NOISE, -1) for rows in (seen, error))
+        self._gradient.positions[:] = (seen.mT @ error).sum(axis=0)
+        self._moved[-len(self.model.positions) :] = True
+        self._add_rows(before, error @ self.model.positions.T.copy())
 
     def _contrast(self, predicted: np.ndarray, true: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Note the gradient of the outcomes' vectors and return that of `predicted`.
@@ -130,24 +147,27 @@ class Learner:
         true_vectors, noise_vectors = self.model.outcomes.take(true, axis=0), self.model.outcomes.take(noise, axis=0)
         grouped = predicted.reshape(len(noise), SHARING_NOISE, -1)
         true_error = _chance_of_truth(np.einsum("ij,ij->i", predicted, true_vectors))[:, None] - 1
-        noise_error = _chance_of_truth(grouped @ noise_vectors.mT)
-        _add_rows(self._gradient.outcomes, true, true_error * predicted)
-        _add_rows(self._gradient.outcomes, noise, noise_error.mT @ grouped)
+        noise_error = _chance_of_truth(grouped @ noise_vectors.mT.copy())
+        first_outcome = len(self.model.inputs)
+        self._add_rows(first_outcome + true, true_error * predicted)
+        self._add_rows(first_outcome + noise, noise_error.mT @ grouped)
         return true_error * true_vectors + (noise_error @ noise_vectors).reshape(predicted.shape)
 
+    def _add_rows(self, rows: np.ndarray, values: np.ndarray) -> None:
+        """Add `values` to `rows` of the gradient, which repeat. Adding by cell is far faster than by row."""
+        cells = self._cells_of_row.take(rows, axis=0).ravel()
+        np.add.at(self._cells, cells, values.ravel().view(self._cells.dtype))
+        self._moved[rows] = True
+
     def _descend(self) -> None:
-        gradient, weights = self._gradient.weights, self.model.weights
-        self._squares += np.einsum("ij,ij->i", gradient, gradient)
-        gradient *= (LEARNING_RATE / np.sqrt(self._squares))[:, None]
-        weights -= gradient
-        gradient.fill(0)
+        """Only the rows that have a gradient are visited; a step meets few of the symbols."""
+        rows = np.flatnonzero(self._moved)
+        gradient = self._gradient.weights.take(rows, axis=0)
+        self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
+        gradient *= (LEARNING_RATE / np.sqrt(self._squares[rows]))[:, None]
+        self.model.weights[rows] = self.model.weights.take(rows, axis=0) - gradient
+        self._gradient.weights[rows], self._moved[rows] = 0, False
 
 
 def _chance_of_truth(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * (scores - np.float32(np.log(NOISE_SAMPLES))))
-
-
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`table[rows] += values` where rows repeat. Adding to the flat table is many times faster than by row."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), values.ravel())

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm import duckdb_sql, lm_scoring, queries
-from orderloom.llm.log_bilinear import Learner, LogBilinear
+from orderloom.llm.log_bilinear import CLASS_SIZE, Learner, LogBilinear
 from orderloom.operators.joins import SALT
 from tests.compare import assert_matches, plan_of, rows_of
 from tests.llm.corpus import VOCABULARY, documents, odd_rows, prose, sample_table, stated
@@ -24,10 +24,11 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), b" end"]
 
 
-def test_contrastive_learning_finds_the_true_probabilities_and_they_add_up_to_one():
+@pytest.mark.parametrize("dimensions", [15, 16])
+def test_contrastive_learning_finds_the_true_probabilities_and_they_add_up_to_one(dimensions):
     generator = np.random.default_rng(0)
     stream = np.cumsum(generator.choice([1, 2], 150_000, p=[0.8, 0.2])) % 6 * 50
-    learner = Learner(LogBilinear.untrained(np.bincount(stream) + 0.5, 16, context=2, seed=0), [0])
+    learner = Learner(LogBilinear.untrained(np.bincount(stream) + 0.5, dimensions, context=2, seed=0), [0])
     learner.learn(stream, np.arange(2, len(stream)))
     continuations = np.array([[0, 50, symbol] for symbol in range(251)]).ravel()
     chances = np.exp(learner.model.log_probabilities(continuations, np.arange(2, len(continuations), 3)))
@@ -35,6 +36,21 @@ def test_contrastive_learning_finds_the_true_probabilities_and_they_add_up_to_on
     assert chances[[100, 150]] == pytest.approx([0.8, 0.2], abs=0.06)
 
 
+@pytest.mark.parametrize("scale", [0.3, 4])
+def test_probabilities_equal_two_plain_softmaxes_even_if_logits_are_huge(scale):
+    generator = np.random.default_rng(0)
+    model = LogBilinear.untrained(generator.random(3 * CLASS_SIZE), 5, context=2, seed=0)
+    model = model.with_weights(generator.normal(0, scale, model.weights.shape))
+    stream, places = generator.integers(3 * CLASS_SIZE, size=300), np.arange(2, 300)
+    members, expected = model.unigram.reshape(3, -1), []
+    for symbol, predicted in zip(stream[places], model.predict(stream, places)[2].astype(np.float64)):
+        logits = model.outcomes @ predicted + np.log(np.append(members, members.sum(axis=1)))
+        number, member = divmod(symbol, CLASS_SIZE)
+        choices = (logits[-3:], number), (logits[number * CLASS_SIZE :][:CLASS_SIZE], member)
+        expected.append(sum(options[chosen] - np.logaddexp.reduce(options) for options, chosen in choices))
+    assert model.log_probabilities(stream, places) == pytest.approx(expected, rel=1e-4, abs=1e-3)
+
+
 def test_averaged_learners_prefer_the_word_order_of_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_LEARNER", 10_000)
     monkeypatch.setattr(lm_scoring, "LEARNERS_PER_SUM", 2)
