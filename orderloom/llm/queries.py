@@ -85,12 +85,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by the rules, or else by a classifier that learns from what they decide."""
+def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Allow or block every page's URL: by the rules, or else by a classifier that learns from what they decide.
+
+    `rules_path` is a Parquet table of (verdict, host, path), of any size, to use in place of `URL_RULES`.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    rules = spark.read.parquet(rules_path) if rules_path else URL_RULES
     unigram = train_unigram(on_all_cores(pages.select(F.col("html").alias("text"))), url_filter.UNWANTED_WORDS)
-    classifier = url_filter.train_url_classifier(url_filter.apply_rules(pages, URL_RULES), unigram)
-    return url_filter.judge_urls(pages, URL_RULES, classifier)
+    classifier = url_filter.train_url_classifier(url_filter.apply_rules(pages, rules), unigram)
+    return url_filter.judge_urls(pages, rules, classifier)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.segmentation import Unigram, names_in, segment_names
-from orderloom.operators.joins import listed_rows, look_up
+from orderloom.operators.joins import join_evenly, listed_rows, look_up
 from orderloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,6 +41,9 @@ class Rule(NamedTuple):
     path: str
 
 
+Rules = Sequence[Rule] | DataFrame
+
+
 class UrlClassifier(NamedTuple):
     """Multinomial naive Bayes as log-odds for blocking: of the prior, and in a table of (word, evidence)."""
 
@@ -49,15 +52,20 @@ class UrlClassifier(NamedTuple):
     evidence: DataFrame
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """Add host, path, and the rule and verdict of the longest rule that fits, or nulls if none does.
 
     The host runs from the first `://` to `/`, `?` or `#`, with A-Z lower-cased, and the path from there to `?` or
     `#`. A null url, or one without `://`, has both empty. Between rules of one length the longer host wins, then
     block. Every row gives one row, and columns with the added names are replaced.
+
+    A list of rules becomes one expression, which suits up to some hundreds. A block list of any size is passed as a
+    table with the columns of `Rule`, and joined; its rows that hold a null are ignored.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     parted = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
+    if isinstance(rules, DataFrame):
+        return _join_rules(parted.drop("rule", "verdict"), rules)
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
 
     def first_fitting(values: Iterable[str]) -> Column:
@@ -94,7 +102,7 @@ def train_url_classifier(
     return UrlClassifier(unigram, math.log((urls[BLOCK] + 1) / (urls[ALLOW] + 1)), evidence)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier, threshold: float = 0.9) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, classifier: UrlClassifier, threshold: float = 0.9) -> DataFrame:
     """(page_id, host, path, rule, verdict, block_probability): `apply_rules`, with the classifier deciding the rest.
 
     A URL is blocked above `threshold`, not at it. The default is high so that sharing a suffix and a folder name with
@@ -118,6 +126,27 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifie
     return scored.drop("row", "evidence")
 
 
+def _join_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each domain of a URL fetches the lengths of its rules' paths, and the URL's prefixes of them are looked up.
+
+    So a URL never meets all the rules of its host, however many they are.
+    """
+    rules = rules.select(*Rule._fields).dropna().groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    rules, labels = materialize(rules, "url-rules"), "size(split(host, '[.]'))"
+    most_labels = rules.selectExpr(f"coalesce(max({labels}), 1)").first()[0]
+    urls = pages.select(F.monotonically_increasing_id().alias("row"), "host", "path", F.struct("*").alias("page"))
+    urls = materialize(urls, "urls")
+
+    domains = urls.selectExpr("row", "host", "path", f"explode(sequence(1, least({labels}, {most_labels}))) AS labels")
+    domains = domains.selectExpr("row", "substring_index(host, '.', -labels) AS host", "path")
+    lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    prefixes = join_evenly(domains, lengths, ["host"], ["row"]).withColumn("length", F.explode("lengths"))
+    prefixes = prefixes.where("length <= length(path)").selectExpr("row", "host", "left(path, length) AS path")
+    fitting = join_evenly(materialize(prefixes, "url-prefixes"), rules, ["host", "path"], ["row"])
+    longest = F.expr("max(struct(length(host || path), length(host), verdict, host || path AS rule)) AS best")
+    return urls.join(fitting.groupBy("row").agg(longest), "row", "left").select("page.*", "best.rule", "best.verdict")
+
+
 def _fits(rule: Rule) -> Column:
     return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -9,6 +10,7 @@ from orderloom.llm import duckdb_sql, queries, url_filter
 from orderloom.llm.segmentation import cheapest_split, segment_names, train_unigram
 from orderloom.llm.url_filter import ALLOW, BLOCK, UNWANTED_WORDS, Rule
 from tests.compare import assert_matches, rows_of
+from tests.costs import measured
 from tests.llm.corpus import documents, sample_table, stated
 
 # All addresses are made up.
@@ -32,6 +34,15 @@ def pages(spark, urls):
     return spark.createDataFrame(rows, "page_id long, url string, host int, rule int, row int")
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules), "verdict string, host string, path string")
+
+
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    return list if request.param == "list" else partial(rule_table, spark)
+
+
 @pytest.fixture(scope="module")
 def unigram(spark):
     text = "<p class='zzz'>Free garden tools, best prize draw; win a net.</p> " * 20
@@ -55,14 +66,23 @@ def test_names_are_split_into_the_words_of_the_corpus_however_rare(spark, unigra
     assert rows_of(segment_names(names, unigram), "words") == [(words,) for words in splits]
 
 
-def test_the_longest_fitting_rule_decides(spark):
-    ruled = url_filter.apply_rules(pages(spark, RULED), queries.URL_RULES)
+def test_the_longest_fitting_rule_decides(spark, given_as):
+    ruled = url_filter.apply_rules(pages(spark, RULED), given_as(queries.URL_RULES))
     assert {row[0]: row[1:] for row in rows_of(ruled, "url", "host", "path", "rule", "verdict")} == RULED
 
 
-def test_between_equal_rules_block_wins(spark):
-    ruled = url_filter.apply_rules(pages(spark, ["x://a.net/"]), [Rule(ALLOW, "net", "/"), Rule(BLOCK, "net", "/")])
-    assert rows_of(ruled, "verdict") == [(BLOCK,)]
+def test_between_equal_rules_block_wins_and_no_rules_decide_nothing(spark, given_as):
+    for rules, verdict in ([Rule(ALLOW, "net", "/"), Rule(BLOCK, "net", "/")], BLOCK), ([], None):
+        assert rows_of(url_filter.apply_rules(pages(spark, ["x://a.net/"]), given_as(rules)), "verdict") == [(verdict,)]
+
+
+def test_the_urls_of_a_host_do_not_each_meet_all_its_rules(spark, like_a_cluster):
+    rules = spark.range(0, 40_000, 2).selectExpr("'block' AS verdict", "'hot.net' AS host", "'/' || id || '/' AS path")
+    urls = spark.range(10_000).selectExpr("id", "'x://www.hot.net/' || id || '/page' AS url")
+    with measured(spark) as cost:
+        ruled = url_filter.apply_rules(urls, rules.union(rule_table(spark, [(ALLOW, "net", None), (None, "net", "/")])))
+        assert rows_of(ruled, "id", "rule") == [(key, None if key % 2 else f"hot.net/{key}/") for key in range(10_000)]
+    assert cost.shuffled_rows < 300_000
 
 
 def test_the_classifier_is_naive_bayes_over_segmented_words(spark, unigram):
@@ -91,3 +111,11 @@ def test_the_job_follows_the_stated_rules_and_judges_the_rest(spark, large_sampl
     rest = judged.where("rule IS NULL").selectExpr("host RLIKE 'casino|bets|adult|pills|spam|ads' AS bad", "verdict")
     blocked = dict(rest.selectExpr("bad", "int(verdict = 'block') AS blocked").groupBy("bad").avg("blocked").collect())
     assert blocked[True] > 0.9 and blocked[False] < 0.1
+
+
+def test_the_job_takes_its_rules_from_a_stored_table(spark, tmp_path):
+    rows = [(1, "x://www.garden.net/a", None), (2, "x://example.org/es/", "<p>text</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rule_table(spark, [Rule(BLOCK, "garden.net", "")]).write.parquet(f"{tmp_path}/rules")
+    judged = queries.url_verdicts(spark, str(tmp_path), f"{tmp_path}/rules")
+    assert rows_of(judged, "page_id", "rule", "verdict") == [(1, "garden.net", BLOCK), (2, None, ALLOW)]
