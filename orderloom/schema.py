@@ -183,6 +183,14 @@ DELETE_REQUESTS = "delete_requests"
 MALFORMED_LINES = "err_malformed_lines"
 NULL_KEY_ROWS = "err_null_keys"
 WITHDRAWN_ROWS = "withdrawn_rows"
+RETIRED_PRODUCTS = "retired_products"
+SET_ASIDE_LINES = "set_aside_lines"
+
+# Staging, and the tables that staged rows are moved or copied to.
+STAGED_ROW_TABLES = (STAGING, NULL_KEY_ROWS, WITHDRAWN_ROWS)
+
+# Tables that go with another one, if they exist, when that is copied.
+COMPANION_TABLES = {RETIRED_PRODUCTS: PRODUCTS.table, SET_ASIDE_LINES: ORDER_LINES.table}
 
 _LINEAGE = "file_id bigint, record_id bigint, insert_date timestamp_ntz"
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import TableNotFound
-from orderloom.schema import SCHEMAS
+from orderloom.schema import COMPANION_TABLES, SCHEMAS
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.names import note_registration, quoted
 from orderloom.sources.scratch import scratch_folder
@@ -65,12 +65,14 @@ def output_store(spark: SparkSession, folder: str | None) -> TableStore:
 
 
 def branch(source: Tables, folder: str | None, *names: str) -> TableStore:
-    """An output store that starts with copies of the named tables, unless it has them already.
+    """An output store that starts with copies of the named tables and their companions, unless it has them already.
 
     A copy shares the source's files, so it takes no time or space. Changes go to new files in the store and
     leave the source untouched; the source must stay in place for as long as the copy uses it.
     """
     store = output_store(source.spark, folder)
     with store.change() as draft:
-        draft.tables.update({name: source.describe(name) for name in names if name not in draft})
+        copied = [name for name in names if name not in draft]
+        copied += [name for name, owner in COMPANION_TABLES.items() if owner in copied and name in source]
+        draft.tables.update({name: source.describe(name) for name in copied})
     return store

@@ -8,13 +8,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.ingest.staging import LAST_PURGED_ID
 from orderloom.operators.constraints import complete_rows, enforce
-from orderloom.operators.joins import stack
-from orderloom.schema import CUSTOMERS, ENTITIES, FOREIGN_KEYS, ORDER_LINES, ORDERS, PRODUCTS, Entity
+from orderloom.operators.joins import broadcast_if_few, join_evenly, stack
+from orderloom.schema import (
+    CUSTOMERS,
+    ENTITIES,
+    FOREIGN_KEYS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    STAGED_ROW_TABLES,
+    STAGING,
+    Entity,
+)
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import Draft, Snapshot, TableStore
 from orderloom.warehouse.keys import retire_keys
+from orderloom.warehouse.renames import under_current_names
 from orderloom.warehouse.tables import Warehouse
 
 _REQUESTABLE = (CUSTOMERS, ORDERS, PRODUCTS)
@@ -30,25 +42,75 @@ def delete_requested(requests: DataFrame, store: TableStore) -> DataFrame:
     Returns table_name, row_key and cause ('requested' or 'cascade') of each removed row.
     """
     with store.change() as draft:
-        before = Warehouse.of(draft.read)
-        removed: dict[Entity, DataFrame] = {}
-        for level in _PARENTS_FIRST:
-            steps = (partial(_removed_keys, before[entity], entity, requests, removed) for entity in level)
-            removed |= zip(level, run_together(store.spark, *steps))
-
-        def write_survivors(entity: Entity) -> None:
-            retire_keys(draft, entity)
-            draft.replace(entity.table, before[entity].join(removed[entity], entity.primary_key, "left_anti"))
-
-        run_together(store.spark, *(partial(write_survivors, entity) for entity in ENTITIES))
-        after = Warehouse.of(draft.read)
-        enforce({key.name: after[key.child].join(removed[key.parent], key.column, "left_semi") for key in FOREIGN_KEYS})
+        removed = _delete(requests, draft)
     return stack(
         keys.selectExpr(f"'{entity.name}' AS table_name", f"string({entity.primary_key}) AS row_key", "cause")
         for entity, keys in removed.items()
     )
 
 
+def purge_requested(requests: DataFrame, store: TableStore) -> DataFrame:
+    """Do what `delete_requested` does and, in the same step, remove the staged rows that would bring it all back.
+
+    Orders and products are named by keys that only the warehouse can resolve, so this must come instead of a plain
+    deletion, not after it. A customer's rows go even if none has been loaded yet, and a product's also under its
+    retired names. Quarantined and withdrawn rows are purged like staged ones; malformed lines, having no fields, stay.
+
+    Returns table_name, id, file_id and cause ('customers', else 'orders', else 'products') of each purged row.
+    """
+    with store.change() as draft:
+        steps = (partial(_natural_keys, requests, draft, entity) for entity in _REQUESTABLE)
+        named = dict(zip(_REQUESTABLE, run_together(store.spark, *steps)))
+        tables = [table for table in STAGED_ROW_TABLES if table == STAGING or table in draft]
+        purged = stack(run_together(store.spark, *(partial(_purge, draft, table, named) for table in tables)))
+        last_id = F.greatest(F.max("id"), F.lit(draft.marks.get(LAST_PURGED_ID)))
+        draft.marks[LAST_PURGED_ID] = purged.agg(last_id).first()[0]
+        _delete(requests, draft)
+    return purged
+
+
+def _natural_keys(requests: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
+    """The distinct natural keys that the requests name."""
+    keys = complete_rows(requests, [entity.primary_key]).select(entity.primary_key).distinct()
+    if entity.has_surrogate:
+        keys = tables.read(entity.table).join(keys, entity.primary_key, "left_semi")
+    return materialize(keys.select(*entity.natural_key), "requested")
+
+
+def _purge(draft: Draft, table: str, named: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Only keys meet the requests. Whole rows are then matched by their id, which has no hot value."""
+    rows = draft.read(table)
+
+    def reached(entity: Entity) -> DataFrame:
+        keys = rows.select("id", "file_id", *entity.natural_key)
+        keys = under_current_names(keys, draft) if entity is PRODUCTS else keys
+        return join_evenly(keys, named[entity], entity.natural_key, ["id"]).withColumn("cause", F.lit(entity.name))
+
+    purged = stack(map(reached, named)).groupBy("id", "file_id").agg(F.min("cause").alias("cause"))
+    purged = materialize(purged, "purged")
+    if count := purged.count():
+        draft.replace(table, rows.join(broadcast_if_few(purged.select("id"), count), "id", "left_anti"))
+    return purged.select(F.lit(table).alias("table_name"), "*")
+
+
+def _delete(requests: DataFrame, draft: Draft) -> dict[Entity, DataFrame]:
+    """Rewrite the four tables, and return the `_removed_keys` of each."""
+    before = Warehouse.of(draft.read)
+    removed: dict[Entity, DataFrame] = {}
+    for level in _PARENTS_FIRST:
+        steps = (partial(_removed_keys, before[entity], entity, requests, removed) for entity in level)
+        removed |= zip(level, run_together(draft.spark, *steps))
+
+    def write_survivors(entity: Entity) -> None:
+        retire_keys(draft, entity)
+        draft.replace(entity.table, before[entity].join(removed[entity], entity.primary_key, "left_anti"))
+
+    run_together(draft.spark, *(partial(write_survivors, entity) for entity in ENTITIES))
+    after = Warehouse.of(draft.read)
+    enforce({key.name: after[key.child].join(removed[key.parent], key.column, "left_semi") for key in FOREIGN_KEYS})
+    return removed
+
+
 def _removed_keys(
     rows: DataFrame, entity: Entity, requests: DataFrame, removed: Mapping[Entity, DataFrame]
 ) -> DataFrame:

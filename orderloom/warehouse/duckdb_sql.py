@@ -148,6 +148,19 @@ UNION ALL SELECT 'order_lines', id::VARCHAR, 'cascade' FROM dw_order_lines
 WHERE der_order_id IN (SELECT k FROM orders) OR der_product_id IN (FROM products)
 """
 
+PURGE_DELETED_ROWS = """
+WITH orders AS (FROM dw_orders SEMI JOIN delete_requests USING (der_order_id)),
+products AS (FROM dw_products SEMI JOIN delete_requests USING (der_product_id))
+SELECT 'stg_orders' AS table_name, id, s.file_id,
+       CASE WHEN s.customer_id IN (SELECT customer_id FROM delete_requests) THEN 'customers'
+            WHEN der_order_id IS NOT NULL THEN 'orders'
+            WHEN der_product_id IS NOT NULL THEN 'products' END AS cause
+FROM stg_orders s
+LEFT JOIN orders USING (order_id, customer_id, order_date)
+LEFT JOIN products USING (product_id, product_name)
+WHERE cause IS NOT NULL
+"""
+
 LOAD_SHIPMENTS = """
 SELECT min(id) AS shipment_id, order_id, ship_date, ship_mode, ship_cost,
        count(*) AS line_count, sum(quantity)::BIGINT AS total_quantity
@@ -241,13 +254,16 @@ WITH {LATEST_ROWS}, withdrawn AS (SELECT DISTINCT file_id FROM stg_orders ORDER
 SELECT table_name, {LINE_KEY}, action, old_record_id, record_id, file_id FROM ({_ROLLED_BACK})
 """
 
-CONSOLIDATE_PRODUCTS = """
-WITH sold AS (
+_SURVIVORS = """
+sold AS (
     SELECT der_product_id FROM dw_order_lines JOIN dw_orders USING (der_order_id) JOIN dw_customers USING (customer_id)
 ), survivors AS (
     SELECT DISTINCT ON (product_id) product_id, der_product_id, product_name
     FROM dw_products ORDER BY der_product_id IN (FROM sold) DESC, der_product_id DESC
-), lines AS (
+)"""
+
+CONSOLIDATE_PRODUCTS = f"""
+WITH {_SURVIVORS}, lines AS (
     SELECT id, der_order_id, l.der_product_id AS old_product_key, s.der_product_id, s.product_name, sale_amt,
            max(id) OVER (PARTITION BY der_order_id, s.der_product_id) AS kept_id
     FROM dw_order_lines l JOIN dw_products p USING (der_product_id) JOIN survivors s ON s.product_id = p.product_id
@@ -256,6 +272,27 @@ SELECT * EXCLUDE (kept_id), if(id = kept_id, 'moved', 'set_aside') AS action, ke
 FROM lines WHERE id != kept_id OR old_product_key != der_product_id
 """
 
+_MERGE_OF_RENAMED_ROWS = (
+    MERGE_INTO_WAREHOUSE.replace("stg_orders", "renamed")
+    .replace("dw_products", "survivors")
+    .replace("dw_order_lines", "kept_lines")
+)
+
+MERGE_AFTER_CONSOLIDATION = f"""
+WITH {_SURVIVORS}, successors AS (
+    SELECT p.der_product_id, product_id, p.product_name, s.der_product_id AS new_key, s.product_name AS new_name
+    FROM dw_products p JOIN survivors s USING (product_id)
+), kept_lines AS (
+    SELECT der_order_id, coalesce(new_key, l.der_product_id) AS der_product_id,
+           max(id) AS id, arg_max_null(sale_amt, id) AS sale_amt
+    FROM dw_order_lines l LEFT JOIN successors USING (der_product_id) GROUP BY 1, 2
+), renamed AS (
+    SELECT s.* REPLACE (coalesce(new_name, s.product_name) AS product_name)
+    FROM stg_orders s LEFT JOIN successors USING (product_id, product_name)
+)
+FROM ({_MERGE_OF_RENAMED_ROWS})
+"""
+
 # Each table's key as stored, and its compared columns.
 _AUDITED = {
     "customers": ("s.customer_id", "customer_name segment market"),

@@ -18,6 +18,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Draft, Snapshot
 from orderloom.warehouse.integrity import key_checks
 from orderloom.warehouse.keys import Extent, checked_extent, last_key, note_checked
+from orderloom.warehouse.renames import under_current_names
 from orderloom.warehouse.tables import latest_versions, with_parent_keys
 
 AUDIT_COLUMNS = {
@@ -37,11 +38,12 @@ def find_changes(
 
     A change has the table's columns as they will be, audit fields included, and its `action`. The values it
     replaces are in `stored_<column>`, for the primary key and each attribute. A known key is 'updated' even if no
-    value differs, and keeps its surrogate key and its insert audit.
+    value differs, and keeps its surrogate key and its insert audit. A retired product name means its survivor.
     """
+    renamed = under_current_names(staged, tables) if PRODUCTS in entities else staged
 
     def changes_to(entity: Entity) -> DataFrame:
-        incoming = latest_versions(staged, entity)
+        incoming = latest_versions(renamed if entity in (PRODUCTS, ORDER_LINES) else staged, entity)
         if entity is ORDER_LINES:
             incoming = with_parent_keys(incoming, changes[ORDERS], changes[PRODUCTS])
         return _match(incoming, tables, entity, run)

@@ -19,6 +19,7 @@ from orderloom.schema import (
     ORDER_LINES,
     ORDERS,
     PRODUCTS,
+    STAGED_ROW_TABLES,
     STAGING,
     WAREHOUSE_TABLES,
     WITHDRAWN_ROWS,
@@ -29,7 +30,7 @@ from orderloom.sources.catalog import run_sql
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import branch, open_tables, output_store, read_table
 from orderloom.warehouse import corrections, integrity, preview
-from orderloom.warehouse.deletion import delete_requested
+from orderloom.warehouse.deletion import delete_requested, purge_requested
 from orderloom.warehouse.load import FullLoad, load_tables
 from orderloom.warehouse.merge import AUDIT_COLUMNS, apply_changes, find_changes, merge_staged_rows
 from orderloom.warehouse.shipments import cost_overcount, shipment_links, shipments, shipped_lines
@@ -163,6 +164,16 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     return delete_requested(tables.read(DELETE_REQUESTS), branch(tables, output_dir, *WAREHOUSE_TABLES))
 
 
+def purge_deleted_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry out the delete requests on a copy of the warehouse and of staging, and list the staged rows removed.
+
+    Use it instead of `cascade_delete` where no later full load may bring the deleted rows back.
+    """
+    tables = open_tables(spark, data_dir)
+    store = branch(tables, output_dir, *WAREHOUSE_TABLES, *(name for name in STAGED_ROW_TABLES if name in tables))
+    return purge_requested(tables.read(DELETE_REQUESTS), store)
+
+
 def roll_back_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_id: int | None = None
 ) -> DataFrame:
@@ -185,6 +196,20 @@ def consolidate_products(spark: SparkSession, data_dir: str, output_dir: str | N
     return corrections.consolidate(branch(open_tables(spark, data_dir), output_dir, *WAREHOUSE_TABLES))
 
 
+def merge_after_consolidation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
+    """Consolidate the products of a copy of the warehouse, then merge staging into it and count the changes.
+
+    Rows under a retired name update its survivor and the survivor's lines. A name never seen makes a new product.
+    """
+    tables = open_tables(spark, data_dir)
+    store = branch(tables, output_dir, *WAREHOUSE_TABLES)
+    corrections.consolidate(store)
+    with store.change() as draft:
+        return merge_staged_rows(tables.read(STAGING), draft, run or Run())
+
+
 def audit_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try a merge without making it: write and return every stored value that staging would overwrite."""
     tables = open_tables(spark, data_dir)

@@ -9,11 +9,18 @@ from orderloom.ingest.queries import quarantine_null_ids
 from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
 from orderloom.reports.refresh import STORED_MARKET_MONTHS
-from orderloom.schema import ENTITIES, NULL_KEY_ROWS, ORDER_LINES, STAGING, WITHDRAWN_ROWS
+from orderloom.schema import (
+    ENTITIES,
+    NULL_KEY_ROWS,
+    ORDER_LINES,
+    RETIRED_PRODUCTS,
+    SET_ASIDE_LINES,
+    STAGING,
+    WITHDRAWN_ROWS,
+)
 from orderloom.sources.store import Draft
 from orderloom.sources.tables import read_table
 from orderloom.warehouse import queries as warehouse
-from orderloom.warehouse.corrections import RETIRED_PRODUCTS, SET_ASIDE_LINES
 from tests.builders import feed_line, frame, staged_row, write_files, write_tables
 from tests.compare import rows_of
 
@@ -162,3 +169,38 @@ def test_consolidation_keeps_every_line_once_and_can_be_repeated(spark, store, o
     assert done.read(RETIRED_PRODUCTS).join(after, "der_product_id").count() == before.count() - after.count()
     assert warehouse.consolidate_products(spark, odd_dir, store.root).isEmpty()
     assert store.current().version == done.version
+
+
+def test_a_retired_name_means_its_survivor_until_the_next_full_load(spark, store, tables, tmp_path):
+    def lines(folder=store.root):
+        return rows_of(read_table(spark, folder, ORDER_LINES.table), "der_product_id", "sale_amt")
+
+    first = [staged_row(1, sales=1.0), staged_row(2, order_id="O2", product_name="Oak desk", sales=2.0)]
+    corrected, copy = staged_row(3, file_id=2, sales=9.0), str(tmp_path / "copy")
+    with store.change() as draft:
+        draft.replace(STAGING, frame(spark, [*first, corrected]))
+    warehouse.load_warehouse(spark, tables(stg_orders=first), store.root)
+    warehouse.merge_after_consolidation(spark, tables(stg_orders=[corrected]), store.root)
+    assert lines() == [(2, 2.0), (2, 9.0)]
+    warehouse.merge_into_warehouse(spark, store.root, copy)
+    assert lines(copy) == lines()
+    warehouse.roll_back_file(spark, store.root, store.root, file_id=2)
+    assert lines() == [(2, 1.0), (2, 2.0)]
+    purged = warehouse.purge_deleted_rows(spark, tables(delete_requests=[(1, None, None, 2)]), store.root)
+    assert rows_of(purged, "table_name", "id") == [(STAGING, 1), (STAGING, 2), (WITHDRAWN_ROWS, 3)]
+    warehouse.load_warehouse(spark, store.root, store.root)
+    assert RETIRED_PRODUCTS not in store.current() and lines() == []
+
+
+def test_purged_rows_leave_every_table_and_their_ids_are_not_given_out_again(spark, store, tables, tmp_path):
+    def load(name, *lines):
+        load_new_files(spark, write_files(tmp_path / "in", {name: list(lines)}), store.root)
+
+    load("1", feed_line(), feed_line(customer_id="C2"), feed_line(customer_id="C2", order_id=""))
+    requests = tables(delete_requests=[(1, "C2")])
+    purged = warehouse.purge_deleted_rows(spark, requests, store.root)
+    assert rows_of(purged, "table_name", "id") == [(NULL_KEY_ROWS, 3), (STAGING, 2), (STAGING, 3)]
+    assert warehouse.purge_deleted_rows(spark, requests, store.root).isEmpty()
+    load("2", feed_line(customer_id="C3"))
+    assert rows_of(store.read("dw_customers"), "customer_id", "record_id") == [("C1", 1), ("C3", 4)]
+    assert [rows_of(store.read(table), "id") for table in (STAGING, NULL_KEY_ROWS)] == [[(1,), (4,)], []]
