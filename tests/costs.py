@@ -21,7 +21,7 @@ class Cost:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Cost]:
     """Yield a cost that is filled in when the block ends."""
-    log, cost = next(Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")), Cost()
+    log, cost = next(Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")), Cost()
     _await_events(spark)
     start = log.stat().st_size
     yield cost
