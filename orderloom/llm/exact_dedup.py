@@ -1,7 +1,8 @@
 """Exact duplicates by skew-safe combining: within a batch, within a salted digest group, then across the salts.
 
 A digest only says where a text is sent. Each of the three stages compares whole texts, so a collision of digests
-cannot join two different ones. A text crosses the network once; only the winners of salted groups move again.
+cannot join two different ones. A text whose digest no other row has needs no comparing and stays out of the shuffle.
+The others cross the network once; only the winners of salted groups move again.
 """
 
 from __future__ import annotations
@@ -19,26 +20,33 @@ from orderloom.llm.tasks import Batches, map_batches
 from orderloom.sources.scratch import materialize
 
 MAX_SALTED_DIGESTS = 50_000
+FILTER_WORDS = 1 << 21
 
 TextFunction = Callable[[Column], Column]
 
 
 def exact_duplicates(
-    docs: DataFrame, normalise: TextFunction | None = None, digest: TextFunction = F.xxhash64
+    docs: DataFrame,
+    normalise: TextFunction | None = None,
+    digest: TextFunction = F.xxhash64,
+    filter_words: int = FILTER_WORDS,
 ) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row. Of equal texts the largest doc_id is kept.
 
     Texts are compared whole, as they are or after `normalise`; a null text equals the empty one. Repeated rows each
     count and are each returned. A null doc_id loses to any other. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. `filter_words` bounds a broadcast and changes only how much is shuffled.
     """
     texts = texts_of(docs)
     if normalise:
         texts = texts_of(texts.withColumn("text", normalise(F.col("text"))))
-    local = map_batches(texts, _combine_in_batches, "text string, members array<bigint>")
+    repeated = _repeated_digests(texts, digest)
+    local = map_batches(texts, _combine_in_batches, "text string, members array<bigint>").withColumns(
+        {"digest": digest(F.col("text")), "winner": F.array_max("members"), "text_sha256": F.sha2("text", 256)}
+    )
     salted = (
-        local.withColumns({"digest": digest(F.col("text")), "winner": F.array_max("members")})
-        .join(F.broadcast(_salt_counts(texts, digest)), "digest", "left")
+        _without_lone_texts(local, repeated, filter_words)
+        .join(F.broadcast(_salt_counts(repeated, texts.count())), "digest", "left")
         .withColumn("salt", F.pmod(F.xxhash64("winner"), F.coalesce("salts", F.lit(1))))
     )
     merged = materialize(_combine_in_salts(salted), "copies")
@@ -57,19 +65,38 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, normalise: TextFunction | None = None) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, normalise: TextFunction | None = None, filter_words: int = FILTER_WORDS
+) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns. A repeated row stays once."""
-    return keep_documents(docs, exact_duplicates(docs, normalise))
+    return keep_documents(docs, exact_duplicates(docs, normalise, filter_words=filter_words))
+
+
+def _repeated_digests(texts: DataFrame, digest: TextFunction) -> DataFrame:
+    """(digest, count) for every digest that several rows have."""
+    counts = texts.groupBy(digest(F.col("text")).alias("digest")).count()
+    return materialize(counts.where("count > 1"), "repeated-digests")
+
+
+def _without_lone_texts(rows: DataFrame, repeated: DataFrame, words: int) -> DataFrame:
+    """All `rows`, with a null text where a filter of at most `words` longs shows that the digest is not repeated.
+
+    Each repeated digest sets one bit. A lone text that meets a set bit is shuffled in vain, and found to be alone.
+    That happens to about an eighth of them at eight repeated digests a word, and to nearly all at two hundred.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64("digest"), 6), F.lit(words)), "int(xxhash64(digest) & 63)"
+    marks = repeated.groupBy(word.alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS marks"))
+    marked = rows.withColumn("word", word).join(F.broadcast(marks), "word", "left")
+    return marked.withColumn("text", F.expr(f"if(getbit(marks, {bit}) = 1, text, NULL)")).drop("word", "marks")
 
 
-def _salt_counts(texts: DataFrame, digest: TextFunction) -> DataFrame:
+def _salt_counts(repeated: DataFrame, rows: int) -> DataFrame:
     """(digest, salts) for the digests with more than one in `MAX_SALTED_DIGESTS` rows, which bounds their number.
 
     The square root of a group's size leaves the same work to each salt and to combining the salts.
     """
-    share = max(1, texts.count() / MAX_SALTED_DIGESTS)
-    frequent = texts.groupBy(digest(F.col("text")).alias("digest")).count().where(F.col("count") > share)
-    return materialize(frequent.select("digest", F.ceil(F.sqrt("count")).alias("salts")), "salts")
+    frequent = repeated.where(F.col("count") > rows / MAX_SALTED_DIGESTS)
+    return frequent.select("digest", F.ceil(F.sqrt("count")).alias("salts"))
 
 
 def _combine_in_batches(batches: Batches) -> Batches:
@@ -93,11 +120,11 @@ def _combine_in_salts(salted: DataFrame) -> DataFrame:
         "digest",
         "salt",
         "members",
+        "text_sha256",
         F.rank().over(by_text).alias("variant"),
         F.max("winner").over(same_text).alias("salt_winner"),
         F.sum(F.size("members")).over(same_text).alias("salt_size"),
         F.when(goes_on, F.col("text")).alias("text"),
-        F.sha2("text", 256).alias("text_sha256"),
     )
 
 

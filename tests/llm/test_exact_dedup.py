@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from orderloom.llm import duckdb_sql, exact_dedup, queries
 from orderloom.llm.documents import texts_of
 from tests.compare import assert_matches, rows_of
-from tests.llm.corpus import documents, odd_rows, sample_table, stated
+from tests.costs import measured
+from tests.llm.corpus import documents, odd_rows, prose, sample_table, stated
 
 
 def by_comparing_all(rows):
@@ -26,11 +27,23 @@ def test_odd_rows_are_grouped_by_content_whatever_the_digest(odd_docs, digest):
 def test_a_text_with_a_third_of_the_rows_is_salted_and_still_one_group(spark, like_a_cluster, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
     docs = spark.range(2700, numPartitions=6).selectExpr("id AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text")
-    assert rows_of(exact_dedup._salt_counts(texts_of(docs), F.xxhash64), "salts") == [(30,)]
+    repeated = exact_dedup._repeated_digests(texts_of(docs), F.xxhash64)
+    assert rows_of(exact_dedup._salt_counts(repeated, 2700), "salts") == [(30,)]
     result = rows_of(exact_dedup.exact_duplicates(docs), "doc_id", "keep_id", "group_size")
     assert result == [(key, 2697, 900) if key % 3 == 0 else (key, key, 1) for key in range(2700)]
 
 
+def test_lone_texts_stay_out_of_the_shuffle_and_a_full_filter_changes_no_result(spark, like_a_cluster):
+    rows = [(key, prose(key % 300 if key < 600 else key, 500)) for key in range(3000)]
+    docs, results, shuffled = documents(spark, rows), [], []
+    for filter_words in (exact_dedup.FILTER_WORDS, 1):
+        with measured(spark) as cost:
+            results.append(rows_of(exact_dedup.exact_duplicates(docs, filter_words=filter_words)))
+        shuffled.append(cost.shuffled_bytes)
+    assert results[0] == results[1] == list(by_comparing_all(rows))
+    assert shuffled[0] < shuffled[1] / 2
+
+
 def test_texts_differ_unless_a_normaliser_makes_them_equal(spark):
     docs = documents(spark, [(1, "Same"), (2, "same"), (3, "same ")])
     assert rows_of(exact_dedup.exact_duplicates(docs), "keep_id") == [(1,), (2,), (3,)]
