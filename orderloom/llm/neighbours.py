@@ -39,7 +39,7 @@ class Quantizer:
     rotation: np.ndarray
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Add each vector's packed signs and the scalars that `bounds` needs."""
+        """Add each vector's packed signs and the scalars that `code_terms` needs."""
         vectors, bits = _matrix(batch["vector"], len(self.center)), self.rotation.shape[1]
         rotated = (vectors - self.center) @ self.rotation
         squares, spread = np.square(rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
@@ -49,25 +49,41 @@ class Quantizer:
         columns = [*batch.columns, codes, scale, error, vectors @ self.center]
         return pa.record_batch(columns, [*batch.column_names, "code", "scale", "error", "shift"])
 
-    def bounds(self, queries: np.ndarray, codes: pa.Table, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated inner product of each query with each coded vector, and how far off it is likely to be."""
+    def query_terms(self, queries: np.ndarray, confidence: float) -> np.ndarray:
+        """A row for each query. Its product with a row of `code_terms` is an upper bound on their inner product.
+
+        The last term of that product is how far off the estimate is likely to be, and the others are the estimate.
+        """
         centered = queries - self.center
+        reach = confidence * np.linalg.norm(centered, axis=1)
+        return np.column_stack([centered, np.ones(len(queries)), centered @ self.center, reach])
+
+    def code_terms(self, codes: pa.Table) -> np.ndarray:
+        """A row for each code, from its bits and scalars alone.
+
+        The signs are rotated back, once for all queries, so that the cost of a pair does not grow with the bits.
+        """
         bits = np.unpackbits(bytes_of(codes["code"].combine_chunks())[0]).reshape(len(codes), -1)
-        estimate = (centered @ self.rotation) @ (2.0 * bits - 1).T
-        estimate *= codes["scale"].to_numpy()
-        estimate += codes["shift"].to_numpy()
-        estimate += (centered @ self.center)[:, None]
-        return estimate, np.outer(confidence * np.linalg.norm(centered, axis=1), codes["error"].to_numpy())
+        scale, shift, error = (codes[name].to_numpy() for name in ("scale", "shift", "error"))
+        return np.column_stack([(2.0 * bits - 1) @ self.rotation.T * scale[:, None], shift, np.ones(len(codes)), error])
 
 
 class BitIndex(NamedTuple):
-    """A stored table of vec_id, vector and `CODES`, its number of rows, and the quantizer that made it."""
+    """A stored table of vec_id, vector, `CODES` and a unique slot, its number of rows, and its quantizer."""
 
     codes: DataFrame
     size: int
     quantizer: Quantizer
 
 
+class _Page(NamedTuple):
+    """Some queries or some rows of a shard, unpacked."""
+
+    ids: np.ndarray
+    originals: np.ndarray
+    terms: np.ndarray
+
+
 class _Hits(NamedTuple):
     query: np.ndarray
     vec_id: np.ndarray
@@ -87,7 +103,7 @@ def build_index(embeddings: DataFrame, code_bits: int = 256, seed: int = 0) -> B
     bits = 8 * math.ceil(max(code_bits, len(center)) / 8)
     quantizer = Quantizer(center, np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(center)))).Q.T)
     codes = map_batches(vectors, lambda batches: map(quantizer.encode, batches), f"{vectors.schema.toDDL()}, {CODES}")
-    return BitIndex(materialize(codes, "bit-codes"), size, quantizer)
+    return BitIndex(materialize(codes.withColumn("slot", F.monotonically_increasing_id()), "codes"), size, quantizer)
 
 
 def search(index: BitIndex, queries: DataFrame, k: int, confidence: float = 2.5) -> DataFrame:
@@ -104,12 +120,12 @@ def search(index: BitIndex, queries: DataFrame, k: int, confidence: float = 2.5)
     shards = math.ceil(index.size * len(quantizer.center) / VALUES_PER_SHARD)
     shards = max(shards, math.ceil(spark.sparkContext.defaultParallelism / blocks))
 
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
+    def tiled(rows: DataFrame, unique: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.hash(unique), F.lit(own_count)))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
-    query_tiles = tiled(asked, "block", blocks, "shard", shards).groupBy("block", "shard")
-    code_tiles = tiled(index.codes, "shard", shards, "block", blocks).groupBy("block", "shard")
+    query_tiles = tiled(asked, "vec_id", "block", blocks, "shard", shards).groupBy("block", "shard")
+    code_tiles = tiled(index.codes, "slot", "shard", shards, "block", blocks).groupBy("block", "shard")
     hits = query_tiles.cogroup(code_tiles).applyInArrow(
         lambda block, shard: _search_tile(block, shard, quantizer, k, confidence), HITS
     )
@@ -126,32 +142,33 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
-    found = []
+    width, pages, found = len(quantizer.center), [], []
+    for start in range(0, len(shard), CODES_AT_ONCE):
+        codes = shard.slice(start, CODES_AT_ONCE)
+        pages.append(_Page(codes["vec_id"].to_numpy(), _matrix(codes["vector"], width), quantizer.code_terms(codes)))
     for start in range(0, max(len(block), 1), QUERIES_AT_ONCE):
         queries = block.slice(start, QUERIES_AT_ONCE)
-        best = _scan(queries, shard, quantizer, k, confidence)
+        vectors = _matrix(queries["vector"], width)
+        best = _scan(_Page(queries["vec_id"].to_numpy(), vectors, quantizer.query_terms(vectors, confidence)), pages, k)
         found.append(pa.table([queries["vec_id"].take(best.query), *best[1:]], ["query_id", "vec_id", "score"]))
     return pa.concat_tables(found)
 
 
-def _scan(queries: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> _Hits:
+def _scan(queries: _Page, pages: list[_Page], k: int) -> _Hits:
     """Go through the shard's codes, raising each query's bar to its k-th best exact score so far.
 
-    The first bar comes from the codes with the best estimates.
+    The first bar comes from the codes with the highest bounds.
     """
-    vectors, query_ids = _matrix(queries["vector"], len(quantizer.center)), queries["vec_id"].to_numpy()
-    best, bar = _Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), np.full(len(queries), -np.inf)
-    for start in range(0, len(shard), CODES_AT_ONCE):
-        codes = shard.slice(start, CODES_AT_ONCE)
-        originals, ids = _matrix(codes["vector"], len(quantizer.center)), codes["vec_id"].to_numpy()
-        estimate, error = quantizer.bounds(vectors, codes, confidence)
-        if start == 0 and len(codes) > 2 * k:
-            query, row = np.repeat(np.arange(len(vectors)), 2 * k), np.argpartition(estimate, -2 * k)[:, -2 * k :]
+    query_ids, vectors, query_terms = queries
+    best, bar = _Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), np.full(len(vectors), -np.inf)
+    for number, (ids, originals, terms) in enumerate(pages):
+        upper = query_terms @ terms.T
+        if number == 0 and len(ids) > 2 * k:
+            query, row = np.repeat(np.arange(len(vectors)), 2 * k), np.argpartition(upper, -2 * k)[:, -2 * k :]
             scores = _inner_products(vectors, query, originals, row.ravel()).reshape(row.shape)
             bar = np.sort(np.where(query_ids[:, None] != ids[row], scores, -np.inf))[:, -k]
-            estimate[query, row.ravel()] = np.inf
-        estimate += error
-        query, row = np.divmod(np.flatnonzero(estimate >= (bar - ROUNDING_SLACK * np.abs(bar))[:, None]), len(codes))
+            upper[query, row.ravel()] = np.inf
+        query, row = np.divmod(np.flatnonzero(upper >= (bar - ROUNDING_SLACK * np.abs(bar))[:, None]), len(ids))
         scores = _inner_products(vectors, query, originals, row)
         passes = (query_ids[query] != ids[row]) & (scores >= bar[query])
         merged = _Hits(*map(np.concatenate, zip(best, (query[passes], ids[row[passes]], scores[passes]))))
@@ -163,11 +180,11 @@ def _scan(queries: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, conf
 
 
 def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """The products are added from first to last, so that equal vectors tie to the last bit on any machine."""
+    """Unlike a matrix product, this adds in one fixed order, so that equal vectors tie to the last bit."""
     scores, step = np.empty(len(left_rows)), max(1, VALUES_AT_ONCE // left.shape[1])
     for start in range(0, len(scores), step):
         pairs = slice(start, start + step)
-        scores[pairs] = np.cumsum(left[left_rows[pairs]] * right[right_rows[pairs]], axis=1)[:, -1]
+        scores[pairs] = (left.take(left_rows[pairs], axis=0) * right.take(right_rows[pairs], axis=0)).sum(axis=1)
     return scores
 
 

@@ -50,7 +50,9 @@ def test_estimates_are_unbiased_mostly_within_their_bound_and_rule_out_most_vect
     quantizer = neighbours.build_index(embeddings(spark, enumerate(vectors.tolist()))).quantizer
     codes = pa.table(quantizer.encode(pa.record_batch({"vector": vectors.tolist()})))
     assert {len(code) for code in codes["code"].to_pylist()} == {32}
-    (estimate, error), exact = quantizer.bounds(vectors[:50], codes, confidence=2.5), vectors[:50] @ vectors.T
+    asked, coded = quantizer.query_terms(vectors[:50], confidence=2.5), quantizer.code_terms(codes)
+    estimate, error = asked[:, :-1] @ coded[:, :-1].T, np.outer(asked[:, -1], coded[:, -1])
+    exact = vectors[:50] @ vectors.T
     assert np.polyfit(exact.ravel(), estimate.ravel(), 1) == pytest.approx([1, 0], abs=0.03)
     assert (np.abs(estimate - exact) <= error).mean() > 0.98
     assert (estimate + error >= np.sort(exact)[:, [-10]]).mean() < 0.05
@@ -64,6 +66,24 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(result) == [(0, 1, 3, 2.0), (0, 2, 3, 2.0), (0, 3, 5, 2.0), (0, 4, -4, -2.0)]
 
 
+def test_long_equal_vectors_tie_in_whichever_tile_they_lie(spark, like_a_cluster):
+    vector, query = np.random.default_rng(2).normal(size=(2, 301)).tolist()
+    index = neighbours.build_index(embeddings(spark, [(key, vector) for key in range(1, 500)]))
+    found = rows_of(neighbours.search(index, embeddings(spark, [(0, query)]), 499), "rank", "vec_id")
+    assert found == [(key, key) for key in range(1, 500)]
+
+
+def test_rows_that_share_an_id_are_spread_over_the_shards(spark, monkeypatch):
+    def shard_size(block, shard, *settings):
+        return pa.table({"query_id": [0], "vec_id": [len(shard)], "score": [0.0]})
+
+    monkeypatch.setattr(neighbours, "VALUES_PER_SHARD", 400)
+    monkeypatch.setattr(neighbours, "_search_tile", shard_size)
+    table = embeddings(spark, [(7 if key % 3 == 0 else key, [1.0, 2.0]) for key in range(3000)])
+    sizes = [size for size, in rows_of(neighbours.search(neighbours.build_index(table), table.limit(1), 999), "vec_id")]
+    assert sum(sizes) == 3000 and max(sizes) < 300
+
+
 @pytest.mark.parametrize("count", [0, 1, 50])
 def test_tables_that_are_empty_or_all_one_vector(spark, count):
     table = embeddings(spark, [(key, [0.1, 0.7]) for key in range(count)])
