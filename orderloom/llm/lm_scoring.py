@@ -36,7 +36,7 @@ WEIGHT_BLOCKS, LEARNERS_PER_SUM = 64, 1024
 # Longer words are joined like rare ones, which bounds the broadcast in bytes as well as in words.
 LISTED_BYTES = 128
 
-WEIGHT_SUMS = "block int, learner int, tokens bigint, weights array<double>"
+WEIGHT_SUMS = "block int, learner int, tokens bigint, weights array<float>"
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double,"
     " rare array<struct<word: string, repeats: int>>"
@@ -59,9 +59,8 @@ class Vocabulary:
         places = pc.index_in(self.words, words.cast(self.words.type))
         rank = np.full(len(words), len(self.words))
         rank[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        data, offsets = bytes_of(words)
-        starts = np.maximum(offsets[:-1], offsets[1:] - ENDING_BYTES)
-        shared = self.own_symbols + StretchHasher(data).buckets(starts, offsets[1:], ENDING_BITS)
+        data, offsets = bytes_of(pc.binary_replace_slice(words.cast(pa.binary()), 0, -ENDING_BYTES, b""))
+        shared = self.own_symbols + StretchHasher(data).buckets(offsets[:-1], offsets[1:], ENDING_BITS)
         return np.where(rank < self.own_symbols, rank, shared), np.append(self.counts, 0)[rank]
 
 
@@ -216,16 +215,16 @@ def _train_copy(batches: Batches, vocabulary: Vocabulary, start: LogBilinear, se
         tokens = _tokens(batch["text"])
         learner.learn(*_stream(tokens, vocabulary.look_up(tokens.distinct)[0], start.context))
     if learner.symbols_seen:
-        weighted = learner.model.weights.ravel().astype(np.float64) * learner.symbols_seen
+        weighted = learner.model.weights.ravel() * learner.symbols_seen
         for block, weights in enumerate(np.array_split(weighted, WEIGHT_BLOCKS)):
             yield _weight_sum(block, number, learner.symbols_seen, weights)
 
 
 def _add_weights(sums: pa.Table) -> pa.Table:
     sums = sums.sort_by("learner")
-    weights = pc.list_flatten(sums["weights"]).to_numpy().reshape(len(sums), -1).sum(axis=0)
+    weights = pc.list_flatten(sums["weights"]).to_numpy().reshape(len(sums), -1).sum(axis=0, dtype=np.float64)
     block, learner, tokens = sums["block"][0].as_py(), sums["learner"][0].as_py(), pc.sum(sums["tokens"]).as_py()
-    return pa.table(_weight_sum(block, learner, tokens, weights))
+    return pa.table(_weight_sum(block, learner, tokens, weights.astype(np.float32)))
 
 
 def _weight_sum(block: int, learner: int, tokens: int, weights: np.ndarray) -> pa.RecordBatch:

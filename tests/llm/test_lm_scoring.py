@@ -51,6 +51,12 @@ def test_probabilities_equal_two_plain_softmaxes_even_if_logits_are_huge(scale):
     assert model.log_probabilities(stream, places) == pytest.approx(expected, rel=1e-4, abs=1e-3)
 
 
+def test_unlisted_words_share_a_symbol_by_their_last_three_bytes():
+    vocabulary = lm_scoring.Vocabulary(pa.array([lm_scoring.END_WORD]), np.array([1]), own_symbols=1)
+    symbols = vocabulary.look_up(pa.array(["walking", "ing", "café", "fé", "ng", "g"]))[0].tolist()
+    assert [symbols.index(symbol) for symbol in symbols] == [0, 0, 2, 2, 4, 5]
+
+
 def test_averaged_learners_prefer_the_word_order_of_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_LEARNER", 10_000)
     monkeypatch.setattr(lm_scoring, "LEARNERS_PER_SUM", 2)
