@@ -1,9 +1,9 @@
 """Replacing personal data with format-preserving pseudonyms.
 
-Card and account numbers, social security and phone numbers, IP addresses and dates are validated and then permuted
-within their format by a keyed Feistel network; e-mail addresses and secrets likewise, letter for letter. Equal values
-get equal pseudonyms in every document without any table of values, so nothing is shuffled. Whoever has the key can
-undo it: this is pseudonymisation, not anonymisation.
+Card and account numbers, social security and phone numbers, IP and hardware addresses and dates are validated and then
+permuted within their format by a keyed Feistel network; e-mail addresses and secrets likewise, letter for letter. Equal
+values get equal pseudonyms in every document without any table of values, so nothing is shuffled. Whoever has the key
+can undo it: this is pseudonymisation, not anonymisation.
 """
 
 from __future__ import annotations

@@ -9,15 +9,19 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 from orderloom.llm.feistel import KeyedPermutation
 
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+ORDINAL_SUFFIXES = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+HEX_LETTERS = "abcdef"
 CHARACTERS_AT_ONCE = 64
 
 # Where two layouts fit, as with 03/04/2020, the earlier one is meant.
@@ -25,15 +29,33 @@ DATE_LAYOUTS = (
     "{year}-{month:02}-{day:02}",
     "{year}/{month:02}/{day:02}",
     "{day:02}.{month:02}.{year}",
+    "{day}.{month}.{year}",
     "{month:02}/{day:02}/{year}",
     "{day:02}/{month:02}/{year}",
     "{month}/{day}/{year}",
+    "{day}/{month}/{year}",
+    "{month:02}-{day:02}-{year}",
+    "{day:02}-{month:02}-{year}",
     "{name} {day}, {year}",
     "{name} {day:02}, {year}",
     "{day} {name} {year}",
     "{day:02} {name} {year}",
+    "{name} {day}{suffix}, {year}",
+    "{day}{suffix} {name} {year}",
+    "{short} {day}, {year}",
+    "{short} {day:02}, {year}",
+    "{day} {short} {year}",
+    "{day:02} {short} {year}",
+    "{day:02}-{short}-{year}",
 )
-_DATE_FIELDS = {"year": "[0-9]{4}", "month": "[0-9]{1,2}", "day": "[0-9]{1,2}", "name": "|".join(MONTHS)}
+_DATE_FIELDS = {
+    "year": "[0-9]{4}",
+    "month": "[0-9]{1,2}",
+    "day": "[0-9]{1,2}",
+    "name": "|".join(MONTHS),
+    "short": "|".join(SHORT_MONTHS),
+    "suffix": "st|nd|rd|th",
+}
 
 _START, _END = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
 
@@ -102,6 +124,26 @@ def _ip_address(value: str, permutation: KeyedPermutation) -> str | None:
     return ".".join(map(str, permutation.choices(octets, options, "ip")))
 
 
+def _ipv6_address(value: str, permutation: KeyedPermutation) -> str | None:
+    """Keeps the first group and every zero that may be left out, so the short and the full form stay linked."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    characters, places, options = list(value), [], []
+    for group in _SIGNIFICANT_HEX.finditer(value, value.index(":")):
+        for place in range(*group.span()):
+            places.append(place)
+            options.append(digits[place == group.start() :] if value[place] in digits else HEX_LETTERS)
+    for place, new in zip(places, permutation.choices([value[place].lower() for place in places], options, "ipv6")):
+        characters[place] = new.upper() if value[place].isupper() else new
+    return "".join(characters) if places else None
+
+
+def _hardware_address(value: str, permutation: KeyedPermutation) -> str:
+    return _characters(value, permutation, "hardware", HEX_LETTERS)
+
+
 def _date(value: str, permutation: KeyedPermutation) -> str | None:
     """Where the new date would be read in another layout, it is permuted again until it would not."""
     if not (parsed := _parse_date(value)):
@@ -109,23 +151,28 @@ def _date(value: str, permutation: KeyedPermutation) -> str | None:
     layout, ordinal = parsed
     while True:
         (ordinal,) = permutation.choices([ordinal], [DAYS], "date")
-        day = date.fromordinal(ordinal)
-        written = layout.format(year=day.year, month=day.month, day=day.day, name=MONTHS[day.month - 1])
+        written = write_date(date.fromordinal(ordinal), layout)
         if _parse_date(written) == (layout, ordinal):
             return written
 
 
+def write_date(day: date, layout: str) -> str:
+    """`day` in one of `DATE_LAYOUTS`."""
+    name, suffix = MONTHS[day.month - 1], ORDINAL_SUFFIXES.get(day.day, "th")
+    return layout.format(year=day.year, month=day.month, day=day.day, name=name, short=name[:3], suffix=suffix)
+
+
 def _parse_date(value: str) -> tuple[str, int] | None:
     for layout, pattern in _DATE_PARSERS.items():
         if found := pattern.fullmatch(value):
-            month = MONTHS.index(found["name"]) + 1 if "name" in pattern.groupindex else int(found["month"])
-            fields = {"year": int(found["year"]), "month": month, "day": int(found["day"])}
+            fields = found.groupdict()
+            month = fields.get("month") or SHORT_MONTHS.index(fields.get("short") or fields["name"][:3]) + 1
             try:
-                ordinal = date(**fields).toordinal()
+                day = date(int(fields["year"]), int(month), int(fields["day"]))
             except ValueError:
                 continue
-            if ordinal in DAYS and layout.format(name=MONTHS[month - 1], **fields) == value:
-                return layout, ordinal
+            if day.toordinal() in DAYS and write_date(day, layout) == value:
+                return layout, day.toordinal()
     return None
 
 
@@ -148,12 +195,12 @@ def _secret(value: str, permutation: KeyedPermutation) -> str | None:
     return changed if changed != value else None
 
 
-def _characters(value: str, permutation: KeyedPermutation, domain: str) -> str:
+def _characters(value: str, permutation: KeyedPermutation, domain: str, letters: str = ascii_lowercase) -> str:
     """Permute the ASCII letters and digits together. Each place keeps its kind and case, and all else stays."""
     found, changed = [character.lower() for character in re.findall("[0-9A-Za-z]", value)], []
     for start in range(0, len(found), CHARACTERS_AT_ONCE):
         part = found[start : start + CHARACTERS_AT_ONCE]
-        options = [digits if character in digits else ascii_lowercase for character in part]
+        options = [digits if character in digits else letters for character in part]
         changed += permutation.choices(part, options, f"{domain} {start}")
     supply = iter(changed)
     return re.sub("[0-9A-Za-z]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), value)
@@ -184,6 +231,11 @@ _CARD = _standing_alone(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{
 _NORTH_AMERICAN_PHONE = _standing_alone(
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}", r"\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}"
 )
+_HEX = "[0-9A-Fa-f]"
+_SIGNIFICANT_HEX = re.compile(f"(?!0){_HEX}+")
+# Only global, private and link-local addresses, since shorter ones such as 1::2 are common in program text.
+_IPV6 = _standing_alone(f"(?:[23]{_HEX}{{3}}|(?i:f[cd]){_HEX}{{2}}|(?i:fe80))(?:::?{_HEX}{{1,4}}){{1,7}}")
+_HARDWARE_ADDRESS = _standing_alone(*(separator.join([f"{_HEX}{{2}}"] * 6) for separator in ":-"))
 _DATE = _standing_alone(*(_date_pattern(layout, "(?:{1})") for layout in DATE_LAYOUTS), end=rf"(?:(?=T\d)|{_END})")
 
 # Of two candidates that start together the longer wins, and then the one listed first.
@@ -195,6 +247,8 @@ FORMATS = (
     Format("phone", _NORTH_AMERICAN_PHONE, _north_american_phone),
     Format("phone", _standing_alone(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _international_phone),
     Format("ip_address", _standing_alone(r"(?:\d{1,3}\.){3}\d{1,3}"), _ip_address),
+    Format("ip_address", _IPV6, _ipv6_address),
+    Format("hardware_address", _HARDWARE_ADDRESS, _hardware_address),
     Format("date", _DATE, _date),
     Format("secret", _ACCESS_KEY, _secret),
     Format("secret", _ASSIGNED_SECRET, _secret),
