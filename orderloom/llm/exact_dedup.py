@@ -40,16 +40,7 @@ def exact_duplicates(
     texts = texts_of(docs)
     if normalise:
         texts = texts_of(texts.withColumn("text", normalise(F.col("text"))))
-    repeated = _repeated_digests(texts, digest)
-    local = map_batches(texts, _combine_in_batches, "text string, members array<bigint>").withColumns(
-        {"digest": digest(F.col("text")), "winner": F.array_max("members"), "text_sha256": F.sha2("text", 256)}
-    )
-    salted = (
-        _without_lone_texts(local, repeated, filter_words)
-        .join(F.broadcast(_salt_counts(repeated, texts.count())), "digest", "left")
-        .withColumn("salt", F.pmod(F.xxhash64("winner"), F.coalesce("salts", F.lit(1))))
-    )
-    merged = materialize(_combine_in_salts(salted), "copies")
+    merged = materialize(_combine_in_salts(_salted_groups(texts, digest, filter_words)), "copies")
     keep_id = F.coalesce("overall_winner", "salt_winner")
     return (
         merged.drop("text")
@@ -72,6 +63,23 @@ def drop_exact_duplicates(
     return keep_documents(docs, exact_duplicates(docs, normalise, filter_words=filter_words))
 
 
+def _salted_groups(texts: DataFrame, digest: TextFunction, filter_words: int) -> DataFrame:
+    """Each batch's distinct texts with their members, and the digest and salt under which they are shuffled.
+
+    The salt comes from the partition and not from a group's members. A task that is run again after the loss of its
+    executor may batch its rows differently, but must send each where its first run did, or ids would be lost.
+    """
+    repeated = _repeated_digests(texts, digest)
+    local = map_batches(texts, _combine_in_batches, "text string, members array<bigint>").withColumns(
+        {"digest": digest(F.col("text")), "winner": F.array_max("members"), "text_sha256": F.sha2("text", 256)}
+    )
+    return (
+        _without_lone_texts(local, repeated, filter_words)
+        .join(F.broadcast(_salt_counts(repeated, texts.count())), "digest", "left")
+        .withColumn("salt", F.pmod(F.hash(F.spark_partition_id()), F.coalesce("salts", F.lit(1))))
+    )
+
+
 def _repeated_digests(texts: DataFrame, digest: TextFunction) -> DataFrame:
     """(digest, count) for every digest that several rows have."""
     counts = texts.groupBy(digest(F.col("text")).alias("digest")).count()

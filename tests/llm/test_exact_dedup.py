@@ -33,6 +33,17 @@ def test_a_text_with_a_third_of_the_rows_is_salted_and_still_one_group(spark, li
     assert result == [(key, 2697, 900) if key % 3 == 0 else (key, key, 1) for key in range(2700)]
 
 
+def test_a_row_takes_the_same_salt_however_its_partition_is_ordered(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    texts = spark.range(600, numPartitions=12).selectExpr("id AS doc_id", "'same' AS text")
+    first_run, second_run = (
+        rows_of(exact_dedup._salted_groups(ordered, F.xxhash64, 1).select(F.explode("members"), "salt"))
+        for ordered in (texts, texts.sortWithinPartitions(F.hash("doc_id")))
+    )
+    assert first_run == second_run
+    assert max(Counter(salt for _, salt in first_run).values()) <= 150
+
+
 def test_lone_texts_stay_out_of_the_shuffle_and_a_full_filter_changes_no_result(spark, like_a_cluster):
     rows = [(key, prose(key % 300 if key < 600 else key, 500)) for key in range(3000)]
     docs, results, shuffled = documents(spark, rows), [], []
