@@ -1,6 +1,6 @@
 """Telling a mistyped product name from another article whose name is merely similar.
 
-Each name is paired with a few better-established ones, and each pair is scored in powers of ten:
+Each name is paired with all similar, better-established ones it could mean, and each pair is scored in powers of ten:
 
 - up, by how many more rows have the other name;
 - up, by how much more the catalogue uses the other's words than the doubtful ones, and down if other names use
@@ -12,11 +12,11 @@ All of it is relative, so the verdicts do not change with the size of the catalo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.spelling import figures, keystrokes_sql, near_forms_sql
-from orderloom.operators.joins import look_up, with_group_facts
+from orderloom.operators.joins import join_evenly, look_up, with_group_facts
 from orderloom.sources.scratch import materialize
 
 # A slip is rarely made twice. Per row of the intended name, it may be repeated at most this often.
@@ -25,6 +25,8 @@ REPEATS_UNDER_ONE_ID, REPEATS_ACROSS_IDS = 0.1, 0.01
 COMMON_WORD_FACTOR = 10
 KEYSTROKE_COST = 4
 LEAST_SCORE = 0.35
+# The most that the other name's rows, and the usage of its words, add to a score.
+MOST_FOR_ROWS, MOST_FOR_USAGE = 2.5, 1
 
 
 def intended_spellings(listed: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def intended_spellings(listed: DataFrame) -> DataFrame:
     doubtful_usage = "array_max(transform(doubtful, word -> own.usage[word]))"
     evidence = {
         "repeats": "greatest(local_repeats, (own.support - 1) / other.support)",
-        "rarity": "least(2.5, log10(other.support / (own.support - 0.9)))",
+        "rarity": f"least({MOST_FOR_ROWS}, log10(other.support / (own.support - 0.9)))",
         "commoner": f"{meant_usage} / {doubtful_usage}",
         "established": f"least(1, ({doubtful_usage} - own.weight) / {meant_usage})",
         "distance": f"aggregate({costs}, 0D, (total, cost) -> total + cost)",
@@ -55,7 +57,7 @@ def intended_spellings(listed: DataFrame) -> DataFrame:
     is_slip = f"""
         IF(same_id, repeats <= {REPEATS_UNDER_ONE_ID},
                     repeats <= {REPEATS_ACROSS_IDS} AND commoner >= {COMMON_WORD_FACTOR})
-        AND rarity + least(1, log10(commoner)) - 2 * established - distance >= {LEAST_SCORE}"""
+        AND rarity + least({MOST_FOR_USAGE}, log10(commoner)) - 2 * established - distance >= {LEAST_SCORE}"""
     return (
         both.where("own.figures = other.figures AND size(own.words) = size(other.words)")
         .withColumn("doubtful", F.array_except("own.words", "other.words"))
@@ -69,10 +71,11 @@ def intended_spellings(listed: DataFrame) -> DataFrame:
 
 
 def _names(listed: DataFrame) -> DataFrame:
-    """Each spelling with its words, support and figures, the usage of each word, and its standing.
+    """Each spelling with its words, support and figures, the usage of each word, its standing and its pull.
 
     A word's usage adds up the weights of its names, which grow with the number of digits in their support.
     Standings are all different and links lead to a higher one, so links form no cycles.
+    Pull is support times the most that word usage can favour the name, which is little if it alone uses some word.
     """
     usual_words = F.expr("max(struct(support, words)).words AS words")
     spellings = listed.groupBy("spelling").agg(F.sum("support").alias("support"), usual_words)
@@ -84,32 +87,89 @@ def _names(listed: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(word, uses))) AS usage"), F.sum("uses").alias("usual"))
     )
     standing = F.struct("support", "usual", "spelling").alias("standing")
-    return spellings.join(usage, "spelling").select("*", figures("words").alias("figures"), standing)
+    pull = F.expr(f"support * IF(array_contains(map_values(usage), weight), weight, {10**MOST_FOR_USAGE}) AS pull")
+    return spellings.join(usage, "spelling").select("*", figures("words").alias("figures"), standing, pull)
 
 
 def _pairs_under_one_id(listed: DataFrame, names: DataFrame) -> DataFrame:
     """Names of one id and the same figures meet if any of their words are at most a keystroke apart."""
     uses = listed.groupBy("product_id", "spelling").agg(F.sum("support").alias("rows"))
     shared = with_group_facts(uses, ["product_id"], {"names": F.count("*")}, ["spelling"], having=F.col("names") > 1)
-    forms = F.expr(f"explode(array_distinct(flatten(transform(words, word -> {near_forms_sql('word')}))))")
-    members = look_up(materialize(shared, "shared-ids"), names, ["spelling"], ["product_id"]).withColumn("form", forms)
-    blocks = members.select("standing", "rows", F.xxhash64("product_id", "figures", "form").alias("block"))
-    return _with_best_of_block(blocks).withColumn("same_id", F.lit(True))
+    named = look_up(materialize(shared, "shared-ids"), names, ["spelling"], ["product_id"])
+    named = materialize(named.select("product_id", "standing", "rows", "pull", "words", "figures"), "names-of-ids")
+    letters = "array_join(array_sort(split(word, '')), '')"
+    forms = named.withColumn("word", F.explode(F.array_distinct("words"))).withColumn(
+        "form", F.expr(f"explode(array_union({near_forms_sql('word')}, array({letters})))")
+    )
+    members = _in_shared_blocks(forms, ["product_id", "form"], kept=["product_id", "words", "word"])
+    slips = _with_better_names(_with_least_distance(members), members, REPEATS_UNDER_ONE_ID)
+    return slips.unionByName(_reorderings(named)).withColumn("same_id", F.lit(True))
 
 
 def _pairs_across_ids(names: DataFrame) -> DataFrame:
-    """Any two names meet if they are a single keystroke apart."""
-    forms = names.selectExpr("standing", "support AS rows", f"explode({near_forms_sql('spelling')}) AS form")
-    blocks = forms.select("standing", "rows", F.xxhash64("form").alias("block"))
-    return _with_best_of_block(blocks).withColumn("same_id", F.lit(False))
+    """Any two names with the same figures meet if they are a single keystroke apart."""
+    forms = names.selectExpr("*", "support AS rows", f"explode(array_distinct({near_forms_sql('spelling')})) AS form")
+    members = _in_shared_blocks(forms, ["form"], kept=[])
+    seekers = members.withColumn("least_distance", F.lit(0.0))
+    return _with_better_names(seekers, members, REPEATS_ACROSS_IDS).withColumn("same_id", F.lit(False))
+
+
+def _reorderings(named: DataFrame) -> DataFrame:
+    """All orders of the same words under one id are one article, so each needs only the best of them."""
+    keys, facts = ["product_id", "figures", "words"], {"other": F.expr("max(struct(standing, rows))")}
+    return _as_pairs(with_group_facts(named.withColumn("words", F.sort_array("words")), keys, facts, ["standing"]))
+
+
+def _in_shared_blocks(forms: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+    """The rows that share `keys`, figures and number of words with another, each with the facts of that block.
+
+    A tier holds the names whose pull has the same number of binary digits. A bit mask notes a block's tiers.
+    """
+    block, tier = F.xxhash64(*keys, "figures", F.size("words")), F.length(F.bin("pull"))
+    members = forms.select(*kept, "standing", "rows", "pull", block.alias("block"), tier.alias("tier"))
+    facts = {"members": F.count("*"), "tiers": F.expr("bit_or(shiftleft(1L, tier))")}
+    return materialize(with_group_facts(members, ["block"], facts, ["standing"], having=F.col("members") > 1), "blocks")
+
+
+def _with_least_distance(members: DataFrame) -> DataFrame:
+    """Add the least distance to a name that is met through this word and through none that is less widely shared.
+
+    Each of those other words is then two keystrokes or more from all of that name's. This soon rules out a slip, so
+    a word that thousands of names have in common, such as a brand, need not bring them all together.
+    """
+    cost = f"{KEYSTROKE_COST} * pow(2, 2) / (length(word) + 2)"
+    of_all_words = F.expr(f"aggregate(array_distinct(words), 0D, (total, word) -> total + {cost})")
+    commonest_first = Window.partitionBy("product_id", "standing").orderBy(F.desc("crowd"), "word")
+    return (
+        members.groupBy("product_id", "standing", "rows", "words", "word")
+        .agg(F.max("members").alias("crowd"), F.collect_list(F.struct("block", "tiers")).alias("blocks"))
+        .withColumn("least_distance", of_all_words - F.sum(F.expr(cost)).over(commonest_first))
+        .select("standing", "rows", "least_distance", F.inline("blocks"))
+    )
+
+
+def _with_better_names(seekers: DataFrame, members: DataFrame, most_repeats: float) -> DataFrame:
+    """Pair each seeker with every member of its block that has the pull it would take to be the intended name.
+
+    That pull follows from the rules for a slip, with all else at its best, so no pair that could pass is left out.
+    Tiers below it are not visited, and a crowded block is joined in salted pieces.
+    """
+    to_score, own = f"least_distance + {LEAST_SCORE}", "standing.support"
+    needed = f"greatest({own}, ({own} - 1) / {most_repeats}, ({own} - 0.9) * pow(10, {to_score}))"
+    visits = (
+        seekers.where(f"round({to_score}, 6) <= {MOST_FOR_ROWS + MOST_FOR_USAGE}")
+        .withColumn("needed", F.expr(f"ceil(round({needed}, 3))"))
+        .withColumn("tier", F.expr("explode(filter(sequence(length(bin(needed)), 63), at -> getbit(tiers, at) = 1))"))
+        .select("block", "tier", "standing", "rows", "needed")
+    )
+    others = members.selectExpr("block", "tier", "struct(standing, rows, pull) AS other")
+    met = join_evenly(materialize(visits, "visits"), others, ["block", "tier"], ["standing"])
+    return _as_pairs(met.where(f"other.pull >= needed AND ({own} - 1) / other.{own} <= {most_repeats}"))
 
 
-def _with_best_of_block(members: DataFrame) -> DataFrame:
-    """Each member is paired only with the best of its block, so a block of n makes fewer than n pairs."""
-    facts = {"best": F.expr("max(struct(standing, rows))"), "members": F.count("*")}
+def _as_pairs(met: DataFrame) -> DataFrame:
     return (
-        with_group_facts(members, ["block"], facts, ["standing"], having=F.col("members") > 1)
-        .where("standing != best.standing")
-        .groupBy(F.expr("standing.spelling AS spelling"), F.expr("best.standing.spelling AS corrected"))
-        .agg(F.expr("min((rows - 1) / best.rows) AS local_repeats"))
+        met.where("other.standing > standing")
+        .groupBy(F.expr("standing.spelling AS spelling"), F.expr("other.standing.spelling AS corrected"))
+        .agg(F.expr("min((rows - 1) / other.rows) AS local_repeats"))
     )

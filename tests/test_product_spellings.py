@@ -1,14 +1,17 @@
 """Matching product names. The names here are made up, and their misspellings deliberate."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
+from orderloom.analysis import slips
 from orderloom.analysis.products import match_spellings
 from orderloom.schema import PRODUCTS, SCHEMAS, STAGING
 from orderloom.sources.tables import read_table
 from tests.builders import frame
 from tests.compare import rows_of
+from tests.costs import measured
 
 LISTED = "product_id string, product_name string"
 BASE = 'Høvilt 12" Heavy-Duty Décor Clamps 894'
@@ -104,6 +107,64 @@ def test_support_distance_and_words_decide_together(spark, no_products):
     }
 
 
+def test_better_supported_neighbours_do_not_hide_the_intended_name(spark, no_products):
+    catalogue = [
+        ("D", "Oak Desk 5 Black", 80),
+        ("D", "Oak Desk 5", 50),
+        ("D", "Desk, Oak 5", 20),
+        ("S", "Deluxe Stapler 9 Boxed", 13),
+        ("S", "Deluxe Stapler 9", 10),
+        ("S", "Delxue Stpaler 9", 1),
+        *(("C", f"Walnut Cabinet 7 {colour}", 90) for colour in ("Black", "White", "Green", "Mauve", "Ivory")),
+        ("C", "Walnut Wardrobe 7 Red", 90),
+        ("C", "Walnut Cabinet 7 Red", 30),
+        ("C", "Walunt Cabniet 7 Red", 1),
+        ("L1", "Brass Lanterns 3", 200),
+        *((f"M{model}", f"Brass Lanterns {model}", 10) for model in range(10, 16)),
+        ("L2", "Brass Lantern X 3", 300),
+        ("L3", "Brass Lanternz 3", 1),
+    ]
+    assert joined_names(spark, no_products, catalogue) == {
+        "Desk, Oak 5": "Oak Desk 5",
+        "Delxue Stpaler 9": "Deluxe Stapler 9",
+        "Walunt Cabniet 7 Red": "Walnut Cabinet 7 Red",
+        "Brass Lanternz 3": "Brass Lanterns 3",
+    }
+
+
+def test_links_under_one_id_are_those_of_scoring_every_pair(spark, monkeypatch):
+    choices, catalogue = random.Random(1), {}
+    parts = [("oak", "maple", "mahogany"), ("desk", "disk", "cabinet", "refrigerator"), ("red", "transparent")]
+    for _ in range(500):
+        words, mistakes = [choices.choice(part) for part in parts], choices.randrange(4)
+        for place in choices.choices(range(3), k=mistakes):
+            letters = list(words[place])
+            at, to = choices.choices(range(len(letters)), k=2)
+            letters[at], letters[to] = choices.choice([(letters[to], letters[at]), ("q", letters[to]), ("", "xq")])
+            words[place] = "".join(letters)
+        words = [*choices.choice([words, words, words[::-1]]), "5"]
+        catalogue["".join(words)] = words, choices.choice([1, 1, 2, 3] if mistakes else [1, 10, 20, 32, 400])
+    rows = [("P", spelling, words, support) for spelling, (words, support) in catalogue.items()]
+    listed = spark.createDataFrame(rows, "product_id string, spelling string, words array<string>, support bigint")
+    found = rows_of(slips.intended_spellings(listed))
+
+    def every_pair(_, names):
+        pairs = names.alias("a").crossJoin(names.alias("b")).where("a.standing < b.standing")
+        return pairs.selectExpr("a.spelling", "b.spelling AS corrected", "0D AS local_repeats", "true AS same_id")
+
+    monkeypatch.setattr(slips, "_pairs_under_one_id", every_pair)
+    assert found == rows_of(slips.intended_spellings(listed)) and len(found) > 100
+
+
+def test_names_that_share_only_an_id_and_a_brand_are_not_all_paired(spark, no_products):
+    choices = random.Random(2)
+    crowd = [("P", "Acme " + "".join(choices.choices(ascii_lowercase, k=7 + n % 8)), 1) for n in range(3000)]
+    catalogue = [*crowd, ("P", "Acme Stapler Boxed", 90), ("P", "Acme Stapler", 40), ("P", "Acme Stpaler", 1)]
+    with measured(spark) as cost:
+        assert joined_names(spark, no_products, catalogue) == {"Acme Stpaler": "Acme Stapler"}
+    assert cost.shuffled_rows < 500_000
+
+
 @pytest.mark.parametrize("articles", [300, 3000])
 def test_precision_and_recall_hold_as_the_catalogue_grows(spark, no_products, articles):
     """Every article has a slip, and a real neighbour that is one keystroke away and often shares its id."""
