@@ -32,6 +32,10 @@ UNWANTED_WORDS = (
 # The share of its words that each class is expected to draw from the unwanted ones.
 UNWANTED_SHARE = {ALLOW: 0.00005, BLOCK: 0.5}
 
+# The share of its other words that each class draws as all examples together do. Between classes of one size, a word
+# that only one of them has then triples the odds, so it takes more than two such words to pass 0.9.
+POOLED_SHARE = 0.5
+
 
 class Rule(NamedTuple):
     """Fits `host` and all its subdomains, for the paths that start with `path`."""
@@ -80,8 +84,10 @@ def train_url_classifier(
 ) -> UrlClassifier:
     """Count the words of every (host, path, verdict) that has a verdict, such as the result of `apply_rules`.
 
-    Each class draws a fixed share of its words from `unwanted_words` and the rest as its examples do, with one
-    added to each count. So a listed word is strong evidence even if no example has it. Other new words are none.
+    Each class draws a fixed share of its words from `unwanted_words` and the rest as its examples do, smoothed by
+    a fixed share of all examples' words. So a listed word is strong evidence even if no example has it. Other new
+    words are none. Only proportions count: repeating the examples changes nothing. The prior is even unless both
+    classes have examples.
     """
     classes, unwanted = (ALLOW, BLOCK), sorted(set(unwanted_words))
     totals = [F.coalesce(F.sum(verdict), F.lit(0)).alias(verdict) for verdict in classes]
@@ -90,16 +96,18 @@ def train_url_classifier(
     names = materialize(judged.withColumn("name", F.explode("names")).groupBy("name").agg(*totals), "url-names")
     words = names.join(segment_names(names, unigram), "name").withColumn("word", F.explode("words"))
     counts = materialize(words.where(~F.col("word").isin(unwanted)).groupBy("word").agg(*totals), "url-words")
-    urls, sizes = judged.agg(*totals).first(), counts.agg(*totals, F.count("*").alias("words")).first()
+    urls, sizes = judged.agg(*totals).first(), counts.agg(*totals).first()
+    pooled = (F.col(ALLOW) + F.col(BLOCK)) / max(1, sizes[ALLOW] + sizes[BLOCK])
 
     def likelihood(verdict: str) -> Column:
         learnt_share = 1 - UNWANTED_SHARE[verdict] if unwanted else 1
-        return learnt_share * (F.col(verdict) + 1) / (sizes[verdict] + sizes.words)
+        own = F.col(verdict) / sizes[verdict] if sizes[verdict] else pooled
+        return learnt_share * ((1 - POOLED_SHARE) * own + POOLED_SHARE * pooled)
 
     learnt = counts.select("word", F.log(likelihood(BLOCK) / likelihood(ALLOW)).alias("evidence"))
     listed = [(word, math.log(UNWANTED_SHARE[BLOCK] / UNWANTED_SHARE[ALLOW])) for word in unwanted]
     evidence = learnt.union(listed_rows(examples.sparkSession, listed, "word string, evidence double"))
-    return UrlClassifier(unigram, math.log((urls[BLOCK] + 1) / (urls[ALLOW] + 1)), evidence)
+    return UrlClassifier(unigram, math.log(urls[BLOCK] / urls[ALLOW]) if all(urls) else 0.0, evidence)
 
 
 def judge_urls(pages: DataFrame, rules: Rules, classifier: UrlClassifier, threshold: float = 0.9) -> DataFrame:

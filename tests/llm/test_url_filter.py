@@ -90,10 +90,27 @@ def test_the_classifier_is_naive_bayes_over_segmented_words(spark, unigram):
     examples = spark.createDataFrame(rows, "host string, path string, verdict string")
     classifier = url_filter.train_url_classifier(examples, unigram, unwanted_words=[])
     judged = url_filter.judge_urls(pages(spark, ["http://prizewin/%70rize-draw"]), [], classifier, threshold=0.5)
-    block, allow = 2 / 5 * (3 / 7) ** 2 * 2 / 7, 3 / 5 * (1 / 8) ** 2 * 2 / 8
+    block = 1 / 3 * ((2 / 3 + 2 / 7) / 2) ** 2 * (1 / 3 + 2 / 7) / 2
+    allow = 2 / 3 * ((0 / 4 + 2 / 7) / 2) ** 2 * (1 / 4 + 2 / 7) / 2
     assert rows_of(judged, "verdict", "block_probability") == [(BLOCK, pytest.approx(block / (block + allow)))]
 
 
+@pytest.mark.parametrize("classes", [(ALLOW, BLOCK), (ALLOW,), (BLOCK,)])
+def test_verdicts_hold_when_the_examples_are_repeated(spark, unigram, classes):
+    rows = [("garden.com", "/fr/", ALLOW)] * 30 + [("garden.com", "/es/", BLOCK)] * 10
+    rows = [row for row in rows if row[2] in classes]
+    examples = spark.createDataFrame(rows, "host string, path string, verdict string")
+    urls = pages(spark, ["x://adult.net/fr/", "x://garden.net/es/"])
+
+    def judged(times):
+        classifier = url_filter.train_url_classifier(examples.crossJoin(spark.range(times)), unigram)
+        return rows_of(url_filter.judge_urls(urls, [], classifier), "host", "verdict", "block_probability")
+
+    once, repeated = judged(1), judged(100)
+    assert [row[:2] for row in repeated] == [("adult.net", BLOCK), ("garden.net", ALLOW)]
+    assert repeated == [(host, verdict, pytest.approx(probability)) for host, verdict, probability in once]
+
+
 def test_listed_words_block_new_hosts_unless_a_rule_allows_them(spark, no_docs):
     nothing = url_filter.apply_rules(pages(spark, []), queries.URL_RULES)
     classifier = url_filter.train_url_classifier(nothing, train_unigram(no_docs, UNWANTED_WORDS))
