@@ -115,8 +115,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of `docs`, once. The parameters bound the model, never the data.
 
-    The documents are dealt into `averagings` shares. For each share in turn, tasks train copies of the model on
-    their own partitions, and the copies are averaged. An empty table gives a model in which every word is unseen.
+    The documents are dealt into `averagings` shares. For each share in turn, copies of the model are trained, one
+    for every `TOKENS_PER_LEARNER` tokens and one at least, and then averaged. The model does not depend on how `docs`
+    is partitioned or ordered. An empty table gives a model in which every word is unseen.
     """
     texts = texts_of(docs)
     counts, ends = count_words(texts, pc.ascii_lower), texts.count()
@@ -136,7 +137,7 @@ def train_language_model(
     learners = max(1, train_tokens // (averagings * TOKENS_PER_LEARNER))
     for share in range(averagings):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(averagings)) == share)
-        network = _train_and_average(part.select("text").coalesce(learners), vocabulary, network, share)
+        network = _train_and_average(_dealt(part, learners), vocabulary, network, share)
     base_total = train_tokens + 0.5 * (int(words.sum()) + 1)
     return LanguageModel(counts, train_tokens, Scorer(vocabulary, network, masses, base_total))
 
@@ -196,6 +197,13 @@ def _symbol_totals(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return totals
 
 
+def _dealt(texts: DataFrame, learners: int) -> DataFrame:
+    """One partition of texts for each learner. A hash of the row says which learner reads it, and when."""
+    drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    learner = F.pmod("draw", F.lit(learners)).cast("int")
+    return drawn.repartitionById(learners, learner).sortWithinPartitions("draw").select("text")
+
+
 def _train_and_average(texts: DataFrame, vocabulary: Vocabulary, start: LogBilinear, seed: int) -> LogBilinear:
     """The mean, weighted by tokens, of one copy of `start` trained on each partition. It is summed in two levels."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))

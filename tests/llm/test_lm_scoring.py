@@ -68,6 +68,14 @@ def test_averaged_learners_prefer_the_word_order_of_the_corpus(spark, monkeypatc
     assert out_of_order < base < 4 * in_order
 
 
+@pytest.mark.parametrize("tokens_per_learner", [5_000, lm_scoring.TOKENS_PER_LEARNER])
+def test_the_model_is_the_same_however_the_corpus_is_partitioned(spark, monkeypatch, tokens_per_learner):
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_LEARNER", tokens_per_learner)
+    docs = documents(spark, [(key, counting(key)) for key in range(400)])
+    whole, split = (lm_scoring.train_language_model(rows) for rows in (docs.coalesce(1), docs.repartition(7)))
+    assert np.array_equal(whole.scorer.network.weights, split.scorer.network.weights)
+
+
 def test_the_probabilities_of_all_first_words_add_up_to_one(spark):
     texts = [prose(key, 5) + f" rare{key}" for key in range(300)]
     scorer = lm_scoring.train_language_model(documents(spark, list(enumerate(texts)))).scorer
