@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import enforce, incomplete_rows
-from orderloom.operators.joins import listed_rows, only_keys_of
+from orderloom.operators.joins import listed_rows, stack
+from orderloom.operators.key_filter import KeyFilter, without_keys_of
 from orderloom.operators.numbering import number_rows
 from orderloom.run import Run
 from orderloom.schema import ENTITIES, LINE_KEY, NULL_KEY_ROWS, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Draft, Snapshot
+from orderloom.sources.store import REWRITE_RATIO, Draft, Snapshot
 from orderloom.warehouse.integrity import key_checks
 from orderloom.warehouse.keys import Extent, checked_extent, last_key, note_checked
 from orderloom.warehouse.renames import under_current_names
-from orderloom.warehouse.tables import latest_versions, with_parent_keys
+from orderloom.warehouse.tables import latest_lines, latest_versions
 
 AUDIT_COLUMNS = {
     "insert_date": "timestamp_ntz",
@@ -32,44 +33,55 @@ _TALLY = "table_name string, rows_before bigint, updated bigint, inserted bigint
 
 
 def find_changes(
-    staged: DataFrame, tables: Snapshot, entities: Sequence[Entity], run: Run
+    staged: DataFrame, tables: Snapshot, entities: Sequence[Entity], run: Run, natural_line_key: bool = True
 ) -> dict[Entity, DataFrame]:
     """For each table, the rows that `staged` updates or inserts. Order lines need orders and products too.
 
     A change has the table's columns as they will be, audit fields included, and its `action`. The values it
     replaces are in `stored_<column>`, for the primary key and each attribute. A known key is 'updated' even if no
     value differs, and keeps its surrogate key and its insert audit. A retired product name means its survivor.
+    Without `natural_line_key`, lines name their order and product by surrogate key only, which halves their size.
     """
     renamed = under_current_names(staged, tables) if PRODUCTS in entities else staged
 
     def changes_to(entity: Entity) -> DataFrame:
-        incoming = latest_versions(renamed if entity in (PRODUCTS, ORDER_LINES) else staged, entity)
-        if entity is ORDER_LINES:
-            incoming = with_parent_keys(incoming, changes[ORDERS], changes[PRODUCTS])
-        return _match(incoming, tables, entity, run)
+        rows = renamed if entity is PRODUCTS else staged
+        return _match(latest_versions(rows, entity), rows, tables, entity, last_keys.get(entity, 0))
 
+    numbered = [entity for entity in entities if entity.has_surrogate]
+    last_keys = dict(zip(numbered, run_together(tables.spark, *(partial(last_key, tables, e) for e in numbered))))
     parents = [entity for entity in entities if entity is not ORDER_LINES]
     changes = dict(zip(parents, run_together(tables.spark, *(partial(changes_to, entity) for entity in parents))))
     if ORDER_LINES in entities:
-        changes[ORDER_LINES] = changes_to(ORDER_LINES)
-    return changes
+        lines = latest_lines(renamed, changes[ORDERS], changes[PRODUCTS], natural_line_key)
+        new_order, new_product = (F.col(parent.primary_key) > last_keys[parent] for parent in (ORDERS, PRODUCTS))
+        changes[ORDER_LINES] = _match_lines(lines, new_order | new_product, tables, last_keys[ORDER_LINES])
+    return {entity: _audited(matched, entity, run) for entity, matched in changes.items()}
 
 
-def _match(incoming: DataFrame, tables: Snapshot, entity: Entity, run: Run) -> DataFrame:
-    """The stored table is first cut down to the incoming keys, so a small batch does not shuffle a large table."""
-    incoming, remembered = materialize(incoming, "incoming"), (entity.primary_key, *entity.attributes)
-    stored = _with_audit_columns(tables.read(entity.table, only_keys_of(incoming, entity.unique_key))).selectExpr(
+def _match_lines(lines: DataFrame, has_new_parent: Column, tables: Snapshot, last_id: int) -> DataFrame:
+    """A line of a new order or product is new itself, so only the others are joined to the stored lines."""
+    numbered = number_rows(lines, ORDER_LINES.primary_key, start=last_id + 1, where=has_new_parent)
+    new, others = numbered.where(has_new_parent), numbered.where(~has_new_parent).drop(ORDER_LINES.primary_key)
+    return stack([_match(others, others, tables, ORDER_LINES, last_id + new.count()), new])
+
+
+def _match(incoming: DataFrame, keys: DataFrame, tables: Snapshot, entity: Entity, last_taken: int) -> DataFrame:
+    """The stored table is first cut down to the incoming `keys`, so a small batch does not shuffle a large table."""
+    narrow, remembered = KeyFilter(keys, entity.unique_key).candidates, (entity.primary_key, *entity.attributes)
+    stored = _with_audit_columns(tables.read(entity.table, narrow)).selectExpr(
         *entity.unique_key, *(f"{column} AS stored_{column}" for column in remembered), "insert_date", "insert_job"
     )
-    stored_key = F.col(f"stored_{entity.primary_key}")
-    known, job = stored_key.isNotNull(), F.lit(run.job_id)
     matched = incoming.join(stored, list(entity.unique_key), "left")
-    if entity.has_surrogate:
-        order = entity.natural_key if entity is PRODUCTS else ()
-        matched = number_rows(matched, "new_key", order, last_key(tables, entity) + 1, where=~known)
-        matched = matched.withColumn(entity.primary_key, F.coalesce(stored_key, "new_key")).drop("new_key")
-    else:
-        matched = materialize(matched, "changes")
+    if not entity.has_surrogate:
+        return materialize(matched, "changes")
+    stored_key, order = F.col(f"stored_{entity.primary_key}"), entity.natural_key if entity is PRODUCTS else ()
+    matched = number_rows(matched, "new_key", order, last_taken + 1, where=stored_key.isNull())
+    return matched.withColumn(entity.primary_key, F.coalesce(stored_key, "new_key")).drop("new_key")
+
+
+def _audited(matched: DataFrame, entity: Entity, run: Run) -> DataFrame:
+    known, job = F.col(f"stored_{entity.primary_key}").isNotNull(), F.lit(run.job_id)
     return matched.withColumns(
         {
             "action": F.when(known, "updated").otherwise("inserted"),
@@ -88,8 +100,15 @@ def _with_audit_columns(stored: DataFrame) -> DataFrame:
 
 
 def apply_changes(draft: Draft, entity: Entity, changes: DataFrame) -> DataFrame:
-    """Write the changes into the table and return it. A small change does not rewrite a large table."""
+    """Write the changes into the table and return it. A small change does not rewrite a large table.
+
+    One so large that the table would be compacted at once goes straight into the new table, and is written once.
+    """
     draft.add_columns(entity.table, AUDIT_COLUMNS)
+    if draft.stored_versions(entity.table) <= REWRITE_RATIO * changes.count():
+        stored = draft.read(entity.table)
+        kept = without_keys_of(stored, changes.where("action = 'updated'"), [entity.primary_key])
+        return draft.replace(entity.table, kept.union(changes.select(*stored.columns).to(stored.schema)))
     draft.upsert(entity.table, changes, [entity.primary_key])
     draft.compact(entity.table)
     return draft.read(entity.table)
@@ -105,7 +124,7 @@ def merge_staged_rows(staged: DataFrame, draft: Draft, run: Run) -> DataFrame:
     """
     changes, *extents = run_together(
         draft.spark,
-        partial(find_changes, staged, draft, ENTITIES, run),
+        partial(find_changes, staged, draft, ENTITIES, run, natural_line_key=False),
         *(partial(_checked, draft, entity) for entity in ENTITIES),
     )
     *tallies, _, _ = run_together(

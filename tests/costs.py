@@ -1,4 +1,4 @@
-"""What a stretch of a test made Spark shuffle and read, from the session's event log."""
+"""What a stretch of a test made Spark shuffle, read and write, from the session's event log."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ class Cost:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     rows_read: int = 0
+    written_bytes: int = 0
 
 
 @contextmanager
@@ -33,6 +34,7 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
                 cost.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 cost.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 cost.rows_read += metrics["Input Metrics"]["Records Read"]
+                cost.written_bytes += metrics["Output Metrics"]["Bytes Written"]
 
 
 def _await_events(spark: SparkSession) -> None:
