@@ -6,8 +6,11 @@ from datetime import datetime
 
 import pytest
 
+from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
-from tests.builders import staged_row, write_tables
+from orderloom.schema import STAGING
+from orderloom.sources.tables import branch, open_tables
+from tests.builders import feed_line, staged_row, write_files, write_tables
 from tests.compare import rows_of
 from tests.costs import measured
 
@@ -41,3 +44,12 @@ def test_a_shared_warehouse_follows_a_merge_that_shuffles_its_lines_twice(spark,
         figures = reports.publish_to_catalog(spark, with_one_stored_line(tmp_path))
     assert rows_of(figures, "rows_before", "sales_before", "sales_after") == [(1, 5.0, 100.0 * ROWS)] * 4
     assert cost.shuffled_bytes < 2.5 * ONE_PASS
+
+
+def test_a_first_nightly_load_shuffles_and_writes_its_backlog_twice(spark, tmp_path):
+    store = branch(open_tables(spark, write_tables(tmp_path / "in", stg_orders=heavy_rows())), None, STAGING)
+    inbox = write_files(tmp_path / "inbox", {"new.tsv": [feed_line(order_id="new")]})
+    with measured(spark) as cost:
+        tally = load_new_files(spark, inbox, store.root)
+    assert ("order_lines", 0, 0, ROWS + 1, ROWS + 1) in rows_of(tally)
+    assert max(cost.shuffled_bytes, cost.written_bytes) < 2.5 * ONE_PASS
