@@ -10,6 +10,7 @@ from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
 from orderloom.schema import STAGING
 from orderloom.sources.tables import branch, open_tables
+from orderloom.warehouse import queries as warehouse
 from tests.builders import feed_line, staged_row, write_files, write_tables
 from tests.compare import rows_of
 from tests.costs import measured
@@ -53,3 +54,10 @@ def test_a_first_nightly_load_shuffles_and_writes_its_backlog_twice(spark, tmp_p
         tally = load_new_files(spark, inbox, store.root)
     assert ("order_lines", 0, 0, ROWS + 1, ROWS + 1) in rows_of(tally)
     assert max(cost.shuffled_bytes, cost.written_bytes) < 2.5 * ONE_PASS
+
+
+def test_rows_under_a_current_name_skip_the_lookup_of_retired_ones(spark, tmp_path):
+    with measured(spark) as cost:
+        tally = warehouse.merge_after_consolidation(spark, with_one_stored_line(tmp_path, (2, "P1", "Old desk")))
+    assert {("products", 1, 1, 0, 1), ("order_lines", 1, 1, ROWS - 1, ROWS)} <= set(rows_of(tally))
+    assert cost.shuffled_bytes < 2.5 * ONE_PASS
