@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.periods import with_order_period
 from orderloom.operators.joins import join_null_safe, only_keys_of, stack
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.reports.views import market_months, sold_lines
 from orderloom.schema import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from orderloom.session import run_together
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Draft, Snapshot, TableStore, every_row
+from orderloom.sources.store import Draft, RowFilter, Snapshot, TableStore, every_row
 from orderloom.sources.tables import Tables
 from orderloom.warehouse.tables import Warehouse
 
@@ -47,8 +48,12 @@ def refresh(tables: Tables, draft: Draft) -> DataFrame:
     """
     warehouse = Warehouse.of(tables.read)
     if isinstance(tables, Snapshot) and _has_earlier_version(draft):
-        comparisons = (partial(_changed_rows, tables, draft, entity) for entity in ENTITIES)
-        changed = dict(zip(ENTITIES, run_together(draft.spark, *comparisons)))
+        parents = CUSTOMERS, ORDERS, PRODUCTS
+        comparisons = (partial(_changed_rows, tables, draft, entity) for entity in parents)
+        changed = dict(zip(parents, run_together(draft.spark, *comparisons)))
+        # The orders that pass this filter are reached whatever became of their lines.
+        of_other_orders = KeyFilter(changed[ORDERS], ["der_order_id"]).others
+        changed[ORDER_LINES] = _changed_rows(tables, draft, ORDER_LINES, of_other_orders)
         versions = Warehouse.of(lambda table: draft.read(_shown(table))), warehouse
         if not all(rows.isEmpty() for rows in changed.values()):
             touched = stack(_groups_reached(version, changed) for version in versions).distinct()
@@ -102,22 +107,26 @@ def _recompute(warehouse: Warehouse, touched: DataFrame, draft: Draft) -> None:
     draft.replace(STORED_MARKET_MONTHS, kept.unionByName(join_null_safe(recomputed, touched, _GROUP, "left_semi")))
 
 
-def _changed_rows(tables: Snapshot, draft: Draft, entity: Entity) -> DataFrame:
+def _changed_rows(tables: Snapshot, draft: Draft, entity: Entity, among: RowFilter = every_row) -> DataFrame:
     """The relevant values that only one of the two versions has. After mere upserts, only their keys are compared."""
     added = tables.added_since(entity.table, draft.describe(_shown(entity.table)))
     narrow = every_row if added is None else only_keys_of(added, [entity.primary_key])
-    versions = draft.read(_shown(entity.table), narrow), tables.read(entity.table, narrow)
+    versions = among(draft.read(_shown(entity.table), narrow)), among(tables.read(entity.table, narrow))
     both = stack(rows.select(*_RELEVANT[entity], F.lit(sign).alias("sign")) for rows, sign in zip(versions, (-1, 1)))
     return materialize(both.groupBy(*_RELEVANT[entity]).agg(F.sum("sign").alias("sign")).where("sign != 0"), "changed")
 
 
 def _groups_reached(warehouse: Warehouse, changed: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The groups in which this version has the orders that any changed row bears on."""
-    of_customers = warehouse.orders.join(changed[CUSTOMERS], "customer_id", "left_semi")
-    of_products = warehouse.order_lines.join(changed[PRODUCTS], "der_product_id", "left_semi")
-    sources = changed[ORDERS], changed[ORDER_LINES], of_customers, of_products
-    keys = stack(rows.select("der_order_id") for rows in sources).distinct()
-    orders = warehouse.orders.join(keys, "der_order_id", "left_semi")
+    """The groups in which this version has the orders that any changed row bears on.
+
+    Those orders are found by filters and not by joins. After a large change a few others pass too, which only means
+    that their groups are computed again, to the same values.
+    """
+    of_products = KeyFilter(changed[PRODUCTS], ["der_product_id"]).candidates(warehouse.order_lines)
+    sources = changed[ORDERS], changed[ORDER_LINES], of_products
+    reached = KeyFilter(stack(rows.select("der_order_id") for rows in sources), ["der_order_id"])
+    of_customers = KeyFilter(changed[CUSTOMERS], ["customer_id"]).candidates(reached.others(warehouse.orders))
+    orders = reached.candidates(warehouse.orders).union(of_customers)
     return with_order_period(orders).join(warehouse.customers, "customer_id").select(*_GROUP)
 
 

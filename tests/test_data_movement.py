@@ -8,7 +8,8 @@ import pytest
 
 from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
-from orderloom.schema import STAGING
+from orderloom.reports.refresh import refresh
+from orderloom.schema import STAGING, WAREHOUSE_TABLES
 from orderloom.sources.tables import branch, open_tables
 from orderloom.warehouse import queries as warehouse
 from tests.builders import feed_line, staged_row, write_files, write_tables
@@ -61,3 +62,21 @@ def test_rows_under_a_current_name_skip_the_lookup_of_retired_ones(spark, tmp_pa
         tally = warehouse.merge_after_consolidation(spark, with_one_stored_line(tmp_path, (2, "P1", "Old desk")))
     assert {("products", 1, 1, 0, 1), ("order_lines", 1, 1, ROWS - 1, ROWS)} <= set(rows_of(tally))
     assert cost.shuffled_bytes < 2.5 * ONE_PASS
+
+
+def test_a_refresh_finds_the_orders_of_a_moved_customer_without_shuffling_them(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        dw_customers=[("C0", "Ann", "Trade", "US"), ("C1", "Bo", "Trade", "US")],
+        dw_products=[(1, "P1", "Desk")],
+        dw_orders=[(key, str(key), f"C{min(key, 1)}", DAY.replace(month=2 if key else 1)) for key in range(ROWS)],
+        dw_order_lines=[(key, key, 1, 1, 1.0) for key in range(ROWS)],
+    )
+    with branch(open_tables(spark, folder), None, *WAREHOUSE_TABLES).change() as draft:
+        refresh(draft, draft)
+        moved = draft.read("dw_customers").where("customer_id = 'C0'").replace("US", "EU", "market")
+        draft.upsert("dw_customers", moved, ["customer_id"])
+        with measured(spark) as cost:
+            view = refresh(draft, draft)
+    assert rows_of(view, "market", "order_month", "total_orders") == [("EU", 1, 1), ("US", 2, ROWS - 1)]
+    assert cost.shuffled_rows < 4 * ROWS
