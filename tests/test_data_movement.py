@@ -80,3 +80,12 @@ def test_a_refresh_finds_the_orders_of_a_moved_customer_without_shuffling_them(s
             view = refresh(draft, draft)
     assert rows_of(view, "market", "order_month", "total_orders") == [("EU", 1, 1), ("US", 2, ROWS - 1)]
     assert cost.shuffled_rows < 4 * ROWS
+
+
+def test_a_large_merge_writes_its_lines_once_to_scratch_and_once_to_the_table(spark, tmp_path):
+    output = str(tmp_path / "out")
+    with measured(spark) as cost:
+        warehouse.merge_into_warehouse(spark, with_one_stored_line(tmp_path / "in"), output)
+    lines = open_tables(spark, output).read("dw_order_lines").selectExpr("id", "update_job IS NOT NULL AS updated")
+    assert rows_of(lines) == [(id, id == 7) for id in range(7, 7 + ROWS)]
+    assert cost.written_bytes < 2.5 * ONE_PASS
