@@ -89,3 +89,18 @@ def test_a_large_merge_writes_its_lines_once_to_scratch_and_once_to_the_table(sp
     lines = open_tables(spark, output).read("dw_order_lines").selectExpr("id", "update_job IS NOT NULL AS updated")
     assert rows_of(lines) == [(id, id == 7) for id in range(7, 7 + ROWS)]
     assert cost.written_bytes < 2.5 * ONE_PASS
+
+
+def test_upserted_lines_of_new_and_of_known_parents_share_one_run_of_ids(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        stg_orders=heavy_rows(),
+        dw_orders=[(1, "O0", "C1", DAY), (2, "O1", "C1", DAY)],
+        dw_products=[(1, "P1", "Desk")],
+        dw_order_lines=[(7, 1, 1, 1, 5.0), (8, 3, 1, 1, 6.0)],
+    )
+    with measured(spark) as cost:
+        changes = warehouse.upsert_order_lines(spark, folder)
+    assert rows_of(changes, "id", "stored_sale_amt") == [(7, 5.0), *((id, None) for id in range(9, 8 + ROWS))]
+    assert rows_of(changes, "record_id", "order_id", "product_name") == [(id, f"O{id}", "Desk") for id in range(ROWS)]
+    assert max(cost.shuffled_bytes, cost.written_bytes) < 2.5 * ONE_PASS
