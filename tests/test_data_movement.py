@@ -104,3 +104,18 @@ def test_upserted_lines_of_new_and_of_known_parents_share_one_run_of_ids(spark,
     assert rows_of(changes, "id", "stored_sale_amt") == [(7, 5.0), *((id, None) for id in range(9, 8 + ROWS))]
     assert rows_of(changes, "record_id", "order_id", "product_name") == [(id, f"O{id}", "Desk") for id in range(ROWS)]
     assert max(cost.shuffled_bytes, cost.written_bytes) < 2.5 * ONE_PASS
+
+
+def test_a_full_load_shuffles_its_lines_twice(spark, tmp_path):
+    with measured(spark) as cost:
+        lines = warehouse.load_order_lines(spark, write_tables(tmp_path, stg_orders=heavy_rows()))
+    assert rows_of(lines, "record_id", "order_id") == [(id, f"O{id}") for id in range(ROWS)]
+    assert cost.shuffled_bytes < 2.5 * ONE_PASS
+
+
+def test_the_versions_of_a_hot_line_are_combined_before_any_shuffle(spark, tmp_path):
+    versions = [staged_row(id, row_id=-id) for id in range(5000)] + [staged_row(5000, order_id="other")]
+    with measured(spark) as cost:
+        lines = warehouse.load_order_lines(spark, write_tables(tmp_path, stg_orders=versions))
+    assert rows_of(lines, "record_id") == [(0,), (5000,)]
+    assert cost.shuffled_rows < 500
