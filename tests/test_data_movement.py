@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from orderloom.analysis import queries as analysis
 from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
 from orderloom.reports.refresh import refresh
@@ -119,3 +120,11 @@ def test_the_versions_of_a_hot_line_are_combined_before_any_shuffle(spark, tmp_p
         lines = warehouse.load_order_lines(spark, write_tables(tmp_path, stg_orders=versions))
     assert rows_of(lines, "record_id") == [(0,), (5000,)]
     assert cost.shuffled_rows < 500
+
+
+def test_rows_with_a_shipment_of_their_own_are_not_shuffled(spark, tmp_path):
+    folder = write_tables(tmp_path, stg_orders=[*heavy_rows("city"), staged_row(ROWS, product_id="P2")])
+    with measured(spark) as cost:
+        shared = analysis.shared_shipment_rows(spark, folder).collect()
+    assert [(row.id, row.group_rows) for row in shared] == [(1, 2), (ROWS, 2)]
+    assert cost.shuffled_bytes < ONE_PASS / 10
