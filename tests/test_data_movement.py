@@ -128,3 +128,11 @@ def test_rows_with_a_shipment_of_their_own_are_not_shuffled(spark, tmp_path):
         shared = analysis.shared_shipment_rows(spark, folder).collect()
     assert [(row.id, row.group_rows) for row in shared] == [(1, 2), (ROWS, 2)]
     assert cost.shuffled_bytes < ONE_PASS / 10
+
+
+def test_rows_that_repeat_no_line_are_not_shuffled(spark, tmp_path):
+    folder = write_tables(tmp_path, stg_orders=[*heavy_rows("city"), staged_row(ROWS, row_id=0)])
+    with measured(spark) as cost:
+        repeated = analysis.duplicate_line_rows(spark, folder).collect()
+    assert [(row.id, row.group_rows) for row in repeated] == [(ROWS, 2), (1, 2)]
+    assert cost.shuffled_bytes < ONE_PASS / 10
