@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -29,24 +29,31 @@ AUDIT_COLUMNS = {
     "update_job": "string",
 }
 
+_ALL_ATTRIBUTES = frozenset(column for entity in ENTITIES for column in entity.attributes)
 _TALLY = "table_name string, rows_before bigint, updated bigint, inserted bigint, rows_after bigint"
 
 
 def find_changes(
-    staged: DataFrame, tables: Snapshot, entities: Sequence[Entity], run: Run, natural_line_key: bool = True
+    staged: DataFrame,
+    tables: Snapshot,
+    entities: Sequence[Entity],
+    run: Run,
+    natural_line_key: bool = True,
+    old_values: Collection[str] = _ALL_ATTRIBUTES,
 ) -> dict[Entity, DataFrame]:
     """For each table, the rows that `staged` updates or inserts. Order lines need orders and products too.
 
     A change has the table's columns as they will be, audit fields included, and its `action`. The values it
-    replaces are in `stored_<column>`, for the primary key and each attribute. A known key is 'updated' even if no
-    value differs, and keeps its surrogate key and its insert audit. A retired product name means its survivor.
+    replaces are in `stored_<column>`, for the primary key and the attributes in `old_values`; the others are not
+    read. A known key is 'updated' even if no value differs, and keeps its surrogate key and its insert audit.
+    A retired product name means its survivor.
     Without `natural_line_key`, lines name their order and product by surrogate key only, which halves their size.
     """
     renamed = under_current_names(staged, tables) if PRODUCTS in entities else staged
 
     def changes_to(entity: Entity) -> DataFrame:
         rows = renamed if entity is PRODUCTS else staged
-        return _match(latest_versions(rows, entity), rows, tables, entity, last_keys.get(entity, 0))
+        return _match(latest_versions(rows, entity), rows, tables, entity, last_keys.get(entity, 0), old_values)
 
     numbered = [entity for entity in entities if entity.has_surrogate]
     last_keys = dict(zip(numbered, run_together(tables.spark, *(partial(last_key, tables, e) for e in numbered))))
@@ -55,20 +62,25 @@ def find_changes(
     if ORDER_LINES in entities:
         lines = latest_lines(renamed, changes[ORDERS], changes[PRODUCTS], natural_line_key)
         new_order, new_product = (F.col(parent.primary_key) > last_keys[parent] for parent in (ORDERS, PRODUCTS))
-        changes[ORDER_LINES] = _match_lines(lines, new_order | new_product, tables, last_keys[ORDER_LINES])
+        changes[ORDER_LINES] = _match_lines(lines, new_order | new_product, tables, last_keys[ORDER_LINES], old_values)
     return {entity: _audited(matched, entity, run) for entity, matched in changes.items()}
 
 
-def _match_lines(lines: DataFrame, has_new_parent: Column, tables: Snapshot, last_id: int) -> DataFrame:
+def _match_lines(
+    lines: DataFrame, has_new_parent: Column, tables: Snapshot, last_id: int, old_values: Collection[str]
+) -> DataFrame:
     """A line of a new order or product is new itself, so only the others are joined to the stored lines."""
     numbered = number_rows(lines, ORDER_LINES.primary_key, start=last_id + 1, where=has_new_parent)
     new, others = numbered.where(has_new_parent), numbered.where(~has_new_parent).drop(ORDER_LINES.primary_key)
-    return stack([_match(others, others, tables, ORDER_LINES, last_id + new.count()), new])
+    return stack([_match(others, others, tables, ORDER_LINES, last_id + new.count(), old_values), new])
 
 
-def _match(incoming: DataFrame, keys: DataFrame, tables: Snapshot, entity: Entity, last_taken: int) -> DataFrame:
+def _match(
+    incoming: DataFrame, keys: DataFrame, tables: Snapshot, entity: Entity, last_taken: int, old_values: Collection[str]
+) -> DataFrame:
     """The stored table is first cut down to the incoming `keys`, so a small batch does not shuffle a large table."""
-    narrow, remembered = KeyFilter(keys, entity.unique_key).candidates, (entity.primary_key, *entity.attributes)
+    narrow = KeyFilter(keys, entity.unique_key).candidates
+    remembered = (entity.primary_key, *(column for column in entity.attributes if column in old_values))
     stored = _with_audit_columns(tables.read(entity.table, narrow)).selectExpr(
         *entity.unique_key, *(f"{column} AS stored_{column}" for column in remembered), "insert_date", "insert_job"
     )
@@ -124,7 +136,7 @@ def merge_staged_rows(staged: DataFrame, draft: Draft, run: Run) -> DataFrame:
     """
     changes, *extents = run_together(
         draft.spark,
-        partial(find_changes, staged, draft, ENTITIES, run, natural_line_key=False),
+        partial(find_changes, staged, draft, ENTITIES, run, natural_line_key=False, old_values=()),
         *(partial(_checked, draft, entity) for entity in ENTITIES),
     )
     *tallies, _, _ = run_together(

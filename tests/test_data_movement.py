@@ -42,6 +42,18 @@ def with_one_stored_line(folder, *more_products):
     )
 
 
+def with_heavy_stored_values(folder):
+    """Ordinary rows in staging, and a warehouse whose version of each order and line has made-up heavy text."""
+    texts = [row["ship_mode"] for row in heavy_rows()]
+    return write_tables(
+        folder,
+        stg_orders=[staged_row(id, order_id=f"O{id}") for id in range(ROWS)],
+        dw_orders=[(id, f"O{id}", "C1", DAY, "Low", text) for id, text in enumerate(texts)],
+        dw_products=[(1, "P1", "Desk")],
+        dw_order_lines=[(id, id, 1, 1, id / 2, 0.0, 0.0, DAY, text) for id, text in enumerate(texts)],
+    )
+
+
 def test_a_shared_warehouse_follows_a_merge_that_shuffles_its_lines_twice(spark, tmp_path):
     with measured(spark) as cost:
         figures = reports.publish_to_catalog(spark, with_one_stored_line(tmp_path))
@@ -136,3 +148,14 @@ def test_rows_that_repeat_no_line_are_not_shuffled(spark, tmp_path):
         repeated = analysis.duplicate_line_rows(spark, folder).collect()
     assert [(row.id, row.group_rows) for row in repeated] == [(ROWS, 2), (1, 2)]
     assert cost.shuffled_bytes < ONE_PASS / 10
+
+
+def test_a_nightly_load_does_not_carry_along_the_values_it_replaces(spark, tmp_path):
+    store = branch(open_tables(spark, with_heavy_stored_values(tmp_path / "in")), None, STAGING, *WAREHOUSE_TABLES)
+    inbox = write_files(tmp_path / "inbox", {"new.tsv": [feed_line(order_id="new")]})
+    with measured(spark) as cost:
+        tally = load_new_files(spark, inbox, store.root)
+    assert {(name, ROWS, ROWS, 1, ROWS + 1) for name in ("orders", "order_lines")} <= set(rows_of(tally))
+    assert rows_of(store.read("dw_orders"), "der_order_id", "city") == [(id, "Easton") for id in range(ROWS + 1)]
+    assert cost.written_bytes < ONE_PASS / 2
+    assert cost.shuffled_bytes < 2.5 * ONE_PASS
