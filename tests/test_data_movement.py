@@ -7,13 +7,14 @@ from datetime import datetime
 import pytest
 
 from orderloom.analysis import queries as analysis
+from orderloom.operators.constraints import duplicate_keys
 from orderloom.plans.loads import load_new_files
 from orderloom.reports import queries as reports
 from orderloom.reports.refresh import refresh
 from orderloom.schema import STAGING, WAREHOUSE_TABLES
 from orderloom.sources.tables import branch, open_tables
 from orderloom.warehouse import queries as warehouse
-from tests.builders import feed_line, staged_row, write_files, write_tables
+from tests.builders import feed_line, frame, staged_row, write_files, write_tables
 from tests.compare import rows_of
 from tests.costs import measured
 
@@ -159,3 +160,22 @@ def test_a_nightly_load_does_not_carry_along_the_values_it_replaces(spark, tmp_p
     assert rows_of(store.read("dw_orders"), "der_order_id", "city") == [(id, "Easton") for id in range(ROWS + 1)]
     assert cost.written_bytes < ONE_PASS / 2
     assert cost.shuffled_bytes < 2.5 * ONE_PASS
+
+
+def test_a_merge_checks_text_keys_without_shuffling_them(spark, tmp_path):
+    orders = [(row["id"], row["city"], "C1", DAY) for row in heavy_rows("city")]
+    folder = write_tables(tmp_path, stg_orders=[staged_row(1)], dw_orders=orders)
+    with measured(spark) as cost:
+        tally = warehouse.merge_into_warehouse(spark, folder)
+    assert ("orders", ROWS, 0, 1, ROWS + 1) in rows_of(tally)
+    assert cost.shuffled_bytes < ONE_PASS / 10
+
+
+def test_repeats_in_a_run_of_ids_are_found_without_shuffling_each_id(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    more = [(id,) for id in (-1, 63, 63, 64, least, least, greatest, None, None)]
+    ids = spark.range(-10_000, 10_000).union(frame(spark, more, "id bigint"))
+    with measured(spark) as cost:
+        repeats = sorted(map(tuple, duplicate_keys(ids, ["id"]).collect()))
+    assert repeats == [(least, 2), (-1, 2), (63, 3), (64, 2)]
+    assert cost.shuffled_rows < 1000
