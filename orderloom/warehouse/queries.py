@@ -115,7 +115,7 @@ def _upsert(spark: SparkSession, data_dir: str, output_dir: str | None, entity:
     # Orphan lines may hold surrogate keys that new orders and products must not get.
     lines = [ORDER_LINES.table] if entity.has_surrogate and ORDER_LINES.table in tables else []
     with branch(tables, output_dir, entity.table, *lines).change() as draft:
-        changes = find_changes(tables.read(STAGING), draft, [entity], run)[entity]
+        changes = find_changes(tables.read(STAGING), draft, [entity], run, old_values=())[entity]
         merged = apply_changes(draft, entity, changes)
     key, *columns = entity.columns
     stored_key = [f"IF(action <=> 'inserted', NULL, {key}) AS stored_key"] if entity.has_surrogate else []
@@ -151,7 +151,7 @@ def upsert_order_lines(
     """Merge corrected and new lines, with their orders and products, into a copy, and return the changed lines."""
     tables, entities = open_tables(spark, data_dir), (ORDERS, PRODUCTS, ORDER_LINES)
     with branch(tables, output_dir, *(entity.table for entity in entities)).change() as draft:
-        changes = find_changes(tables.read(STAGING), draft, entities, run or Run())
+        changes = find_changes(tables.read(STAGING), draft, entities, run or Run(), old_values=["sale_amt"])
         run_together(spark, *(partial(apply_changes, draft, entity, changes[entity]) for entity in entities))
     return changes[ORDER_LINES].select(
         "id", "stored_id", *LINE_KEY, "action", "stored_sale_amt", *ORDER_LINES.attributes, "file_id", "record_id"

@@ -179,3 +179,12 @@ def test_repeats_in_a_run_of_ids_are_found_without_shuffling_each_id(spark):
         repeats = sorted(map(tuple, duplicate_keys(ids, ["id"]).collect()))
     assert repeats == [(least, 2), (-1, 2), (63, 3), (64, 2)]
     assert cost.shuffled_rows < 1000
+
+
+def test_upserted_lines_remember_only_the_amount_they_replace(spark, tmp_path):
+    with measured(spark) as cost:
+        changes = warehouse.upsert_order_lines(spark, with_heavy_stored_values(tmp_path))
+    expected = [(id, id, id / 2, "Ground") for id in range(ROWS)]
+    assert rows_of(changes, "id", "stored_id", "stored_sale_amt", "ship_mode") == expected
+    assert cost.written_bytes < ONE_PASS / 2
+    assert cost.shuffled_bytes < 2.5 * ONE_PASS
