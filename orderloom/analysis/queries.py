@@ -121,8 +121,7 @@ def priority_conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lowest grain: show all staged rows that repeat an order key and product id, side by side."""
     key = (*ORDER_KEY, "product_id")
-    rows = dependencies.duplicate_rows(read_table(spark, data_dir, STAGING), key, "id")
-    return rows.orderBy(_ascending(*key, "row_id"))
+    return dependencies.duplicate_rows(read_table(spark, data_dir, STAGING), key, "id", then_by=["row_id"])
 
 
 def shared_shipment_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import complete_rows
-from orderloom.operators.joins import listed_rows, stack, with_group_facts
+from orderloom.operators.joins import KEY_BUCKETS, LEAST_PIECE_ROWS, listed_rows, stack, with_group_facts
+from orderloom.operators.key_filter import possibly_repeated
 
 
 def _value_slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -53,10 +54,28 @@ def conflict_rows(
     return with_group_facts(complete_rows(rows, keys), keys, facts, [row_id], having=F.col(name) > 1)
 
 
-def duplicate_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """All rows of the non-null keys that occur more than once, with that number as group_rows."""
-    facts = {"group_rows": F.count("*")}
-    return with_group_facts(complete_rows(rows, keys), keys, facts, [row_id], having=F.col("group_rows") > 1)
+def duplicate_rows(
+    rows: DataFrame, keys: Sequence[str], row_id: str, then_by: Sequence[str] | None = None
+) -> DataFrame:
+    """All rows of the non-null keys that occur more than once, with that number as group_rows.
+
+    With `then_by` they come sorted by `keys`, then by those columns with nulls last, then by `row_id`. The shuffle
+    that sorts them also brings a group together to be counted. Large groups, of which there are fewer than
+    `KEY_BUCKETS`, are counted beforehand instead, so their rows can go to many tasks.
+    """
+    suspects = possibly_repeated(complete_rows(rows, keys), keys)
+    sizes = suspects.groupBy(*keys).agg(F.count("*").alias("_large"))
+    large = sizes.where(F.col("_large") > max(LEAST_PIECE_ROWS, rows.count() / KEY_BUCKETS))
+    place = F.struct(*(part for name in then_by or () for part in (F.isnull(name), name)), row_id)
+    placed = suspects.join(F.broadcast(large), list(keys), "left").withColumns(
+        {"_place": place, "_piece": F.when(F.col("_large").isNotNull(), place)}
+    )
+    piece = [*keys, "_piece"]
+    if then_by is not None:
+        placed = placed.repartitionByRange(*piece).sortWithinPartitions(*piece, "_place")
+    size = F.coalesce("_large", F.count("*").over(Window.partitionBy(*piece)))
+    repeated = placed.withColumn("group_rows", size).where("group_rows > 1")
+    return (repeated if then_by is None else repeated.orderBy(*piece, "_place")).select(*rows.columns, "group_rows")
 
 
 def dependency_summary(rows: DataFrame, dependencies: Mapping[tuple[str, ...], Sequence[str]]) -> DataFrame:

@@ -188,3 +188,27 @@ def test_upserted_lines_remember_only_the_amount_they_replace(spark, tmp_path):
     assert rows_of(changes, "id", "stored_id", "stored_sale_amt", "ship_mode") == expected
     assert cost.written_bytes < ONE_PASS / 2
     assert cost.shuffled_bytes < 2.5 * ONE_PASS
+
+
+def test_repeated_lines_are_counted_and_sorted_in_one_shuffle(spark, tmp_path):
+    pairs = [row | {"order_id": f"O{row['id'] // 2:03}", "row_id": row["id"] % 2 or None} for row in heavy_rows()]
+    with measured(spark) as cost:
+        repeated = analysis.duplicate_line_rows(spark, write_tables(tmp_path, files=3, stg_orders=pairs)).collect()
+    assert [(row.id, row.group_rows) for row in repeated] == [(id ^ 1, 2) for id in range(ROWS)]
+    assert cost.shuffled_bytes < 1.5 * ONE_PASS
+
+
+def test_a_line_repeated_very_often_is_sorted_in_many_tasks(spark, tmp_path):
+    hot = [staged_row(id, row_id=-id if id > 1 else None) for id in range(4000)]
+    others = [staged_row(4000 + at, order_id=order) for at, order in enumerate(["O0", "O0", "O2", "O2", "O3"])]
+    repeated = analysis.duplicate_line_rows(spark, write_tables(tmp_path, files=3, stg_orders=hot + others))
+    ids, sizes, tasks = zip(*repeated.selectExpr("id", "group_rows", "spark_partition_id()").collect())
+    assert ids == (4000, 4001, *range(3999, 1, -1), 0, 1, 4002, 4003)
+    assert sizes == (2, 2, *[4000] * 4000, 2, 2)
+    assert max(map(tasks.count, set(tasks))) < 2000
+
+
+def test_free_shipments_are_shared_whatever_the_sign_of_their_zero(spark, tmp_path):
+    rows = [staged_row(id, ship_cost=cost) for id, cost in enumerate([0.0, -0.0, 1.0])]
+    shared = analysis.shared_shipment_rows(spark, write_tables(tmp_path, files=3, stg_orders=rows))
+    assert rows_of(shared, "id", "group_rows") == [(0, 2), (1, 2)]
